@@ -1,11 +1,14 @@
 WITH spaced AS (
     SELECT id_cliente, edad,
-           nullif(trim(regexp_replace(COLUMNS(['nombre', 'sexo', 'provincia', 'pais']), '[ \t\r\n\x{a0}]+', ' ', 'g'), ' '), '')
+           nullif(trim(
+               regexp_replace(COLUMNS(['nombre', 'sexo', 'provincia', 'pais']), '[ \t\r\n\x{a0}]+', ' ', 'g'), ' '
+           ), '')
     FROM clientes
 ),
 tidy AS (
     SELECT id_cliente, nombre, if(edad BETWEEN 1 AND 120, edad, NULL) AS edad,
-           if(sexo IN ('m', 'M', 'f', 'F'), upper(sexo), NULL) AS sexo, upper(provincia) AS provincia, upper(pais) AS pais
+           if(sexo IN ('m', 'M', 'f', 'F'), upper(sexo), NULL) AS sexo,
+           upper(provincia) AS provincia, upper(pais) AS pais
     FROM spaced
 )
 SELECT tidy.*,

@@ -38,10 +38,11 @@ def parse_usage_lines(lines: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     types = COLUMNS[USAGE] | {"fecha": "date"}
+    typed = {name: F.when(_is_ok() & (text != ""), text.try_cast(types[name])) for name, text in field.items()}
     return (
         lines.withColumn("parts", F.split(line, ",", len(FIELDS) + 1))
         .withColumn("status", status)
-        .withColumns({name: F.when(_is_ok() & (text != ""), text.try_cast(types[name])) for name, text in field.items()})
+        .withColumns(typed)
         .drop("parts")
     )
 

@@ -15,6 +15,8 @@ from linetally.sources.scratch import output_folder
 from linetally.sources.sinks import COMPLETE, concurrently, replace_table
 from linetally.sources.tables import Tables
 
+TABLES = ("history", "previous", "current")
+
 _INVOICE = schema_of(CURRENT_INVOICES)
 _OPENED = "_OPENED"
 _CLOSED = "_CLOSED"
@@ -69,7 +71,7 @@ class InvoiceBook:
 
     def summary(self) -> DataFrame:
         """Rows, clients and amount per table and billing month."""
-        labelled = [self.read(name).withColumn("table_name", F.lit(name)) for name in ("history", "previous", "current")]
+        labelled = [self.read(name).withColumn("table_name", F.lit(name)) for name in TABLES]
         return (
             reduce(DataFrame.unionByName, labelled)
             .groupBy("table_name", _billing_month().alias("billing_month"))

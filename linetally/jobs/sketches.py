@@ -41,7 +41,8 @@ def approx_active_clients(daily_sketches: DataFrame) -> DataFrame:
     day = F.col("fecha")
     starts = {"day": day, "week": F.date_sub(day, F.weekday(day)), "all": F.lit(None).cast("date")}
     periods = [F.struct(F.lit(name).alias("period"), start.alias("period_start")) for name, start in starts.items()]
-    return daily_sketches.select("*", F.inline(F.array(*periods))).groupBy("period", "period_start").agg(*_combined_days())
+    in_periods = daily_sketches.select("*", F.inline(F.array(*periods)))
+    return in_periods.groupBy("period", "period_start").agg(*_combined_days())
 
 
 def store_offer_sketches(invoices: DataFrame, month: Column, output_dir: str) -> DataFrame:
@@ -79,7 +80,8 @@ def approx_returning_clients(offer_sketches: DataFrame, earlier: str, later: str
 
 
 def _combined_days() -> list[Column]:
-    return [total("n_records").alias("n_records"), F.hll_sketch_estimate(F.hll_union_agg("clients")).alias("est_clients")]
+    clients = F.hll_sketch_estimate(F.hll_union_agg("clients"))
+    return [total("n_records").alias("n_records"), clients.alias("est_clients")]
 
 
 def run_approx_active_clients(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from linetally.functions.money import cents, with_cents
 from linetally.functions.numbers import total
 from linetally.jobs.catalog_load import typed
 from linetally.operators.joins import flag_matches
-from linetally.operators.skew import expand_ranges
+from linetally.operators.skew import repeat_rows
 from linetally.sources.schemas import DATA, MEASURES
 from linetally.sources.scratch import output_folder
 from linetally.sources.sinks import cached, concurrently, replace_table
@@ -37,7 +37,8 @@ def invoice_validation(
         "bad_date": strict_date(F.col("fecha")).isNull(),
     }
     listed = F.concat_ws(",", *[F.when(applies, fault) for fault, applies in faults.items()])
-    flagged = flag_matches(flag_matches(invoices, offers, ["id_oferta"], "listed"), clients, ["id_cliente"], "registered")
+    flagged = flag_matches(invoices, offers, ["id_oferta"], "listed")
+    flagged = flag_matches(flagged, clients, ["id_cliente"], "registered")
     with cached(flagged.select(*invoices.columns, listed.alias("faults"))) as checked:
         passes = F.col("faults") == ""
         _, quarantine = _write_both(typed(checked.where(passes).drop("faults")), checked.where(~passes), output_dir)
@@ -63,10 +64,10 @@ def usage_validation(usage: DataFrame, clients: DataFrame, output_dir: str) -> D
             *usage.columns,
             F.coalesce("fault", F.lit("repeat")).alias("outcome"),
             (F.col("count") - passes.cast("int")).alias("n_rejected"),
-        ).where(F.col("n_rejected") > 0)
+        )
         accepted, quarantine = _write_both(
             distinct.where(passes).select(*usage.columns).withColumn("fecha", F.col("fecha").try_cast("date")),
-            expand_ranges(rejected, F.lit(1), F.col("n_rejected"), "copy", usage.columns).drop("n_rejected", "copy"),
+            repeat_rows(rejected, "n_rejected"),
             output_dir,
         )
     return (

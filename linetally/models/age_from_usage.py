@@ -27,12 +27,12 @@ def age_band_from_usage(usage: DataFrame, clients: DataFrame, output_dir: str) -
         .join(clients, "id_cliente")
         .select(
             "id_cliente",
-            training.is_held_out().alias("held_out"),
+            training.held_out(),
             F.when(is_adult_age(age), band(age, AGE_CUTS)).alias("known_band"),
             training.feature_array(features),
         )
     )
-    examples = profiled.where(~F.col("held_out")).dropna(subset="known_band").withColumn("label", F.col("known_band") - 1)
+    examples = profiled.where(~F.col("held_out")).withColumn("label", F.col("known_band") - 1).dropna(subset="label")
     estimator = LogisticRegression(family="multinomial", regParam=0.003, tol=1e-4)
     classes = range(len(AGE_CUTS) + 1)
     model = training.fit_and_store(estimator, examples, len(features), prior=classes, path=f"{output_dir}/model")

@@ -34,7 +34,7 @@ def second_half_data_forecast(
         .join(unlimited_clients(invoices, offers), "id_cliente", "left")
         .select(
             "id_cliente",
-            training.is_held_out().alias("held_out"),
+            training.held_out(),
             "first_half_mb",
             "actual_mb",
             training.feature_array(features),

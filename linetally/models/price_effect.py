@@ -32,7 +32,7 @@ def price_rise_churn_effect(facts: DataFrame, output_dir: str) -> DataFrame:
     clients = materialize(
         facts.select(
             "id_cliente",
-            training.is_held_out().alias("held_out"),
+            training.held_out(),
             F.col("kept").alias("comparable"),
             "price_rose",
             "cancelled",

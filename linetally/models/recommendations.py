@@ -46,7 +46,7 @@ def offer_recommendations(invoices: DataFrame, offers: DataFrame, output_dir: st
 def _client_baskets(invoices: DataFrame, offers: DataFrame) -> DataFrame:
     holdings = lookup(with_client(invoices).select("id_cliente", "id_oferta"), offers, ["id_oferta"], "left_semi")
     held = F.col("held")
-    hides = training.is_held_out() & (F.size(held) > 1)
+    hides = training.held_out() & (F.size(held) > 1)
     return (
         holdings.groupBy("id_cliente")
         .agg(F.sort_array(F.collect_set("id_oferta")).alias("held"))

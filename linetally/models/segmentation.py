@@ -37,8 +37,9 @@ def usage_segments(usage: DataFrame, output_dir: str, k: int = 5, seed: int = 0)
 
 
 def _fit_centres(profiles: DataFrame, k: int, seed: int) -> list[Sequence[float]]:
-    if profiles.isEmpty():
-        return [[0.0] * len(PROFILE)]
+    distinct = profiles.select(*PROFILE).distinct().take(k + 1)
+    if len(distinct) <= k:
+        return distinct or [[0.0] * len(PROFILE)]
     points = profiles.select(array_to_vector(F.array(*PROFILE)).alias("features"))
     return [centre.tolist() for centre in KMeans(k=k, seed=seed, tol=0.01).fit(points).clusterCenters()]
 

@@ -16,9 +16,9 @@ log = logging.getLogger(__name__)
 HOLD_OUT_ONE_IN = 5
 
 
-def is_held_out() -> Column:
-    """Whether the client is kept out of training, to judge the model by."""
-    return F.col("id_cliente") % HOLD_OUT_ONE_IN == 0
+def held_out() -> Column:
+    """Whether the client is kept out of training, to measure the model's quality on."""
+    return (F.col("id_cliente") % HOLD_OUT_ONE_IN == 0).alias("held_out")
 
 
 def feature_array(features: Mapping[str, Column]) -> Column:

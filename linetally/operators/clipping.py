@@ -19,6 +19,8 @@ from linetally.sources.scratch import materialize
 # most 2 * (65 - CELL_BITS) * 2 ** (CELL_BITS - 1) cells, and smaller values have one each.
 CELL_BITS = 12
 
+_OUTCOME = "n_values bigint, n_kept bigint, n_steps int, mean double, stddev double, max bigint"
+
 
 def sigma_clip(rows: DataFrame, group: str, value: str, sigmas: int, cell_bits: int = CELL_BITS) -> DataFrame:
     """Remove values more than ``sigmas`` population deviations from the mean, until none is.
@@ -46,7 +48,7 @@ def sigma_clip(rows: DataFrame, group: str, value: str, sigmas: int, cell_bits:
             F.col(group).eqNullSafe(key) & F.col("value").between(clips[key].low, clips[key].high) for key in unsettled
         ]
         remaining = histogram.where(reduce(operator.or_, within_limits))
-    schema = f"{group} {group_type}, n_values bigint, n_kept bigint, n_steps int, mean double, stddev double, max bigint"
+    schema = f"{group} {group_type}, {_OUTCOME}"
     return from_rows(rows.sparkSession, [(key, *clip.outcome) for key, clip in clips.items()], schema)
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from linetally.operators.skew import scatter
+from linetally.session import shuffle_partitions
 from linetally.sources.scratch import materialize
 
 _SLICE = "_slice"
@@ -68,7 +69,9 @@ class OrderedGroups:
         )
         local = Window.partitionBy(*self.by, _SLICE).orderBy(*self.order)
         results = [function.finish(F.col(f"_{name}"), local).alias(name) for name, function in functions.items()]
-        informed = self.sliced.select("*", piece).join(F.broadcast(carries), "_piece", "left")
+        # Hashing the slice numbers would give some tasks several slices and others none.
+        one_slice_per_task = self.sliced.repartitionById(shuffle_partitions(self.sliced.sparkSession), _SLICE)
+        informed = one_slice_per_task.select("*", piece).join(F.broadcast(carries), "_piece", "left")
         return replace(self, sliced=informed.select(*self.sliced.columns, *results))
 
 

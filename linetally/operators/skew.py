@@ -70,3 +70,9 @@ def expand_ranges(
         .withColumn(position, F.explode(F.sequence(F.greatest(first, start), F.least(last, start + chunk - 1))))
         .drop("_chunk")
     )
+
+
+def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
+    """Undo a ``groupBy().count()``: each row as often as its ``count`` column says, without that column."""
+    values = [name for name in rows.columns if name != count]
+    return expand_ranges(rows.where(F.col(count) > 0), F.lit(1), F.col(count), "_copy", values).select(*values)

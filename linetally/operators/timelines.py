@@ -6,13 +6,17 @@ window's size however many records the group has.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linetally.operators.joins import lookup
+from linetally.sources.scratch import materialize
+
 
 def sum_to_date(value: Column | str, by: Sequence[str], day: str) -> Column:
     """The running total of a table with one row per group and day."""
-    return F.sum(value).over(_to_date(by, day))
+    to_date = Window.partitionBy(*by).orderBy(day).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.sum(value).over(to_date)
 
 
 def threshold_date(records: DataFrame, by: Sequence[str], day: str, value: str, threshold: int) -> DataFrame:
@@ -35,18 +39,16 @@ def threshold_date(records: DataFrame, by: Sequence[str], day: str, value: str,
     )
 
 
-def as_of_day(days: DataFrame, changes: DataFrame, by: Sequence[str], day: str, state: str) -> DataFrame:
-    """Add to each row of ``days`` the ``state`` of its group's latest change on or before its day.
+def latest_change_day(records: DataFrame, changes: DataFrame, by: Sequence[str], day: str, name: str) -> DataFrame:
+    """An as-of lookup: add, as ``name``, the day of the group's latest change on or before the record's day.
 
-    Both tables have at most one row per group and day. A change with a null day holds from the
-    beginning. The two are interleaved and the state is carried forward, so no pairs are formed.
+    ``changes`` has one row per group and day. They cut a group's time into periods, and each record
+    falls in exactly one. Before the first change, or without any, the day is null.
     """
-    timeline = days.withColumn("_asks", F.lit(True)).unionByName(
-        changes.select(*by, day, state, F.lit(False).alias("_asks")), allowMissingColumns=True
-    )
-    latest = F.last(state, ignorenulls=True).over(_to_date(by, day, "_asks"))
-    return timeline.withColumn(state, latest).where("_asks").drop("_asks")
-
-
-def _to_date(by: Sequence[str], *order: str) -> WindowSpec:
-    return Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_time = Window.partitionBy(*by).orderBy(day)
+    since, until = F.col(name), F.col("_until")
+    ends = changes.select(*by, F.col(day).alias(name), F.lead(day).over(in_time).alias("_until"))
+    beginnings = changes.groupBy(*by).agg(F.min(day).alias("_until"))
+    periods = materialize(ends.unionByName(beginnings, allowMissingColumns=True))
+    within = (since.isNull() | (since <= F.col(day))) & (until.isNull() | (F.col(day) < until))
+    return lookup(records, periods, by, "left").where(within).drop("_until")

@@ -6,7 +6,8 @@ WITH RECURSIVE named AS (
 near AS MATERIALIZED (
     SELECT x.id_cliente AS a, y.id_cliente AS b, x.name AS longer, y.name AS other
     FROM named x JOIN named y USING (pais, provincia, edad)
-    WHERE x.id_cliente <> y.id_cliente AND length(x.name) - length(y.name) IN (0, 1) AND levenshtein(x.name, y.name) <= 4
+    WHERE x.id_cliente <> y.id_cliente AND length(x.name) - length(y.name) IN (0, 1)
+      AND levenshtein(x.name, y.name) <= 4
 ),
 edits AS (
     SELECT a, b FROM (SELECT *, unnest(range(length(longer))) AS i FROM near)

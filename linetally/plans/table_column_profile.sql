@@ -6,7 +6,8 @@ WITH cells AS (
     UNION ALL SELECT 'facturas_mes_ant', *
     FROM (SELECT COLUMNS(*)::VARCHAR FROM facturas_mes_ant) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
     UNION ALL SELECT 'facturas_mes_actual', *
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM facturas_mes_actual) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM facturas_mes_actual)
+    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
     UNION ALL SELECT 'consumos_diarios', *
     FROM (SELECT COLUMNS(*)::VARCHAR FROM consumos_diarios) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
 ),

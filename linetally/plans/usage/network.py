@@ -9,7 +9,7 @@ from linetally.operators.heavy_hitters import heavy_hitters
 from linetally.operators.joins import lookup
 from linetally.operators.ordered import group_sum, in_order, running_sum
 from linetally.operators.ranking import top_per_group
-from linetally.operators.timelines import as_of_day
+from linetally.operators.timelines import latest_change_day
 from linetally.plans.billing.pricing import unlimited_clients
 from linetally.plans.clients.movements import is_cancellation, is_usable_movement, movement_order
 from linetally.plans.rollups import TOTALS, call_minutes, client_months, daily_data, is_new, measure_totals, with_client
@@ -71,23 +71,34 @@ def usage_by_province_as_of(usage: DataFrame, clients: DataFrame, movements: Dat
 
     The last movement of a day governs the whole day. Before any movement the register entry holds.
     """
-    active = ~is_cancellation()
-    state = F.struct(active.alias("active"), *[F.when(active, F.col(name)).alias(name) for name in PLACE])
+    cancelled = is_cancellation()
+    after_movement = F.struct(
+        F.when(cancelled, "cancelled").otherwise("active").alias("client_state"),
+        *[F.when(~cancelled, F.col(name)).alias(name) for name in PLACE],
+    )
     moved = (
         movements.where(is_usable_movement())
-        .groupBy("id_cliente", F.to_date("momento").alias("fecha"))
-        .agg(F.max_by(state, movement_order()).alias("state"))
+        .groupBy("id_cliente", F.col("momento").cast("date").alias("fecha"))
+        .agg(F.max_by(after_movement, movement_order()).alias("moved"))
+    )
+    records = with_client(dated(usage)).select("id_cliente", "fecha", DATA)
+    stays = (
+        latest_change_day(records, moved, ["id_cliente"], "fecha", "since")
+        .groupBy("id_cliente", F.col("since").alias("fecha"))
+        .agg(F.count("*").alias("n_records"), total(DATA).alias("total_mb"))
     )
-    registered = clients.select("id_cliente", F.struct(F.lit(True).alias("active"), *PLACE).alias("state"))
-    changes = moved.unionByName(registered, allowMissingColumns=True)
-    label = F.when(F.col("state.active"), "active").when(~F.col("state.active"), "cancelled").otherwise("unknown")
+    registered = clients.select("id_cliente", F.lit("active").alias("client_state"), *PLACE)
     return (
-        as_of_day(daily_data(usage), changes, ["id_cliente"], "fecha", "state")
-        .groupBy(label.alias("client_state"), *[F.col("state")[name].alias(name) for name in PLACE])
+        stays.join(moved, ["id_cliente", "fecha"], "left")
+        .join(registered, "id_cliente", "left")
+        .withColumn("state", F.coalesce("moved", F.struct("client_state", *PLACE)))
+        .select("id_cliente", "n_records", "total_mb", "state.*")
+        .fillna({"client_state": "unknown"})
+        .groupBy("client_state", *PLACE)
         .agg(
             F.sum("n_records").alias("n_records"),
             F.count_distinct("id_cliente").alias("n_clients"),
-            F.sum("day_mb").alias("total_mb"),
+            F.sum("total_mb").alias("total_mb"),
         )
     )
 

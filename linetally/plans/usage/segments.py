@@ -11,7 +11,12 @@ from linetally.sources.schemas import DATA, LANDLINE, MOBILE, SMS
 from linetally.sources.tables import Tables
 
 _PER_RECORD = {DATA: "media_datos_mb", SMS: "media_sms", MOBILE: "media_minutos_movil", LANDLINE: "media_minutos_fijo"}
-_PER_CLIENT = {DATA: "mb_per_client", SMS: "sms_per_client", MOBILE: "mobile_per_client", LANDLINE: "landline_per_client"}
+_PER_CLIENT = {
+    DATA: "mb_per_client",
+    SMS: "sms_per_client",
+    MOBILE: "mobile_per_client",
+    LANDLINE: "landline_per_client",
+}
 
 
 def age_band_usage_means(totals: DataFrame, clients: DataFrame) -> DataFrame:
@@ -23,7 +28,9 @@ def age_band_usage_means(totals: DataFrame, clients: DataFrame) -> DataFrame:
     return totals.join(with_age_band(clients), "id_cliente").groupBy("grupo_edad").agg(*means).orderBy("grupo_edad")
 
 
-def billed_client_age_bands(totals: DataFrame, clients: DataFrame, previous: DataFrame, current: DataFrame) -> DataFrame:
+def billed_client_age_bands(
+    totals: DataFrame, clients: DataFrame, previous: DataFrame, current: DataFrame
+) -> DataFrame:
     """The clients billed in either month by age band, with their mean usage per client.
 
     ``totals`` is ``all_records``. Clients without records count, with no usage.

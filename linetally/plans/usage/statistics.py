@@ -14,6 +14,8 @@ from linetally.sources.schemas import DATA, MEASURES, MOBILE
 from linetally.sources.tables import Tables
 
 PERCENTILES = (25, 50, 75, 90, 99)
+# With this size, an estimate's rank is off by less than 0.04 % of the values in 99 cases out of 100.
+SKETCH_SIZE = 8192
 
 
 def usage_age_correlation(totals: DataFrame, clients: DataFrame) -> DataFrame:
@@ -59,26 +61,24 @@ def weekend_sex_difference(weekend: DataFrame, clients: DataFrame) -> DataFrame:
     return compared.withColumn("t_value", F.try_divide(F.col("mean_f") - F.col("mean_m"), "std_error"))
 
 
-def approx_usage_quantiles(
-    usage: DataFrame, clients: DataFrame, percentiles: Sequence[int] = PERCENTILES, accuracy: int = 2000
-) -> DataFrame:
-    """Percentiles of each measure per age band, whose rank is off by at most 1 in ``accuracy``."""
-    fractions = [percentile / 100 for percentile in percentiles]
+def approx_usage_quantiles(usage: DataFrame, clients: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
+    """Percentiles of each measure per age band, from KLL sketches that are merged instead of records."""
     summaries = [
         F.struct(
             F.lit(measure).alias("measure"),
             F.count(measure).alias("n_values"),
-            F.percentile_approx(measure, fractions, accuracy).alias("values"),
+            F.kll_sketch_agg_bigint(measure, SKETCH_SIZE).alias("sketch"),
         )
         for measure in MEASURES
     ]
-    estimates = F.explode(F.map_from_arrays(F.lit(list(percentiles)), "values")).alias("pct", "est_value")
+    values = F.kll_sketch_get_quantile_bigint("sketch", F.lit([percentile / 100 for percentile in percentiles]))
+    estimates = F.when(F.col("n_values") > 0, F.map_from_arrays(F.lit(list(percentiles)), values))
     return (
         _banded_records(usage.select("id_cliente", *MEASURES), clients)
         .groupBy("grupo_edad")
         .agg(F.array(*summaries).alias("summaries"))
         .select("grupo_edad", F.inline("summaries"))
-        .select("*", estimates)
+        .select("*", F.explode(estimates).alias("pct", "est_value"))
         .select("grupo_edad", "measure", "pct", "n_values", "est_value")
     )
 

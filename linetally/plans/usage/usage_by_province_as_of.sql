@@ -7,7 +7,8 @@ SELECT CASE WHEN operacion = 'baja' THEN 'cancelled'
             WHEN operacion IS NOT NULL OR grupo_edad IS NOT NULL THEN 'active'
             ELSE 'unknown' END AS client_state,
        CASE WHEN operacion IS NULL THEN clients.pais WHEN operacion <> 'baja' THEN governing.pais END AS pais,
-       CASE WHEN operacion IS NULL THEN clients.provincia WHEN operacion <> 'baja' THEN governing.provincia END AS provincia,
+       CASE WHEN operacion IS NULL THEN clients.provincia
+            WHEN operacion <> 'baja' THEN governing.provincia END AS provincia,
        count(*) AS n_records, count(DISTINCT id_cliente) AS n_clients, coalesce(sum(mb), 0)::BIGINT AS total_mb
 FROM dated LEFT JOIN governing USING (id_cliente, dy) LEFT JOIN clients USING (id_cliente)
 GROUP BY 1, 2, 3

@@ -32,9 +32,10 @@ def sql_definitions() -> dict[str, str]:
 
     These are written for clarity, not for scale; the tests hold the Spark jobs to them.
     """
-    shared = _SHARED_TERMS.read_text(encoding="utf-8")
-    return {
-        path.stem: f"{shared}SELECT * FROM (\n{path.read_text(encoding='utf-8')})"
-        for package in _PACKAGES
-        for path in sorted((_ROOT / package).rglob("*.sql"))
-    }
+    paths = [path for package in _PACKAGES for path in sorted((_ROOT / package).rglob("*.sql"))]
+    return {path.stem: with_shared_terms(path.read_text(encoding="utf-8")) for path in paths}
+
+
+def with_shared_terms(sql: str) -> str:
+    """Put a query behind the typed views of the inputs that all SQL definitions share."""
+    return f"{_SHARED_TERMS.read_text(encoding='utf-8')}SELECT * FROM (\n{sql}\n)"

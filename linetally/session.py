@@ -27,10 +27,12 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
         chosen["spark.master"] = f"local[{local_cores}]"
         chosen["spark.sql.shuffle.partitions"] = str(local_cores)
         chosen["spark.sql.files.openCostInBytes"] = "1m"
+        chosen["spark.buffer.pageSize"] = "2m"
     chosen.update(settings or {})
     return SparkSession.builder.appName("linetally").config(map=chosen).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))

@@ -40,7 +40,8 @@ discounted AS (
     FROM cur
 ),
 priced AS (
-    SELECT *, if(unlimited, try_cast(round(importe_dto::DECIMAL(27, 2) * 1.15, 2) AS DECIMAL(17, 2)), importe_dto) AS due
+    SELECT *,
+           if(unlimited, try_cast(round(importe_dto::DECIMAL(27, 2) * 1.15, 2) AS DECIMAL(17, 2)), importe_dto) AS due
     FROM (SELECT *, if(same_contract, reduced, importe) AS importe_dto FROM discounted)
 ),
 billed AS (
@@ -53,8 +54,10 @@ billed AS (
 ),
 main_offers AS (
     SELECT id_cliente,
-           first(id_oferta ORDER BY importe DESC NULLS LAST, id_oferta) FILTER (source_month = 'previous') AS from_offer,
-           first(id_oferta ORDER BY importe DESC NULLS LAST, id_oferta) FILTER (source_month = 'current') AS to_offer
+           first(id_oferta ORDER BY importe DESC NULLS LAST, id_oferta)
+               FILTER (source_month = 'previous') AS from_offer,
+           first(id_oferta ORDER BY importe DESC NULLS LAST, id_oferta)
+               FILTER (source_month = 'current') AS to_offer
     FROM invoices WHERE id_cliente IS NOT NULL AND id_oferta IS NOT NULL GROUP BY id_cliente
 ),
 records AS (

@@ -47,7 +47,9 @@ class CorrectedDayTotals(StreamJob):
         self.ledger.append(entries, batch_id)
         history = self._history_of_touched_days(batch_id)
         is_old, mb, correction = F.col("is_old"), F.col("recorded_mb"), F.struct(*_CORRECTION)
-        recorded = history.groupBy(*_CLIENT_DAY).agg(F.sum(F.when(is_old, mb)).alias("old_mb"), F.sum(mb).alias("new_mb"))
+        recorded = history.groupBy(*_CLIENT_DAY).agg(
+            F.sum(F.when(is_old, mb)).alias("old_mb"), F.sum(mb).alias("new_mb")
+        )
         corrected = (
             history.where(F.isnotnull("id_correccion"))
             .groupBy(*_CLIENT_DAY)

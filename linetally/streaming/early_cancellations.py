@@ -46,7 +46,7 @@ class EarlyCancellations(StreamJob):
 
     def _pair(self, sign_ups_from: DataFrame, cancellations_from: DataFrame) -> DataFrame:
         """Join on client and period of ``days``: a match lies in the sign-up's period or in the next."""
-        period = F.floor(F.unix_date(F.to_date("momento")) / self._days)
+        period = F.floor(F.unix_date(F.col("momento").cast("date")) / self._days)
         sign_ups = sign_ups_from.where(is_sign_up()).select(
             F.col("id_movimiento").alias("signup_id"),
             "id_cliente",

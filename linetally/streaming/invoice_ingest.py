@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.functions.dates import strict_date
+from linetally.functions.dates import with_dates
 from linetally.functions.money import AMOUNT
 from linetally.sources.schemas import INVOICE_MESSAGES
 from linetally.sources.scratch import output_folder
@@ -28,25 +28,29 @@ def parse_invoice_messages(messages: DataFrame) -> DataFrame:
     seal = F.hex(F.xxhash64("cuerpo"))
     wrapped = F.concat(F.lit("["), "cuerpo", F.lit(',{"_seal":"'), seal, F.lit('"}]'))
     members = ", ".join(f"{name}: variant" for name in _FIELDS)
+    parsed = F.from_json(wrapped, f"array<struct<{members}, _seal: string>>", _STANDARD_JSON)
     elements = F.col("elements")
     is_one_object = (F.size(elements) == 2) & (F.get(elements, 1)["_seal"] == seal)
 
-    def member(name: str, json_types: str, as_type: str) -> Column:
+    def member(name: str, json_types: list[str], as_type: str) -> Column:
         value = F.get(elements, 0)[name]
-        return F.when(F.schema_of_variant(value).rlike(f"^({json_types})"), F.try_variant_get(value, "$", as_type))
+        json_type = F.substring_index(F.schema_of_variant(value), "(", 1)
+        return F.when(json_type.isin(json_types), F.try_variant_get(value, "$", as_type))
 
     typed = {
-        "id_cliente": member("id_cliente", "BIGINT", "bigint"),
-        "id_oferta": member("id_oferta", "BIGINT", "bigint"),
-        "importe": member("importe", "BIGINT|DECIMAL|DOUBLE", AMOUNT),
-        "fecha": strict_date(member("fecha", "STRING", "string")),
+        "id_cliente": member("id_cliente", ["BIGINT"], "bigint"),
+        "id_oferta": member("id_oferta", ["BIGINT"], "bigint"),
+        "importe": member("importe", ["BIGINT", "DECIMAL", "DOUBLE"], AMOUNT),
+        "fecha": member("fecha", ["STRING"], "string"),
     }
     is_complete = F.least(*map(F.isnotnull, _FIELDS))
+    if_accepted = [F.when(F.col("accepted"), F.col(name)).alias(name) for name in _FIELDS]
     return (
-        messages.withColumn("elements", F.from_json(wrapped, f"array<struct<{members}, _seal: string>>", _STANDARD_JSON))
+        messages.withColumn("elements", parsed)
         .withColumns(typed)
+        .transform(with_dates)
         .withColumn("accepted", (is_one_object & is_complete).eqNullSafe(True))
-        .select(*messages.columns, "accepted", *[F.when(F.col("accepted"), F.col(name)).alias(name) for name in _FIELDS])
+        .select(*messages.columns, "accepted", *if_accepted)
     )
 
 

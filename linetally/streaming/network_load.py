@@ -7,8 +7,9 @@ from linetally.functions.bands import with_age_band
 from linetally.functions.dates import dated, strict_date
 from linetally.functions.numbers import total
 from linetally.operators.joins import lookup
+from linetally.operators.skew import repeat_rows
 from linetally.plans.rollups import TOTALS, call_minutes, measure_totals
-from linetally.sources.schemas import DATA, PLACE, USAGE, schema_of
+from linetally.sources.schemas import COLUMNS, DATA, PLACE, USAGE, schema_of
 from linetally.sources.scratch import output_folder
 from linetally.sources.sinks import cached
 from linetally.sources.tables import Tables, stream_table
@@ -17,6 +18,8 @@ from linetally.streaming.job import StreamJob
 
 WINDOW_DAYS = 7
 
+_LOAD = ("n_records", "total_mb", "call_minutes")
+
 
 class BandDailyUsage(StreamJob):
     """Keeps usage per day and age band in ``band_days``; a late record revises its own day.
@@ -42,11 +45,18 @@ class BandDailyUsage(StreamJob):
             .when(F.isnull("grupo_edad"), "unknown_client")
             .when(F.isnull("day"), "bad_date")
         )
-        with cached(lookup(batch, self._bands, ["id_cliente"], "left").withColumn("fault", fault)) as records:
-            by_day = records.where(F.isnull("fault")).groupBy(F.col("day").alias("fecha"), "grupo_edad")
-            totals = by_day.agg(F.count("*").alias("n_records"), *measure_totals(), F.count(DATA).alias("n_mb"))
-            self.days.add(totals, batch_id)
-            self.quarantine.append(records.dropna(subset="fault"), batch_id)
+        rejected = F.when(F.isnotnull("fault"), F.struct(*COLUMNS[USAGE], "fault"))
+        # Rejected records each form a group of their own, so one pass over the batch serves both tables.
+        groups = (
+            lookup(batch, self._bands, ["id_cliente"], "left")
+            .withColumn("fault", fault)
+            .groupBy(F.col("day").alias("fecha"), "grupo_edad", rejected.alias("rejected"))
+            .agg(F.count("*").alias("n_records"), *measure_totals(), F.count(DATA).alias("n_mb"))
+        )
+        with cached(groups):
+            self.days.add(groups.where(F.isnull("rejected")).drop("rejected"), batch_id)
+            set_aside = groups.where(F.isnotnull("rejected")).select("rejected.*", "n_records")
+            self.quarantine.append(repeat_rows(set_aside, "n_records"), batch_id)
 
     def result(self) -> DataFrame:
         return self.days.read().withColumn("mean_mb", F.try_divide("total_mb", "n_mb")).drop("n_mb")
@@ -58,7 +68,7 @@ class SlidingWeekLoad(StreamJob):
     def __init__(self, spark: SparkSession, output_dir: str, clients: DataFrame):
         super().__init__(spark, output_dir)
         self._places = clients.select("id_cliente", *PLACE)
-        schema = "pais string, provincia string, window_start date, n_records bigint, total_mb bigint, call_minutes bigint"
+        schema = "pais string, provincia string, window_start date, " + ", ".join(f"{name} bigint" for name in _LOAD)
         self.windows = KeyedTable(spark, f"{output_dir}/windows", schema, [*PLACE, "window_start"])
 
     def transform(self, usage: DataFrame) -> DataFrame:
@@ -75,7 +85,7 @@ class SlidingWeekLoad(StreamJob):
         load = (
             days.withColumn("window_start", F.explode(starts))
             .groupBy(*PLACE, "window_start")
-            .agg(*[F.sum(name).alias(name) for name in ("n_records", "total_mb", "call_minutes")])
+            .agg(*[F.sum(name).alias(name) for name in _LOAD])
         )
         self.windows.add(load, batch_id)
 

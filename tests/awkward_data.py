@@ -24,9 +24,9 @@ BROKEN_DATES = [
 ]
 
 _AGES = [None, -1, 0, 17, 18, 25, 26, 30, 30, 30, 40, 41, 65, 66, 120, 121, 999]
-_NAMES = [None, "", " \t", "Ana Pí", "ana  pí", "Ana Pi", "Ana Pía", "An Pía", "Ana\N{NO-BREAK SPACE}Pí", 'O"Ñ,\nz 😀', 'o"ñ, z']
+_NAMES = [None, "", " \t", "Ana Pí", "ana  pí", "Ana Pi", "Ana Pía", "An Pía", "Ana\xa0Pí", 'O"Ñ,\nz 😀', 'o"ñ, z']
 _SEXES = ["M", "F", "M", "F", "m", " F", "X", "", None]
-_PLACES = [("Norte", "Uno"), ("Norte", "Uno"), ("Norte", "Dos/é"), ("NORTE ", "Uno"), (None, "Uno"), ("Sur", None), ("", "")]
+_PLACES = [("Norte", "Uno")] * 2 + [("Norte", "Dos/é"), ("NORTE ", "Uno"), (None, "Uno"), ("Sur", None), ("", "")]
 _AMOUNTS = [35.5, 35.5, 35.5, 30.0, 31.0, 43.00000000000001, 43.0, 1.005, 102.5, -35.5, 0.0, -0.0, -0.004, None]
 _IMPOSSIBLE_AMOUNTS = [float("nan"), float("inf"), 1e15, 9.5e14]
 _OFFERS = [
@@ -53,10 +53,12 @@ def awkward_tables(seed: int, size: int = 60) -> dict[str, list[tuple]]:
         if pick.random() < 0.08:
             return pick.choice(BROKEN_DATES)
         # The days straddle a month's end, its middle, and the edge between two blocks of 64 days.
-        return (pick.choice([date(2024, 7, 28), date(2024, 8, 12), date(2024, 8, 29)]) + timedelta(pick.randrange(7))).isoformat()
+        first = pick.choice([date(2024, 7, 28), date(2024, 8, 12), date(2024, 8, 29)])
+        return (first + timedelta(pick.randrange(7))).isoformat()
 
     def measures() -> tuple:
-        data = pick.choice([None, 0, -300, 1, 100, 100, 512, 512, 1024, 5120, pick.randrange(900), pick.choice([20480, -20480, 7])])
+        ordinary, rare = pick.randrange(900), pick.choice([20480, -20480, 7])
+        data = pick.choice([None, 0, -300, 1, 100, 100, 512, 512, 1024, 5120, ordinary, rare])
         return data, pick.choice([None, -1, 0, 0, 0, 0, 0, 0, 3]), *pick.choices([None, -5, 0, 0, 10, 20, 25], k=2)
 
     def entry() -> tuple:
@@ -76,7 +78,8 @@ def awkward_tables(seed: int, size: int = 60) -> dict[str, list[tuple]]:
     def line() -> str | None:
         text = ",".join("" if value is None else str(value) for value in record())
         header = ",".join(schemas.COLUMNS[schemas.USAGE])
-        return pick.choice([text] * 8 + [None, "", header, text + ",", "00" + text, "9" * 18 + text, " " + text, text[:9]])
+        damaged = [None, "", header, text + ",", "00" + text, "9" * 18 + text, " " + text, text[:9]]
+        return pick.choice([text] * 8 + damaged)
 
     def body() -> str | None:
         members = dict(zip(schemas.COLUMNS[schemas.CURRENT_INVOICES], invoice()))
@@ -99,7 +102,10 @@ def awkward_tables(seed: int, size: int = 60) -> dict[str, list[tuple]]:
             [(number, *record(), pick.choice([True, False, None]), moment()) for number in range(3 * size)]
         ),
         schemas.MOVEMENTS: resent(
-            [(number, client(), pick.choice(operations), moment(), *pick.choice(usual_entries)) for number in range(4 * size)]
+            [
+                (number, client(), pick.choice(operations), moment(), *pick.choice(usual_entries))
+                for number in range(4 * size)
+            ]
         ),
         schemas.USAGE_LINES: [(number, f"día {number % 3}.csv", line()) for number in range(3 * size)],
         schemas.INVOICE_MESSAGES: resent([(number, moment(), body()) for number in range(3 * size)]),

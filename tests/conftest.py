@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from linetally import build_session
+from linetally.sources import schemas
 from tests.awkward_data import awkward_tables
-from tests.support import write_tables
+from tests.support import given_tables, write_tables
 
 # These make small tables take the paths of huge ones: many tasks, and nothing small enough to broadcast.
 CLUSTER_LIKE = {
@@ -49,3 +50,20 @@ def awkward(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="session")
+def lone_client(tmp_path_factory: pytest.TempPathFactory) -> str:
+    tables = {
+        schemas.CLIENTS: [(5, None, None, None, None, None)],
+        schemas.OFFERS: [(1, None, None), (2, None, None)],
+        schemas.CURRENT_INVOICES: [(5, 1, None, None)],
+        schemas.USAGE: [(5, 7, 0, -1, None, "2024-08-01")],
+    }
+    return write_tables(tmp_path_factory.mktemp("lone"), tables)
+
+
+@pytest.fixture(params=["sf0.01", "awkward", "lone_client", "empty"])
+def any_tables(request: pytest.FixtureRequest) -> str:
+    """In turn, each of the input folders on which every query must work."""
+    return given_tables("sf0.01") if request.param == "sf0.01" else request.getfixturevalue(request.param)

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from linetally.registry import sql_definitions
+from linetally.registry import sql_definitions, with_shared_terms
 from linetally.sources.schemas import COLUMNS
 
 _ARROW_TYPES = {
@@ -49,6 +49,18 @@ def query_duckdb(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
         return result.columns, result.fetchall()
 
 
+def exact(folder: str, sql: str) -> list[tuple]:
+    """The sorted rows of SQL that may use the terms shared by the SQL definitions."""
+    return in_fixed_order(query_duckdb(folder, with_shared_terms(sql))[1])
+
+
+def exact_profiles(folder: str) -> dict[int, tuple[float, ...]]:
+    """Each client's usage profile, in the order of ids."""
+    logs = ", ".join(f"ln(1 + avg(if({name} > 0, {name}, 0)))" for name in ("mb", "sms", "mobile", "landline"))
+    rows = exact(folder, f"SELECT id_cliente, {logs} FROM records WHERE id_cliente IS NOT NULL GROUP BY 1")
+    return {row[0]: row[1:] for row in rows}
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     """The rows as tuples, in a fixed order."""
     return in_fixed_order(result.collect())
