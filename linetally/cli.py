@@ -7,6 +7,8 @@ import sys
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.sql import SparkSession
+
 from linetally.jobs.monthly_report import MonthlyReport
 from linetally.registry import runners
 from linetally.session import build_session
@@ -44,22 +46,27 @@ def _run(arguments: argparse.Namespace) -> None:
     keeps_tables = "output_dir" in accepted
     if keeps_tables:
         options["output_dir"] = arguments.output
-    result = runner(build_session(arguments.local), arguments.data, **options)
-    result.show(arguments.rows, truncate=40)
+    result = runner(_session(arguments), arguments.data, **options)
     if arguments.output and not keeps_tables:
-        replace_table(result, f"{arguments.output}/{arguments.query}")
+        result = replace_table(result, f"{arguments.output}/{arguments.query}")
+    result.show(arguments.rows, truncate=40)
 
 
 def _report(arguments: argparse.Namespace) -> None:
-    report = MonthlyReport(build_session(arguments.local), arguments.database, arguments.output, arguments.table_prefix)
+    report = MonthlyReport(_session(arguments), arguments.database, arguments.output, arguments.table_prefix)
     report.run().show(truncate=False)
 
 
+def _session(arguments: argparse.Namespace) -> SparkSession:
+    return build_session(arguments.local, dict(setting.partition("=")[::2] for setting in arguments.conf))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="linetally", description="Client, billing and usage analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     session = argparse.ArgumentParser(add_help=False)
     session.add_argument("--local", type=int, metavar="CORES", help="run on this machine with so many cores")
+    session.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
 
     commands.add_parser("list", help="list the queries").set_defaults(command=_list)
 

@@ -20,7 +20,8 @@ def cancellation_risk_model(facts: DataFrame, output_dir: str) -> DataFrame:
     gives the area under the ROC curve.
     """
     features = _features()
-    clients = materialize(facts.select("id_cliente", training.held_out(), "cancelled", training.feature_array(features)))
+    inputs = training.feature_array(features)
+    clients = materialize(facts.select("id_cliente", training.held_out(), "cancelled", inputs))
     examples = clients.where(~F.col("held_out")).withColumn("label", F.col("cancelled"))
     estimator = LogisticRegression(regParam=0.003, tol=1e-4)
     model = training.fit_and_store(estimator, examples, len(features), prior=[0, 1], path=f"{output_dir}/model")

@@ -6,7 +6,6 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from linetally.operators.ranking import top_per_group
 from linetally.operators.skew import SALT, salt_hot_keys

@@ -5,9 +5,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linetally.operators.joins import lookup
-from linetally.sources.scratch import materialize
-
 
 def top_overall(rows: DataFrame, order: Sequence[Column | str], n: int, place: str = "place") -> DataFrame:
     """The first ``n`` rows, numbered from 1. Each task passes on only its own first ``n``."""
@@ -29,18 +26,12 @@ def top_per_group(
 def top_with_ties(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """All rows that hold their group's largest non-null ``value``.
 
-    Ranking whole groups would bring all tied rows to one task. Instead each partition keeps its own
-    best rows, and those are compared with the best of all partitions.
+    The maxima are aggregated and joined back, because ranking would bring all ties to one task.
     """
-    contenders = materialize(
-        rows.where(F.col(value).isNotNull())
-        .withColumn("_partition", F.spark_partition_id())
-        .withColumn("_rank", F.rank().over(Window.partitionBy(*by, "_partition").orderBy(F.desc(value))))
-        .where(F.col("_rank") == 1)
-        .select(*rows.columns, F.struct(*by).alias("_group"))
-    )
-    best = contenders.groupBy("_group").agg(F.max(value).alias(value))
-    return lookup(contenders, best, ["_group", value], "left_semi").select(*rows.columns)
+    grouped = rows.where(F.col(value).isNotNull()).withColumn("_group", F.struct(*by))
+    # With the maximum of whole rows, both sides of the join need the same columns and share their input.
+    best = grouped.groupBy("_group").agg(F.max(F.struct(value, F.struct(*rows.columns)))[value].alias(value))
+    return grouped.join(best, ["_group", value]).select(*rows.columns)
 
 
 def with_ratios_to_max(rows: DataFrame, ratios: Mapping[str, str]) -> DataFrame:

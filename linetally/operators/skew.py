@@ -10,6 +10,7 @@ from linetally.session import shuffle_partitions
 from linetally.sources.scratch import materialize
 
 SALT = "_salt"
+CHUNK = "_chunk"
 
 # The share of rows looked at to find hot keys. It affects only the balance, never a result.
 PROBE_FRACTION = 0.01
@@ -60,15 +61,15 @@ def expand_ranges(
 ) -> DataFrame:
     """Repeat each row for every ``position`` from ``first`` to ``last``, with 0 <= first <= last.
 
-    Long ranges are cut into chunks and shuffled by ``keys`` and chunk before they are expanded.
+    Long ranges are cut into chunks and shuffled before they are expanded. The result is partitioned by
+    ``keys`` and the added :data:`CHUNK` column, so grouping it by those and more needs no shuffle.
     """
     chunks = F.sequence(whole_quotient(first, chunk), whole_quotient(last, chunk))
-    start = F.col("_chunk") * chunk
+    start = F.col(CHUNK) * chunk
     return (
-        rows.withColumn("_chunk", F.explode(chunks))
-        .repartition(shuffle_partitions(rows.sparkSession), *keys, "_chunk")
+        rows.withColumn(CHUNK, F.explode(chunks))
+        .repartition(shuffle_partitions(rows.sparkSession), *keys, CHUNK)
         .withColumn(position, F.explode(F.sequence(F.greatest(first, start), F.least(last, start + chunk - 1))))
-        .drop("_chunk")
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from linetally.functions.money import TOTAL, with_cents
 from linetally.operators.ordered import in_order, running_sum
 from linetally.operators.ranking import top_overall
-from linetally.operators.skew import expand_ranges
+from linetally.operators.skew import CHUNK, expand_ranges
 from linetally.plans.billing.pricing import CONTRACT
 from linetally.plans.rollups import both_months, month_counts, with_client
 from linetally.sources.catalog import expose_folder, qualified
@@ -62,13 +62,14 @@ def repriced_contracts(previous: DataFrame, current: DataFrame) -> DataFrame:
     )
     is_current, amount = F.col("is_current"), F.col("importe")
     return (
-        numbered.groupBy(*holding, "pair_no")
+        numbered.groupBy(*holding, CHUNK, "pair_no")
         .agg(
             F.max(F.when(~is_current, amount)).alias("amount_previous"),
             F.max(F.when(is_current, amount)).alias("amount_current"),
         )
         .withColumn("amount_change", F.col("amount_current") - F.col("amount_previous"))
         .where(F.col("amount_change").isNotNull())
+        .drop(CHUNK)
     )
 
 

@@ -9,10 +9,12 @@ from linetally.operators.itemsets import association_rules
 from linetally.operators.joins import lookup
 from linetally.operators.ordered import in_order, running_min
 from linetally.plans.billing.pricing import flag_unlimited, unlimited_offers
-from linetally.plans.rollups import all_records, both_months, month_counts
-from linetally.plans.usage.heavy_users import TWENTY_GB
+from linetally.plans.rollups import all_records, both_months, month_counts, with_client
+from linetally.plans.usage.heavy_users import MB_PER_GB, TWENTY_GB
 from linetally.sources.tables import Tables
 
+_ALLOWANCE = r"(?iu)móvil\s+([0-9]{1,6})\s*GB"
+
 
 def offer_month_comparison(offers: DataFrame, previous: DataFrame, current: DataFrame) -> DataFrame:
     """Contracts and revenue of every listed or billed offer in both months.
@@ -108,6 +110,27 @@ def unlimited_upsell_candidates(
     )
 
 
+def data_allowance_overage(totals: DataFrame, invoices: DataFrame, offers: DataFrame) -> DataFrame:
+    """Clients who used more data than their contracts include together; ``totals`` is ``all_records``.
+
+    An offer's allowance is read from a ``Móvil <n> GB`` in its description. A client who also holds an
+    offer that states none, such as an unlimited or unknown one, has no known allowance and no row.
+    """
+    gigabytes = F.regexp_extract("descripcion", _ALLOWANCE, 1).try_cast("bigint")
+    allowances = offers.select("id_oferta", (gigabytes * MB_PER_GB).alias("included_mb"))
+    return (
+        lookup(with_client(invoices).select("id_cliente", "id_oferta"), allowances, ["id_oferta"], "left")
+        .groupBy("id_cliente")
+        .agg(
+            F.count("*").alias("n_contracts"),
+            F.when(F.count("included_mb") == F.count("*"), F.sum("included_mb")).alias("allowance_mb"),
+        )
+        .join(totals.select("id_cliente", "total_mb"), "id_cliente")
+        .withColumn("overage_mb", F.col("total_mb") - F.col("allowance_mb"))
+        .where(F.col("overage_mb") > 0)
+    )
+
+
 def run_offer_month_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each offer's sales across the two months and against its list price."""
     tables = Tables.in_folder(spark, data_dir)
@@ -129,3 +152,9 @@ def run_unlimited_upsell_candidates(spark: SparkSession, data_dir: str) -> DataF
     """Suggest an unlimited offer to clients who use 20 GB or more without one."""
     tables = Tables.in_folder(spark, data_dir)
     return unlimited_upsell_candidates(all_records().of(tables.usage), tables.current, tables.offers)
+
+
+def run_data_allowance_overage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the clients who used more data than their offers include."""
+    tables = Tables.in_folder(spark, data_dir)
+    return data_allowance_overage(all_records().of(tables.usage), tables.current, tables.offers)

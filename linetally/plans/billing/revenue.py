@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.functions.money import TOTAL, money_total
+from linetally.functions.dates import dated
+from linetally.functions.money import TOTAL, money_total, with_cents
 from linetally.functions.numbers import total
 from linetally.operators.ranking import top_overall
+from linetally.operators.timelines import latest_change_day
+from linetally.plans.clients.movements import daily_states
 from linetally.plans.rollups import (
     both_months,
     client_bills,
@@ -107,6 +110,28 @@ def billing_usage_reconciliation(invoices: DataFrame, usage: DataFrame) -> DataF
     )
 
 
+def billed_after_cancellation(invoices: DataFrame, movements: DataFrame) -> DataFrame:
+    """Charges dated after the client's cancellation, with no movement since: candidates for a refund.
+
+    There is a row per client and day of cancellation. Invoices of that very day are taken to be the
+    final bill, and credit notes are no charges.
+    """
+    moved = daily_states(movements)
+    cancellations = moved.where(F.col("moved.client_state") == "cancelled").withColumnRenamed("fecha", "cancelled_on")
+    charges = with_client(dated(with_cents(invoices))).where(F.col("importe") > 0)
+    return (
+        latest_change_day(charges, moved, ["id_cliente"], "fecha", "cancelled_on")
+        .where(F.col("fecha") > F.col("cancelled_on"))
+        .groupBy("id_cliente", "cancelled_on")
+        .agg(
+            F.count("*").alias("n_invoices"),
+            money_total("importe").alias("total_importe"),
+            F.max("fecha").alias("last_billed_on"),
+        )
+        .join(cancellations.select("id_cliente", "cancelled_on"), ["id_cliente", "cancelled_on"])
+    )
+
+
 def run_top_billed_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the hundred largest accounts by what they were billed in both months."""
     tables = Tables.in_folder(spark, data_dir)
@@ -129,3 +154,9 @@ def run_billing_usage_reconciliation(spark: SparkSession, data_dir: str) -> Data
     """Find usage without an invoice and invoices without usage."""
     tables = Tables.in_folder(spark, data_dir)
     return billing_usage_reconciliation(tables.current, tables.usage)
+
+
+def run_billed_after_cancellation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find current invoices that charge a client who had already cancelled."""
+    tables = Tables.in_folder(spark, data_dir)
+    return billed_after_cancellation(tables.current, tables.movements)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linetally.operators.ordered import following, in_order, preceding, running_sum
-from linetally.sources.schemas import CLIENT_ATTRIBUTES
+from linetally.sources.schemas import CLIENT_ATTRIBUTES, PLACE
 
 SIGN_UP = "alta"
 CHANGE = "modificacion"
@@ -33,9 +33,22 @@ def is_cancellation() -> Column:
     return F.col("operacion") == CANCELLATION
 
 
-def movement_order() -> Column:
-    """Of two movements, the later one decides; at the same moment, that with the higher id."""
-    return F.struct("momento", "id_movimiento")
+def daily_states(movements: DataFrame) -> DataFrame:
+    """Per client and ``fecha`` with a usable movement, the state that the day's last one leaves, ``moved``.
+
+    That is a struct of ``client_state``, ``active`` or ``cancelled``, and the place if active. Of
+    movements at the same moment, the one with the higher id is the later.
+    """
+    cancelled = is_cancellation()
+    state = F.struct(
+        F.when(cancelled, "cancelled").otherwise("active").alias("client_state"),
+        *[F.when(~cancelled, F.col(name)).alias(name) for name in PLACE],
+    )
+    return (
+        movements.where(is_usable_movement())
+        .groupBy("id_cliente", F.col("momento").cast("date").alias("fecha"))
+        .agg(F.max_by(state, F.struct("momento", "id_movimiento")).alias("moved"))
+    )
 
 
 def client_versions(clients: DataFrame, movements: DataFrame) -> DataFrame:
@@ -45,19 +58,21 @@ def client_versions(clients: DataFrame, movements: DataFrame) -> DataFrame:
     starts no version; a cancellation ends one without starting another.
     """
     entry = F.struct(*CLIENT_ATTRIBUTES)
-    moved = (
-        movements.where(is_usable_movement())
-        .groupBy("id_cliente", "momento")
-        .agg(F.max_by(F.when(~is_cancellation(), entry), "id_movimiento").alias("entry"))
+    usable = movements.where(is_usable_movement())
+    moved = usable.groupBy("id_cliente", "momento").agg(
+        F.max_by(F.when(~is_cancellation(), entry), "id_movimiento").alias("entry")
     )
-    states = moved.unionByName(clients.select("id_cliente", entry.alias("entry")), allowMissingColumns=True)
+    movers = usable.select("id_cliente").distinct()
+    initial = clients.join(movers, "id_cliente", "left_semi").select("id_cliente", entry.alias("entry"))
     present = F.col("entry").isNotNull()
     changes = (
-        in_order(states, ["id_cliente"], ["momento"])
+        in_order(moved.unionByName(initial, allowMissingColumns=True), ["id_cliente"], ["momento"])
         .with_columns(before=preceding(F.struct("momento", "entry")))
         .where(~F.col("entry").eqNullSafe(F.col("before.entry")))
         .with_columns(version_no=running_sum(present.cast("int")), valid_to=following("momento"))
     )
-    return changes.rows.where(present).select(
+    versions = changes.rows.where(present).select(
         "id_cliente", F.col("version_no").cast("int"), "entry.*", F.col("momento").alias("valid_from"), "valid_to"
     )
+    unmoved = clients.join(movers, "id_cliente", "left_anti").withColumn("version_no", F.lit(1))
+    return versions.unionByName(unmoved, allowMissingColumns=True)

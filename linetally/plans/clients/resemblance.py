@@ -8,7 +8,7 @@ from linetally.operators.components import connected_components
 from linetally.operators.joins import lookup
 from linetally.operators.near_matches import one_edit_links
 from linetally.operators.neighbours import nearest_neighbours
-from linetally.plans.rollups import PROFILE, client_months, is_new, usage_profiles
+from linetally.plans.rollups import PROFILE, client_months, is_continuing, is_new, usage_profiles
 from linetally.sources.scratch import materialize
 from linetally.sources.tables import Tables
 
@@ -38,6 +38,22 @@ def duplicate_client_groups(clients: DataFrame) -> DataFrame:
     return lookup(members, groups, ["component"]).select("id_cliente", "group_id", "group_size")
 
 
+def rejoined_clients(groups: DataFrame, previous: DataFrame, current: DataFrame) -> DataFrame:
+    """New clients who are probably not new: another id of their duplicate group was billed the month before.
+
+    ``groups`` is the result of :func:`duplicate_client_groups`. ``earlier_id`` is the lowest such id, and
+    ``earlier_still_billed`` tells a second account from one that replaced all the earlier ones.
+    """
+    billed = groups.join(client_months(previous, current), "id_cliente")
+    earlier = (
+        billed.where(F.col("n_previous") > 0)
+        .groupBy("group_id")
+        .agg(F.min("id_cliente").alias("earlier_id"), F.bool_or(is_continuing()).alias("earlier_still_billed"))
+    )
+    rejoined = lookup(billed.where(is_new()), materialize(earlier), ["group_id"])
+    return rejoined.select("id_cliente", "earlier_id", "earlier_still_billed", "n_current", "amount_current")
+
+
 def similar_usage_clients(usage: DataFrame, previous: DataFrame, current: DataFrame, k: int = 5) -> DataFrame:
     """For each new client, exactly the ``k`` continuing clients with the nearest usage profile."""
     billed = client_months(previous, current).where(F.col("n_current") > 0)
@@ -53,6 +69,12 @@ def run_duplicate_client_groups(spark: SparkSession, data_dir: str) -> DataFrame
     return duplicate_client_groups(Tables.in_folder(spark, data_dir).clients)
 
 
+def run_rejoined_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the new clients who were probably billed under another id the month before."""
+    tables = Tables.in_folder(spark, data_dir)
+    return rejoined_clients(duplicate_client_groups(tables.clients), tables.previous, tables.current)
+
+
 def run_similar_usage_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find for each new client the five continuing clients with the most similar usage."""
     tables = Tables.in_folder(spark, data_dir)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linetally.functions.bands import with_age_band
-from linetally.functions.dates import dated
+from linetally.functions.dates import with_dates
 from linetally.functions.numbers import whole_quotient
 from linetally.operators.joins import lookup
 from linetally.operators.ordered import group_sum, in_order, running_sum
@@ -112,6 +112,7 @@ def data_concentration_deciles(totals: DataFrame) -> DataFrame:
     overlap = F.least(through, ranks_in_first(decile)) - F.greatest(after, ranks_in_first(decile - 1))
     deciles = (
         ranked.rows.withColumn("decile", F.explode(overlapped.cast("array<int>")))
+        .where(overlap > 0)
         .groupBy("decile")
         .agg(
             F.sum(overlap).alias("n_clients"),
@@ -132,7 +133,9 @@ def _heaviest(totals: DataFrame, group: Sequence[str], n: int) -> DataFrame:
 
 
 def _pooled_threshold_date(records: DataFrame, group: Sequence[str], threshold_mb: int) -> DataFrame:
-    reached = threshold_date(dated(records).where(F.col(DATA).isNotNull()), group, "fecha", DATA, threshold_mb)
+    # A filter on the date would be pushed below the join, and parse every record instead of the leaders'.
+    counted = with_dates(records).withColumn(DATA, F.when(F.isnotnull("fecha"), F.col(DATA)))
+    reached = threshold_date(counted, group, "fecha", DATA, threshold_mb)
     return reached.withColumnsRenamed({"reached_on": "fecha_20_gb", "total": "total_mb"})
 
 

@@ -11,7 +11,7 @@ from linetally.operators.ordered import group_sum, in_order, running_sum
 from linetally.operators.ranking import top_per_group
 from linetally.operators.timelines import latest_change_day
 from linetally.plans.billing.pricing import unlimited_clients
-from linetally.plans.clients.movements import is_cancellation, is_usable_movement, movement_order
+from linetally.plans.clients.movements import daily_states
 from linetally.plans.rollups import TOTALS, call_minutes, client_months, daily_data, is_new, measure_totals, with_client
 from linetally.sources.schemas import DATA, PLACE
 from linetally.sources.scratch import materialize
@@ -71,16 +71,7 @@ def usage_by_province_as_of(usage: DataFrame, clients: DataFrame, movements: Dat
 
     The last movement of a day governs the whole day. Before any movement the register entry holds.
     """
-    cancelled = is_cancellation()
-    after_movement = F.struct(
-        F.when(cancelled, "cancelled").otherwise("active").alias("client_state"),
-        *[F.when(~cancelled, F.col(name)).alias(name) for name in PLACE],
-    )
-    moved = (
-        movements.where(is_usable_movement())
-        .groupBy("id_cliente", F.col("momento").cast("date").alias("fecha"))
-        .agg(F.max_by(after_movement, movement_order()).alias("moved"))
-    )
+    moved = daily_states(movements)
     records = with_client(dated(usage)).select("id_cliente", "fecha", DATA)
     stays = (
         latest_change_day(records, moved, ["id_cliente"], "fecha", "since")

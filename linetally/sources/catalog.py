@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linetally.sources import schemas
 from linetally.sources.paths import absolute
-from linetally.sources.scratch import output_folder
+from linetally.sources.scratch import shared_folder
 
 
 class MissingInputError(LookupError):
@@ -20,16 +20,11 @@ def qualified(database: str | None, table: str) -> str:
 
 
 def ensure_database(spark: SparkSession, database: str | None = None) -> str:
-    """Create the database if it is missing and return its name.
-
-    Without a name, a new database is made whose files lie in the shared folder.
-    """
-    if database:
-        spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
-        return database
-    fresh = {"name": f"linetally_{uuid.uuid4().hex}", "folder": output_folder(spark, None, "database")}
-    spark.sql("CREATE DATABASE IDENTIFIER(:name) LOCATION :folder", fresh)
-    return fresh["name"]
+    """Create the database if it is missing and return its name. Without a name, a new one is made up."""
+    if not database:
+        return _working_database(spark, uuid.uuid4())
+    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
+    return database
 
 
 def save_table(rows: DataFrame, database: str, table: str) -> DataFrame:
@@ -45,13 +40,16 @@ def save_table(rows: DataFrame, database: str, table: str) -> DataFrame:
 
 
 def expose_folder(spark: SparkSession, folder: str, tables: Iterable[str]) -> str:
-    """Enter input files in a new database as external tables, copying nothing; return its name."""
-    database = ensure_database(spark)
+    """Enter input files as external tables, copying nothing, in that folder's own database; return its name."""
+    folder = absolute(spark, folder)
+    database = _working_database(spark, uuid.uuid5(uuid.NAMESPACE_URL, folder))
     for table in tables:
+        name = qualified(database, table)
         spark.sql(
-            f"CREATE TABLE IDENTIFIER(:name) ({schemas.schema_of(table)}) USING parquet LOCATION :path",
-            {"name": qualified(database, table), "path": absolute(spark, f"{folder}/{table}.parquet")},
+            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({schemas.schema_of(table)}) USING parquet LOCATION :path",
+            {"name": name, "path": f"{folder}/{table}.parquet"},
         )
+        spark.catalog.refreshTable(name)
     return database
 
 
@@ -67,3 +65,11 @@ def require_tables(spark: SparkSession, database: str | None, tables: Iterable[s
         missing += [f"column {name}.{column}" for column in schemas.COLUMNS[table] if column not in present]
     if missing:
         raise MissingInputError("missing " + ", ".join(missing))
+
+
+def _working_database(spark: SparkSession, token: uuid.UUID) -> str:
+    """A database of the library's own, whose files lie in the shared folder."""
+    name = f"linetally_{token.hex}"
+    location = absolute(spark, f"{shared_folder(spark)}/{name}.db")
+    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :path", {"name": name, "path": location})
+    return name

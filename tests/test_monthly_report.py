@@ -62,12 +62,13 @@ def test_the_report_gives_the_same_on_typed_tables(spark, awkward, tmp_path):
     assert rows_of(MonthlyReport(spark, "typed_inputs", str(tmp_path)).run()) == control_lines(awkward)
 
 
-def test_missing_inputs_are_named_before_anything_is_written(spark, command, awkward, tmp_path, capsys):
-    database = expose_folder(spark, awkward, [schemas.CLIENTS, schemas.PREVIOUS_INVOICES, schemas.CURRENT_INVOICES])
+def test_missing_inputs_are_named_before_anything_is_written(spark, command, tmp_path, capsys):
+    folder = write_tables(tmp_path / "data", {})
+    database = expose_folder(spark, folder, [schemas.CLIENTS, schemas.PREVIOUS_INVOICES, schemas.CURRENT_INVOICES])
     spark.sql(f"CREATE TABLE {database}.{schemas.OFFERS} (id_oferta bigint, importe double) USING parquet")
-    assert command("report", "--database", database, "--output", tmp_path) == 1
+    assert command("report", "--database", database, "--output", tmp_path / "report") == 1
     assert f"column {database}.ofertas.descripcion, table {database}.consumos_diarios" in capsys.readouterr().err
-    assert not list(tmp_path.iterdir())
+    assert not (tmp_path / "report").exists()
 
 
 def test_the_report_command_previews_every_analysis(spark, command, awkward, tmp_path, capsys):

@@ -25,10 +25,18 @@ def usage_scans(plan):
 
 
 @pytest.mark.parametrize(
-    "name", ["client_value_coefficient", "client_data_ratio_to_max", "top_data_clients_per_band", "usage_segment_cube"]
+    "name",
+    [
+        "client_value_coefficient",
+        "client_data_ratio_to_max",
+        "first_half_top_data_client",
+        "top_data_clients_per_band",
+        "usage_segment_cube",
+    ],
 )
-def test_comparing_with_a_maximum_or_total_reads_the_usage_once(cluster_like, name):
-    plan = plan_of(cluster_like, name)
+@pytest.mark.parametrize("session", ["spark", "cluster_like"])
+def test_comparing_with_a_maximum_or_total_reads_the_usage_once(request, session, name):
+    plan = plan_of(request.getfixturevalue(session), name)
     assert len(usage_scans(plan)) == 1
     assert not re.search("CartesianProduct|NestedLoop|Python|Arrow", plan)
 
