@@ -1,4 +1,4 @@
-"""The command line: ``python -m linetally``, or this file under ``spark-submit``."""
+"""The command line: ``python -m linetally``, or ``linetally/__main__.py`` under ``spark-submit``."""
 
 import argparse
 import inspect
@@ -86,7 +86,3 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--output", required=True, help="the folder for the ten results")
     report.set_defaults(command=_report)
     return parser
-
-
-if __name__ == "__main__":
-    raise SystemExit(main())

@@ -11,13 +11,14 @@ AGE_CUTS = (26, 41, 66)
 ADULT_AGES = (18, 120)
 
 
-def band(value: Column, cuts: Sequence[float]) -> Column:
+def band(value: Column, cuts: Sequence[float], null_band: int | None = None) -> Column:
     """Band 1 lies below the first of the ascending cuts, and each cut opens the next band.
 
-    Null falls in the last band.
+    Null falls in ``null_band`` or, without one, in the last band.
     """
     below = [F.when(value < cut, number) for number, cut in enumerate(cuts, start=1)]
-    return F.coalesce(*below, F.lit(len(cuts) + 1))
+    number = F.coalesce(*below, F.lit(len(cuts) + 1))
+    return number if null_band is None else F.when(value.isNull(), null_band).otherwise(number)
 
 
 def with_age_band(clients: DataFrame, cuts: Sequence[int] = AGE_CUTS) -> DataFrame:

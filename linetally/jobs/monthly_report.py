@@ -35,6 +35,10 @@ class Section:
     def name(self) -> str:
         return self.analysis.__name__
 
+    @property
+    def number(self) -> int:
+        return SECTIONS.index(self) + 1
+
 
 _INVOICE_ORDER = ("id_cliente", "importe", "id_oferta", "fecha")
 
@@ -74,26 +78,29 @@ class MonthlyReport:
     def run(self) -> DataFrame:
         """Compute what is missing, print the previews, and return a control line per analysis."""
         concurrently(self._spark, [self._store_invoice_sections, self._store_usage_sections])
-        results = concurrently(self._spark, [partial(self.result, section.name) for section in SECTIONS])
-        controls = []
-        for number, (section, result) in enumerate(zip(SECTIONS, results), start=1):
-            print(f"{number}. {section.name}")
-            ascending = [name not in section.descending for name in section.order]
-            result.orderBy(*section.order, ascending=ascending).show(section.preview_rows, truncate=40)
-            controls.append(
-                result.agg(
-                    F.lit(number).alias("analysis_no"),
-                    F.lit(section.name).alias("analysis"),
-                    F.count("*").alias("n_rows"),
-                    money_total(section.control).alias("control_total"),
-                )
-            )
-        return reduce(DataFrame.unionByName, controls)
+        reviews = concurrently(self._spark, [partial(self._review, section) for section in SECTIONS])
+        for section, (preview, _) in zip(SECTIONS, reviews):
+            print(f"{section.number}. {section.name}")
+            preview.show(section.preview_rows, truncate=40)
+        return reduce(DataFrame.unionByName, [control for _, control in reviews])
 
     def result(self, name: str) -> DataFrame:
         """The whole stored result of one analysis."""
         return self._spark.read.parquet(f"{self._output_dir}/{name}")
 
+    def _review(self, section: Section) -> tuple[DataFrame, DataFrame]:
+        """A stored result's first rows, one more than are shown, and its control line."""
+        result = self.result(section.name)
+        ascending = [name not in section.descending for name in section.order]
+        first_rows = result.orderBy(*section.order, ascending=ascending).limit(section.preview_rows + 1).toArrow()
+        control = result.agg(
+            F.lit(section.number).alias("analysis_no"),
+            F.lit(section.name).alias("analysis"),
+            F.count("*").alias("n_rows"),
+            money_total(section.control).alias("control_total"),
+        )
+        return self._spark.createDataFrame(first_rows), control
+
     def _store_invoice_sections(self) -> None:
         tables, discount = self._tables, pricing.returning_contract_discount
         self._store(contracts.multi_contract_clients, tables.previous, tables.clients)

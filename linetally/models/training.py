@@ -50,8 +50,11 @@ def predict(model: Model, rows: DataFrame, name: str) -> DataFrame:
 
 
 def predict_chance(model: Model, rows: DataFrame, name: str) -> DataFrame:
-    """Add a binary classifier's probability of label 1 from ``inputs``."""
-    chance = vector_to_array(F.col("probability"))[1]
+    """Add a binary classifier's probability of label 1 from ``inputs``.
+
+    It is given to six decimals, since the last digits depend on the order in which tasks finished.
+    """
+    chance = F.round(vector_to_array(F.col("probability"))[1], 6)
     return model.transform(_with_features(rows)).select(*rows.columns, chance.alias(name))
 
 

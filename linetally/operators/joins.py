@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linetally.operators.skew import SALT, salt_hot_keys
+from linetally.sources.scratch import materialize
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -29,6 +30,17 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table, [*keys, SALT], how).drop(SALT)
 
 
+def narrowed_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A large table cut down to the keys of a small batch, so that a lookup only scans it, without a shuffle.
+
+    If the table is small anyway, or the batch is not, the table comes back as it is.
+    """
+    wanted = batch.select(*keys)
+    if fits_broadcast(table) or not fits_broadcast(wanted):
+        return table
+    return materialize(table.join(F.broadcast(wanted.distinct()), list(keys), "left_semi"))
+
+
 def join_many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join in which either side may have hot keys. Each side is salted in turn."""
     if fits_broadcast(right):

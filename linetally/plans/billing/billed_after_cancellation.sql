@@ -1,10 +1,11 @@
-WITH charges AS (SELECT id_cliente, dy, count(*) AS n, sum(importe) AS amount FROM cur WHERE importe > 0 GROUP BY ALL),
-governed AS (
-    SELECT charges.*, operacion, momento::DATE AS cancelled_on
-    FROM charges JOIN movements ON movements.id_cliente = charges.id_cliente AND momento::DATE <= dy
-    QUALIFY row_number() OVER (PARTITION BY charges.id_cliente, dy ORDER BY momento DESC, id_movimiento DESC) = 1
+WITH states AS (
+    SELECT id_cliente, momento::DATE AS since, last(operacion ORDER BY momento, id_movimiento) AS operacion,
+           lead(momento::DATE) OVER (PARTITION BY id_cliente ORDER BY momento::DATE) AS until
+    FROM movements GROUP BY 1, 2
 )
-SELECT id_cliente, cancelled_on, sum(n)::BIGINT AS n_invoices, sum(amount)::DECIMAL(27, 2) AS total_importe,
-       max(dy) AS last_billed_on
-FROM governed WHERE operacion = 'baja' AND dy > cancelled_on
+SELECT states.id_cliente, since AS cancelled_on, count(importe) AS n_invoices,
+       coalesce(sum(importe), 0)::DECIMAL(27, 2) AS total_importe, max(dy) AS last_billed_on
+FROM states
+LEFT JOIN cur ON cur.id_cliente = states.id_cliente AND importe > 0 AND dy > since AND (until IS NULL OR dy < until)
+WHERE operacion = 'baja'
 GROUP BY ALL

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from linetally.functions.money import money_total, with_cents
 from linetally.functions.text import neutral_lower
+from linetally.functions.units import MB_PER_GB, TWENTY_GB
 from linetally.operators.itemsets import association_rules
 from linetally.operators.joins import lookup
 from linetally.operators.ordered import in_order, running_min
 from linetally.plans.billing.pricing import flag_unlimited, unlimited_offers
 from linetally.plans.rollups import all_records, both_months, month_counts, with_client
-from linetally.plans.usage.heavy_users import MB_PER_GB, TWENTY_GB
 from linetally.sources.tables import Tables
 
 _ALLOWANCE = r"(?iu)móvil\s+([0-9]{1,6})\s*GB"

@@ -111,15 +111,15 @@ def billing_usage_reconciliation(invoices: DataFrame, usage: DataFrame) -> DataF
 
 
 def billed_after_cancellation(invoices: DataFrame, movements: DataFrame) -> DataFrame:
-    """Charges dated after the client's cancellation, with no movement since: candidates for a refund.
+    """For every day on which a client cancelled, the charges dated after it and before any further movement.
 
-    There is a row per client and day of cancellation. Invoices of that very day are taken to be the
-    final bill, and credit notes are no charges.
+    Anything above 0 is a candidate for a refund. Invoices of that very day are taken to be the final
+    bill, and credit notes are no charges.
     """
     moved = daily_states(movements)
     cancellations = moved.where(F.col("moved.client_state") == "cancelled").withColumnRenamed("fecha", "cancelled_on")
     charges = with_client(dated(with_cents(invoices))).where(F.col("importe") > 0)
-    return (
+    late_charges = (
         latest_change_day(charges, moved, ["id_cliente"], "fecha", "cancelled_on")
         .where(F.col("fecha") > F.col("cancelled_on"))
         .groupBy("id_cliente", "cancelled_on")
@@ -128,8 +128,8 @@ def billed_after_cancellation(invoices: DataFrame, movements: DataFrame) -> Data
             money_total("importe").alias("total_importe"),
             F.max("fecha").alias("last_billed_on"),
         )
-        .join(cancellations.select("id_cliente", "cancelled_on"), ["id_cliente", "cancelled_on"])
     )
+    return cancellations.drop("moved").join(late_charges, ["id_cliente", "cancelled_on"], "left").fillna(0)
 
 
 def run_top_billed_clients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,6 +157,6 @@ def run_billing_usage_reconciliation(spark: SparkSession, data_dir: str) -> Data
 
 
 def run_billed_after_cancellation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find current invoices that charge a client who had already cancelled."""
+    """Check every cancellation for current invoices that were charged after it."""
     tables = Tables.in_folder(spark, data_dir)
     return billed_after_cancellation(tables.current, tables.movements)

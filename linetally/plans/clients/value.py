@@ -45,7 +45,8 @@ def client_value_breakdown(
     weights: Mapping[str, float] = WEIGHTS,
 ) -> DataFrame:
     """Registered single-contract clients by falling score, with the four ratios behind it."""
-    members = totals.join(single_contract_clients(invoices), "id_cliente")
+    # The maxima, the sort's sampling and the sort all read this small shuffle, not the large one before it.
+    members = totals.join(single_contract_clients(invoices), "id_cliente").hint("rebalance")
     return (
         value_scores(members, decimals, weights)
         .join(clients, "id_cliente")

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from linetally.functions.bands import with_age_band
 from linetally.functions.dates import dated, iso_weekday
+from linetally.functions.units import MB_PER_GB, TWENTY_GB
 from linetally.operators.daysets import day_block, day_gaps, day_mask, run_length
 from linetally.operators.joins import lookup
 from linetally.operators.ordered import group_sum, in_order, position, running_sum
 from linetally.operators.timelines import sum_to_date
 from linetally.plans.rollups import daily_data, with_client
-from linetally.plans.usage.heavy_users import MB_PER_GB, TWENTY_GB
 from linetally.sources.schemas import DATA
 from linetally.sources.tables import Tables
 

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linetally.functions.bands import with_age_band
+from linetally.functions.bands import AGE_CUTS, with_age_band
 from linetally.functions.dates import with_dates
 from linetally.functions.numbers import whole_quotient
+from linetally.functions.units import TWENTY_GB
 from linetally.operators.joins import lookup
 from linetally.operators.ordered import group_sum, in_order, running_sum
 from linetally.operators.ranking import top_per_group, top_with_ties
@@ -17,13 +18,12 @@ from linetally.sources.schemas import DATA
 from linetally.sources.scratch import materialize
 from linetally.sources.tables import Tables
 
-MB_PER_GB = 1024
-TWENTY_GB = 20 * MB_PER_GB
 
-
-def first_half_top_data_client(first_half: DataFrame, clients: DataFrame) -> DataFrame:
+def first_half_top_data_client(
+    first_half: DataFrame, clients: DataFrame, age_cuts: Sequence[int] = AGE_CUTS
+) -> DataFrame:
     """Per age band, the client with the most data, or all who tie; ``first_half`` is ``first_half_records``."""
-    banded = first_half.join(with_age_band(clients), "id_cliente")
+    banded = first_half.join(with_age_band(clients, age_cuts), "id_cliente")
     return (
         top_with_ties(banded, ["grupo_edad"], "total_mb")
         .select(
@@ -51,14 +51,19 @@ def top_data_clients_per_band(data_totals: DataFrame, clients: DataFrame, n: int
 
 
 def band_top_three_20gb_date(
-    data_totals: DataFrame, usage: DataFrame, clients: DataFrame, n: int = 3, threshold_mb: int = TWENTY_GB
+    data_totals: DataFrame,
+    usage: DataFrame,
+    clients: DataFrame,
+    n: int = 3,
+    threshold_mb: int = TWENTY_GB,
+    age_cuts: Sequence[int] = AGE_CUTS,
 ) -> DataFrame:
     """Per age band, when its ``n`` heaviest users together reach the threshold, if ever, and their total.
 
     ``data_totals`` is ``dated_data_records`` of ``usage``. The leaders, ``n`` per band, are broadcast,
     so the second look at the records shuffles only theirs.
     """
-    leaders = _heaviest(data_totals.join(with_age_band(clients), "id_cliente"), ["grupo_edad"], n)
+    leaders = _heaviest(data_totals.join(with_age_band(clients, age_cuts), "id_cliente"), ["grupo_edad"], n)
     records = usage.join(F.broadcast(leaders.select("id_cliente", "grupo_edad")), "id_cliente")
     reached = _pooled_threshold_date(records, ["grupo_edad"], threshold_mb)
     return reached.withColumnsRenamed({"total_mb": "datos_moviles_total_grupo_3_clientes"})
@@ -110,7 +115,7 @@ def data_concentration_deciles(totals: DataFrame) -> DataFrame:
 
     overlapped = F.sequence(whole_quotient(10 * after, n_all) + 1, whole_quotient(10 * (through - 1), n_all) + 1)
     overlap = F.least(through, ranks_in_first(decile)) - F.greatest(after, ranks_in_first(decile - 1))
-    deciles = (
+    ten_rows = (
         ranked.rows.withColumn("decile", F.explode(overlapped.cast("array<int>")))
         .where(overlap > 0)
         .groupBy("decile")
@@ -123,7 +128,7 @@ def data_concentration_deciles(totals: DataFrame) -> DataFrame:
     )
     all_mb = F.sum("total_mb").over(Window.partitionBy())
     so_far = F.sum("total_mb").over(Window.orderBy("decile"))
-    return deciles.withColumns(
+    return ten_rows.withColumns(
         {"share": F.try_divide("total_mb", all_mb), "cumulative_share": F.try_divide(so_far, all_mb)}
     )
 

@@ -1,9 +1,11 @@
 """Usage of registered clients by age band and sex."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.functions.bands import with_age_band
+from linetally.functions.bands import AGE_CUTS, with_age_band
 from linetally.functions.dates import dated, is_weekend
 from linetally.functions.numbers import rounded_quotient, total
 from linetally.plans.rollups import COUNTS, TOTALS, all_records, call_minutes, weekend_records
@@ -19,13 +21,14 @@ _PER_CLIENT = {
 }
 
 
-def age_band_usage_means(totals: DataFrame, clients: DataFrame) -> DataFrame:
+def age_band_usage_means(totals: DataFrame, clients: DataFrame, age_cuts: Sequence[int] = AGE_CUTS) -> DataFrame:
     """Each measure's mean per usage record in every age band; ``totals`` is ``all_records``."""
     means = [
         rounded_quotient(F.sum(TOTALS[measure]), F.sum(COUNTS[measure])).alias(name)
         for measure, name in _PER_RECORD.items()
     ]
-    return totals.join(with_age_band(clients), "id_cliente").groupBy("grupo_edad").agg(*means).orderBy("grupo_edad")
+    banded = totals.join(with_age_band(clients, age_cuts), "id_cliente")
+    return banded.groupBy("grupo_edad").agg(*means).orderBy("grupo_edad")
 
 
 def billed_client_age_bands(

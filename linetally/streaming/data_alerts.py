@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.functions.dates import dated, month_label
+from linetally.functions.units import TWENTY_GB
 from linetally.plans.rollups import with_client
-from linetally.plans.usage.heavy_users import TWENTY_GB
 from linetally.sources.schemas import DATA, USAGE
 from linetally.sources.scratch import output_folder
 from linetally.sources.tables import stream_table

@@ -1,5 +1,6 @@
 """What all streaming jobs share: starting, checkpointing and dropping resent rows."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -17,6 +18,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_starting = threading.Lock()
+
 
 class StreamJob(ABC):
     """A streaming query whose checkpoint and tables live together in ``output_dir``.
@@ -79,11 +82,12 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Fill in unset settings while a query starts and takes its own copy of them."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
+    with _starting:
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, settings[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from linetally.functions.bands import with_age_band
 from linetally.functions.dates import dated, strict_date
 from linetally.functions.numbers import total
-from linetally.operators.joins import lookup
+from linetally.operators.joins import lookup, narrowed_to
 from linetally.operators.skew import repeat_rows
 from linetally.plans.rollups import TOTALS, call_minutes, measure_totals
 from linetally.sources.schemas import COLUMNS, DATA, PLACE, USAGE, schema_of
@@ -48,7 +48,7 @@ class BandDailyUsage(StreamJob):
         rejected = F.when(F.isnotnull("fault"), F.struct(*COLUMNS[USAGE], "fault"))
         # Rejected records each form a group of their own, so one pass over the batch serves both tables.
         groups = (
-            lookup(batch, self._bands, ["id_cliente"], "left")
+            lookup(batch, narrowed_to(self._bands, batch, ["id_cliente"]), ["id_cliente"], "left")
             .withColumn("fault", fault)
             .groupBy(F.col("day").alias("fecha"), "grupo_edad", rejected.alias("rejected"))
             .agg(F.count("*").alias("n_records"), *measure_totals(), F.count(DATA).alias("n_mb"))
@@ -77,7 +77,7 @@ class SlidingWeekLoad(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Sum by day first, so that daily totals are copied into seven windows instead of records."""
         days = (
-            lookup(batch, self._places, ["id_cliente"])
+            lookup(batch, narrowed_to(self._places, batch, ["id_cliente"]), ["id_cliente"])
             .groupBy(*PLACE, "fecha")
             .agg(F.count("*").alias("n_records"), total(DATA).alias("total_mb"), F.sum("minutes").alias("call_minutes"))
         )

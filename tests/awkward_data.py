@@ -31,7 +31,7 @@ _AMOUNTS = [35.5, 35.5, 35.5, 30.0, 31.0, 43.00000000000001, 43.0, 1.005, 102.5,
 _IMPOSSIBLE_AMOUNTS = [float("nan"), float("inf"), 1e15, 9.5e14]
 _OFFERS = [
     (1, "Fibra + Móvil con datos ilimitados", 43.0),
-    (2, "fibra+ TV + tv +", 31.0),
+    (2, "fibra+ TV + tv +MÓVIL 1 GB + Nube 200 GB+", 31.0),
     (3, "Móvil con DATOS ILIMITADOS", 35.5),
     (4, "datos ilimitados", 43.0),
     (5, None, None),

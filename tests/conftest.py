@@ -22,6 +22,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         local_cores=4,
         settings={
             "spark.driver.memory": "4g",
+            # The tests run thousands of tiny plans, for which the optimising compiler never pays off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # A zone far from UTC and with clock changes, which no result may depend on.
@@ -32,14 +34,14 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     return session
 
 
-@pytest.fixture
-def cluster_like(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[SparkSession]:
-    monkeypatch.setattr("linetally.operators.skew.PROBE_FRACTION", 0.5)
+@pytest.fixture(scope="session")
+def cluster_like(spark: SparkSession) -> Iterator[SparkSession]:
+    session = spark.newSession()
     for key, value in CLUSTER_LIKE.items():
-        spark.conf.set(key, value)
-    yield spark
-    for key in CLUSTER_LIKE:
-        spark.conf.unset(key)
+        session.conf.set(key, value)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("linetally.operators.skew.PROBE_FRACTION", 0.5)
+        yield session
 
 
 @pytest.fixture(scope="session")

@@ -66,6 +66,7 @@ def test_impossible_amounts_are_null(spark):
 def test_age_bands_have_no_gaps(spark):
     ages = [-1, 17, 25, 26, 40, 40.5, 41, 65, 66, 999, None]
     assert evaluate(spark, lambda age: band(age, AGE_CUTS), ages, "double") == [1, 1, 1, 2, 2, 2, 3, 3, 4, 4, 4]
+    assert evaluate(spark, lambda age: band(age, [18], null_band=0), [17, 18, None], "int") == [1, 2, 0]
 
 
 def test_quotients_round_halves_away_from_zero(spark):

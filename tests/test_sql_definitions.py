@@ -1,21 +1,32 @@
 """Every query that has an SQL definition gives the same rows as DuckDB does for it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from linetally.registry import runners, sql_definitions
-from tests.support import assert_matches_sql, given_tables
-
-pytestmark = pytest.mark.parametrize("name", sql_definitions())
+from tests.awkward_data import awkward_tables
+from tests.support import assert_matches_sql, given_tables, write_tables
 
 
-def test_on_the_given_tables(spark, name):
-    folder = given_tables("sf0.01")
-    assert_matches_sql(runners()[name](spark, folder), name, folder)
+@pytest.fixture(scope="module", params=["given", "awkward_without_broadcasts", "few_rows", "empty"])
+def comparisons(request, spark, cluster_like, awkward, empty, tmp_path_factory):
+    """The pending comparison of each query on one set of tables. Small queries run faster side by side."""
+    session, folder = {
+        "given": (spark, given_tables("sf0.01")),
+        "awkward_without_broadcasts": (cluster_like, awkward),
+        "few_rows": (spark, write_tables(tmp_path_factory.mktemp("few"), awkward_tables(seed=6, size=4))),
+        "empty": (spark, empty),
+    }[request.param]
 
+    def compare(name):
+        assert_matches_sql(runners()[name](session, folder), name, folder)
 
-def test_on_awkward_rows_without_broadcasts(cluster_like, awkward, name):
-    assert_matches_sql(runners()[name](cluster_like, awkward), name, awkward)
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(compare, name) for name in sql_definitions()}
+        pool.shutdown(cancel_futures=True)
 
 
-def test_on_empty_tables(spark, empty, name):
-    assert_matches_sql(runners()[name](spark, empty), name, empty)
+@pytest.mark.parametrize("name", sql_definitions())
+def test_query_equals_its_sql_definition(comparisons, name):
+    comparisons[name].result()
