@@ -33,8 +33,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _list(arguments: argparse.Namespace) -> None:
-    for name, runner in runners().items():
-        print(f"{name:36}{inspect.getdoc(runner).splitlines()[0]}")
+    sys.stdout.write("".join(f"{name:36}{runner.__doc__}\n" for name, runner in runners().items()))
 
 
 def _run(arguments: argparse.Namespace) -> None:

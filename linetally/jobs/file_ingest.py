@@ -12,7 +12,7 @@ from linetally.sources.tables import Tables
 
 FIELDS = tuple(COLUMNS[USAGE])
 
-_LINE = ("id_linea", "fichero")
+_LINE = ("fichero", "id_linea")
 # Any 18 digits fit a bigint.
 _NUMBER = r"\A[0-9]{1,18}\z"
 
@@ -63,7 +63,7 @@ def usage_file_ingest(lines: DataFrame, output_dir: str) -> DataFrame:
             ],
         )
     stored = usage.withColumn("status", F.lit("ok")).unionByName(quarantine, allowMissingColumns=True)
-    return stored.select(*_LINE, "status", *FIELDS)
+    return stored.select("id_linea", "fichero", "status", *FIELDS)
 
 
 def _is_ok() -> Column:

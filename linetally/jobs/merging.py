@@ -13,10 +13,15 @@ from linetally.sources.versioned import KeyedTable
 
 
 def append_new(rows: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
-    """Append the rows whose non-null key the table does not have yet, and return the whole table."""
+    """Append the rows whose non-null key the table does not have yet, and return the whole table.
+
+    The table is first cut down by the leading key, so that should be the coarsest, such as a file's name.
+    """
     fresh = rows
     if paths.exists(rows.sparkSession, path):
-        fresh = lookup(rows, read_like(rows, path).select(*keys).distinct(), keys, "left_anti")
+        leading = materialize(rows.select(keys[0]).distinct())
+        stored = lookup(read_like(rows, path).select(*keys), leading, keys[:1], "left_semi")
+        fresh = lookup(rows, materialize(stored.distinct()), keys, "left_anti")
     fresh.select(*rows.columns).write.parquet(path, mode="append")
     return read_like(rows, path)
 

@@ -76,19 +76,19 @@ class MonthlyReport:
         self._stamp = f"_INPUTS_{self._fingerprint()}"
 
     def run(self) -> DataFrame:
-        """Compute what is missing, print the previews, and return a control line per analysis."""
+        """Compute what is missing, print the poutcomes, and return a control line per analysis."""
         concurrently(self._spark, [self._store_invoice_sections, self._store_usage_sections])
-        reviews = concurrently(self._spark, [partial(self._review, section) for section in SECTIONS])
-        for section, (preview, _) in zip(SECTIONS, reviews):
+        outcomes = concurrently(self._spark, [partial(self._read_back, section) for section in SECTIONS])
+        for section, (preview, _) in zip(SECTIONS, outcomes):
             print(f"{section.number}. {section.name}")
             preview.show(section.preview_rows, truncate=40)
-        return reduce(DataFrame.unionByName, [control for _, control in reviews])
+        return reduce(DataFrame.unionByName, [control for _, control in outcomes])
 
     def result(self, name: str) -> DataFrame:
         """The whole stored result of one analysis."""
         return self._spark.read.parquet(f"{self._output_dir}/{name}")
 
-    def _review(self, section: Section) -> tuple[DataFrame, DataFrame]:
+    def _read_back(self, section: Section) -> tuple[DataFrame, DataFrame]:
         """A stored result's first rows, one more than are shown, and its control line."""
         result = self.result(section.name)
         ascending = [name not in section.descending for name in section.order]

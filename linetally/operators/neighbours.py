@@ -1,11 +1,14 @@
 """An exact k-nearest-neighbour join for points of a few dimensions."""
 
+from __future__ import annotations
+
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from linetally.operators.ranking import top_per_group
 from linetally.operators.skew import SALT, salt_hot_keys
@@ -17,11 +20,14 @@ from linetally.sources.scratch import materialize
 ship_with_tasks(__name__)
 
 REGION_ROWS = 100_000
-PROBES_PER_REGION = 128
-# With the number of probes per region, this bounds the broadcast map to about four million points.
-MAX_REGIONS = 2**15
-_LEAF_POINTS = 16
-_QUERIES_AT_ONCE = 1024
+MAX_REGIONS = 2**16
+# A denser probe gives each query a tighter reach. Its upper limit bounds what is collected and broadcast.
+PROBE_ONE_IN = 32
+MAX_PROBE_POINTS = 2**21
+_LEAF_POINTS = 8
+# Queries are worked off in portions that meet about this many cells, which bounds the memory used.
+_VISITS_AT_ONCE = 20_000
+_FOUND = "key bigint, neighbour_id bigint, distance double"
 
 
 def nearest_neighbours(
@@ -34,59 +40,70 @@ def nearest_neighbours(
     reach. Each region is searched in a task of its own and Spark merges the findings. The probe decides
     only how the work is divided, not the result. ``key`` is a unique bigint.
     """
-    spark, columns = queries.sparkSession, [key, *coordinates]
-    found_schema = f"{key} bigint, neighbour_id bigint, distance double"
+    spark, point = queries.sparkSession, [F.col(key).alias("key"), *coordinates]
     n_candidates = candidates.count()
     if n_candidates == 0:
-        return _closest(from_rows(spark, [], found_schema), key, k)
-    n_regions = min(MAX_REGIONS, max(shuffle_partitions(spark), math.ceil(n_candidates / REGION_ROWS)))
-    fraction = min(1.0, n_regions * max(PROBES_PER_REGION, 4 * k) / n_candidates)
-    probe = _KdTree(as_matrix(candidates.select(*coordinates).sample(fraction, seed=0).toArrow(), coordinates), k)
-    depth = min(probe.depth, math.ceil(math.log2(n_regions)))
-    shared_probe = share_with_tasks(spark, probe)
-
-    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        space = shared_probe()
-        for batch in batches:
-            yield batch.append_column("region", pa.array(space.cell_of(as_matrix(batch, coordinates), depth)))
-
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        space = shared_probe()
-        for batch in _small_batches(batches):
-            points = as_matrix(batch, coordinates)
-            reach = space.kth_distance(points)
-            asker, region = space.cells_within(points, reach, depth)
-            visits = batch.take(asker).append_column("region", pa.array(region))
-            yield visits.append_column("reach", pa.array(reach[asker]))
-
-    def search(visits: pa.Table, residents: pa.Table) -> pa.Table:
-        found = []
-        if len(visits) and len(residents):
-            residents = residents.sort_by(key)
-            tree, ids = _KdTree(as_matrix(residents, coordinates), k), residents[key].to_numpy()
-            for batch in _small_batches(visits.to_batches()):
-                asker, match, distance = tree.nearest(as_matrix(batch, coordinates), batch["reach"].to_numpy())
-                found.append(pa.record_batch([batch[key].take(asker), ids[match], distance], schema=arrow_schema))
-        return pa.Table.from_batches(found, arrow_schema)
-
-    arrow_schema = pa.schema({key: pa.int64(), "neighbour_id": pa.int64(), "distance": pa.float64()})
-    placed = ", ".join([f"{key} bigint", *[f"{name} double" for name in coordinates], "region bigint"])
+        return _closest(from_rows(spark, [], _FOUND), key, k)
+    search = _map_regions(candidates, n_candidates, coordinates, k)
+    placed = ", ".join(["key bigint", *[f"{name} double" for name in coordinates], "region bigint"])
     # Of the candidates at one point, only the k with the lowest keys can be anybody's neighbours.
-    residents = top_per_group(candidates, coordinates, [key], k).select(*columns).mapInArrow(settle, placed)
-    visits = materialize(queries.select(*columns).mapInArrow(route, f"{placed}, reach double"))
+    residents = top_per_group(candidates, coordinates, [key], k).select(*point).mapInArrow(search.settle, placed)
+    visits = materialize(queries.select(*point).mapInArrow(search.route, f"{placed}, reach double"))
     visits, residents = salt_hot_keys(visits, residents, ["region"])
     by_region = visits.groupBy("region", SALT).cogroup(residents.groupBy("region", SALT))
-    return _closest(by_region.applyInArrow(search, found_schema), key, k)
+    return _closest(by_region.applyInArrow(lambda left, right: search.visit(left, right), _FOUND), key, k)
 
 
-def _closest(found: DataFrame, key: str, k: int) -> DataFrame:
-    return top_per_group(found, [key], ["distance", "neighbour_id"], k).select(key, "place", "neighbour_id", "distance")
+def _map_regions(candidates: DataFrame, n_candidates: int, coordinates: Sequence[str], k: int) -> _RegionalSearch:
+    spark = candidates.sparkSession
+    n_regions = min(MAX_REGIONS, max(shuffle_partitions(spark), math.ceil(n_candidates / REGION_ROWS)))
+    n_probed = min(MAX_PROBE_POINTS, max(128 * n_regions, n_candidates // PROBE_ONE_IN))
+    fraction = min(1.0, n_probed / n_candidates)
+    probe = _KdTree(as_matrix(candidates.select(*coordinates).sample(fraction, seed=0).toArrow(), coordinates), k)
+    depth = min(probe.depth, math.ceil(math.log2(n_regions)))
+    return _RegionalSearch(share_with_tasks(spark, probe), depth, coordinates, k)
 
 
-def _small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, len(batch), _QUERIES_AT_ONCE):
-            yield batch.slice(start, _QUERIES_AT_ONCE)
+def _closest(found: DataFrame, key: str, k: int) -> DataFrame:
+    ranked = top_per_group(found, ["key"], ["distance", "neighbour_id"], k)
+    return ranked.select(F.col("key").alias(key), "place", "neighbour_id", "distance")
+
+
+class _RegionalSearch:
+    """The three steps that run in tasks. The regions are the cells of the probe's tree at ``depth``."""
+
+    def __init__(self, probe: Callable[[], _KdTree], depth: int, coordinates: Sequence[str], k: int):
+        self._probe, self._depth, self._coordinates, self._k = probe, depth, coordinates, k
+
+    def settle(self, candidates: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Add each candidate's ``region``."""
+        probe = self._probe()
+        for batch in candidates:
+            region = probe.cell_of(as_matrix(batch, self._coordinates), self._depth)
+            yield batch.append_column("region", pa.array(region))
+
+    def route(self, queries: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Repeat each query for every ``region`` within its ``reach``."""
+        probe = self._probe()
+        for batch in queries:
+            points = as_matrix(batch, self._coordinates)
+            reach = probe.kth_distance(points)
+            for asker, region in probe.cells_within(points, reach, self._depth):
+                visits = batch.take(asker).append_column("region", pa.array(region))
+                yield visits.append_column("reach", pa.array(reach[asker]))
+
+    def visit(self, queries: pa.Table, residents: pa.Table) -> pa.Table:
+        """Each query's nearest among one region's candidates."""
+        schema = pa.schema({"key": pa.int64(), "neighbour_id": pa.int64(), "distance": pa.float64()})
+        found = []
+        if len(queries) and len(residents):
+            residents = residents.sort_by("key")
+            tree, keys = _KdTree(as_matrix(residents, self._coordinates), self._k), residents["key"].to_numpy()
+            for batch in queries.to_batches(_VISITS_AT_ONCE):
+                points, reach = as_matrix(batch, self._coordinates), batch["reach"].to_numpy()
+                for asker, match, distance in tree.nearest(points, reach):
+                    found.append(pa.record_batch([batch["key"].take(asker), keys[match], distance], schema=schema))
+        return pa.Table.from_batches(found, schema)
 
 
 class _KdTree:
@@ -120,37 +137,45 @@ class _KdTree:
             node = 2 * node + (queries[np.arange(len(queries)), self.axes[node]] > self.cuts[node])
         return node - 2**depth
 
-    def cells_within(self, queries: np.ndarray, reach: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-        """All (query, cell at ``depth``) whose cell comes within the query's reach."""
-        asker, node, gaps = np.arange(len(queries)), np.ones(len(queries), dtype=np.int64), np.zeros_like(queries)
-        for _ in range(depth):
-            beyond = queries[asker, self.axes[node]] - self.cuts[node]
-            far_gaps = gaps.copy()
-            far_gaps[np.arange(len(node)), self.axes[node]] = beyond
-            crosses = _length(far_gaps) <= reach[asker]
-            near = 2 * node + (beyond > 0)
-            asker, node = np.concatenate([asker, asker[crosses]]), np.concatenate([near, near[crosses] ^ 1])
-            gaps = np.concatenate([gaps, far_gaps[crosses]])
-        return asker, node - 2**depth
-
-    def nearest(self, queries: np.ndarray, reach: np.ndarray | float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def cells_within(self, queries: np.ndarray, reach: np.ndarray, depth: int) -> Iterator[tuple[np.ndarray, ...]]:
+        """All (query, cell at ``depth``) whose cell is within the query's reach, for some queries at a time."""
+        start = np.arange(len(queries)), np.ones(len(queries), dtype=np.int64), np.zeros_like(queries)
+        pending = [start] if len(queries) else []
+        while pending:
+            asker, node, gaps = pending.pop()
+            if len(asker) > _VISITS_AT_ONCE and asker.min() < asker.max():
+                earlier = asker <= (asker.min() + asker.max()) // 2
+                pending += [(asker[part], node[part], gaps[part]) for part in (~earlier, earlier)]
+            elif node[0] >= 2**depth:
+                yield asker, node - 2**depth
+            else:
+                beyond = queries[asker, self.axes[node]] - self.cuts[node]
+                far_gaps = gaps.copy()
+                far_gaps[np.arange(len(node)), self.axes[node]] = beyond
+                crosses, near = _length(far_gaps) <= reach[asker], 2 * node + (beyond > 0)
+                sides = zip((asker, near, gaps), (asker[crosses], near[crosses] ^ 1, far_gaps[crosses]))
+                pending.append(tuple(map(np.concatenate, sides)))
+
+    def nearest(self, queries: np.ndarray, reach: np.ndarray | float) -> Iterator[tuple[np.ndarray, ...]]:
         """(query, point, distance) of each query's k nearest points within its reach, ties to the earlier point."""
         at_home = self._distances(queries, self.cell_of(queries, self.depth))
         padded = np.pad(at_home, ((0, 0), (0, self.k)), constant_values=np.inf)
         reach = np.minimum(reach, np.sort(padded, axis=1)[:, self.k - 1])
-        asker, leaf = self.cells_within(queries, reach, self.depth)
-        distances = self._distances(queries[asker], leaf)
-        row, slot = np.nonzero(distances <= reach[asker, None])
-        asker, match, distance = asker[row], self.leaves[leaf[row], slot], distances[row, slot]
-        order = np.lexsort((match, distance, asker))
-        kept = order[np.arange(len(order)) - np.searchsorted(asker[order], asker[order]) < self.k]
-        return asker[kept], match[kept], distance[kept]
+        for visitor, leaf in self.cells_within(queries, reach, self.depth):
+            distances = self._distances(queries[visitor], leaf)
+            row, slot = np.nonzero(distances <= reach[visitor, None])
+            asker, match, distance = visitor[row], self.leaves[leaf[row], slot], distances[row, slot]
+            order = np.lexsort((match, distance, asker))
+            kept = order[np.arange(len(order)) - np.searchsorted(asker[order], asker[order]) < self.k]
+            yield asker[kept], match[kept], distance[kept]
 
     def kth_distance(self, queries: np.ndarray) -> np.ndarray:
         """Each query's distance to its k-th nearest point; infinite if there are fewer."""
-        if len(self.points) - 1 < self.k:
-            return np.full(len(queries), np.inf)
-        return self.nearest(queries, np.inf)[2][self.k - 1 :: self.k]
+        kth = np.full(len(queries), np.inf)
+        if len(self.points) > self.k:
+            for asker, _, distance in self.nearest(queries, np.inf):
+                kth[asker[:: self.k]] = distance[self.k - 1 :: self.k]
+        return kth
 
     def _distances(self, queries: np.ndarray, leaf: np.ndarray) -> np.ndarray:
         return _length(self.points[self.leaves[leaf]] - queries[:, None])

@@ -15,7 +15,8 @@ from linetally.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 
-BLOCK_ROWS = 20_000
+BLOCK_ROWS = 50_000
+_RIVALS_AT_ONCE = 512
 
 
 def skyline(rows: DataFrame, columns: Sequence[str], block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -66,12 +67,25 @@ def _settle_between_blocks(points: DataFrame, columns: Sequence[str], n_blocks:
 
 
 def _is_undominated(points: np.ndarray) -> np.ndarray:
-    # A point's rank sum exceeds that of all it dominates, so the strongest one waiting is on the front.
-    strength = sum(np.unique(coordinate, return_inverse=True)[1] for coordinate in points.T)
-    waiting = np.argsort(-strength)
-    on_front = np.zeros(len(points), dtype=bool)
+    """Let the points challenge the weaker ones, strongest first, dropping the beaten after each turn."""
+    # A point dominates another exactly if it is nowhere lower and its sum of ranks is higher.
+    ranks = [np.unique(coordinate, return_inverse=True)[1] for coordinate in points.T]
+    strength = sum(ranks)
+    scores, to_beat = np.column_stack([*ranks, strength]), np.column_stack([*ranks, strength + 1])
+    undominated, waiting = np.ones(len(points), dtype=bool), np.argsort(-strength)
     while len(waiting):
-        others = points[waiting]
-        on_front[waiting[(others == others[0]).all(axis=1)]] = True
-        waiting = waiting[(others > others[0]).any(axis=1)]
-    return on_front
+        rivals, weaker = waiting[:_RIVALS_AT_ONCE], waiting[_RIVALS_AT_ONCE:]
+        undominated[waiting] = ~_is_reached(to_beat[waiting], scores[rivals])
+        waiting = weaker[undominated[weaker]]
+    return undominated
+
+
+def _is_reached(targets: np.ndarray, rivals: np.ndarray) -> np.ndarray:
+    """Per target, whether one rival is at least as high on every axis. Sets of rivals are rows of bits."""
+    own_bit = np.packbits(np.eye(len(rivals), _RIVALS_AT_ONCE, dtype=bool), axis=1).view(np.uint64)
+    reaching = ~np.uint64(0)
+    for wanted, offered in zip(targets.T, rivals.T):
+        order = np.argsort(-offered)
+        highest_n = np.pad(np.bitwise_or.accumulate(own_bit[order]), ((1, 0), (0, 0)))
+        reaching = reaching & highest_n[np.searchsorted(-offered[order], -wanted, side="right")]
+    return reaching.any(axis=1)

@@ -76,7 +76,8 @@ def province_top_three_20gb_date(
     group = ["pais", "provincia", "grupo_edad"]
     leaders = _heaviest(data_totals.join(with_age_band(clients), "id_cliente"), group, n)
     pooled = F.max("place").over(Window.partitionBy(*group)).alias("n_clients")
-    records = lookup(usage, materialize(leaders.select("id_cliente", *group, pooled)), ["id_cliente"])
+    leaders = materialize(leaders.select("id_cliente", *group, pooled))
+    records = lookup(usage.select("id_cliente", "fecha", DATA), leaders, ["id_cliente"])
     return _pooled_threshold_date(records, [*group, "n_clients"], threshold_mb)
 
 

@@ -32,10 +32,19 @@ def sql_definitions() -> dict[str, str]:
 
     These are written for clarity, not for scale; the tests hold the Spark jobs to them.
     """
-    paths = [path for package in _PACKAGES for path in sorted((_ROOT / package).rglob("*.sql"))]
-    return {path.stem: with_shared_terms(path.read_text(encoding="utf-8")) for path in paths}
+    return {name: read_sql(name) for name in _sql_files() if name in runners()}
+
+
+def read_sql(name: str) -> str:
+    """The complete statement for the library's file ``<name>.sql``."""
+    return with_shared_terms(_sql_files()[name].read_text(encoding="utf-8"))
 
 
 def with_shared_terms(sql: str) -> str:
     """Put a query behind the typed views of the inputs that all SQL definitions share."""
     return f"{_SHARED_TERMS.read_text(encoding='utf-8')}SELECT * FROM (\n{sql}\n)"
+
+
+@cache
+def _sql_files() -> dict[str, Path]:
+    return {path.stem: path for package in _PACKAGES for path in sorted((_ROOT / package).rglob("*.sql"))}

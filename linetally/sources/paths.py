@@ -1,7 +1,10 @@
 """File operations through Hadoop's file system layer, so that any URI Spark can read will do."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -28,15 +31,29 @@ def folders_with(spark: SparkSession, parent: str, marker: str) -> list[str]:
     return sorted(found.getPath().getParent().getName() for found in filesystem.globStatus(pattern) or [])
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+def folder_until_exit(spark: SparkSession, parent: str) -> str:
     """Make a uniquely named folder in ``parent``; it alone is removed when the application ends."""
-    path = f"{parent}/linetally-temporary-{uuid.uuid4().hex}"
-    filesystem, target = _resolve(spark, path)
-    filesystem.mkdirs(target)
-    filesystem.deleteOnExit(target)
-    return path
+    filesystem, own_folder = _make_unique_folder(spark, parent)
+    filesystem.deleteOnExit(own_folder)
+    return own_folder.toString()
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a uniquely named folder in ``parent``; it alone is removed when the block ends."""
+    filesystem, own_folder = _make_unique_folder(spark, parent)
+    try:
+        yield own_folder.toString()
+    finally:
+        filesystem.delete(own_folder, True)
+
+
+def _make_unique_folder(spark: SparkSession, parent: str) -> tuple[JavaObject, JavaObject]:
+    filesystem, folder = _resolve(spark, f"{parent}/linetally-temporary-{uuid.uuid4().hex}")
+    filesystem.mkdirs(folder)
+    return filesystem, folder
 
 
-def _resolve(spark: SparkSession, path: str):
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

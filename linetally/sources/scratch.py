@@ -3,15 +3,19 @@
 import logging
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linetally.sources.paths import make_temporary_folder
+from linetally.sources.paths import folder_until_exit, temporary_folder
 
 log = logging.getLogger(__name__)
 
-_temporary_folders: dict[str, str] = {}
+_application_folders: dict[str, str] = {}
+_scoped_folder: ContextVar[str | None] = ContextVar("scoped_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,14 +42,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives lost executors, and tells the planner the true size.
     """
     spark = rows.sparkSession
-    parent = shared_folder(spark)
-    if parent not in _temporary_folders:
-        _temporary_folders[parent] = make_temporary_folder(spark, parent)
-    path = f"{_temporary_folders[parent]}/{uuid.uuid4().hex}"
+    path = f"{_scoped_folder.get() or _application_folder(spark)}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Keep what is materialized inside the block only until it ends, not until the application does."""
+    with temporary_folder(spark, shared_folder(spark)) as folder:
+        token = _scoped_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scoped_folder.reset(token)
+
+
+def _application_folder(spark: SparkSession) -> str:
+    parent = shared_folder(spark)
+    if parent not in _application_folders:
+        _application_folders[parent] = folder_until_exit(spark, parent)
+    return _application_folders[parent]
+
+
 @cache
 def _local_folder() -> str:
     return tempfile.mkdtemp(prefix="linetally-")

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from linetally.sources.scratch import scratch_scope
+
 # State grows with the number of clients or messages, so it is kept off the heap unless the session
 # has chosen otherwise.
 STATE_SETTINGS = {
@@ -52,7 +54,7 @@ class StreamJob(ABC):
             self.transform(*streams)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.output_dir}/checkpoint")
-            .foreachBatch(self.write_batch)
+            .foreachBatch(self._write_and_tidy_up)
         )
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         with _defaults(self.spark, STATE_SETTINGS):
@@ -63,6 +65,10 @@ class StreamJob(ABC):
         self.start(*streams).awaitTermination()
         return self.result()
 
+    def _write_and_tidy_up(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(self.spark):
+            self.write_batch(batch, batch_id)
+
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row once, in the batch in which it first arrives. Needs the ``update`` output mode.

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from linetally.registry import sql_definitions, with_shared_terms
+from linetally.registry import read_sql, with_shared_terms
 from linetally.sources.schemas import COLUMNS
 
 _ARROW_TYPES = {
@@ -54,6 +54,11 @@ def exact(folder: str, sql: str) -> list[tuple]:
     return in_fixed_order(query_duckdb(folder, with_shared_terms(sql))[1])
 
 
+def exact_from_file(folder: str, name: str) -> list[tuple]:
+    """The sorted rows of one of the library's SQL files."""
+    return in_fixed_order(query_duckdb(folder, read_sql(name))[1])
+
+
 def exact_profiles(folder: str) -> dict[int, tuple[float, ...]]:
     """Each client's usage profile, in the order of ids."""
     logs = ", ".join(f"ln(1 + avg(if({name} > 0, {name}, 0)))" for name in ("mb", "sms", "mobile", "landline"))
@@ -85,7 +90,7 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
 
 
 def assert_matches_sql(result: DataFrame, name: str, folder: str) -> None:
-    columns, expected = query_duckdb(folder, sql_definitions()[name])
+    columns, expected = query_duckdb(folder, read_sql(name))
     assert result.columns == columns
     assert_same_rows(result.collect(), expected)
 

@@ -17,18 +17,11 @@ from linetally.plans.clients.resemblance import run_similar_usage_clients
 from linetally.plans.usage.network import run_approx_heavy_accounts
 from linetally.plans.usage.statistics import run_approx_usage_quantiles
 from linetally.sources.schemas import MEASURES
-from tests.support import exact, exact_profiles, rows_of
+from tests.support import exact, exact_from_file, exact_profiles, rows_of
 
 
 def test_active_clients(spark, any_tables):
-    truth = exact(
-        any_tables,
-        """SELECT unnest(period), count(*), count(DISTINCT id_cliente)
-           FROM (SELECT id_cliente, unnest([{'p': 'day', 's': dy}, {'p': 'week', 's': date_trunc('week', dy)::DATE},
-                                            {'p': 'all', 's': NULL}]) AS period
-                 FROM dated WHERE mb > 0 OR sms > 0 OR mobile > 0 OR landline > 0)
-           GROUP BY period""",
-    )
+    truth = exact_from_file(any_tables, "exact_active_clients")
     estimates = rows_of(sketches.run_approx_active_clients(spark, any_tables))
     assert [row[:3] for row in estimates] == [row[:3] for row in truth]
     assert all(abs(got[3] - true[3]) <= max(2, 0.03 * true[3]) for got, true in zip(estimates, truth))
@@ -45,14 +38,7 @@ def test_daily_sketches_are_added_day_by_day_and_combine_over_any_range(spark, t
 
 
 def test_returning_clients(spark, any_tables):
-    truth = exact(
-        any_tables,
-        """SELECT id_oferta, count(*) FILTER (before), count(*) FILTER (now), count(*) FILTER (before AND now), count(*)
-           FROM (SELECT id_oferta, bool_or(source_month = 'previous') AS before,
-                        bool_or(source_month = 'current') AS now
-                 FROM invoices WHERE id_cliente IS NOT NULL AND id_oferta IS NOT NULL GROUP BY id_oferta, id_cliente)
-           GROUP BY id_oferta""",
-    )
+    truth = exact_from_file(any_tables, "exact_returning_clients")
     estimates = rows_of(sketches.run_approx_returning_clients(spark, any_tables))
     for (offer, *estimated), (true_offer, *counts, either) in zip(estimates, truth, strict=True):
         assert offer == true_offer
@@ -88,8 +74,7 @@ def test_a_measure_without_values_has_no_quantiles(spark, lone_client):
 
 
 def test_heavy_accounts(spark, any_tables):
-    sql = "SELECT dy, id_cliente, sum(mb), sum(sum(mb)) OVER (PARTITION BY dy) FROM dated WHERE mb > 0 GROUP BY 1, 2"
-    truth = {(day, client): (load, total) for day, client, load, total in exact(any_tables, sql)}
+    truth = {row[:2]: row[2:] for row in exact_from_file(any_tables, "exact_account_loads")}
     found = run_approx_heavy_accounts(spark, any_tables).collect()
     assert len({row[:2] for row in found}) == len(found)
     assert {key for key, (load, total) in truth.items() if 1000 * load >= total} <= {row[:2] for row in found}

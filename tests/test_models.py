@@ -17,12 +17,7 @@ from linetally.models.price_effect import run_price_rise_churn_effect
 from linetally.models.recommendations import run_offer_recommendations
 from linetally.models.training import held_out
 from linetally.sources import schemas
-from tests.support import assert_same_rows, exact, exact_profiles, given_tables, rows_of, write_tables
-
-BILLED_CLIENTS = """SELECT id_cliente, id_cliente % 5 = 0,
-                           EXISTS (FROM movimientos_clientes m
-                                   WHERE m.id_cliente = clients.id_cliente AND operacion = 'baja')
-                    FROM clients SEMI JOIN cur USING (id_cliente)"""
+from tests.support import assert_same_rows, exact, exact_from_file, exact_profiles, given_tables, rows_of, write_tables
 
 
 def quality(spark, folder):
@@ -31,7 +26,7 @@ def quality(spark, folder):
 
 def test_every_billed_client_gets_a_risk(spark, any_tables):
     scores = rows_of(run_cancellation_risk_model(spark, any_tables))
-    assert [row[:3] for row in scores] == exact(any_tables, BILLED_CLIENTS)
+    assert [row[:3] for row in scores] == exact_from_file(any_tables, "cancellation_labels")
     assert all(0 <= row[3] <= 1 for row in scores)
 
 
@@ -55,7 +50,8 @@ def test_held_out_labels_change_no_risk(spark, awkward, tmp_path):
 
 def test_every_billed_client_gets_a_price_effect(spark, any_tables):
     scores = run_price_rise_churn_effect(spark, any_tables)
-    assert rows_of(scores.select("id_cliente", "held_out", "cancelled")) == exact(any_tables, BILLED_CLIENTS)
+    labels = rows_of(scores.select("id_cliente", "held_out", "cancelled"))
+    assert labels == exact_from_file(any_tables, "cancellation_labels")
     assert all(row.effect == row.risk_with_rise - row.risk_without_rise for row in scores.collect())
 
 
@@ -83,9 +79,7 @@ def test_a_planted_price_effect_is_recovered_despite_confounding(spark, tmp_path
 
 def test_every_client_with_usage_gets_a_band(spark, any_tables):
     scores = rows_of(run_age_band_from_usage(spark, any_tables))
-    sql = """SELECT id_cliente, id_cliente % 5 = 0, if(edad BETWEEN 18 AND 120, grupo_edad, NULL)
-             FROM clients SEMI JOIN records USING (id_cliente)"""
-    assert [row[:3] for row in scores] == exact(any_tables, sql)
+    assert [row[:3] for row in scores] == exact_from_file(any_tables, "known_age_bands")
     assert {row[3] for row in scores} <= {1, 2, 3, 4}
 
 
@@ -109,10 +103,7 @@ def test_held_out_ages_change_no_prediction(spark, awkward, tmp_path):
 
 def test_every_client_with_early_data_gets_a_forecast(spark, any_tables):
     scores = run_second_half_data_forecast(spark, any_tables).collect()
-    sql = """SELECT id_cliente, id_cliente % 5 = 0,
-                    avg(mb) FILTER (day(dy) <= 15) AS early, avg(mb) FILTER (day(dy) > 15)
-             FROM dated WHERE mb >= 0 GROUP BY id_cliente HAVING early IS NOT NULL"""
-    assert_same_rows([row[:4] for row in scores], exact(any_tables, sql))
+    assert_same_rows([row[:4] for row in scores], exact_from_file(any_tables, "half_month_data_means"))
     assert all(0 <= row.predicted_mb < np.inf for row in scores)
 
 

@@ -16,7 +16,7 @@ from linetally.operators.clipping import sigma_clip
 from linetally.operators.components import connected_components
 from linetally.operators.daysets import day_block, day_gaps, day_mask, day_runs
 from linetally.operators.heavy_hitters import heavy_hitters
-from linetally.operators.joins import flag_matches, join_many_to_many, lookup
+from linetally.operators.joins import flag_matches, join_many_to_many, lookup, narrowed_to
 from linetally.operators.markov import project_chain
 from linetally.operators.near_matches import one_edit_links
 from linetally.operators.neighbours import nearest_neighbours
@@ -75,6 +75,12 @@ def test_many_to_many_join_with_a_different_hot_key_on_each_side(cluster_like, p
     assert rows_of(join_many_to_many(left, right, ["k"])) == rows_of(left.join(right, "k"))
 
 
+def test_a_large_table_is_narrowed_only_by_a_small_batch(spark):
+    large, batch = spark.range(3_000_000), from_rows(spark, [(7,), (7,), (-1,), (None,)], "id bigint")
+    assert rows_of(narrowed_to(large, batch, ["id"])) == [(7,)]
+    assert narrowed_to(large, large, ["id"]) is large
+
+
 def test_flags_neither_multiply_rows_nor_match_nulls(spark):
     rows = from_rows(spark, [(1,), (1,), (2,), (None,)], "k bigint")
     other = from_rows(spark, [(1,), (1,), (None,)], "k bigint")
@@ -199,7 +205,8 @@ def test_skyline_with_small_blocks(spark, shape):
 
 
 @pytest.mark.parametrize("n_candidates", [0, 3, 5, 40, 6000])
-def test_nearest_neighbours_are_exact(cluster_like, n_candidates):
+def test_nearest_neighbours_are_exact(cluster_like, monkeypatch, n_candidates):
+    monkeypatch.setattr("linetally.operators.neighbours._VISITS_AT_ONCE", 100)
     generator = np.random.default_rng(n_candidates)
     # A coarse grid makes ties; a third of the points coincide, and some queries lie far outside.
     candidates, queries = (generator.normal(size=(n, 3)).round(1) for n in (n_candidates, 300))

@@ -7,10 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from linetally import Tables
-from linetally.sources import schemas
+from linetally.sources import paths, schemas
 from linetally.sources.catalog import ensure_database, save_table
 from linetally.sources.inline import from_rows
-from linetally.sources.scratch import materialize, shared_folder
+from linetally.sources.scratch import materialize, scratch_scope, shared_folder
 from linetally.sources.versioned import AppendTable, KeyedTable, SnapshotTable
 from tests.support import rows_of
 
@@ -22,6 +22,15 @@ def test_intermediate_tables_lie_in_the_folder_that_the_session_names(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+def test_a_scratch_scope_removes_its_own_tables_and_no_others(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope(spark):
+        inside = materialize(spark.range(3)).inputFiles()
+        assert all(paths.exists(spark, path) for path in inside)
+    assert not any(paths.exists(spark, path) for path in inside)
+    assert outside.count() == 3
+
+
 def test_only_a_local_session_may_leave_the_shared_folder_unset():
     def session(master):
         return SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
