@@ -58,8 +58,9 @@ def _map_regions(candidates: DataFrame, n_candidates: int, coordinates: Sequence
     spark = candidates.sparkSession
     n_regions = min(MAX_REGIONS, max(shuffle_partitions(spark), math.ceil(n_candidates / REGION_ROWS)))
     n_probed = min(MAX_PROBE_POINTS, max(128 * n_regions, n_candidates // PROBE_ONE_IN))
-    fraction = min(1.0, n_probed / n_candidates)
-    probe = _KdTree(as_matrix(candidates.select(*coordinates).sample(fraction, seed=0).toArrow(), coordinates), k)
+    probed = candidates.select(*coordinates).sample(min(1.0, n_probed / n_candidates), seed=0).toArrow()
+    # A point is kept once: every query near a crowded point would otherwise be compared with all its copies.
+    probe = _KdTree(np.unique(as_matrix(probed, coordinates), axis=0), k)
     depth = min(probe.depth, math.ceil(math.log2(n_regions)))
     return _RegionalSearch(share_with_tasks(spark, probe), depth, coordinates, k)
 
