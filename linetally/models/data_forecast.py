@@ -16,6 +16,8 @@ from linetally.sources.tables import Tables
 
 # No forecast is more than e to this power away from the first half, however odd the client's inputs.
 MAX_LOG_GROWTH = 3.0
+# Beyond this mean a client gains no more weight, so that one absurd record cannot decide the fit.
+MAX_WEIGHT_MB = 5120.0
 
 
 def second_half_data_forecast(
@@ -42,7 +44,7 @@ def second_half_data_forecast(
     )
     first, actual = F.col("first_half_mb"), F.col("actual_mb")
     examples = halves.where(~F.col("held_out") & actual.isNotNull()).withColumns(
-        {"label": F.log1p(actual) - F.log1p(first), "weight": first + 1}
+        {"label": F.log1p(actual) - F.log1p(first), "weight": F.least(first + 1, F.lit(MAX_WEIGHT_MB))}
     )
     estimator = LinearRegression(solver="normal", regParam=1e-4)
     model = training.fit_and_store(estimator, examples, len(features), prior=[0], path=f"{output_dir}/model")

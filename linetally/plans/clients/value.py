@@ -1,4 +1,4 @@
-"""How attractive clients with a single contract are, judged by their usage.
+"""How attractive clients with a single contract are, going by their usage.
 
 ``totals`` is ``all_records`` throughout. Unregistered ids take part in the comparison too.
 """

@@ -1,7 +1,9 @@
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from functools import cache
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from linetally import build_session
 from linetally.sources import schemas
@@ -65,7 +67,24 @@ def lone_client(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("lone"), tables)
 
 
-@pytest.fixture(params=["sf0.01", "awkward", "lone_client", "empty"])
-def any_tables(request: pytest.FixtureRequest) -> str:
-    """In turn, each of the input folders on which every query must work."""
-    return given_tables("sf0.01") if request.param == "sf0.01" else request.getfixturevalue(request.param)
+@pytest.fixture(scope="session")
+def all_tables(awkward: str, lone_client: str, empty: str) -> dict[str, str]:
+    """The input folders on which every query must work."""
+    return {"given": given_tables("sf0.01"), "awkward": awkward, "lone_client": lone_client, "empty": empty}
+
+
+@pytest.fixture(params=["given", "awkward", "lone_client", "empty"])
+def any_tables(request: pytest.FixtureRequest, all_tables: dict[str, str]) -> str:
+    return all_tables[request.param]
+
+
+@pytest.fixture(scope="session")
+def result_of(spark: SparkSession, all_tables: dict[str, str]) -> Iterator[Callable[[Callable, str], DataFrame]]:
+    """Gives a runner's result on one of ``all_tables``. To save time it starts on all of them at once."""
+
+    @cache
+    def start(runner: Callable) -> dict[str, Future]:
+        return {folder: pool.submit(runner, spark, folder) for folder in all_tables.values()}
+
+    with ThreadPoolExecutor(len(all_tables)) as pool:
+        yield lambda runner, folder: start(runner)[folder].result()

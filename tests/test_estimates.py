@@ -20,9 +20,9 @@ from linetally.sources.schemas import MEASURES
 from tests.support import exact, exact_from_file, exact_profiles, rows_of
 
 
-def test_active_clients(spark, any_tables):
+def test_active_clients(result_of, any_tables):
     truth = exact_from_file(any_tables, "exact_active_clients")
-    estimates = rows_of(sketches.run_approx_active_clients(spark, any_tables))
+    estimates = rows_of(result_of(sketches.run_approx_active_clients, any_tables))
     assert [row[:3] for row in estimates] == [row[:3] for row in truth]
     assert all(abs(got[3] - true[3]) <= max(2, 0.03 * true[3]) for got, true in zip(estimates, truth))
 
@@ -37,9 +37,9 @@ def test_daily_sketches_are_added_day_by_day_and_combine_over_any_range(spark, t
     assert estimate == pytest.approx(400_000, rel=0.02)
 
 
-def test_returning_clients(spark, any_tables):
+def test_returning_clients(result_of, any_tables):
     truth = exact_from_file(any_tables, "exact_returning_clients")
-    estimates = rows_of(sketches.run_approx_returning_clients(spark, any_tables))
+    estimates = rows_of(result_of(sketches.run_approx_returning_clients, any_tables))
     for (offer, *estimated), (true_offer, *counts, either) in zip(estimates, truth, strict=True):
         assert offer == true_offer
         assert estimated == pytest.approx(counts, abs=max(2, 0.05 * either))
@@ -53,14 +53,14 @@ def test_offer_sketches_compare_months_beyond_their_exact_size(spark, tmp_path):
     assert estimated == pytest.approx([300_000, 300_000, 100_000], abs=0.025 * 500_000)
 
 
-def test_quantiles(spark, any_tables):
+def test_quantiles(result_of, any_tables):
     values = defaultdict(list)
     sql = "SELECT grupo_edad, mb, sms, mobile, landline FROM records JOIN clients USING (id_cliente)"
     for band, *measured in exact(any_tables, sql):
         for measure, value in zip(MEASURES, measured):
             if value is not None:
                 values[band, measure].append(value)
-    estimates = rows_of(run_approx_usage_quantiles(spark, any_tables))
+    estimates = rows_of(result_of(run_approx_usage_quantiles, any_tables))
     assert [row[:3] for row in estimates] == [(*key, pct) for key in sorted(values) for pct in (25, 50, 75, 90, 99)]
     for band, measure, pct, n, estimate in estimates:
         ranked = sorted(values[band, measure])
@@ -73,9 +73,9 @@ def test_a_measure_without_values_has_no_quantiles(spark, lone_client):
     assert {row.measure for row in run_approx_usage_quantiles(spark, lone_client).collect()} == set(MEASURES[:3])
 
 
-def test_heavy_accounts(spark, any_tables):
+def test_heavy_accounts(result_of, any_tables):
     truth = {row[:2]: row[2:] for row in exact_from_file(any_tables, "exact_account_loads")}
-    found = run_approx_heavy_accounts(spark, any_tables).collect()
+    found = result_of(run_approx_heavy_accounts, any_tables).collect()
     assert len({row[:2] for row in found}) == len(found)
     assert {key for key, (load, total) in truth.items() if 1000 * load >= total} <= {row[:2] for row in found}
     for day, client, estimate, day_total in found:
@@ -83,11 +83,11 @@ def test_heavy_accounts(spark, any_tables):
         assert day_total == total and 2000 * load >= total and 2000 * abs(estimate - load) <= total
 
 
-def test_the_panel_takes_an_unbiased_tenth_of_every_stratum(spark, any_tables):
+def test_the_panel_takes_an_unbiased_tenth_of_every_stratum(result_of, any_tables):
     strata, drawn = defaultdict(set), defaultdict(list)
     for client, *stratum in exact(any_tables, "SELECT id_cliente, grupo_edad, sexo FROM clients"):
         strata[tuple(stratum)].add(client)
-    for row in run_stratified_client_sample(spark, any_tables).collect():
+    for row in result_of(run_stratified_client_sample, any_tables).collect():
         drawn[row.grupo_edad, row.sexo].append(row)
     assert drawn.keys() == strata.keys()
     for stratum, members in strata.items():
@@ -107,13 +107,13 @@ def test_the_panel_depends_on_the_seed_but_not_on_the_layout(spark, awkward):
     assert rows_of(stratified_client_sample(reordered, seed=1)) != panel
 
 
-def test_similar_clients_are_the_true_nearest(spark, any_tables):
+def test_similar_clients_are_the_true_nearest(result_of, any_tables):
     profiles = exact_profiles(any_tables)
     billed = exact(any_tables, "SELECT id_cliente, n_previous > 0 FROM billed WHERE n_current > 0")
     continuing = [client for client, before in billed if before and client in profiles]
     new = [client for client, before in billed if not before and client in profiles]
     found = defaultdict(list)
-    for client, place, neighbour, distance in rows_of(run_similar_usage_clients(spark, any_tables)):
+    for client, place, neighbour, distance in rows_of(result_of(run_similar_usage_clients, any_tables)):
         found[client].append(distance)
         assert place == len(found[client]) and neighbour in continuing
         assert distance == pytest.approx(math.dist(profiles[client], profiles[neighbour]))

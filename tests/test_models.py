@@ -24,8 +24,8 @@ def quality(spark, folder):
     return spark.read.parquet(f"{folder}/quality").first()
 
 
-def test_every_billed_client_gets_a_risk(spark, any_tables):
-    scores = rows_of(run_cancellation_risk_model(spark, any_tables))
+def test_every_billed_client_gets_a_risk(result_of, any_tables):
+    scores = rows_of(result_of(run_cancellation_risk_model, any_tables))
     assert [row[:3] for row in scores] == exact_from_file(any_tables, "cancellation_labels")
     assert all(0 <= row[3] <= 1 for row in scores)
 
@@ -48,8 +48,8 @@ def test_held_out_labels_change_no_risk(spark, awkward, tmp_path):
     assert_same_rows(before, after)
 
 
-def test_every_billed_client_gets_a_price_effect(spark, any_tables):
-    scores = run_price_rise_churn_effect(spark, any_tables)
+def test_every_billed_client_gets_a_price_effect(result_of, any_tables):
+    scores = result_of(run_price_rise_churn_effect, any_tables)
     labels = rows_of(scores.select("id_cliente", "held_out", "cancelled"))
     assert labels == exact_from_file(any_tables, "cancellation_labels")
     assert all(row.effect == row.risk_with_rise - row.risk_without_rise for row in scores.collect())
@@ -77,8 +77,8 @@ def test_a_planted_price_effect_is_recovered_despite_confounding(spark, tmp_path
     assert report.robust_effect == pytest.approx(0.12, abs=3 * report.std_error)
 
 
-def test_every_client_with_usage_gets_a_band(spark, any_tables):
-    scores = rows_of(run_age_band_from_usage(spark, any_tables))
+def test_every_client_with_usage_gets_a_band(result_of, any_tables):
+    scores = rows_of(result_of(run_age_band_from_usage, any_tables))
     assert [row[:3] for row in scores] == exact_from_file(any_tables, "known_age_bands")
     assert {row[3] for row in scores} <= {1, 2, 3, 4}
 
@@ -101,8 +101,8 @@ def test_held_out_ages_change_no_prediction(spark, awkward, tmp_path):
     assert before == after
 
 
-def test_every_client_with_early_data_gets_a_forecast(spark, any_tables):
-    scores = run_second_half_data_forecast(spark, any_tables).collect()
+def test_every_client_with_early_data_gets_a_forecast(result_of, any_tables):
+    scores = result_of(run_second_half_data_forecast, any_tables).collect()
     assert_same_rows([row[:4] for row in scores], exact_from_file(any_tables, "half_month_data_means"))
     assert all(0 <= row.predicted_mb < np.inf for row in scores)
 
@@ -124,10 +124,10 @@ def visible_and_hidden_offers(folder):
     }
 
 
-def test_every_holder_gets_three_listed_offers_that_they_lack(spark, any_tables):
+def test_every_holder_gets_three_listed_offers_that_they_lack(result_of, any_tables):
     holders, listed = visible_and_hidden_offers(any_tables), {row[0] for row in exact(any_tables, "FROM offers")}
     recommended = defaultdict(list)
-    for client, place, offer, hidden in rows_of(run_offer_recommendations(spark, any_tables)):
+    for client, place, offer, hidden in rows_of(result_of(run_offer_recommendations, any_tables)):
         recommended[client].append(offer)
         assert (place, hidden) == (len(recommended[client]), holders[client][1])
     for client, (visible, _) in holders.items():
@@ -180,7 +180,7 @@ def test_centres_without_clients_are_replaced(spark, awkward, monkeypatch):
     assert {row.segment for row in segmentation.run_usage_segments(spark, awkward).collect()} == {1, 2, 3, 4, 5}
 
 
-def test_anomaly_scores(spark, any_tables):
+def test_anomaly_scores(result_of, any_tables):
     profiles, expected = exact_profiles(any_tables), []
     sql = "SELECT grupo_edad, list(id_cliente) FROM clients SEMI JOIN records USING (id_cliente) GROUP BY 1"
     for band, clients in exact(any_tables, sql):
@@ -193,4 +193,4 @@ def test_anomaly_scores(spark, any_tables):
             else:
                 score = float(offset @ np.linalg.solve(covariance, offset))
                 expected.append((client, band, score, score > 18.47))
-    assert_same_rows(run_usage_anomaly_scores(spark, any_tables).collect(), expected)
+    assert_same_rows(result_of(run_usage_anomaly_scores, any_tables).collect(), expected)

@@ -103,6 +103,15 @@ def test_an_alert_appears_at_once_and_a_late_record_moves_it(spark, landing):
     assert [row[2:] for row in rows_of(job.result())] == [(16_384, date(2024, 8, 10)), (20_480, date(2024, 8, 20))]
 
 
+def test_a_backlog_is_worked_off_in_several_batches(spark, landing):
+    for day in (3, 1, 2):
+        landing.deliver(schemas.USAGE, [record(day, mb=6_000)])
+    job = DataAlerts(spark, landing.output)
+    alerts = job.catch_up(stream_table(spark, str(landing.data), schemas.USAGE, batch_bytes=1))
+    assert rows_of(alerts) == [(1, "2024-08", 16_384, date(2024, 8, 3))]
+    assert job.alerts.next_version() == 3
+
+
 def test_late_records_join_split_and_end_spells(landing):
     def spells_after(records):
         landing.deliver(schemas.USAGE, records)
