@@ -12,12 +12,13 @@ WEEKEND = (5, 6, 7)
 MID_MONTH = 15
 
 
-def strict_date(text: Column) -> Column:
-    """The date, if the text is a real one written exactly ``yyyy-MM-dd``; otherwise null.
+def strict_date(value: Column) -> Column:
+    """The date, if the value is a real one written exactly ``yyyy-MM-dd``; otherwise null.
 
     A plain cast would also accept ``2024-8-5``, padding, a trailing time and the year 0. The checks
     here rule those out at half the cost of a regular expression, and leave the rest to the cast.
     """
+    text = value.cast("string")
     has_iso_shape = (
         (F.octet_length(text) == 10)
         & (F.instr(text, "-") == 5)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.functions.dates import with_dates
+from linetally.functions.logic import any_of
 from linetally.functions.money import with_cents
 from linetally.sources.catalog import ensure_database, save_table
 from linetally.sources.schemas import CORE_TABLES, DATA
@@ -49,7 +50,7 @@ def _control_figures(name: str, stored: DataFrame) -> DataFrame:
     return stored.agg(
         F.lit(name).alias("table_name"),
         F.count("*").alias("n_rows"),
-        F.count_if(F.greatest(*map(F.isnull, columns))).alias("n_incomplete"),
+        F.count_if(any_of(map(F.isnull, columns))).alias("n_incomplete"),
         *[function(column).alias(figure) for figure, (function, column) in _CONTROLS.items() if column in columns],
     )
 

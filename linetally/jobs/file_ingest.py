@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.functions.dates import strict_date
+from linetally.functions.logic import any_of
 from linetally.jobs.merging import append_new
 from linetally.sources.schemas import COLUMNS, MEASURES, USAGE
 from linetally.sources.scratch import output_folder
@@ -33,7 +34,7 @@ def parse_usage_lines(lines: DataFrame) -> DataFrame:
         .when(line == ",".join(FIELDS), "header")
         .when(F.size(parts) != len(FIELDS), "field_count")
         .when(~field["id_cliente"].rlike(_NUMBER), "bad_id")
-        .when(F.greatest(*map(is_bad_measure, MEASURES)), "bad_measure")
+        .when(any_of(map(is_bad_measure, MEASURES)), "bad_measure")
         .when(strict_date(field["fecha"]).isNull(), "bad_date")
         .otherwise("ok")
     )

@@ -42,10 +42,12 @@ class Section:
 
 _INVOICE_ORDER = ("id_cliente", "importe", "id_oferta", "fecha")
 
-SECTIONS = (
+_INVOICE_SECTIONS = (
     Section(contracts.multi_contract_clients, "num_contratos", ["id_cliente"]),
     Section(pricing.returning_contract_discount, "importe_dto", _INVOICE_ORDER, ["importe"], preview_rows=40),
     Section(pricing.unlimited_data_surcharge, "importe_dto", _INVOICE_ORDER, ["importe"], preview_rows=40),
+)
+_USAGE_SECTIONS = (
     Section(segments.age_band_usage_means, "media_datos_mb", ["grupo_edad"]),
     Section(segments.weekend_usage_by_sex, "total_datos_moviles_finde", ["sexo"]),
     Section(heavy_users.first_half_top_data_client, "datos_moviles_total_15", ["grupo_edad", "id_cliente"]),
@@ -59,6 +61,7 @@ SECTIONS = (
     ),
     Section(heavy_users.band_top_three_20gb_date, "datos_moviles_total_grupo_3_clientes", ["grupo_edad"]),
 )
+SECTIONS = _INVOICE_SECTIONS + _USAGE_SECTIONS
 
 
 class MonthlyReport:
@@ -76,7 +79,7 @@ class MonthlyReport:
         self._stamp = f"_INPUTS_{self._fingerprint()}"
 
     def run(self) -> DataFrame:
-        """Compute what is missing, print the poutcomes, and return a control line per analysis."""
+        """Compute what is missing, print the previews, and return a control line per analysis."""
         concurrently(self._spark, [self._store_invoice_sections, self._store_usage_sections])
         outcomes = concurrently(self._spark, [partial(self._read_back, section) for section in SECTIONS])
         for section, (preview, _) in zip(SECTIONS, outcomes):
@@ -108,8 +111,8 @@ class MonthlyReport:
         self._store(pricing.unlimited_data_surcharge, self.result(discount.__name__), tables.offers)
 
     def _store_usage_sections(self) -> None:
-        """The seven analyses of usage share one scan and one shuffle of it."""
-        if all(paths.exists(self._spark, self._stamp_of(section.name)) for section in SECTIONS[3:]):
+        """All seven share one scan and shuffle of the usage; only the last looks at the records again."""
+        if all(paths.exists(self._spark, self._stamp_of(section.name)) for section in _USAGE_SECTIONS):
             return
         tables = self._tables
         usage, clients, previous, current = tables.usage, tables.clients, tables.previous, tables.current

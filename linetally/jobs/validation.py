@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.functions.dates import strict_date
+from linetally.functions.logic import any_of
 from linetally.functions.money import cents, with_cents
 from linetally.functions.numbers import total
 from linetally.jobs.catalog_load import typed
@@ -54,7 +55,7 @@ def usage_validation(usage: DataFrame, clients: DataFrame, output_dir: str) -> D
         F.when(F.col("id_cliente").isNull(), "no_client")
         .when(~F.col("registered"), "unknown_client")
         .when(strict_date(F.col("fecha")).isNull(), "bad_date")
-        .when(F.greatest(*map(F.isnull, MEASURES)), "missing_measure")
+        .when(any_of(map(F.isnull, MEASURES)), "missing_measure")
         .when(F.least(*MEASURES) < 0, "negative_measure")
     )
     flagged = flag_matches(usage, clients, ["id_cliente"], "registered")

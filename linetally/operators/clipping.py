@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 import math
-import operator
 from collections import defaultdict
 from dataclasses import dataclass
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from linetally.functions.logic import any_of
 from linetally.sources.inline import from_rows
 from linetally.sources.scratch import materialize
 
@@ -47,7 +46,7 @@ def sigma_clip(rows: DataFrame, group: str, value: str, sigmas: int, cell_bits:
         within_limits = [
             F.col(group).eqNullSafe(key) & F.col("value").between(clips[key].low, clips[key].high) for key in unsettled
         ]
-        remaining = histogram.where(reduce(operator.or_, within_limits))
+        remaining = histogram.where(any_of(within_limits))
     schema = f"{group} {group_type}, {_OUTCOME}"
     return from_rows(rows.sparkSession, [(key, *clip.outcome) for key, clip in clips.items()], schema)
 

@@ -3,4 +3,7 @@
 Each is a function from DataFrames to a DataFrame. Its companion ``run_<name>(spark, data_dir)``
 applies it to a folder of input tables, and ``<name>.sql`` beside it states the same result in plain
 SQL. Unless a docstring says otherwise, repeated rows and negative values count like any others.
+
+Where a docstring says that an argument "is ``all_records``", or names another rollup, the function
+takes usage already reduced per client: ``rollups.all_records().of(usage)``.
 """

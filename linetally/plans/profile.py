@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linetally.functions.logic import all_of
 from linetally.functions.numbers import total
 from linetally.sources.inline import from_rows
 from linetally.sources.schemas import CORE_TABLES
@@ -51,7 +52,7 @@ def _value_counts(table: DataFrame, first_number: int) -> DataFrame:
         for number, (column, own) in enumerate(table.dtypes, start=first_number)
     ]
     counts = table.select(F.inline(F.array(*cells))).groupBy("number", *slots.values()).count()
-    return counts.select("number", F.least(F.lit(True), *map(F.isnull, slots.values())).alias("is_null"), "count")
+    return counts.select("number", all_of(map(F.isnull, slots.values())).alias("is_null"), "count")
 
 
 def run_table_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -112,6 +112,7 @@ def data_concentration_deciles(totals: DataFrame) -> DataFrame:
     after, through = F.col("through") - F.col("count"), F.col("through")
 
     def ranks_in_first(deciles: Column) -> Column:
+        """How many clients the first so many deciles hold: that many tenths of all, rounded up."""
         return whole_quotient(deciles * n_all + 9, 10)
 
     overlapped = F.sequence(whole_quotient(10 * after, n_all) + 1, whole_quotient(10 * (through - 1), n_all) + 1)

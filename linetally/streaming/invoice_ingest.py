@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.functions.dates import with_dates
+from linetally.functions.logic import all_of
 from linetally.functions.money import AMOUNT
 from linetally.sources.schemas import INVOICE_MESSAGES
 from linetally.sources.scratch import output_folder
@@ -43,7 +44,7 @@ def parse_invoice_messages(messages: DataFrame) -> DataFrame:
         "importe": member("importe", ["BIGINT", "DECIMAL", "DOUBLE"], AMOUNT),
         "fecha": member("fecha", ["STRING"], "string"),
     }
-    is_complete = F.least(*map(F.isnotnull, _FIELDS))
+    is_complete = all_of(map(F.isnotnull, _FIELDS))
     if_accepted = [F.when(F.col("accepted"), F.col(name)).alias(name) for name in _FIELDS]
     return (
         messages.withColumn("elements", parsed)

@@ -124,6 +124,11 @@ def test_reloading_a_day_touches_only_that_day(spark, awkward, tables, tmp_path)
     assert n_quarantined + again.agg(F.sum("n_records")).first()[0] == tables.usage.count()
 
 
+def test_client_days_can_be_loaded_from_a_typed_table(awkward, tables, tmp_path):
+    stored = client_days.load_client_days(catalog_load.typed(tables.usage), str(tmp_path))
+    assert_matches_sql(stored, "client_day_table_write", awkward)
+
+
 @pytest.mark.parametrize("stop_after", ["history/close=first", "previous", "current"])
 def test_a_stopped_close_resumes_and_never_rolls_over_twice(spark, awkward, tables, tmp_path, monkeypatch, stop_after):
     write = rollover.replace_table
