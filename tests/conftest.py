@@ -21,8 +21,10 @@ CLUSTER_LIKE = {
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = build_session(
-        local_cores=4,
+        local_cores=8,
         settings={
+            "spark.sql.shuffle.partitions": "4",
+            "spark.default.parallelism": "2",
             "spark.driver.memory": "4g",
             # The tests run thousands of tiny plans, for which the optimising compiler never pays off.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

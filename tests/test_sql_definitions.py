@@ -22,7 +22,7 @@ def comparisons(request, spark, cluster_like, awkward, empty, tmp_path_factory):
     def compare(name):
         assert_matches_sql(runners()[name](session, folder), name, folder)
 
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(8) as pool:
         yield {name: pool.submit(compare, name) for name in sql_definitions()}
         pool.shutdown(cancel_futures=True)
 
