@@ -10,8 +10,9 @@ from linetally.plans import rollups
 from linetally.plans.billing import contracts, pricing
 from linetally.plans.clients import lifecycle, value
 from linetally.plans.usage import heavy_users, segments
+from linetally.registry import runners
 from linetally.sources import schemas
-from tests.support import assert_same_rows, rows_of, write_tables
+from tests.support import assert_same_rows, given_tables, rows_of, write_tables
 
 JULY, AUGUST = "2024-07-31", "2024-08-31"
 THURSDAY_15, FRIDAY_16, SUNDAY_18, MONDAY_19 = "2024-08-15", "2024-08-16", "2024-08-18", "2024-08-19"
@@ -157,6 +158,36 @@ def test_a_tie_for_third_place_goes_to_the_lower_id(spark, tmp_path):
     assert rows_of(heavy_users.run_band_top_three_20gb_date(spark, folder)) == [(2, date(2024, 8, 19), 21_000)]
 
 
+def rising(number):
+    """A sort key for ascending order with nulls first."""
+    return number is not None, number
+
+
+def falling(number):
+    """A sort key for descending order with nulls last."""
+    return number is None, -(number or 0)
+
+
+REPORT_ORDERS = {
+    "returning_contract_discount": lambda row: (rising(row.id_cliente), falling(row.importe)),
+    "returning_client_discount": lambda row: (rising(row.id_cliente), falling(row.importe)),
+    "unlimited_data_surcharge": lambda row: rising(row.id_cliente),
+    "age_band_usage_means": lambda row: row.grupo_edad,
+    "first_half_top_data_client": lambda row: row.grupo_edad,
+    "new_client_minutes": lambda row: rising(row.total_minutos),
+    "continuing_client_zero_sms": lambda row: row.id_cliente,
+    "continuing_client_days_without_sms": lambda row: row.id_cliente,
+    "client_value_coefficient": lambda row: falling(row.coeficiente_cliente),
+    "client_value_breakdown": lambda row: falling(row.coeficiente_cliente),
+}
+
+
+@pytest.mark.parametrize("name", REPORT_ORDERS)
+def test_results_keep_their_order_across_partitions(cluster_like, name):
+    keys = list(map(REPORT_ORDERS[name], runners()[name](cluster_like, given_tables("sf0.01")).collect()))
+    assert len(keys) > 1 and keys == sorted(keys)
+
+
 def test_rollups_in_one_pass_equal_separate_ones(spark, awkward):
     usage = Tables.in_folder(spark, awkward).usage
     wanted = [
