@@ -1,38 +1,47 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linetally.operators.joins import lookup
-from linetally.operators.tasks import as_matrix, ship_with_tasks
-from linetally.sources.scratch import materialize
+from linetally.sources.scratch import materialize, scratch_scope
 
-ship_with_tasks(__name__)
 
-# Once the graph has shrunk to this many links, one task finishes it.
-SMALL_GRAPH = 200_000
-
-
-def connected_components(links: DataFrame, small_graph: int = SMALL_GRAPH) -> DataFrame:
-    """``(node, component)`` for every bigint node of the links ``(a, b)``. A component is named after a member.
+def connected_components(links: DataFrame) -> DataFrame:
+    """``(node, component)`` for every non-null node of the links ``(a, b)``. A component is named after a member.
 
     In each pass every node joins the neighbour with the lowest hash, unless its own is lower. Fresh
     hashes shrink any graph by a constant factor per pass, so a chain of n nodes takes about log n
     passes, where passing on the lowest id would take n.
     """
-    links = materialize(links.select("a", "b"))
-    levels: list[DataFrame] = []
-    while links.count() > small_graph:
-        levels.append(materialize(_choose_leaders(links, seed=len(levels))))
-        links = materialize(_contract(links, levels[-1]))
+    with scratch_scope(links.sparkSession) as keep:
+        links = materialize(links.select("a", "b"))
+        levels: list[DataFrame] = []
+        while not levels or not links.isEmpty():
+            levels.append(materialize(_choose_leaders(links, seed=len(levels))))
+            links = materialize(contract(links, levels[-1]))
+
+        components = levels.pop()
+        while levels:
+            components = relabel(levels.pop(), components)
+            if levels:
+                components = materialize(components)
+        return keep(components)
+
+
+def contract(links: DataFrame, labels: DataFrame) -> DataFrame:
+    """The distinct links that remain between the groups which ``labels`` ``(node, component)`` put the nodes in."""
+    for end in ("a", "b"):
+        links = lookup(links, labels.toDF(end, f"label_{end}"), [end], "left")
+    ends = [F.coalesce(f"label_{end}", end) for end in ("a", "b")]
+    merged = links.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
+    return merged.where(F.col("a") != F.col("b")).distinct()
+
 
-    components = links.groupBy().applyInArrow(_finish, "node bigint, component bigint")
-    for leaders in reversed(levels):
-        merged = lookup(leaders, materialize(components).toDF("component", "merged"), ["component"], "left")
-        components = merged.select("node", F.coalesce("merged", "component").alias("component"))
-    return components
+def relabel(labels: DataFrame, merges: DataFrame) -> DataFrame:
+    """Follow ``labels`` ``(node, component)`` one step further, through ``merges`` of the same shape."""
+    merged = lookup(labels, merges.toDF("component", "merged"), ["component"], "left")
+    return merged.select("node", F.coalesce("merged", "component").alias("component"))
 
 
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
@@ -45,22 +54,3 @@ def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
         .groupBy("node")
         .agg(F.min_by("favourite", priority("favourite")).alias("component"))
     )
-
-
-def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
-    for end in ("a", "b"):
-        links = lookup(links, leaders.toDF(end, f"leader_{end}"), [end])
-    ends = ("leader_a", "leader_b")
-    merged = links.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
-    return merged.where(F.col("a") != F.col("b")).distinct()
-
-
-def _finish(links: pa.Table) -> pa.Table:
-    """Hook the higher root of each link under the lower, then jump pointers, until all links are inside."""
-    nodes, ends = np.unique(as_matrix(links, ["a", "b"]).ravel(), return_inverse=True)
-    root = np.arange(len(nodes))
-    while np.ptp(roots := root[ends].reshape(-1, 2), axis=1).any():
-        np.minimum.at(root, roots.max(axis=1), roots.min(axis=1))
-        while (root != root[root]).any():
-            root = root[root]
-    return pa.table({"node": nodes, "component": nodes[root]})

@@ -3,7 +3,7 @@
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -24,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     return _local_folder()
 
@@ -41,23 +41,31 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage in a way that survives lost executors, and tells the planner the true size.
     """
-    spark = rows.sparkSession
-    path = f"{_scoped_folder.get() or _application_folder(spark)}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, _scoped_folder.get())
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Keep what is materialized inside the block only until it ends, not until the application does."""
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Keep what is materialized inside the block only until it ends, not until the application does.
+
+    The block is handed a function that materializes a result which is to outlive it.
+    """
+    outer = _scoped_folder.get()
     with temporary_folder(spark, shared_folder(spark)) as folder:
         token = _scoped_folder.set(folder)
         try:
-            yield
+            yield lambda rows: _store(rows, outer)
         finally:
             _scoped_folder.reset(token)
 
 
+def _store(rows: DataFrame, folder: str | None) -> DataFrame:
+    spark = rows.sparkSession
+    path = f"{folder or _application_folder(spark)}/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def _application_folder(spark: SparkSession) -> str:
     parent = shared_folder(spark)
     if parent not in _application_folders:

@@ -165,12 +165,13 @@ def test_latest_change_day(cluster_like):
     assert since == [None, days[1], days[1], days[3], days[3], None]
 
 
-@pytest.mark.parametrize("small_graph", [0, 40, 10_000])
-def test_components_of_a_long_chain_a_star_and_scraps(spark, pick, small_graph):
+@pytest.mark.parametrize("session", ["spark", "cluster_like"])
+def test_components_of_a_long_chain_a_star_and_scraps(request, session, pick):
+    spark = request.getfixturevalue(session)
     links = [(n, n + 1) for n in range(200)] + [(1000, n) for n in range(1001, 1100)]
     links += [(pick.randrange(2000, 2200), pick.randrange(2000, 2200)) for _ in range(120)]
     found = defaultdict(set)
-    for node, component in connected_components(from_rows(spark, links, "a bigint, b bigint"), small_graph).collect():
+    for node, component in connected_components(from_rows(spark, links, "a bigint, b bigint")).collect():
         found[component].add(node)
     assert set(map(frozenset, found.values())) == groups_of(links)
     assert all(component in members for component, members in found.items())
