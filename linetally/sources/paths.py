@@ -31,6 +31,16 @@ def folders_with(spark: SparkSession, parent: str, marker: str) -> list[str]:
     return sorted(found.getPath().getParent().getName() for found in filesystem.globStatus(pattern) or [])
 
 
+def change_extensions(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the files in ``folder`` whose names end in ``old`` the ending ``new``."""
+    filesystem, target = _resolve(spark, folder)
+    listing = filesystem.listStatusIterator(target)
+    while listing.hasNext():
+        found = listing.next().getPath()
+        if found.getName().endswith(old):
+            filesystem.rename(found, _resolve(spark, found.toString().removesuffix(old) + new)[1])
+
+
 def folder_until_exit(spark: SparkSession, parent: str) -> str:
     """Make a uniquely named folder in ``parent``; it alone is removed when the application ends."""
     filesystem, own_folder = _make_unique_folder(spark, parent)
