@@ -25,7 +25,8 @@ def scatter(rows: DataFrame) -> Column:
 
     Unlike ``rand()`` it does not depend on the order of rows, so a retried task repeats it exactly.
     """
-    return F.xxhash64(F.spark_partition_id(), *rows.columns)
+    hashable = [F.to_json(name) if "map<" in kind or "variant" in kind else name for name, kind in rows.dtypes]
+    return F.xxhash64(F.spark_partition_id(), *hashable)
 
 
 def sort_evenly(rows: DataFrame, *order: Column | str) -> DataFrame:
