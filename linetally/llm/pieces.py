@@ -164,7 +164,7 @@ def _pack_block(
     name: str, carried: pa.ChunkedArray, chunked: Sequence[tuple[pa.Array, np.ndarray]], n_shards: int
 ) -> pa.RecordBatch:
     """One row for a block. Its chunks are sorted and numbered so as to compress well."""
-    coded = pa.chunked_array([chunks for chunks, _ in chunked]).dictionary_encode().combine_chunks()
+    coded = pa.concat_arrays([chunks for chunks, _ in chunked]).dictionary_encode()
     codes, (data, offsets) = coded.indices.to_numpy(), bytes_of(coded.dictionary)
     shards = (hash_spans(data, offsets[:-1], np.diff(offsets)) % np.uint64(n_shards)).astype(np.int32)
     alphabetical = pc.sort_indices(coded.dictionary).to_numpy()
