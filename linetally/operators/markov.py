@@ -2,22 +2,14 @@
 
 from functools import reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linetally.operators.joins import lookup
-from linetally.operators.tasks import ship_with_tasks
-from linetally.sources.scratch import materialize
+from linetally.sources.scratch import materialize, scratch_scope
 
-ship_with_tasks(__name__)
 
-# A chain with up to this many transitions is stepped in one task rather than by a join per step.
-SMALL_CHAIN = 200_000
-
-
-def project_chain(start: DataFrame, transitions: DataFrame, steps: int, small_chain: int = SMALL_CHAIN) -> DataFrame:
+def project_chain(start: DataFrame, transitions: DataFrame, steps: int) -> DataFrame:
     """The ``(step, state, mass)`` of every known bigint state after 0 to ``steps`` steps.
 
     ``start`` has rows ``(state, mass)``, which add up per state. ``transitions`` has rows
@@ -30,31 +22,15 @@ def project_chain(start: DataFrame, transitions: DataFrame, steps: int, small_ch
     loops = (
         reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), mentions)
         .groupBy("state")
-        .agg(F.sum("mass").cast("double").alias("mass"), (F.count("share") == 0).cast("double").alias("share"))
+        .agg(F.zeroifnull(F.sum("mass")).cast("double").alias("mass"), (F.count("share") == 0).cast("double").alias("share"))
         .withColumn("next_state", F.col("state"))
     )
-    edges = materialize(staying.unionByName(loops, allowMissingColumns=True).fillna({"mass": 0.0}))
-    return _step_in_one_task(edges, steps) if edges.count() <= small_chain else _step_by_joins(edges, steps)
-
-
-def _step_by_joins(edges: DataFrame, steps: int) -> DataFrame:
-    history = [materialize(edges.groupBy("state").agg(F.sum("mass").alias("mass")))]
     arriving = F.sum(F.col("mass") * F.col("share")).alias("mass")
-    for _ in range(steps):
-        flows = lookup(edges.drop("mass"), history[-1], ["state"])
-        history.append(materialize(flows.groupBy(F.col("next_state").alias("state")).agg(arriving)))
-    numbered = [masses.select(F.lit(step).alias("step"), "state", "mass") for step, masses in enumerate(history)]
-    return reduce(DataFrame.unionByName, numbered)
-
-
-def _step_in_one_task(edges: DataFrame, steps: int) -> DataFrame:
-    def project(chain: pa.Table) -> pa.Table:
-        states, source = np.unique(chain["state"].to_numpy(), return_inverse=True)
-        target, share = np.searchsorted(states, chain["next_state"].to_numpy()), chain["share"].to_numpy()
-        history = [np.bincount(source, chain["mass"].to_numpy())]
+    with scratch_scope(start.sparkSession) as keep:
+        edges = materialize(staying.unionByName(loops, allowMissingColumns=True))
+        history = [edges.select("state", "mass").dropna()]
         for _ in range(steps):
-            history.append(np.bincount(target, history[-1][source] * share))
-        step = np.repeat(np.arange(steps + 1, dtype=np.int32), len(states))
-        return pa.table({"step": step, "state": np.tile(states, steps + 1), "mass": np.concatenate(history)})
-
-    return edges.groupBy().applyInArrow(project, "step int, state bigint, mass double")
+            flows = lookup(edges.drop("mass"), history[-1], ["state"])
+            history.append(materialize(flows.groupBy(F.col("next_state").alias("state")).agg(arriving)))
+        numbered = [masses.select(F.lit(step).alias("step"), "state", "mass") for step, masses in enumerate(history)]
+        return keep(reduce(DataFrame.unionByName, numbered))

@@ -1,7 +1,5 @@
 """The skyline, or Pareto front: the rows that no other row dominates."""
 
-import itertools
-import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -9,61 +7,79 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linetally.functions.logic import all_of
+from linetally.functions.numbers import add_up
 from linetally.operators.joins import lookup
 from linetally.operators.tasks import as_matrix, in_chunks, ship_with_tasks
+from linetally.session import shuffle_partitions
 from linetally.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 
 BLOCK_ROWS = 50_000
 _RIVALS_AT_ONCE = 512
+# Each axis is cut at 2^6 - 1 quantiles for the Z-order.
+_GRID_BITS = 6
 
 
 def skyline(rows: DataFrame, columns: Sequence[str], block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The rows for which no other is at least as high in all the non-null ``columns`` and higher in one.
 
-    A row dominated within any block is dominated overall. So every task first thins out its own rows
-    without a shuffle, and the surviving points are regrouped and thinned until they fit one block. Only
-    if the front itself is too large for that are its blocks checked against each other.
+    A row dominated within any block is dominated overall, so every task first thins out its own rows
+    without a shuffle. The surviving points are cut into compact regions of equal population. A point
+    then visits just the regions whose lowest corner it reaches, as it can dominate nothing elsewhere.
     """
 
+    def winners(block: pa.Table) -> pa.Table:
+        return block.filter(_is_undominated(as_matrix(block, columns)))
+
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches, block_rows):
             yield from winners(chunk).to_batches()
 
-    def winners(block: pa.Table) -> pa.Table:
-        return block.filter(_is_undominated(as_matrix(block, columns)))
+    def receive_visitors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        standing = []
+        for chunk in in_chunks(batches, block_rows):
+            survivors = winners(pa.concat_tables([*standing, chunk]))
+            standing = [survivors.filter(survivors["_resident"])]
+        for residents in standing:
+            yield from residents.to_batches()
 
     contenders = materialize(rows.mapInArrow(thin_out, rows.schema))
-    points, n_points = contenders.select(*columns).distinct(), contenders.count()
-    for seed in itertools.count():
-        n_blocks = max(1, math.ceil(n_points / block_rows))
-        blocks = points.withColumn("_block", F.pmod(F.xxhash64(F.lit(seed), *columns), F.lit(n_blocks)))
-        points = materialize(blocks.groupBy("_block").applyInArrow(winners, blocks.schema))
-        if n_blocks == 1:
-            break
-        n_before, n_points = n_points, points.count()
-        if n_points > n_before / 2:
-            points = _settle_between_blocks(points, columns, n_blocks)
-            break
-    return lookup(contenders, points.select(*columns), columns, "left_semi").select(*rows.columns)
-
-
-def _settle_between_blocks(points: DataFrame, columns: Sequence[str], n_blocks: int) -> DataFrame:
-    """Let every two blocks meet in a task of their own, and drop the points that lose anywhere."""
-
-    def losers(meeting: pa.Table) -> pa.Table:
-        return meeting.filter(~_is_undominated(as_matrix(meeting, columns))).select(list(columns))
-
-    ends = ("_block", "_rival")
-    beaten = (
-        points.withColumn("_rival", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-        .where(F.col("_rival") != F.col("_block"))
-        .select(*columns, F.least(*ends).alias("_first"), F.greatest(*ends).alias("_second"))
-        .groupBy("_first", "_second")
-        .applyInArrow(losers, points.select(*columns).schema)
+    visits = _visits(_in_regions(contenders.select(*columns).distinct()), columns)
+    by_region = visits.repartitionById(shuffle_partitions(rows.sparkSession), "_region")
+    front = by_region.sortWithinPartitions(F.desc("_resident")).mapInArrow(receive_visitors, visits.schema)
+    return lookup(contenders, materialize(front.select(*columns)), columns, "left_semi").select(*rows.columns)
+
+
+def _in_regions(points: DataFrame) -> DataFrame:
+    """Add ``_region``: one range per shuffle partition of the Z-order over a grid of quantiles."""
+    columns = points.columns
+    bits = min(_GRID_BITS, 62 // len(columns))
+    shares = [cut / 2**bits for cut in range(1, 2**bits)]
+    cuts = points.agg(*[F.percentile_approx(name, shares) for name in columns]).first()
+    cells = {
+        f"_cell{axis}": add_up([F.lit(0), *[(F.col(name) > cut).cast("int") for cut in cuts[axis] or []]])
+        for axis, name in enumerate(columns)
+    }
+    z_order = add_up(
+        F.bit_get(cell, F.lit(bit)).cast("bigint") * 2 ** (bit * len(columns) + axis)
+        for axis, cell in enumerate(cells)
+        for bit in range(bits)
+    )
+    ranged = points.withColumns(cells).select(z_order.alias("_z"), *columns).repartitionByRange("_z", *columns)
+    return materialize(ranged.select(*columns, F.spark_partition_id().alias("_region")))
+
+
+def _visits(points: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each point once for every ``_region`` whose lowest corner it reaches, being ``_resident`` in its own."""
+    lowest = points.groupBy("_region").agg(*[F.min(name).alias(name) for name in columns])
+    reached = F.filter("_corners", lambda corner: all_of(F.col(name) >= corner[name] for name in columns))
+    return (
+        points.withColumn("_corners", lowest.agg(F.collect_list(F.struct("*"))).scalar())
+        .select(*columns, F.col("_region").alias("_home"), F.explode(reached["_region"]).alias("_region"))
+        .select(*columns, "_region", (F.col("_region") == F.col("_home")).alias("_resident"))
     )
-    return materialize(points.join(beaten, list(columns), "left_anti"))
 
 
 def _is_undominated(points: np.ndarray) -> np.ndarray:

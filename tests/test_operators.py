@@ -193,7 +193,9 @@ def test_one_edit_links_connect_what_comparing_all_pairs_connects(spark, pick):
 
 
 @pytest.mark.parametrize("shape", ["independent", "all on the front", "copies"])
-def test_skyline_with_small_blocks(spark, shape):
+@pytest.mark.parametrize("session", ["spark", "cluster_like"])
+def test_skyline_with_small_blocks(request, session, shape):
+    spark = request.getfixturevalue(session)
     points = np.random.default_rng(0).integers(-20, 20, (600, 4))
     if shape == "all on the front":
         points[:500, 3] = 30 - points[:500, :3].sum(axis=1)
@@ -265,11 +267,12 @@ def test_heavy_hitters_keep_their_guarantee_over_many_chunks(spark, pick):
         assert 0.005 * total <= estimate <= loads[key] <= estimate + 0.005 * total
 
 
-@pytest.mark.parametrize("small_chain", [0, 100])
-def test_markov_chain(spark, small_chain):
+@pytest.mark.parametrize("session", ["spark", "cluster_like"])
+def test_markov_chain(request, session):
+    spark = request.getfixturevalue(session)
     start = from_rows(spark, [(1, 6), (1, 2), (9, 5)], "state bigint, mass bigint")
     moves = [(1, 1, 0.5), (1, 2, 0.25), (1, None, 0.25), (3, None, 1.0)]
     transitions = from_rows(spark, moves, "state bigint, next_state bigint, share double")
     masses = [[8.0, 0.0, 0.0, 5.0], [4.0, 2.0, 0.0, 5.0], [2.0, 3.0, 0.0, 5.0]]
     expected = [(step, state, mass) for step, row in enumerate(masses) for state, mass in zip([1, 2, 3, 9], row)]
-    assert rows_of(project_chain(start, transitions, 2, small_chain)) == expected
+    assert rows_of(project_chain(start, transitions, 2)) == expected
