@@ -1,19 +1,25 @@
 """How the offers of the catalogue sell: alone, by component, together, and to whom they could."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.functions.money import money_total, with_cents
+from linetally.functions.numbers import total
 from linetally.functions.text import neutral_lower
 from linetally.functions.units import MB_PER_GB, TWENTY_GB
 from linetally.operators.itemsets import association_rules
 from linetally.operators.joins import lookup
 from linetally.operators.ordered import in_order, running_min
-from linetally.plans.billing.pricing import flag_unlimited, unlimited_offers
+from linetally.plans.billing.pricing import STANDARD_POLICY, PricePolicy, flag_unlimited, unlimited_offers
 from linetally.plans.rollups import all_records, both_months, month_counts, with_client
 from linetally.sources.tables import Tables
 
-_ALLOWANCE = r"(?iu)móvil\s+([0-9]{1,6})\s*GB"
+# How descriptions name a mobile line, one with an allowance in GB, and one without any limit.
+_MOBILE_LINE = r"(?iu)móvil"
+_LIMITED_LINE = _MOBILE_LINE + r"[\s\pZ]+([0-9]+(?:[.,][0-9]+)?)[\s\pZ]*GB"
+_BOUNDLESS_LINE = _MOBILE_LINE + r"[^+]*datos[\s\pZ]+ilimitados"
 
 
 def offer_month_comparison(offers: DataFrame, previous: DataFrame, current: DataFrame) -> DataFrame:
@@ -71,7 +77,11 @@ def offer_bundle_rules(invoices: DataFrame, min_clients: int = 2, one_in: int =
 
 
 def unlimited_upsell_candidates(
-    totals: DataFrame, invoices: DataFrame, offers: DataFrame, threshold_mb: int = TWENTY_GB
+    totals: DataFrame,
+    invoices: DataFrame,
+    offers: DataFrame,
+    threshold_mb: int = TWENTY_GB,
+    policy: PricePolicy = STANDARD_POLICY,
 ) -> DataFrame:
     """Billed clients who reach the threshold without an unlimited offer; ``totals`` is ``all_records``.
 
@@ -79,7 +89,7 @@ def unlimited_upsell_candidates(
     and offers are sorted together by falling price, and the cheapest offer so far is carried along.
     """
     candidates = (
-        flag_unlimited(with_cents(invoices), offers)
+        flag_unlimited(with_cents(invoices), offers, policy)
         .groupBy("id_cliente")
         .agg(F.bool_or("unlimited").alias("unlimited"), F.max("importe").alias("importe"))
         .where(~F.col("unlimited"))
@@ -87,7 +97,7 @@ def unlimited_upsell_candidates(
         .select("id_cliente", "total_mb", "importe")
     )
     upgrades = (
-        with_cents(unlimited_offers(offers))
+        with_cents(unlimited_offers(offers, policy))
         .dropna(subset="importe")
         .select("importe", F.struct("importe", "id_oferta").alias("offer"))
     )
@@ -113,17 +123,24 @@ def unlimited_upsell_candidates(
 def data_allowance_overage(totals: DataFrame, invoices: DataFrame, offers: DataFrame) -> DataFrame:
     """Clients who used more data than their contracts include together; ``totals`` is ``all_records``.
 
-    An offer's allowance is read from a ``Móvil <n> GB`` in its description. A client who also holds an
-    offer that states none, such as an unlimited or unknown one, has no known allowance and no row.
+    An offer includes the sum of all ``Móvil <n> GB`` in its description, which is 0 without a mobile line.
+    A line with unlimited data cannot be exceeded. ``n_unknown`` counts the contracts that may include more
+    than they are credited with: their offer is not listed, has no description, or has a line without an amount.
     """
-    gigabytes = F.regexp_extract("descripcion", _ALLOWANCE, 1).try_cast("bigint")
-    allowances = offers.select("id_oferta", (gigabytes * MB_PER_GB).alias("included_mb"))
+    description, amounts = F.col("descripcion"), F.regexp_extract_all("descripcion", F.lit(_LIMITED_LINE))
+    gigabytes = F.aggregate(amounts, F.lit(0.0), lambda so_far, text: so_far + F.translate(text, ",", ".").cast("double"))
+    allowances = offers.select(
+        "id_oferta",
+        F.when(description.rlike(_BOUNDLESS_LINE), math.inf).otherwise(gigabytes * MB_PER_GB).alias("included_mb"),
+        ((F.trim(description) != "") & (F.regexp_count(description, F.lit(_MOBILE_LINE)) == F.size(amounts))).alias("known"),
+    )
     return (
         lookup(with_client(invoices).select("id_cliente", "id_oferta"), allowances, ["id_oferta"], "left")
         .groupBy("id_cliente")
         .agg(
             F.count("*").alias("n_contracts"),
-            F.when(F.count("included_mb") == F.count("*"), F.sum("included_mb")).alias("allowance_mb"),
+            F.count_if(~F.col("known").eqNullSafe(True)).alias("n_unknown"),
+            total("included_mb").try_cast("bigint").alias("allowance_mb"),
         )
         .join(totals.select("id_cliente", "total_mb"), "id_cliente")
         .withColumn("overage_mb", F.col("total_mb") - F.col("allowance_mb"))
