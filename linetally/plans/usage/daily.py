@@ -91,12 +91,13 @@ def usage_spike_days(
     """
     week_before = Window.partitionBy("id_cliente").orderBy("day_no").rangeBetween(-7, -1)
     day_mb, days, week_mb = F.col("day_mb"), F.col("baseline_days"), F.col("week_mb")
+    wide_mb = day_mb.cast("decimal(19,0)")
     return (
         daily_data(usage)
         .withColumn("day_no", F.unix_date("fecha"))
-        .withColumns({"baseline_days": F.count("*").over(week_before), "week_mb": F.sum(day_mb).over(week_before)})
-        .where((days >= min_baseline_days) & (day_mb >= min_mb) & (day_mb * days > week_mb * factor))
-        .select("id_cliente", "fecha", day_mb, days.cast("int"), (week_mb / days).alias("baseline_mb"))
+        .withColumns({"baseline_days": F.count("*").over(week_before), "week_mb": F.sum(wide_mb).over(week_before)})
+        .where((days >= min_baseline_days) & (day_mb >= min_mb) & (wide_mb * days > week_mb * factor))
+        .select("id_cliente", "fecha", day_mb, days.cast("int"), (week_mb.cast("double") / days).alias("baseline_mb"))
     )
 
 
