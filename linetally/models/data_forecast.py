@@ -14,20 +14,25 @@ from linetally.sources.scratch import materialize, output_folder
 from linetally.sources.sinks import replace_table
 from linetally.sources.tables import Tables
 
-# No forecast is more than e to this power away from the first half, however odd the client's inputs.
-MAX_LOG_GROWTH = 3.0
-# Beyond this mean a client gains no more weight, so that one absurd record cannot decide the fit.
-MAX_WEIGHT_MB = 5120.0
-
 
 def second_half_data_forecast(
-    usage: DataFrame, clients: DataFrame, invoices: DataFrame, offers: DataFrame, output_dir: str
+    usage: DataFrame,
+    clients: DataFrame,
+    invoices: DataFrame,
+    offers: DataFrame,
+    output_dir: str,
+    max_log_growth: float = 3.0,
+    max_weight_mb: float = 5120.0,
 ) -> DataFrame:
     """``predicted_mb``, the mean data per record after day 15, for each client with data until then.
 
     A linear model predicts the logarithm of the growth between the halves. Clients weigh in by their
     volume, as they do in the error in MB. Negative values are left out. The quality report sets the
     mean absolute error beside that of expecting the first half to go on unchanged.
+
+    No forecast is more than e to the power ``max_log_growth`` away from the first half. Beyond a mean of
+    ``max_weight_mb`` a client gains no more weight, so that one absurd record cannot decide the fit.
+    Infinity switches either limit off.
     """
     features = _features()
     halves = materialize(
@@ -44,11 +49,11 @@ def second_half_data_forecast(
     )
     first, actual = F.col("first_half_mb"), F.col("actual_mb")
     examples = halves.where(~F.col("held_out") & actual.isNotNull()).withColumns(
-        {"label": F.log1p(actual) - F.log1p(first), "weight": F.least(first + 1, F.lit(MAX_WEIGHT_MB))}
+        {"label": F.log1p(actual) - F.log1p(first), "weight": F.least(first + 1, F.lit(max_weight_mb))}
     )
     estimator = LinearRegression(solver="normal", regParam=1e-4)
     model = training.fit_and_store(estimator, examples, len(features), prior=[0], path=f"{output_dir}/model")
-    growth = F.exp(F.least(F.greatest("log_growth", F.lit(-MAX_LOG_GROWTH)), F.lit(MAX_LOG_GROWTH)))
+    growth = F.exp(F.least(F.greatest("log_growth", F.lit(-max_log_growth)), F.lit(max_log_growth)))
     forecast = training.predict(model, halves, "log_growth").withColumn("predicted_mb", first * growth)
     scores = replace_table(forecast.drop("inputs", "log_growth"), f"{output_dir}/scores")
     errors = scores.where(F.col("held_out") & actual.isNotNull()).agg(

@@ -12,17 +12,15 @@ from linetally.sources.scratch import materialize, output_folder
 from linetally.sources.sinks import concurrently, replace_table
 from linetally.sources.tables import Tables
 
-# Chances of a rise are kept this far from 0 and 1 where they are divided by.
-PROPENSITY_MARGIN = 0.01
 
-
-def price_rise_churn_effect(facts: DataFrame, output_dir: str) -> DataFrame:
+def price_rise_churn_effect(facts: DataFrame, output_dir: str, propensity_margin: float = 0.01) -> DataFrame:
     """Each billed client's chance of cancelling with and without a price rise, and the ``effect`` between.
 
     Only clients who kept an offer could have seen its price rise, so the models learn from them; these
     are marked ``comparable``, and the scores of the others are an extrapolation. One logistic model
     predicts cancelling from the client's traits, the rise, and their products. A second predicts who
     gets a rise (``propensity``), for a doubly robust estimate of the mean effect on held-out clients.
+    Where that divides by a propensity, it keeps it ``propensity_margin`` away from 0 and 1.
 
     Rises are not handed out at random. The effects are causal only as far as the traits (age, last
     month's contracts and bill, early usage) explain who got one. The trend of usage is left out on
@@ -66,7 +64,8 @@ def price_rise_churn_effect(facts: DataFrame, output_dir: str) -> DataFrame:
         scored = training.predict_chance(model, scored.withColumn("inputs", inputs), name)
     effect = F.col("risk_with_rise") - F.col("risk_without_rise")
     scores = replace_table(scored.drop("traits", "inputs").withColumn("effect", effect), f"{output_dir}/scores")
-    training.report_quality(_mean_effects(scores.where(F.col("comparable") & F.col("held_out"))), output_dir)
+    held_out = scores.where(F.col("comparable") & F.col("held_out"))
+    training.report_quality(_mean_effects(held_out, propensity_margin), output_dir)
     return scores
 
 
@@ -83,10 +82,10 @@ def _traits() -> dict[str, Column]:
     }
 
 
-def _mean_effects(scores: DataFrame) -> DataFrame:
+def _mean_effects(scores: DataFrame, margin: float) -> DataFrame:
     """The raw difference in cancelling, the model's mean effect, and its augmented inverse-propensity check."""
     rose, cancelled = F.col("price_rose"), F.col("cancelled").cast("double")
-    chance = F.least(F.greatest("propensity", F.lit(PROPENSITY_MARGIN)), F.lit(1 - PROPENSITY_MARGIN))
+    chance = F.least(F.greatest("propensity", F.lit(margin)), F.lit(1 - margin))
     correction = F.when(rose, (cancelled - F.col("risk_with_rise")) / chance).otherwise(
         (F.col("risk_without_rise") - cancelled) / (1 - chance)
     )
