@@ -1,7 +1,8 @@
 """Databases and tables in Spark's catalog."""
 
+import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,7 +28,7 @@ def ensure_database(spark: SparkSession, database: str | None = None) -> str:
     return database
 
 
-def save_table(rows: DataFrame, database: str, table: str) -> DataFrame:
+def save_table(rows: DataFrame, database: str, table: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace a catalog table and return it as read back by its qualified name.
 
     The table's folder is named explicitly: Spark refuses to create a managed table over the files
@@ -35,10 +36,17 @@ def save_table(rows: DataFrame, database: str, table: str) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = f"{spark.catalog.getDatabase(database).locationUri}/{table}"
-    rows.write.saveAsTable(qualified(database, table), format="parquet", mode="overwrite", path=folder)
+    writer = rows.write.options(path=folder, partitionOverwriteMode="static")
+    writer.saveAsTable(qualified(database, table), "parquet", "overwrite", list(partition_by))
     return spark.read.table(qualified(database, table))
 
 
+def table_location(spark: SparkSession, name: str) -> str | None:
+    """The folder that holds all of a table's files; None for a view, or if there is no such folder."""
+    (description,) = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON", {"name": name}).first()
+    return json.loads(description).get("location")
+
+
 def expose_folder(spark: SparkSession, folder: str, tables: Iterable[str]) -> str:
     """Enter input files as external tables, copying nothing, in that folder's own database; return its name."""
     folder = absolute(spark, folder)

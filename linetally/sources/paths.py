@@ -27,8 +27,13 @@ def touch(spark: SparkSession, path: str) -> None:
 
 def folders_with(spark: SparkSession, parent: str, marker: str) -> list[str]:
     """The sorted names of the folders in ``parent`` that hold a file called ``marker``."""
-    filesystem, pattern = _resolve(spark, f"{parent}/*/{marker}")
-    return sorted(found.getPath().getParent().getName() for found in filesystem.globStatus(pattern) or [])
+    return sorted(path.split("/")[-2] for path in matching(spark, f"{parent}/*/{marker}"))
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    filesystem, target = _resolve(spark, pattern)
+    return [found.getPath().toString() for found in filesystem.globStatus(target) or []]
 
 
 def change_extensions(spark: SparkSession, folder: str, old: str, new: str) -> None:

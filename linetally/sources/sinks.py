@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -21,10 +22,15 @@ def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     return read_like(rows, path)
 
 
-def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
-    """Replace only the partitions that the rows fall in, and return the whole table."""
+def overwrite_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Replace only the partitions that the rows fall in."""
     writer = rows.write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
+
+
+def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
+    """:func:`overwrite_partitions`, and return the whole table."""
+    overwrite_partitions(rows, path, partition_by)
     return read_like(rows, path)
 
 
@@ -46,5 +52,5 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def concurrently(spark: SparkSession, writes: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent writes together, so that the tail of one does not leave executors idle."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(write)) for write in writes]
         return [write.result() for write in running]

@@ -65,6 +65,10 @@ class Tables:
     def usage_lines(self) -> DataFrame:
         return self.read(schemas.USAGE_LINES)
 
+    @property
+    def invoice_messages(self) -> DataFrame:
+        return self.read(schemas.INVOICE_MESSAGES)
+
 
 def stream_table(spark: SparkSession, folder: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Read ``<folder>/<name>.parquet`` as a stream that picks up new files as they land.

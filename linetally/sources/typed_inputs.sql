@@ -92,4 +92,24 @@ deciding_corrections AS (
 movements AS (
     SELECT DISTINCT * FROM movimientos_clientes
     WHERE id_cliente IS NOT NULL AND momento IS NOT NULL AND operacion IN ('alta', 'modificacion', 'baja')
-)
+),
+deciding_movements AS (
+    FROM movements QUALIFY row_number() OVER (PARTITION BY id_cliente ORDER BY momento DESC, id_movimiento DESC) = 1
+),
+-- DuckDB takes the first of repeated members and tolerates trailing commas; the parser's own tests cover those.
+message_fields AS (
+    SELECT id_mensaje,
+           if(json_type(body, '$.id_cliente') LIKE '%BIGINT',
+              try_cast(body ->> '$.id_cliente' AS BIGINT), NULL) AS id_cliente,
+           if(json_type(body, '$.id_oferta') LIKE '%BIGINT',
+              try_cast(body ->> '$.id_oferta' AS BIGINT), NULL) AS id_oferta,
+           if(json_type(body, '$.importe') IN ('BIGINT', 'UBIGINT', 'DOUBLE'),
+              try_cast(body ->> '$.importe' AS DECIMAL(17, 2)), NULL) AS importe,
+           if(length(written) = 10 AND try_cast(written AS DATE)::VARCHAR = written,
+              try_cast(written AS DATE), NULL) AS fecha
+    FROM (
+        SELECT *, body ->> '$.fecha' AS written
+        FROM (SELECT DISTINCT id_mensaje, if(json_valid(cuerpo), cuerpo, NULL) AS body FROM mensajes_factura)
+    )
+),
+accepted_messages AS (FROM message_fields WHERE COLUMNS(*) IS NOT NULL)

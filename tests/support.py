@@ -8,6 +8,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from linetally.registry import read_sql, with_shared_terms
@@ -20,10 +21,14 @@ _ARROW_TYPES = {
     "boolean": pa.bool_(),
     "timestamp_ntz": pa.timestamp("us"),
 }
+# What Spark calls those of DuckDB's types whose names differ.
+_SPARK_TYPES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
 
 
 def given_tables(scale: str) -> str:
     """The folder of the provided tables at one scale, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", returncode=2)
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
@@ -40,13 +45,14 @@ def write_tables(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:
     return str(folder)
 
 
-def query_duckdb(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
-    """The column names and rows of SQL over a folder of input tables."""
+def query_duckdb(folder: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
+    """The columns, with their types as Spark names them, and the rows of SQL over a folder of input tables."""
     with duckdb.connect() as connection:
         for name in COLUMNS:
             connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
         result = connection.sql(sql)
-        return result.columns, result.fetchall()
+        kinds = [str(kind).lower() for kind in result.types]
+        return [(name, _SPARK_TYPES.get(kind, kind)) for name, kind in zip(result.columns, kinds)], result.fetchall()
 
 
 def exact(folder: str, sql: str) -> list[tuple]:
@@ -91,7 +97,7 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
 
 def assert_matches_sql(result: DataFrame, name: str, folder: str) -> None:
     columns, expected = query_duckdb(folder, read_sql(name))
-    assert result.columns == columns
+    assert result.dtypes == columns, set(result.dtypes) ^ set(columns)
     assert_same_rows(result.collect(), expected)
 
 

@@ -10,6 +10,7 @@ from linetally import Tables
 from linetally.sources import paths, schemas
 from linetally.sources.catalog import ensure_database, save_table
 from linetally.sources.inline import from_rows
+from linetally.sources.partitioned import PartitionedLog
 from linetally.sources.scratch import materialize, scratch_scope, shared_folder
 from linetally.sources.versioned import AppendTable, KeyedTable, SnapshotTable
 from tests.support import rows_of
@@ -24,11 +25,11 @@ def test_intermediate_tables_lie_in_the_folder_that_the_session_names(spark):
 
 def test_a_scratch_scope_removes_its_own_tables_and_no_others(spark):
     outside = materialize(spark.range(3))
-    with scratch_scope(spark):
-        inside = materialize(spark.range(3)).inputFiles()
+    with scratch_scope(spark) as keep:
+        inside, kept = materialize(spark.range(3)).inputFiles(), keep(spark.range(3))
         assert all(paths.exists(spark, path) for path in inside)
     assert not any(paths.exists(spark, path) for path in inside)
-    assert outside.count() == 3
+    assert outside.count() == kept.count() == 3
 
 
 def test_only_a_local_session_may_leave_the_shared_folder_unset():
@@ -36,8 +37,9 @@ def test_only_a_local_session_may_leave_the_shared_folder_unset():
         return SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
 
     assert Path(shared_folder(session("local[2]"))).is_dir()
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(session("yarn"))
+    for master in ("yarn", "local-cluster[2,1,1024]"):
+        with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+            shared_folder(session(master))
 
 
 def test_catalog_tables_may_have_a_prefix_and_other_letter_case(spark, awkward):
@@ -72,6 +74,20 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert rows_of(table.read()) == [("a", 1)]
 
 
+def test_a_partitioned_log_folds_only_the_partitions_that_are_touched(spark, tmp_path):
+    def summed(rows):
+        return rows.groupBy("k").agg(F.sum("v").alias("v"))
+
+    log = PartitionedLog(spark, str(tmp_path), PAIRS, "k", summed, fold_every=2)
+    assert rows_of(log.read()) == []
+    for version, keys in enumerate(["ab", "ab", "a", ""]):
+        for _ in range(2):
+            log.append(from_rows(spark, [(key, 1) for key in keys], PAIRS), version)
+        assert log.touched_by(version) == list(keys)
+    assert rows_of(log.read().select("k", "version", "v")) == [("a", 1, 2), ("a", 2, 1), ("b", 0, 1), ("b", 1, 1)]
+    assert rows_of(log.read(["a"], before=2).select("version", "v")) == [(0, 1), (1, 1)]
+
+
 def test_append_and_snapshot_tables(spark, tmp_path):
     log, latest = AppendTable(spark, f"{tmp_path}/log", PAIRS), SnapshotTable(spark, f"{tmp_path}/latest", PAIRS)
     assert rows_of(log.read()) == rows_of(latest.read()) == []
