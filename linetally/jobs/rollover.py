@@ -37,12 +37,26 @@ class InvoiceBook:
             concurrently(self._spark, [partial(self._replace, table, rows) for table, rows in months.items()])
             paths.touch(self._spark, opened)
 
-    def close_month(self, close_id: str) -> None:
+    def open_month(self, invoices: DataFrame) -> None:
+        """Store a new month's invoices as ``current``. A month is known by the date on most of its invoices."""
+        main_month = F.mode("billing_month", deterministic=True).alias("month")
+        (month,) = invoices.withColumn("billing_month", _billing_month()).agg(main_month).first()
+        if month is None:
+            raise ValueError("a month without invoices cannot be opened")
+        history = f"{self._folder}/history"
+        if paths.exists(self._spark, history):
+            archived = self._spark.read.schema("was_current boolean, close string, billing_month string").parquet(history)
+            if not archived.groupBy("close", "was_current").agg(main_month).where(F.col("month") == month).isEmpty():
+                raise ValueError(f"the invoices of {month} are archived already")
+        self._replace("current", invoices)
+
+    def close_month(self, close_id: str, arrived: DataFrame | None = None) -> None:
         """Archive the invoices, make the current month the previous one, and empty the current one.
 
         Both tables are rebuilt from this close's finished archive, so a stopped close can be resumed
         under the same ``close_id``, and a finished one is not repeated. From the second close on, the
-        previous month is in the history already. No invoices may be added while a close is under way.
+        previous month is in the history already, and a close begins by opening the month that has
+        ``arrived``, if one is given. No invoices may be added while a close is under way.
         """
         if not re.fullmatch(r"[\w-]+", close_id):
             raise ValueError(f"a close is named with letters, digits, '-' and '_', not {close_id!r}")
@@ -54,6 +68,8 @@ class InvoiceBook:
         if unfinished - {f"close={close_id}"}:
             raise RuntimeError(f"resume {', '.join(unfinished)} before starting another close")
         if not unfinished:
+            if closed and arrived is not None:
+                self.open_month(arrived)
             invoices = self.read("current").withColumn("was_current", F.lit(True))
             if not closed:
                 invoices = invoices.unionByName(self.read("previous").withColumn("was_current", F.lit(False)))
@@ -97,5 +113,5 @@ def run_invoice_month_rollover(
     tables = Tables.in_folder(spark, data_dir)
     book = InvoiceBook(spark, output_folder(spark, output_dir, "invoice-book"))
     book.start_from(tables.previous, tables.current)
-    book.close_month(close_id)
+    book.close_month(close_id, arrived=tables.current)
     return book.summary()
