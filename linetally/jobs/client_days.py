@@ -1,81 +1,94 @@
 """Usage stored as one row per client and day: loaded day by day, and corrected afterwards."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from linetally.functions.dates import dated, strict_date
 from linetally.jobs.merging import append_new, newer_changes
 from linetally.plans.rollups import client_days, with_client
+from linetally.sources import paths
 from linetally.sources.schemas import MEASURES
 from linetally.sources.scratch import output_folder
-from linetally.sources.sinks import concurrently, read_like, replace_partitions, replace_table
+from linetally.sources.sinks import concurrently, overwrite_partitions, replace_table
 from linetally.sources.tables import Tables
 from linetally.sources.versioned import KeyedTable
 
+_MEASURE_FIELDS = ", ".join(f"{name} bigint" for name in MEASURES)
+
 
 def load_client_days(usage: DataFrame, output_dir: str) -> DataFrame:
-    """Replace, in ``output_dir/client_days``, the days that ``usage`` covers; return the whole table.
+    """Bring the days that ``usage`` covers up to date in ``output_dir/client_days``; return the whole table.
 
-    Records without a client or a valid date are added to ``quarantine`` unless they are there already.
+    Each stored day is stamped with a checksum of its records, and a day whose records are the same keeps
+    its files. Records without a client or a valid date are added to ``quarantine`` unless they are there already.
     """
-    # Rebalancing gives each day files of a good size, and splits a day that is too large for one task.
-    days = client_days(usage).hint("rebalance", "fecha")
-    stored, _ = concurrently(
-        usage.sparkSession,
-        [
-            lambda: replace_partitions(days, f"{output_dir}/client_days", ["fecha"]),
-            lambda: _quarantine_records(usage, output_dir),
-        ],
-    )
-    return stored
+    concurrently(usage.sparkSession, [partial(step, usage, output_dir) for step in (_store_days, _quarantine_records)])
+    return stored_client_days(usage.sparkSession, output_dir)
 
 
 def reload_client_day(usage: DataFrame, output_dir: str, day: date) -> DataFrame:
-    """Replace one day by what ``usage`` has for it, even by nothing; return the whole table."""
-    records = usage.where(F.col("fecha") == day.isoformat())
-    _quarantine_records(records, output_dir)
-    days = client_days(records)
-    replace_table(days.drop("fecha"), f"{output_dir}/client_days/fecha={day.isoformat()}")
-    return read_like(days, f"{output_dir}/client_days")
+    """Replace one day by what ``usage`` has for it, even by nothing; return the whole table.
+
+    Records without a valid date belong to no day, so any day's load quarantines them.
+    """
+    on_day = F.col("fecha") == day.isoformat()
+    _quarantine_records(usage.where(on_day | strict_date(F.col("fecha")).isNull()), output_dir)
+    replace_table(client_days(usage.where(on_day)).drop("fecha"), f"{output_dir}/client_days/fecha={day.isoformat()}")
+    return stored_client_days(usage.sparkSession, output_dir)
+
+
+def stored_client_days(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The uncorrected table that the loads keep."""
+    schema = StructType.fromDDL(f"id_cliente bigint, fecha date, n_records bigint, {_MEASURE_FIELDS}")
+    return spark.read.schema(schema).parquet(f"{output_dir}/client_days").select(*schema.names)
 
 
 class CorrectedUsage:
-    """Client-day usage with corrections merged in, in ``output_dir/corrected_days``.
+    """The stored ``client_days`` of ``output_dir``, read through the ``winning_corrections`` kept beside them.
 
-    Every row remembers the correction that set it, and a withdrawn day stays as a hidden row. So an
-    older correction never overrides a newer one. A merge writes only the client-days that it changes.
+    Withdrawals are kept like any other correction, so an older one never overrides a newer one or revives a
+    day. Days can be reloaded before or after their corrections arrive, and a merge rewrites none of them.
     """
 
-    _KEYS = ("id_cliente", "fecha")
+    _KEYS = ["id_cliente", "fecha"]
 
     def __init__(self, spark: SparkSession, output_dir: str):
-        schema = (
-            f"id_cliente bigint, fecha date, {', '.join(f'{name} bigint' for name in MEASURES)}, "
-            "origin string, emitido timestamp_ntz, id_correccion bigint, anulado boolean"
-        )
-        self._table = KeyedTable(spark, f"{output_dir}/corrected_days", schema, self._KEYS)
-        self._quarantine = f"{output_dir}/correction_quarantine"
-
-    def start_from(self, usage: DataFrame) -> None:
-        """Store the uncorrected client-days, unless they are stored already."""
-        if self._table.next_version() == 0:
-            uncorrected = dict.fromkeys(("emitido", "id_correccion", "anulado"), F.lit(None))
-            days = client_days(usage).select(*self._KEYS, *MEASURES, F.lit("original").alias("origin"))
-            self._table.upsert(days.withColumns(uncorrected), version=0)
+        schema = f"id_cliente bigint, fecha date, {_MEASURE_FIELDS}, emitido timestamp_ntz, id_correccion bigint, anulado boolean"
+        self._winners = KeyedTable(spark, f"{output_dir}/winning_corrections", schema, self._KEYS)
+        self._folder = output_dir
 
     def apply(self, corrections: DataFrame) -> None:
         """Replace, insert and withdraw days; add corrections without a client or date to the quarantine."""
-        append_new(_faulty(corrections).distinct(), self._quarantine, ["id_correccion"])
-        newer = newer_changes(self._table, with_client(dated(corrections)), ["emitido", "id_correccion"])
-        origin = F.when(F.col("stored.origin") != "inserted", "replaced").otherwise("inserted")
-        self._table.upsert(newer.withColumn("origin", origin).drop("stored"), self._table.next_version())
+        append_new(_faulty(corrections).distinct(), f"{self._folder}/correction_quarantine", ["id_correccion"])
+        newer = newer_changes(self._winners, with_client(dated(corrections)), ["emitido", "id_correccion"])
+        self._winners.upsert(newer.drop("stored"), self._winners.next_version())
 
     def read(self) -> DataFrame:
         """The days that stand, with their ``origin``: ``original``, ``replaced`` or ``inserted``."""
-        standing = self._table.read().where(~F.col("anulado").eqNullSafe(True))
-        return standing.select(*self._KEYS, *MEASURES, "origin")
+        days, winners = stored_client_days(self._winners.spark, self._folder), self._winners.read()
+        # Two one-sided joins, unlike a full one, let a filter on the date prune the stored days.
+        untouched = days.join(winners, self._KEYS, "left_anti").withColumn("origin", F.lit("original"))
+        touched = days.join(winners, self._KEYS, "left_semi").select(*self._KEYS, F.lit("replaced").alias("origin"))
+        restated = winners.where(~F.col("anulado").eqNullSafe(True)).join(touched, self._KEYS, "left")
+        columns = [*self._KEYS, *MEASURES, "origin"]
+        return untouched.select(columns).union(restated.fillna({"origin": "inserted"}).select(columns))
+
+
+def _store_days(usage: DataFrame, output_dir: str) -> None:
+    spark, folder, records = usage.sparkSession, f"{output_dir}/client_days", with_client(dated(usage))
+    checksum = F.sum(F.xxhash64("id_cliente", *MEASURES, *map(F.isnull, MEASURES)).cast("decimal(19,0)"))
+    by_day = records.groupBy(F.col("fecha").cast("string")).agg(checksum).collect()
+    stamps = {day: f"{folder}/fecha={day}/_RECORDS_{value}" for day, value in by_day}
+    changed = [day for day, stamp in stamps.items() if not paths.exists(spark, stamp)]
+    # Rebalancing gives each day files of a good size, and splits a day that is too large for one task.
+    days = client_days(usage.where(F.col("fecha").isin(changed))).hint("rebalance", "fecha")
+    overwrite_partitions(days, folder, ["fecha"])
+    for day in changed:
+        paths.touch(spark, stamps[day])
 
 
 def _faulty(records: DataFrame) -> DataFrame:
@@ -98,8 +111,8 @@ def run_client_day_table_write(
 
 def run_usage_corrections_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge late corrections into the stored client-days, the latest correction winning."""
-    tables = Tables.in_folder(spark, data_dir)
-    corrected = CorrectedUsage(spark, output_folder(spark, output_dir, "corrected-usage"))
-    corrected.start_from(tables.usage)
+    tables, folder = Tables.in_folder(spark, data_dir), output_folder(spark, output_dir, "client-days")
+    load_client_days(tables.usage, folder)
+    corrected = CorrectedUsage(spark, folder)
     corrected.apply(tables.corrections)
     return corrected.read()

@@ -48,7 +48,7 @@ class ClientRegister:
         self._quarantine = f"{output_dir}/quarantine"
 
     def start_from(self, clients: DataFrame) -> None:
-        """Store the initial register, unless one is stored already."""
+        """Store the initial register. Once one is stored it is the authority, and ``clients`` is not read again."""
         if self._table.next_version() == 0:
             unmoved = {"momento": F.lit(None), "id_movimiento": F.lit(None), "cancelled": F.lit(False)}
             self._table.upsert(clients.withColumns(unmoved), version=0)
