@@ -1,15 +1,16 @@
 """Distinct-client counts from small stored sketches, which combine without rereading the records."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.functions.dates import dated
+from linetally.functions.dates import dated, month_label
 from linetally.functions.numbers import total
-from linetally.plans.rollups import both_months, has_activity, with_client
+from linetally.plans.rollups import has_activity, with_client
 from linetally.sources.scratch import output_folder
-from linetally.sources.sinks import replace_partitions
+from linetally.sources.sinks import concurrently, replace_partitions, replace_table
 from linetally.sources.tables import Tables
 
 # 2^16 HyperLogLog registers: 64 KB a day at most, and a standard error of 0.4 %.
@@ -45,14 +46,19 @@ def approx_active_clients(daily_sketches: DataFrame) -> DataFrame:
     return in_periods.groupBy("period", "period_start").agg(*_combined_days())
 
 
-def store_offer_sketches(invoices: DataFrame, month: Column, output_dir: str) -> DataFrame:
-    """Store a sketch of each offer's clients under the label ``month``; return all stored months."""
+def store_offer_sketches(invoices: DataFrame, month: str, output_dir: str) -> None:
+    """Replace the stored sketches of the named month by one for each offer's clients, even by none."""
     sketches = (
         invoices.dropna(subset=["id_cliente", "id_oferta"])
-        .groupBy(month.alias("month"), "id_oferta")
+        .groupBy("id_oferta")
         .agg(F.theta_sketch_agg("id_cliente", THETA_BITS).alias("clients"))
     )
-    return replace_partitions(sketches, f"{output_dir}/offer_clients", ["month"])
+    replace_table(sketches, f"{output_dir}/offer_clients/month={_shifted(month, 0)}")
+
+
+def stored_offer_sketches(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The sketches of all stored months."""
+    return spark.read.schema("id_oferta bigint, clients binary, month string").parquet(f"{output_dir}/offer_clients")
 
 
 def approx_returning_clients(offer_sketches: DataFrame, earlier: str, later: str) -> DataFrame:
@@ -84,16 +90,34 @@ def _combined_days() -> list[Column]:
     return [total("n_records").alias("n_records"), clients.alias("est_clients")]
 
 
+def _current_month(tables: Tables) -> str:
+    """The month on most current invoices; without any, that after the previous ones', or else the present one."""
+    for invoices, age in ((tables.current, 0), (tables.previous, 1)):
+        (month,) = dated(invoices).agg(F.mode(month_label(F.col("fecha")), deterministic=True)).first()
+        if month:
+            return _shifted(month, age)
+    return f"{date.today():%Y-%m}"
+
+
+def _shifted(month: str, months: int) -> str:
+    """The month so many after one written ``yyyy-MM``."""
+    first = date.fromisoformat(f"{month}-01")
+    year, index = divmod(first.year * 12 + first.month - 1 + months, 12)
+    return f"{year:04}-{index + 1:02}"
+
+
 def run_approx_active_clients(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimate the active clients per day, per week and overall from stored daily sketches."""
     usage = Tables.in_folder(spark, data_dir).usage
     return approx_active_clients(store_daily_sketches(usage, output_folder(spark, output_dir, "sketches")))
 
 
-def run_approx_returning_clients(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def run_approx_returning_clients(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, month: str | None = None
+) -> DataFrame:
     """Estimate each offer's clients in both months, and those who kept it, from stored sketches."""
-    tables = Tables.in_folder(spark, data_dir)
-    month = F.when(F.col("is_current"), "current").otherwise("previous")
-    folder = output_folder(spark, output_dir, "sketches")
-    sketches = store_offer_sketches(both_months(tables.previous, tables.current), month, folder)
-    return approx_returning_clients(sketches, "previous", "current")
+    tables, folder = Tables.in_folder(spark, data_dir), output_folder(spark, output_dir, "sketches")
+    later = month or _current_month(tables)
+    months = {_shifted(later, -1): tables.previous, later: tables.current}
+    concurrently(spark, [partial(store_offer_sketches, invoices, label, folder) for label, invoices in months.items()])
+    return approx_returning_clients(stored_offer_sketches(spark, folder), *months)
