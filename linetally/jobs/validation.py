@@ -1,4 +1,4 @@
-"""Splitting invoices and usage into an ``accepted`` and a ``quarantine`` table. A rerun replaces both."""
+"""Splitting invoices and usage into accepted and quarantined rows. A rerun replaces both."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from linetally.jobs.catalog_load import typed
 from linetally.operators.joins import flag_matches
 from linetally.operators.skew import repeat_rows
 from linetally.sources.schemas import DATA, MEASURES
-from linetally.sources.scratch import output_folder
+from linetally.sources.scratch import materialize, output_folder
 from linetally.sources.sinks import cached, concurrently, replace_table
 from linetally.sources.tables import Tables
 
@@ -49,31 +49,30 @@ def invoice_validation(
 def usage_validation(usage: DataFrame, clients: DataFrame, output_dir: str) -> DataFrame:
     """Accept each faultless usage record once; return the records, clients and data per outcome.
 
-    A record is quarantined under its first fault, or as a ``repeat`` of an accepted one.
+    A record is quarantined under its first fault, or as a ``repeat`` of an accepted one. All go to the table
+    ``checked_usage``, divided by ``outcome``, with a typed ``fecha``; an invalid one is kept as ``bad_fecha``.
+    Only records without a fault of their own are shuffled, once, to find their repeats.
     """
-    fault = (
-        F.when(F.col("id_cliente").isNull(), "no_client")
-        .when(~F.col("registered"), "unknown_client")
-        .when(strict_date(F.col("fecha")).isNull(), "bad_date")
+    own_fault = (
+        F.when(F.isnull("fecha"), "bad_date")
         .when(any_of(map(F.isnull, MEASURES)), "missing_measure")
         .when(F.least(*MEASURES) < 0, "negative_measure")
     )
-    flagged = flag_matches(usage, clients, ["id_cliente"], "registered")
-    with cached(flagged.groupBy(*flagged.columns).count().withColumn("fault", fault)) as distinct:
-        passes = F.col("fault").isNull()
-        rejected = distinct.select(
-            *usage.columns,
-            F.coalesce("fault", F.lit("repeat")).alias("outcome"),
-            (F.col("count") - passes.cast("int")).alias("n_rejected"),
-        )
-        accepted, quarantine = _write_both(
-            distinct.where(passes).select(*usage.columns).withColumn("fecha", F.col("fecha").try_cast("date")),
-            repeat_rows(rejected, "n_rejected"),
-            output_dir,
-        )
+    fault = F.when(F.isnull("id_cliente"), "no_client").when(F.col("stranger"), "unknown_client").otherwise(own_fault)
+    day = strict_date(F.col("fecha"))
+    records = usage.withColumns({"fecha": day, "bad_fecha": F.when(day.isNull(), F.col("fecha").cast("string"))})
+    # The ids that the register lacks are far fewer than those it has, and so can mostly be broadcast.
+    strangers = materialize(usage.select("id_cliente").distinct().join(clients, "id_cliente", "left_anti"))
+    judged = flag_matches(records, strangers, ["id_cliente"], "stranger").select(*records.columns, fault.alias("outcome"))
+
+    distinct = judged.where(F.isnull("outcome")).groupBy(*usage.columns).count()
+    repeats = repeat_rows(distinct.withColumn("count", F.col("count") - 1), "count")
+    # The condition always holds. It keeps the count in the plan, so that both branches share one shuffle.
+    firsts = distinct.where(F.col("count") > 0).drop("count")
+    passed = firsts.withColumn("outcome", F.lit("ok")).union(repeats.withColumn("outcome", F.lit("repeat")))
+    checked = judged.where(F.isnotnull("outcome")).unionByName(passed, allowMissingColumns=True)
     return (
-        accepted.select("id_cliente", DATA, F.lit("ok").alias("outcome"))
-        .unionByName(quarantine.select("id_cliente", DATA, "outcome"))
+        replace_table(checked, f"{output_dir}/checked_usage", ["outcome"])
         .groupBy("outcome")
         .agg(
             F.count("*").alias("n_records"),
