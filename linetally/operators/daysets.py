@@ -33,11 +33,15 @@ def day_runs(masks: DataFrame, by: Sequence[str], mask: Column) -> DataFrame:
 
     ``masks`` has one row per group and block, so the calendar bounds the size of each window.
     """
+    return joined_runs(runs_within_blocks(masks, by, mask), by)
+
+
+def joined_runs(runs: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Join each group's runs where one starts on the day after another ends."""
     in_time = Window.partitionBy(*by).orderBy("first_day")
     breaks = F.datediff("first_day", F.lag("last_day").over(in_time)) > 1
     return (
-        _runs_within_blocks(masks, by, mask)
-        .withColumn("breaks", breaks)
+        runs.withColumn("breaks", breaks)
         .withColumn("run", F.count_if("breaks").over(in_time))
         .groupBy(*by, "run")
         .agg(F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"))
@@ -49,7 +53,7 @@ def day_gaps(masks: DataFrame, by: Sequence[str], mask: Column) -> DataFrame:
     """The runs of absent days between two present ones per group, as ``first_day`` and ``last_day``."""
     resumed_after = F.lag("last_day").over(Window.partitionBy(*by).orderBy("first_day"))
     return (
-        _runs_within_blocks(masks, by, mask)
+        runs_within_blocks(masks, by, mask)
         .select(*by, F.date_add(resumed_after, 1).alias("first_day"), F.date_sub("first_day", 1).alias("last_day"))
         .where(F.col("first_day") <= F.col("last_day"))
     )
@@ -60,7 +64,8 @@ def run_length() -> Column:
     return F.datediff("last_day", "first_day") + 1
 
 
-def _runs_within_blocks(masks: DataFrame, by: Sequence[str], mask: Column) -> DataFrame:
+def runs_within_blocks(masks: DataFrame, by: Sequence[str], mask: Column) -> DataFrame:
+    """Like :func:`day_runs`, but cut at the edges of blocks, which takes no shuffle."""
     offset = F.col("offset")
     starts = days_except(mask, F.shiftleft(mask, 1))
     rest = F.call_function("shiftrightunsigned", F.col("days"), offset)

@@ -7,10 +7,11 @@ from linetally.functions.dates import dated
 from linetally.functions.numbers import total
 from linetally.operators.joins import lookup
 from linetally.plans.rollups import with_client
+from linetally.sources.partitioned import PartitionedLog
 from linetally.sources.schemas import CORRECTIONS, DATA, USAGE
 from linetally.sources.scratch import output_folder
 from linetally.sources.tables import stream_table
-from linetally.sources.versioned import AppendTable, KeyedTable
+from linetally.sources.versioned import KeyedTable
 from linetally.streaming.job import StreamJob
 
 _CLIENT_DAY = ["id_cliente", "fecha"]
@@ -27,13 +28,14 @@ class CorrectedDayTotals(StreamJob):
     """Keeps each day's clients and data in ``day_totals``.
 
     A client-day counts with the sum of its records, unless its latest correction restates or withdraws
-    it. ``ledger`` holds what each batch brought per client-day. For the client-days that a batch
-    touches, what they contributed before is taken back and what they contribute now is added.
+    it. ``ledger`` holds, by date, what each batch brought per client-day. For the client-days that a batch
+    touches, what they contributed before is taken back and what they contribute now is added. Other
+    dates are not read.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
-        self.ledger = AppendTable(spark, f"{output_dir}/ledger", _LEDGER)
+        self.ledger = PartitionedLog(spark, f"{output_dir}/ledger", _LEDGER, "fecha", _one_row_per_client_day)
         self.totals = KeyedTable(spark, f"{output_dir}/day_totals", _TOTALS, ["fecha"])
 
     def transform(self, usage: DataFrame, corrections: DataFrame) -> DataFrame:
@@ -66,13 +68,18 @@ class CorrectedDayTotals(StreamJob):
         arrived = self.ledger.written_in(batch_id).withColumn("is_old", F.lit(False))
         if batch_id == 0:
             return arrived
-        # The range of dates reaches the Parquet reader, which then skips the batches of older days.
-        first, last = arrived.agg(F.min("fecha"), F.max("fecha")).first()
-        recent = self.ledger.read(before=batch_id).where(F.col("fecha").between(first, last))
+        recent = self.ledger.read(self.ledger.touched_by(batch_id), before=batch_id).drop("version")
         earlier = lookup(recent, arrived.select(*_CLIENT_DAY).distinct(), _CLIENT_DAY, "left_semi")
         return arrived.unionByName(earlier.withColumn("is_old", F.lit(True)))
 
 
+def _one_row_per_client_day(entries: DataFrame) -> DataFrame:
+    summed = entries.groupBy(*_CLIENT_DAY).agg(
+        F.sum("recorded_mb").alias("recorded_mb"), F.max(F.struct(*_CORRECTION)).alias("deciding")
+    )
+    return summed.select(*_CLIENT_DAY, "recorded_mb", "deciding.*")
+
+
 def _contribution(recorded_mb: Column, correction: Column) -> dict[str, Column]:
     """What a client-day adds to each daily figure; null for nothing."""
     restated_mb = F.when(~correction["anulado"].eqNullSafe(True), correction["corrected_mb"])

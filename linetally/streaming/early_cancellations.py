@@ -5,15 +5,16 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.operators.joins import join_many_to_many
+from linetally.operators.joins import join_many_to_many, narrowed_to
 from linetally.plans.clients.movements import is_cancellation, is_sign_up, is_usable_movement
+from linetally.sources.partitioned import PartitionedLog
 from linetally.sources.schemas import MOVEMENTS
 from linetally.sources.scratch import output_folder
 from linetally.sources.tables import stream_table
 from linetally.sources.versioned import AppendTable
 from linetally.streaming.job import StreamJob, first_arrivals
 
-_MOVEMENT = "id_movimiento bigint, id_cliente bigint, operacion string, momento timestamp_ntz"
+_MOVEMENT = "id_movimiento bigint, id_cliente bigint, operacion string, momento timestamp_ntz, period bigint"
 _PAIR = "signup_id bigint, cancellation_id bigint, id_cliente bigint, signed_up timestamp_ntz, cancelled timestamp_ntz"
 
 
@@ -21,6 +22,7 @@ class EarlyCancellations(StreamJob):
     """Appends to ``pairs`` each sign-up with each cancellation of that client in the ``days`` after it.
 
     A pair is written in the batch that brings its second movement, whichever of the two that is.
+    Movements are kept by period of ``days``, and a batch reads only its own periods and their neighbours.
     """
 
     output_mode = "update"
@@ -28,7 +30,7 @@ class EarlyCancellations(StreamJob):
     def __init__(self, spark: SparkSession, output_dir: str, days: int = 14):
         super().__init__(spark, output_dir)
         self._days = days
-        self.movements = AppendTable(spark, f"{output_dir}/movements", _MOVEMENT)
+        self.movements = PartitionedLog(spark, f"{output_dir}/movements", _MOVEMENT, "period")
         self.pairs = AppendTable(spark, f"{output_dir}/pairs", _PAIR)
 
     def transform(self, movements: DataFrame) -> DataFrame:
@@ -36,8 +38,11 @@ class EarlyCancellations(StreamJob):
         return first_arrivals(relevant.select("id_movimiento", "id_cliente", "operacion", "momento"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.movements.append(batch, batch_id)
-        arrived, earlier = self.movements.written_in(batch_id), self.movements.read(before=batch_id)
+        period = F.floor(F.unix_date(F.col("momento").cast("date")) / self._days)
+        self.movements.append(batch.withColumn("period", period), batch_id)
+        within_reach = {int(touched) + step for touched in self.movements.touched_by(batch_id) for step in (-1, 0, 1)}
+        arrived = self.movements.written_in(batch_id)
+        earlier = narrowed_to(self.movements.read(within_reach, before=batch_id).drop("version"), arrived, ["id_cliente"])
         pairs = self._pair(arrived, earlier.unionByName(arrived)).unionByName(self._pair(earlier, arrived))
         self.pairs.append(pairs, batch_id)
 
@@ -46,7 +51,7 @@ class EarlyCancellations(StreamJob):
 
     def _pair(self, sign_ups_from: DataFrame, cancellations_from: DataFrame) -> DataFrame:
         """Join on client and period of ``days``: a match lies in the sign-up's period or in the next."""
-        period = F.floor(F.unix_date(F.col("momento").cast("date")) / self._days)
+        period = F.col("period")
         sign_ups = sign_ups_from.where(is_sign_up()).select(
             F.col("id_movimiento").alias("signup_id"),
             "id_cliente",
@@ -57,7 +62,7 @@ class EarlyCancellations(StreamJob):
             F.col("id_movimiento").alias("cancellation_id"),
             "id_cliente",
             F.col("momento").alias("cancelled"),
-            period.alias("period"),
+            period,
         )
         signed_up = F.col("signed_up")
         in_time = F.col("cancelled").between(signed_up, signed_up + F.lit(timedelta(days=self._days)))

@@ -55,6 +55,11 @@ def parse_invoice_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+def with_rejected_bodies(parsed: DataFrame) -> DataFrame:
+    """Blank the bodies of accepted messages, which their typed fields replace."""
+    return parsed.withColumn("cuerpo", F.when(~F.col("accepted"), F.col("cuerpo")))
+
+
 class InvoiceIngest(StreamJob):
     """Appends accepted messages to ``invoices``, and the others, with their text, to ``quarantine``."""
 
@@ -68,8 +73,7 @@ class InvoiceIngest(StreamJob):
 
     def transform(self, messages: DataFrame) -> DataFrame:
         """Parse first, so that only rejected bodies are shuffled and kept as state."""
-        rejected_body = F.when(~F.col("accepted"), F.col("cuerpo"))
-        return first_arrivals(parse_invoice_messages(messages).withColumn("cuerpo", rejected_body))
+        return first_arrivals(with_rejected_bodies(parse_invoice_messages(messages)))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):

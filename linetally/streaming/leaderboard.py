@@ -8,38 +8,40 @@ from linetally.plans.clients.value import single_contract_clients, value_scores
 from linetally.plans.rollups import TOTALS, with_client
 from linetally.sources.schemas import USAGE
 from linetally.sources.scratch import output_folder
-from linetally.sources.sinks import cached
 from linetally.sources.tables import Tables, stream_table
-from linetally.sources.versioned import SnapshotTable
+from linetally.sources.versioned import KeyedTable, SnapshotTable
 from linetally.streaming.job import StreamJob
 
 
 class ValueLeaderboard(StreamJob):
     """Publishes the ``size`` highest scores to ``leaderboard`` after each batch, ties to the lower id.
 
-    A new maximum rescales everybody's score, so each batch ranks the running totals of all clients.
+    The single-contract clients are stored once, as ``members``, and ``totals`` are kept for them alone. A
+    batch writes only the totals it changes. A new maximum rescales everybody's score, so it then scans
+    the members' totals, which takes no shuffle while the recent changes can be broadcast.
     """
 
-    output_mode = "complete"
-
     def __init__(self, spark: SparkSession, output_dir: str, invoices: DataFrame, size: int = 100):
         super().__init__(spark, output_dir)
-        self._members, self._size = single_contract_clients(invoices), size
+        self._invoices, self._size = invoices, size
+        self.members = SnapshotTable(spark, f"{output_dir}/members", "id_cliente bigint")
+        sums = ", ".join(f"{name} bigint" for name in TOTALS.values())
+        self.totals = KeyedTable(spark, f"{output_dir}/totals", f"id_cliente bigint, {sums}", ["id_cliente"])
         schema = "place int, id_cliente bigint, score decimal(17,3)"
         self.leaderboard = SnapshotTable(spark, f"{output_dir}/leaderboard", schema)
 
     def transform(self, usage: DataFrame) -> DataFrame:
-        sums = [F.sum(measure).alias(name) for measure, name in TOTALS.items()]
-        return with_client(usage).groupBy("id_cliente").agg(*sums)
+        return with_client(usage).select("id_cliente", *TOTALS)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            # The state is committed only once the batch is read in full, which an empty join would skip.
-            batch.count()
-            scored = value_scores(batch.join(self._members, "id_cliente"), decimals=3)
-            scores = scored.select("id_cliente", F.col("coeficiente_cliente").alias("score"))
-            best = top_overall(scores, [F.desc("score"), "id_cliente"], self._size)
-            self.leaderboard.publish(best.dropna(subset="score"), batch_id)
+        if batch_id == 0:
+            self.members.publish(single_contract_clients(self._invoices), batch_id)
+        added = batch.groupBy("id_cliente").agg(*[F.sum(measure).alias(name) for measure, name in TOTALS.items()])
+        self.totals.add(added.join(self.members.read(), "id_cliente"), batch_id)
+        scored = value_scores(self.totals.read(before=batch_id + 1), decimals=3)
+        scores = scored.select("id_cliente", F.col("coeficiente_cliente").alias("score"))
+        best = top_overall(scores, [F.desc("score"), "id_cliente"], self._size)
+        self.leaderboard.publish(best.dropna(subset="score"), batch_id)
 
     def result(self) -> DataFrame:
         return self.leaderboard.read()

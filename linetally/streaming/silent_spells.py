@@ -3,24 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.operators.daysets import day_runs, days_except, run_length
+from linetally.operators.daysets import day_block, days_except, joined_runs, run_length, runs_within_blocks
 from linetally.plans.rollups import message_days
+from linetally.sources.partitioned import PartitionedLog
 from linetally.sources.schemas import USAGE
-from linetally.sources.scratch import output_folder
+from linetally.sources.scratch import materialize, output_folder
 from linetally.sources.tables import stream_table
-from linetally.sources.versioned import KeyedTable
+from linetally.sources.versioned import newest_rows
 from linetally.streaming.job import StreamJob
 
-_DAYS = "id_cliente bigint, block int, without_sms bigint, with_sms bigint"
-_SPELL = "id_cliente bigint, spell_start date, spell_end date, n_days int"
+_CLIENT_BLOCK = ["id_cliente", "block"]
+_SPELL = "id_cliente bigint, block int, first_day date, last_day date"
 
 
 class SilentSpells(StreamJob):
     """Keeps the runs of at least ``min_days`` silent days in ``spells``.
 
     A day is silent if a record shows no message and none shows any; a day without records ends a run.
-    The state is two bit masks per client and 64 days. A late record can join or split runs, so all
-    spells of the clients in a batch are worked out again from their masks and replaced together.
+    The state is two bit masks per client and block of 64 days. A late record can join or split runs, so
+    a batch replaces all spells of the masks that it touches, and needs to read none. Spells are stored
+    cut at the edges of blocks, and joined when they are read.
     """
 
     output_mode = "update"
@@ -28,27 +30,30 @@ class SilentSpells(StreamJob):
     def __init__(self, spark: SparkSession, output_dir: str, min_days: int = 3):
         super().__init__(spark, output_dir)
         self._min_days = min_days
-        self.days = KeyedTable(spark, f"{output_dir}/message_days", _DAYS, ["id_cliente", "block"])
-        self.spells = KeyedTable(spark, f"{output_dir}/spells", _SPELL, ["id_cliente"])
+        self.spells = PartitionedLog(spark, f"{output_dir}/spells", _SPELL, "block", _current_spells)
 
     def transform(self, usage: DataFrame) -> DataFrame:
         return message_days(usage)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.days.upsert(batch, batch_id)
-        touched = self.days.written_in(batch_id).select("id_cliente").distinct()
-        masks = self.days.read(before=batch_id + 1).join(touched, "id_cliente", "left_semi")
-        spells = (
-            day_runs(masks, ["id_cliente"], days_except(F.col("without_sms"), F.col("with_sms")))
+        masks = materialize(batch)
+        runs = runs_within_blocks(masks, _CLIENT_BLOCK, days_except(F.col("without_sms"), F.col("with_sms")))
+        at_edge = day_block(F.date_sub("first_day", 1)) != day_block(F.date_add("last_day", 1))
+        spells = runs.where(at_edge | (run_length() >= self._min_days))
+        # An empty row per mask supersedes the old spells even of one that has none left.
+        self.spells.append(spells.unionByName(masks.select(_CLIENT_BLOCK), allowMissingColumns=True), batch_id)
+
+    def result(self) -> DataFrame:
+        return (
+            joined_runs(_current_spells(self.spells.read()), ["id_cliente"])
             .withColumn("n_days", run_length())
             .where(F.col("n_days") >= self._min_days)
             .withColumnsRenamed({"first_day": "spell_start", "last_day": "spell_end"})
         )
-        # An empty row per client supersedes the old spells even of one who has none left.
-        self.spells.upsert(spells.unionByName(touched, allowMissingColumns=True), batch_id)
 
-    def result(self) -> DataFrame:
-        return self.spells.read().dropna(subset="spell_start")
+
+def _current_spells(logged: DataFrame) -> DataFrame:
+    return newest_rows(logged, _CLIENT_BLOCK).dropna(subset="first_day")
 
 
 def run_stream_zero_sms_spells(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,18 +1,2 @@
--- DuckDB takes the first of repeated members and tolerates trailing commas; the parser's own tests cover those.
-WITH bodies AS (
-    SELECT DISTINCT id_mensaje, emitido, if(json_valid(cuerpo), cuerpo, NULL) AS body FROM mensajes_factura
-),
-fields AS (
-    SELECT id_mensaje,
-           if(json_type(body, '$.id_cliente') LIKE '%BIGINT',
-              try_cast(body ->> '$.id_cliente' AS BIGINT), NULL) AS id_cliente,
-           if(json_type(body, '$.id_oferta') LIKE '%BIGINT',
-              try_cast(body ->> '$.id_oferta' AS BIGINT), NULL) AS id_oferta,
-           if(json_type(body, '$.importe') IN ('BIGINT', 'UBIGINT', 'DOUBLE'),
-              try_cast(body ->> '$.importe' AS DECIMAL(17, 2)), NULL) AS importe,
-           if(length(written) = 10 AND try_cast(written AS DATE)::VARCHAR = written,
-              try_cast(written AS DATE), NULL) AS fecha
-    FROM (SELECT *, body ->> '$.fecha' AS written FROM bodies)
-)
 SELECT id_mensaje, emitido, fecha IS NOT NULL AS accepted, id_cliente, id_oferta, importe, fecha
-FROM bodies LEFT JOIN (FROM fields WHERE COLUMNS(*) IS NOT NULL) USING (id_mensaje)
+FROM (SELECT DISTINCT id_mensaje, emitido FROM mensajes_factura) LEFT JOIN accepted_messages USING (id_mensaje)

@@ -2,8 +2,10 @@
 
 import json
 import random
-from datetime import date
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,6 +14,7 @@ from pyspark.errors import StreamingQueryException
 from linetally.registry import runners
 from linetally.sources import schemas
 from linetally.sources.inline import from_rows
+from linetally.sources.partitioned import FOLD_EVERY
 from linetally.sources.tables import stream_table
 from linetally.streaming.corrected_totals import CorrectedDayTotals
 from linetally.streaming.data_alerts import DataAlerts
@@ -89,6 +92,59 @@ def test_batches_restarts_and_a_crash_do_not_change_the_result(landing, tmp_path
     assert_matches_sql(result, name, write_tables(tmp_path / "whole", tables))
 
 
+def test_many_batches_give_the_batch_result_without_reading_untouched_history(spark, tmp_path):
+    def movement(number, operation, month, day):
+        return number, number % 3, operation, datetime(2024, month, day), *[None] * 5
+
+    january = {
+        schemas.USAGE: [(1, 5, 0, 0, 0, f"2024-01-0{day}") for day in (1, 2, 3)],
+        schemas.CORRECTIONS: [],
+        schemas.MOVEMENTS: [movement(0, "alta", 1, 1)],
+    }
+    august = [
+        {
+            schemas.USAGE: [record(1, mb=n), record(n + 12, sms=int(n == 9))],
+            schemas.CORRECTIONS: [(n % 7, 2, n % 7, 0, 0, 0, "2024-08-01", False, None)],
+            schemas.MOVEMENTS: [movement(n, ("alta", "baja")[n % 2], 8, 10 + n % 5)],
+        }
+        for n in range(1, FOLD_EVERY + 3)
+    ]
+    whole = write_tables(tmp_path / "whole", {table: sum((batch[table] for batch in august), january[table]) for table in january})
+
+    def follow(name, history):
+        landing, (job, streamed) = Landing(spark, tmp_path / name), STREAMS[name]
+        for table in streamed:
+            landing.deliver(table, january[table])
+        landing.run(name)
+        # While January's files are made unreadable, any batch that opened one would fail.
+        old_files = {path: path.read_bytes() for path in Path(landing.output, history).rglob("*.parquet")}
+        for path, content in old_files.items():
+            path.write_bytes(bytes(len(content)))
+        for batch in august:
+            for table in streamed:
+                landing.deliver(table, batch[table])
+        streams = [stream_table(spark, str(landing.data), table, batch_bytes=1) for table in streamed]
+        job(spark, landing.output).start(*streams).awaitTermination()
+        for path, content in old_files.items():
+            path.write_bytes(content)
+        assert old_files and list(Path(landing.output, history).glob("*/*/new=false"))
+        assert_matches_sql(job(spark, landing.output).result(), name, whole)
+
+    histories = {"stream_corrected_day_totals": "ledger", "stream_early_cancellations": "movements", "stream_zero_sms_spells": "spells"}
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(follow, histories, histories.values()))
+
+
+def test_the_leaderboard_reads_the_invoices_once_and_keeps_totals_only_for_members(spark, landing):
+    landing.deliver(schemas.CURRENT_INVOICES, [(client, 1, 9.0, None) for client in (1, 2, 3, 3)])
+    for batch in ([(1, 4, 4, 4, 4, None), (3, 9, 9, 9, 9, None)], [(2, 8, 8, 8, 8, None), (4, 9, 9, 9, 9, None)]):
+        landing.deliver(schemas.USAGE, batch)
+        places = rows_of(landing.run("stream_value_leaderboard"))
+        landing.deliver(schemas.CURRENT_INVOICES, [(4, 1, 9.0, None)])
+    assert places == [(1, 2, 1), (2, 1, Decimal("0.5"))]
+    assert rows_of(spark.read.parquet(f"{landing.output}/totals").select("id_cliente", "version")) == [(1, 0), (2, 1)]
+
+
 def test_an_alert_appears_at_once_and_a_late_record_moves_it(spark, landing):
     landing.deliver(schemas.USAGE, [record(10, mb=16_000), record(20, mb=384)])
     job = DataAlerts(spark, landing.output)
