@@ -5,23 +5,28 @@ import inspect
 import logging
 import sys
 from collections.abc import Sequence
+from dataclasses import fields
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import SparkSession
 
-from linetally.jobs.monthly_report import MonthlyReport
+from linetally.jobs.monthly_report import STANDARD_RULES, MonthlyReport, ReportRules
+from linetally.plans.billing.pricing import PricePolicy
 from linetally.registry import runners
 from linetally.session import build_session
 from linetally.sources.catalog import MissingInputError
+from linetally.sources.schemas import MEASURES
 from linetally.sources.sinks import replace_table
 
 # Options of `run` that only some queries take, each under the name of its parameter.
-_QUERY_OPTIONS = ("database", "day", "close_id")
+_QUERY_OPTIONS = ("database", "table_prefix", "restated_prefix", "day", "month", "close_id", "rules")
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     arguments = _parser().parse_args(argv)
+    arguments.rules = _rules(arguments)
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("linetally").setLevel(logging.INFO)
     try:
@@ -41,7 +46,8 @@ def _run(arguments: argparse.Namespace) -> None:
     accepted = inspect.signature(runner).parameters
     options = {name: getattr(arguments, name) for name in _QUERY_OPTIONS if getattr(arguments, name)}
     for name in options.keys() - accepted.keys():
-        raise argparse.ArgumentError(None, f"{arguments.query} does not take --{name.replace('_', '-')}")
+        option = "the report's rules" if name == "rules" else f"--{name.replace('_', '-')}"
+        raise argparse.ArgumentError(None, f"{arguments.query} does not take {option}")
     keeps_tables = "output_dir" in accepted
     if keeps_tables:
         options["output_dir"] = arguments.output
@@ -52,10 +58,24 @@ def _run(arguments: argparse.Namespace) -> None:
 
 
 def _report(arguments: argparse.Namespace) -> None:
-    report = MonthlyReport(_session(arguments), arguments.database, arguments.output, arguments.table_prefix)
+    rules = arguments.rules or STANDARD_RULES
+    report = MonthlyReport(_session(arguments), arguments.database, arguments.output, arguments.table_prefix, rules)
     report.run().show(truncate=False)
 
 
+def _rules(arguments: argparse.Namespace) -> ReportRules | None:
+    """The report's rules with the options that were given; None if none was."""
+
+    def given(kind: type) -> dict:
+        values = {field.name: getattr(arguments, field.name, None) for field in fields(kind)}
+        return {name: tuple(value) if isinstance(value, list) else value for name, value in values.items() if value is not None}
+
+    prices, others = given(PricePolicy), given(ReportRules)
+    if "weights" in others:
+        others["weights"] = dict(zip(MEASURES, others["weights"]))
+    return ReportRules(PricePolicy(**prices), **others) if prices or others else None
+
+
 def _session(arguments: argparse.Namespace) -> SparkSession:
     return build_session(arguments.local, dict(setting.partition("=")[::2] for setting in arguments.conf))
 
@@ -66,6 +86,14 @@ def _parser() -> argparse.ArgumentParser:
     session = argparse.ArgumentParser(add_help=False)
     session.add_argument("--local", type=int, metavar="CORES", help="run on this machine with so many cores")
     session.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
+    rules = session.add_argument_group("rules of the monthly report")
+    rules.add_argument("--discount", type=Decimal, help="the factor for returning contracts (default: 0.93)")
+    rules.add_argument("--surcharge", type=Decimal, help="the factor for unlimited offers (default: 1.15)")
+    rules.add_argument("--unlimited-phrase", help="what marks an offer as unlimited (default: datos ilimitados)")
+    rules.add_argument("--age-cuts", type=int, nargs="+", help="the ages that open the bands after the first (default: 26 41 66)")
+    rules.add_argument("--weekend", type=int, nargs="+", help="its ISO weekdays (default: 5 6 7)")
+    rules.add_argument("--weights", type=float, nargs=4, help="of data, messages, mobile and landline minutes")
+    rules.add_argument("--threshold-mb", type=int, help="what a band's top three must reach (default: 20480)")
 
     commands.add_parser("list", help="list the queries").set_defaults(command=_list)
 
@@ -74,7 +102,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--data", required=True, help="the folder that holds <table>.parquet")
     run.add_argument("--output", help="the folder for the query's tables or, if it keeps none, for its result")
     run.add_argument("--rows", type=int, default=20, help="how many rows to show (default: 20)")
-    run.add_argument("--database", help="the database that load_catalog_tables loads into")
+    run.add_argument("--database", help="the database of load_catalog_tables or report_restatement")
+    run.add_argument("--table-prefix", help="text that the names of the core tables in it begin with")
+    run.add_argument("--restated-prefix", help="text that report_restatement puts before its own tables' names")
+    run.add_argument("--month", metavar="YYYY-MM", help="the current month of approx_returning_clients")
     run.add_argument("--day", type=date.fromisoformat, help="the one day that client_day_table_write reloads")
     run.add_argument("--close-id", help="the name of the close that invoice_month_rollover starts or resumes")
     run.set_defaults(command=_run)

@@ -9,7 +9,7 @@ from linetally.functions.dates import with_dates
 from linetally.functions.logic import any_of
 from linetally.functions.money import with_cents
 from linetally.sources.catalog import ensure_database, save_table
-from linetally.sources.schemas import CORE_TABLES, DATA
+from linetally.sources.schemas import CORE_TABLES, DATA, USAGE
 from linetally.sources.sinks import concurrently
 from linetally.sources.tables import Tables
 
@@ -30,15 +30,19 @@ def typed(table: DataFrame) -> DataFrame:
     return with_cents(table) if "importe" in table.columns else table
 
 
-def load_catalog_tables(spark: SparkSession, tables: Tables, database: str | None) -> DataFrame:
+def load_catalog_tables(spark: SparkSession, tables: Tables, database: str | None, prefix: str = "") -> DataFrame:
     """Replace the core tables in ``database``, which is created if missing, keeping every row.
 
+    The tables are named ``<prefix><input>``. Usage is divided by date, so that filters on it skip files.
     Returns control figures of each table as read back; a figure is null if the table lacks its column.
     """
     database = ensure_database(spark, database)
 
     def load(name: str) -> DataFrame:
-        return _control_figures(name, save_table(typed(tables.read(name)), database, name))
+        rows, partition_by = typed(tables.read(name)), []
+        if name == USAGE:
+            rows, partition_by = rows.hint("rebalance", "fecha"), ["fecha"]
+        return _control_figures(name, save_table(rows, database, prefix + name, partition_by))
 
     figures = concurrently(spark, [partial(load, name) for name in CORE_TABLES])
     combined = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), figures)
@@ -55,6 +59,8 @@ def _control_figures(name: str, stored: DataFrame) -> DataFrame:
     )
 
 
-def run_load_catalog_tables(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+def run_load_catalog_tables(
+    spark: SparkSession, data_dir: str, database: str | None = None, table_prefix: str = ""
+) -> DataFrame:
     """Load clients, offers, both invoice months and usage into typed catalog tables."""
-    return load_catalog_tables(spark, Tables.in_folder(spark, data_dir), database)
+    return load_catalog_tables(spark, Tables.in_folder(spark, data_dir), database, table_prefix)

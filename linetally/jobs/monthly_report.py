@@ -1,26 +1,43 @@
 """The monthly report: ten analyses over the catalog tables, in one submission."""
 
 import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linetally.functions.bands import AGE_CUTS
+from linetally.functions.dates import WEEKEND
 from linetally.functions.money import money_total
+from linetally.functions.units import TWENTY_GB
 from linetally.plans import rollups
 from linetally.plans.billing import contracts, pricing
 from linetally.plans.clients import lifecycle, value
 from linetally.plans.usage import heavy_users, segments
 from linetally.sources import paths
-from linetally.sources.catalog import expose_folder, require_tables
+from linetally.sources.catalog import expose_folder, qualified, require_tables, table_location
 from linetally.sources.schemas import CORE_TABLES
 from linetally.sources.scratch import output_folder
 from linetally.sources.sinks import concurrently, replace_table
 from linetally.sources.tables import Tables
 
 
+@dataclass(frozen=True)
+class ReportRules:
+    """The business rules behind the analyses. ``weekend`` holds ISO weekdays, and ``weights`` go by measure."""
+
+    policy: pricing.PricePolicy = pricing.STANDARD_POLICY
+    age_cuts: tuple[int, ...] = AGE_CUTS
+    weekend: tuple[int, ...] = WEEKEND
+    weights: Mapping[str, float] = field(default_factory=value.WEIGHTS.copy)
+    threshold_mb: int = TWENTY_GB
+
+
+STANDARD_RULES = ReportRules()
+
+
 @dataclass(frozen=True)
 class Section:
     """One analysis of the report, the column that its control total sums, and how it is previewed."""
@@ -39,6 +56,10 @@ class Section:
     def number(self) -> int:
         return SECTIONS.index(self) + 1
 
+    @property
+    def labels(self) -> list[Column]:
+        return [F.lit(self.number).alias("analysis_no"), F.lit(self.name).alias("analysis")]
+
 
 _INVOICE_ORDER = ("id_cliente", "importe", "id_oferta", "fecha")
 
@@ -67,28 +88,42 @@ SECTIONS = _INVOICE_SECTIONS + _USAGE_SECTIONS
 class MonthlyReport:
     """Stores each analysis in full under ``output_dir/<name>``.
 
-    A finished result is stamped with a fingerprint of the input files. A restart computes only the
-    results that lack the current stamp, so it redoes everything once the inputs have changed.
+    A finished result is stamped with a fingerprint of the input files and the rules. A restart computes
+    only the results that lack the current stamp, so it redoes everything once either has changed.
+    ``other_prefixes`` names the inputs that are to be read under another prefix than ``table_prefix``.
     """
 
-    def __init__(self, spark: SparkSession, database: str | None, output_dir: str, table_prefix: str = ""):
+    def __init__(
+        self,
+        spark: SparkSession,
+        database: str | None,
+        output_dir: str,
+        table_prefix: str = "",
+        rules: ReportRules = STANDARD_RULES,
+        other_prefixes: Mapping[str, str] | None = None,
+    ):
         require_tables(spark, database, CORE_TABLES, table_prefix)
-        self._spark = spark
-        self._tables = Tables.in_catalog(spark, database, table_prefix)
-        self._output_dir = output_dir
-        self._stamp = f"_INPUTS_{self._fingerprint()}"
+        prefixes = dict.fromkeys(CORE_TABLES, table_prefix) | dict(other_prefixes or {})
+        self._spark, self._output_dir, self._rules = spark, output_dir, rules
+        self._tables = Tables(lambda name: Tables.in_catalog(spark, database, prefixes[name]).read(name))
+        names = [qualified(database, prefix + name) for name, prefix in prefixes.items()]
+        self._stamp = f"_INPUTS_{self._fingerprint(names)}"
 
     def run(self) -> DataFrame:
         """Compute what is missing, print the previews, and return a control line per analysis."""
-        concurrently(self._spark, [self._store_invoice_sections, self._store_usage_sections])
+        self.store()
         outcomes = concurrently(self._spark, [partial(self._read_back, section) for section in SECTIONS])
         for section, (preview, _) in zip(SECTIONS, outcomes):
             print(f"{section.number}. {section.name}")
             preview.show(section.preview_rows, truncate=40)
         return reduce(DataFrame.unionByName, [control for _, control in outcomes])
 
+    def store(self) -> None:
+        """Compute and store the results that are missing or out of date."""
+        concurrently(self._spark, [self._store_invoice_sections, self._store_usage_sections])
+
     def result(self, name: str) -> DataFrame:
-        """The whole stored result of one analysis."""
+        """The whole stored result of one analysis, in no particular order."""
         return self._spark.read.parquet(f"{self._output_dir}/{name}")
 
     def _read_back(self, section: Section) -> tuple[DataFrame, DataFrame]:
@@ -96,64 +131,68 @@ class MonthlyReport:
         result = self.result(section.name)
         ascending = [name not in section.descending for name in section.order]
         first_rows = result.orderBy(*section.order, ascending=ascending).limit(section.preview_rows + 1).toArrow()
-        control = result.agg(
-            F.lit(section.number).alias("analysis_no"),
-            F.lit(section.name).alias("analysis"),
-            F.count("*").alias("n_rows"),
-            money_total(section.control).alias("control_total"),
-        )
-        return self._spark.createDataFrame(first_rows), control
+        figures = [F.count("*").alias("n_rows"), money_total(section.control).alias("control_total")]
+        return self._spark.createDataFrame(first_rows), result.agg(*section.labels, *figures)
 
     def _store_invoice_sections(self) -> None:
         tables, discount = self._tables, pricing.returning_contract_discount
+        unsorted = {"policy": self._rules.policy, "ordered": False}
         self._store(contracts.multi_contract_clients, tables.previous, tables.clients)
-        self._store(discount, tables.current, tables.previous)
-        self._store(pricing.unlimited_data_surcharge, self.result(discount.__name__), tables.offers)
+        self._store(discount, tables.current, tables.previous, **unsorted)
+        self._store(pricing.unlimited_data_surcharge, self.result(discount.__name__), tables.offers, **unsorted)
 
     def _store_usage_sections(self) -> None:
         """All seven share one scan and shuffle of the usage; only the last looks at the records again."""
         if all(paths.exists(self._spark, self._stamp_of(section.name)) for section in _USAGE_SECTIONS):
             return
-        tables = self._tables
+        tables, rules = self._tables, self._rules
         usage, clients, previous, current = tables.usage, tables.clients, tables.previous, tables.current
         totals, weekend, first_half, zero_sms, data_totals = rollups.in_one_pass(
             usage,
             rollups.all_records(),
-            rollups.weekend_records(),
+            rollups.weekend_records(rules.weekend),
             rollups.first_half_records(),
             rollups.zero_sms_records(),
             rollups.dated_data_records(),
         )
+        banded = partial(self._store, age_cuts=rules.age_cuts)
+        threshold_date = partial(banded, heavy_users.band_top_three_20gb_date, threshold_mb=rules.threshold_mb)
         calls = [
-            (segments.age_band_usage_means, totals, clients),
-            (segments.weekend_usage_by_sex, weekend, clients),
-            (heavy_users.first_half_top_data_client, first_half, clients),
-            (lifecycle.new_client_minutes, totals, clients, previous, current),
-            (lifecycle.continuing_client_zero_sms, zero_sms, clients, previous, current),
-            (value.client_value_coefficient, totals, clients, current),
-            (heavy_users.band_top_three_20gb_date, data_totals, usage, clients),
+            partial(banded, segments.age_band_usage_means, totals, clients),
+            partial(self._store, segments.weekend_usage_by_sex, weekend, clients),
+            partial(banded, heavy_users.first_half_top_data_client, first_half, clients),
+            partial(self._store, lifecycle.new_client_minutes, totals, clients, previous, current),
+            partial(self._store, lifecycle.continuing_client_zero_sms, zero_sms, clients, previous, current),
+            partial(self._store, value.client_value_coefficient, totals, clients, current, weights=rules.weights),
+            partial(threshold_date, data_totals, usage, clients),
         ]
-        concurrently(self._spark, [partial(self._store, *call) for call in calls])
+        concurrently(self._spark, calls)
 
-    def _store(self, analysis: Callable[..., DataFrame], *inputs: DataFrame) -> None:
+    def _store(self, analysis: Callable[..., DataFrame], *inputs: DataFrame, **options: object) -> None:
         stamp = self._stamp_of(analysis.__name__)
         if not paths.exists(self._spark, stamp):
-            replace_table(analysis(*inputs), f"{self._output_dir}/{analysis.__name__}")
+            replace_table(analysis(*inputs, **options), f"{self._output_dir}/{analysis.__name__}")
             paths.touch(self._spark, stamp)
 
     def _stamp_of(self, name: str) -> str:
         return f"{self._output_dir}/{name}/{self._stamp}"
 
-    def _fingerprint(self) -> str:
-        """A hash of the input files' names, sizes and times. Tables without files never match a stamp."""
-        files = [self._tables.read(name).inputFiles() for name in CORE_TABLES]
-        if not all(files):
+    def _fingerprint(self, tables: Sequence[str]) -> str:
+        """A hash of the rules and of the names, sizes and times of the files in the tables' folders.
+
+        A table without a folder, such as a view, never matches a stamp.
+        """
+        folders = [table_location(self._spark, name) for name in tables]
+        if not all(folders):
             return uuid.uuid4().hex
-        listing = self._spark.read.format("binaryFile").load([path for table in files for path in table])
-        return listing.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]
+        listing = self._spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folders)
+        files = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+        return listing.agg(F.hex(F.xxhash64(files, F.lit(repr(self._rules))))).first()[0]
 
 
-def run_monthly_report_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def run_monthly_report_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: ReportRules = STANDARD_RULES
+) -> DataFrame:
     """Enter a folder's core tables in the catalog and run the monthly report on them."""
     database = expose_folder(spark, data_dir, CORE_TABLES)
-    return MonthlyReport(spark, database, output_folder(spark, output_dir, "report")).run()
+    return MonthlyReport(spark, database, output_folder(spark, output_dir, "report"), rules=rules).run()
