@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linetally.operators.ordered import following, in_order, preceding, running_sum
+from linetally.operators.ordered import OrderedGroups, following, in_order, preceding, running_sum
 from linetally.sources.schemas import CLIENT_ATTRIBUTES, PLACE
 
 SIGN_UP = "alta"
@@ -33,6 +33,20 @@ def is_cancellation() -> Column:
     return F.col("operacion") == CANCELLATION
 
 
+def deciding_movements(movements: DataFrame) -> DataFrame:
+    """Per client, the entry that their last usable movement gives, and whether it is a cancellation."""
+    outcome = F.struct(*CLIENT_ATTRIBUTES, is_cancellation().alias("cancelled"))
+    last = F.max_by(outcome, F.struct("momento", "id_movimiento")).alias("last")
+    return movements.where(is_usable_movement()).groupBy("id_cliente").agg(last).select("id_cliente", "last.*")
+
+
+def present_clients(clients: DataFrame, movements: DataFrame) -> DataFrame:
+    """The register as it stands after all movements."""
+    deciding = deciding_movements(movements)
+    staying = deciding.where(~F.col("cancelled")).drop("cancelled")
+    return clients.join(deciding, "id_cliente", "left_anti").unionByName(staying)
+
+
 def daily_states(movements: DataFrame) -> DataFrame:
     """Per client and ``fecha`` with a usable movement, the state that the day's last one leaves, ``moved``.
 
@@ -57,6 +71,30 @@ def client_versions(clients: DataFrame, movements: DataFrame) -> DataFrame:
     The register entry is valid from the beginning, which shows as null. A movement that changes nothing
     starts no version; a cancellation ends one without starting another.
     """
+    states, unmoved = _successive_entries(clients, movements)
+    present = F.col("entry").isNotNull()
+    changes = states.where(~F.col("entry").eqNullSafe(F.col("before.entry"))).with_columns(
+        version_no=running_sum(present.cast("int")), valid_to=following("momento")
+    )
+    versions = changes.rows.where(present).select(
+        "id_cliente", F.col("version_no").cast("int"), "entry.*", F.col("momento").alias("valid_from"), "valid_to"
+    )
+    return versions.unionByName(unmoved.withColumn("version_no", F.lit(1)), allowMissingColumns=True)
+
+
+def client_stays(clients: DataFrame, movements: DataFrame) -> DataFrame:
+    """Every unbroken stay of a client: the ``edad`` it began with, and the moments it ``began`` and ``ended``.
+
+    A stay that begins with the register entry has no beginning, and one that still lasts has no end.
+    """
+    states, unmoved = _successive_entries(clients, movements)
+    turns = states.where(F.isnull("entry") != F.isnull("before.entry")).with_columns(ended=following("momento"))
+    stays = turns.rows.dropna(subset="entry").select("id_cliente", "entry.edad", F.col("momento").alias("began"), "ended")
+    return stays.unionByName(unmoved.select("id_cliente", "edad"), allowMissingColumns=True)
+
+
+def _successive_entries(clients: DataFrame, movements: DataFrame) -> tuple[OrderedGroups, DataFrame]:
+    """For clients with movements, each ``entry`` in time, null while absent, and the one ``before``; and the others."""
     entry = F.struct(*CLIENT_ATTRIBUTES)
     usable = movements.where(is_usable_movement())
     moved = usable.groupBy("id_cliente", "momento").agg(
@@ -64,15 +102,6 @@ def client_versions(clients: DataFrame, movements: DataFrame) -> DataFrame:
     )
     movers = usable.select("id_cliente").distinct()
     initial = clients.join(movers, "id_cliente", "left_semi").select("id_cliente", entry.alias("entry"))
-    present = F.col("entry").isNotNull()
-    changes = (
-        in_order(moved.unionByName(initial, allowMissingColumns=True), ["id_cliente"], ["momento"])
-        .with_columns(before=preceding(F.struct("momento", "entry")))
-        .where(~F.col("entry").eqNullSafe(F.col("before.entry")))
-        .with_columns(version_no=running_sum(present.cast("int")), valid_to=following("momento"))
-    )
-    versions = changes.rows.where(present).select(
-        "id_cliente", F.col("version_no").cast("int"), "entry.*", F.col("momento").alias("valid_from"), "valid_to"
-    )
-    unmoved = clients.join(movers, "id_cliente", "left_anti").withColumn("version_no", F.lit(1))
-    return versions.unionByName(unmoved, allowMissingColumns=True)
+    in_time = in_order(moved.unionByName(initial, allowMissingColumns=True), ["id_cliente"], ["momento"])
+    unmoved = clients.join(movers, "id_cliente", "left_anti")
+    return in_time.with_columns(before=preceding(F.struct("momento", "entry"))), unmoved

@@ -52,13 +52,52 @@ def test_only_charges_between_a_cancellation_and_a_return_count(run):
     assert run("billed_after_cancellation", tables) == [(1, date(2024, 8, 10), 2, Decimal(20), date(2024, 8, 19))]
 
 
-def test_allowances_add_up_unless_one_is_unknown(run):
+def test_allowances_add_up_and_unknown_ones_are_flagged(run):
+    descriptions = ["Nube 200 GB + Móvil 1 GB", "Móvil con datos ilimitados", "Fibra + TV", "Móvil 1 GB + Móvil 2 GB"]
+    descriptions += ["Móvil básico", "Móvil 0,5 GB + Bono sin datos ilimitados", "Móvil 1000000 GB"]
+    held = [[0], [0, 0], [0, 1], [0, 2], [3], [3], [0, 4, 99], [5], [6]]
     tables = {
-        OFFERS: [(1, "Nube 200 GB + Móvil 1 GB", 9.0), (2, "Móvil con datos ilimitados", 9.0)],
-        CURRENT_INVOICES: [(client, offer, 9.0, DAY) for client, offer in [(0, 1), (1, 1), (1, 1), (2, 1), (2, 2)]],
-        USAGE: data_use([1024, 2050, 9999]),
+        OFFERS: [(offer, text, 9.0) for offer, text in enumerate(descriptions)],
+        CURRENT_INVOICES: [(client, offer, 9.0, DAY) for client, offers in enumerate(held) for offer in offers],
+        USAGE: data_use([1024, 2050, 9999, 9000, 2000, 3073, 1025, 600, 2**30]),
     }
-    assert run("data_allowance_overage", tables) == [(1, 2, 2048, 2050, 2)]
+    assert run("data_allowance_overage", tables) == [
+        (1, 2, 0, 2048, 2050, 2),
+        (3, 2, 0, 1024, 9000, 7976),
+        (5, 1, 0, 3072, 3073, 1),
+        (6, 3, 2, 1024, 1025, 1),
+        (7, 1, 0, 512, 600, 88),
+        (8, 1, 0, 1_024_000_000, 2**30, 2**30 - 1_024_000_000),
+    ]
+
+
+def test_a_huge_record_is_a_spike_and_no_overflow(run):
+    huge = 4 * 10**18
+    usage = [(1, mb, 0, 0, 0, f"2024-08-{day:02}") for day, mb in enumerate([1, 2, 3, huge, huge, huge, 2000], start=1)]
+    assert [row[1:3] for row in run("usage_spike_days", {USAGE: usage})] == [(date(2024, 8, 4), huge), (date(2024, 8, 5), huge)]
+
+
+def test_a_return_begins_a_new_stay_and_open_stays_are_censored(run):
+    moves = [(1, "modificacion", 1), (1, "baja", 3), (1, "baja", 4), (1, "alta", 6), (2, "baja", 11)]
+    tables = {
+        CLIENTS: [(client, None, 30, None, None, None) for client in range(1, 5)],
+        MOVEMENTS: [(n, client, kind, datetime(2024, 8, day), None, 20, *[None] * 3) for n, (client, kind, day) in enumerate(moves)],
+    }
+    assert run("client_survival_curve", tables) == [
+        ("existing", 2, 2, 4, 1, 0, 0.75),
+        ("existing", 2, 10, 3, 1, 2, 0.5),
+        ("joined", 1, 5, 1, 0, 1, 1.0),
+    ]
+
+
+def test_a_meter_that_counts_tenfold_has_drifted(run):
+    usage = [(None, mb * scale, mb, 0, None, day) for day, scale in (("2024-08-01", 1), ("2024-08-08", 10)) for mb in range(1, 21)]
+    assert [row[3:] for row in run("usage_feed_drift", {USAGE: usage}) if row[2] == date(2024, 8, 8)] == [
+        ("consumo_datos_mb", 20, 0, 20, 0, 0.9, True),
+        ("minutos_llamadas_fijo", 0, 20, 0, 20, None, None),
+        ("minutos_llamadas_movil", 20, 0, 20, 0, 0.0, False),
+        ("sms_enviados", 20, 0, 20, 0, 0.0, False),
+    ]
 
 
 def test_a_new_id_of_somebody_billed_before_has_rejoined(run):
