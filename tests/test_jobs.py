@@ -9,17 +9,22 @@ from pyspark.sql import functions as F
 
 from linetally import Tables
 from linetally.jobs import (
+    billing_audit,
     catalog_load,
     client_days,
+    erasure,
     file_ingest,
     register,
+    release,
     rollover,
+    sketches,
     statements,
     validation,
 )
 from linetally.plans.billing.pricing import price_invoices
 from linetally.sources import schemas
-from tests.support import assert_matches_sql, rows_of
+from linetally.sources.versioned import SnapshotTable
+from tests.support import assert_matches_sql, exact, rows_of, write_tables
 
 
 @pytest.fixture
@@ -67,10 +72,11 @@ def test_validated_invoices_are_all_accounted_for(spark, awkward, tables, tmp_pa
 def test_validated_usage_is_all_accounted_for(spark, awkward, tables, tmp_path):
     for _ in range(2):
         validation.run_usage_validation(spark, awkward, str(tmp_path))
-    accepted, quarantine = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("accepted", "quarantine"))
+    accepted = spark.read.parquet(f"{tmp_path}/checked_usage/outcome=ok").drop("bad_fecha")
     assert dict(accepted.dtypes)["fecha"] == "date"
-    assert accepted.distinct().count() == accepted.count()
-    together = accepted.withColumn("fecha", F.col("fecha").cast("string")).unionByName(quarantine.drop("outcome"))
+    assert accepted.dropna().distinct().count() == accepted.count()
+    as_given = F.coalesce(F.col("fecha").cast("string"), "bad_fecha")
+    together = spark.read.parquet(f"{tmp_path}/checked_usage").withColumn("fecha", as_given).select(tables.usage.columns)
     assert rows_of(together) == rows_of(tables.usage)
 
 
@@ -99,7 +105,7 @@ def test_rewriting_the_history_adds_no_versions(spark, awkward, tmp_path):
 def test_corrections_in_any_batches_give_the_same_days(spark, awkward, tables, tmp_path):
     for batch in in_batches(tables.corrections, "id_correccion"):
         corrected = client_days.CorrectedUsage(spark, str(tmp_path))
-        corrected.start_from(tables.usage)
+        client_days.load_client_days(tables.usage, str(tmp_path))
         corrected.apply(batch)
     assert_matches_sql(corrected.read(), "usage_corrections_merge", awkward)
     quarantine = spark.read.parquet(f"{tmp_path}/correction_quarantine").collect()
@@ -124,6 +130,31 @@ def test_reloading_a_day_touches_only_that_day(spark, awkward, tables, tmp_path)
     assert n_quarantined + again.agg(F.sum("n_records")).first()[0] == tables.usage.count()
 
 
+def test_late_usage_shows_after_a_rerun_while_corrections_win_and_other_days_keep_their_files(spark, tmp_path):
+    def merged(records):
+        usage = [(1, mb, 0, 0, 0, f"2024-08-0{day}") for day, mb in records]
+        corrections = [(1, 1, 99, 0, 0, 0, "2024-08-03", False, None)]
+        folder = write_tables(tmp_path / "data", {schemas.USAGE: usage, schemas.CORRECTIONS: corrections})
+        rows = rows_of(client_days.run_usage_corrections_merge(spark, folder, f"{tmp_path}/out"))
+        return [(row[1].day, row[2], row[-1]) for row in rows], set(tmp_path.glob("out/client_days/*08-04/*.parquet"))
+
+    days, files = merged([(1, 5), (4, 1)])
+    assert days == [(1, 5, "original"), (3, 99, "inserted"), (4, 1, "original")] and files
+    late = [(1, 12, "original"), (2, 2, "original"), (3, 99, "replaced"), (4, 1, "original")]
+    assert merged([(1, 5), (4, 1), (1, 7), (2, 2), (3, 8)]) == (late, files)
+
+
+def test_loading_day_by_day_quarantines_what_one_full_load_does(spark, tmp_path):
+    records = [(1, "2024-08-01"), (None, "2024-08-02"), (1, "sin fecha"), (1, "sin fecha"), (1, None)]
+    folder = write_tables(tmp_path / "data", {schemas.USAGE: [(client, 1, 1, 1, 1, day) for client, day in records]})
+    whole = client_days.run_client_day_table_write(spark, folder, f"{tmp_path}/whole")
+    for day in (1, 2):
+        daily = client_days.run_client_day_table_write(spark, folder, f"{tmp_path}/daily", date(2024, 8, day))
+    assert rows_of(daily) == rows_of(whole)
+    quarantines = [rows_of(spark.read.parquet(f"{tmp_path}/{name}/quarantine")) for name in ("daily", "whole")]
+    assert quarantines[0] == quarantines[1] and len(quarantines[0]) == 4
+
+
 def test_client_days_can_be_loaded_from_a_typed_table(awkward, tables, tmp_path):
     stored = client_days.load_client_days(catalog_load.typed(tables.usage), str(tmp_path))
     assert_matches_sql(stored, "client_day_table_write", awkward)
@@ -155,7 +186,7 @@ def test_the_next_close_archives_only_the_new_month(spark, tables, tmp_path):
     book.close_month("2024-08")
     assert spark.read.parquet(f"{tmp_path}/current").dtypes == tables.current.dtypes
     september = tables.current.withColumn("fecha", F.lit("2024-09-30"))
-    september.write.parquet(f"{tmp_path}/current", mode="append")
+    book.open_month(september)
     book.close_month("2024-09")
     everything = tables.previous.union(tables.current).union(september)
     assert rows_of(catalog_load.typed(book.read("history"))) == rows_of(catalog_load.typed(everything))
@@ -163,6 +194,92 @@ def test_the_next_close_archives_only_the_new_month(spark, tables, tmp_path):
     assert book.read("current").isEmpty()
 
 
+def two_months(folder, **clients_by_month):
+    """A data folder whose previous and current invoices bill the given clients in months such as ``m07``."""
+    months = [[(client, 1, 10.0, f"2024-{month[1:]}-28") for client in clients] for month, clients in clients_by_month.items()]
+    return write_tables(folder, dict(zip([schemas.PREVIOUS_INVOICES, schemas.CURRENT_INVOICES], months)))
+
+
+def test_months_are_closed_one_after_another_and_none_twice(spark, tmp_path):
+    def close(folder, close_id):
+        return [row[:3] for row in rows_of(rollover.run_invoice_month_rollover(spark, folder, f"{tmp_path}/book", close_id))]
+
+    august, september = two_months(tmp_path / "a", m07=[1], m08=[1, 2]), two_months(tmp_path / "s", m08=[1, 2], m09=[1, 2, 3])
+    close(august, "aug")
+    expected = [("history", "2024-07", 1), ("history", "2024-08", 2), ("history", "2024-09", 3), ("previous", "2024-09", 3)]
+    assert close(september, "sep") == expected
+    with pytest.raises(ValueError, match="2024-08 are archived already"):
+        close(august, "again")
+    with pytest.raises(ValueError, match="without invoices"):
+        close(two_months(tmp_path / "o", m09=[1], m10=[]), "oct")
+    assert close(august, "aug") == close(september, "sep") == expected
+
+
+def test_sketches_of_three_months_stay_comparable_and_an_empty_month_gives_zeros(spark, tmp_path):
+    def estimates(month=None, **clients):
+        return rows_of(sketches.run_approx_returning_clients(spark, two_months(tmp_path / "data", **clients), out, month))
+
+    out = f"{tmp_path}/out"
+    assert estimates(m07=[1, 2], m08=[1, 2]) == [(1, 2, 2, 2)]
+    assert estimates(m08=[1, 2], m09=[2, 3, 4]) == [(1, 2, 3, 1)]
+    stored = sketches.stored_offer_sketches(spark, out)
+    assert rows_of(sketches.approx_returning_clients(stored, "2024-07", "2024-09")) == [(1, 2, 3, 1)]
+    assert estimates(m08=[1, 2], m09=[]) == estimates("2024-08", m01=[1, 2], m02=[]) == [(1, 2, 0, 0)]
+
+
+def test_every_message_is_released_held_or_quarantined_once(spark, tmp_path):
+    def audit(messages):
+        tables = {
+            schemas.CLIENTS: [(client, *[None] * 5) for client in (1, 2)],
+            schemas.CURRENT_INVOICES: [(client, 1, 10.0, None) for client in (1, 2, None)],
+            schemas.INVOICE_MESSAGES: messages,
+        }
+        billing_audit.run_billing_run_audit(spark, write_tables(tmp_path / "data", tables), f"{tmp_path}/out")
+        return [spark.read.parquet(f"{tmp_path}/out/{name}").collect() for name in ("released", "held", "message_quarantine")]
+
+    def message(number, client):
+        return number, None, json.dumps({"id_cliente": client, "id_oferta": 1, "importe": 10, "fecha": "2024-09-30"})
+
+    # The last message is damaged on purpose.
+    messages = [message(1, 1), message(1, 1), message(2, 2), (9, None, "{ñ")]
+    assert list(map(len, audit(messages))) == [2, 0, 1]
+    released, held, quarantined = audit([*messages, message(3, 2)])
+    assert [row.id_mensaje for row in released] == [1] and quarantined == [(9, None, "{ñ")]
+    assert sorted((row.id_mensaje, row.finding) for row in held) == [(2, "count_differs"), (3, "count_differs")]
+    assert spark.read.parquet(f"{tmp_path}/out/baseline_quarantine").collect() == [(None, 1, 10.0, None)]
+
+
+def test_a_stopped_erasure_finishes_and_leaves_no_trace_of_the_clients(spark, awkward, tmp_path, monkeypatch):
+    publish = SnapshotTable.publish
+
+    def spoil_usage(table, rows, version):
+        publish(table, table.written_in(0) if version and table.path.endswith(schemas.USAGE) else rows, version)
+
+    with monkeypatch.context() as patch, pytest.raises(erasure.IncompleteErasureError, match=schemas.USAGE):
+        patch.setattr(SnapshotTable, "publish", spoil_usage)
+        erasure.run_cancelled_client_erasure(spark, awkward, str(tmp_path))
+    for _ in range(2):
+        audit = erasure.run_cancelled_client_erasure(spark, awkward, str(tmp_path))
+        assert_matches_sql(audit, "cancelled_client_erasure", awkward)
+    erased = [client for client, in exact(awkward, "SELECT id_cliente FROM deciding_movements WHERE operacion = 'baja'")]
+    reader = spark.read.schema("id_cliente bigint, linea string, cuerpo string").option("recursiveFileLookup", "true")
+    mentioned = F.concat_ws(" ", "linea", "cuerpo").rlike(rf"(?<!\d)0*({'|'.join(str(n) for n in erased if n >= 0)})(?!\d)")
+    assert erased and reader.parquet(str(tmp_path)).where(F.col("id_cliente").isin(erased) | mentioned).isEmpty()
+
+
+def test_the_release_accounts_for_every_client_and_is_not_written_if_unsafe(spark, tables, tmp_path, monkeypatch):
+    released = release.deidentified_usage_release(tables.clients, tables.usage, f"{tmp_path}/safe", min_group=3)
+    tally = dict(spark.read.parquet(f"{tmp_path}/safe/tally").collect())
+    assert tally.pop(None, 0) == tables.clients.count() - released.count()
+    assert tally == dict(released.groupBy("coarsening").count().collect()) and len(tally) > 2
+
+    place = release._place_in_groups
+    monkeypatch.setattr(release, "_place_in_groups", lambda kinds, _: place(kinds, 1))
+    with pytest.raises(release.UnsafeReleaseError):
+        release.deidentified_usage_release(tables.clients, tables.usage, f"{tmp_path}/unsafe")
+    assert not (tmp_path / "unsafe").exists()
+
+
 def test_statement_documents_hold_every_line_in_order(cluster_like, tables, tmp_path):
     priced = price_invoices(tables.current, tables.previous, tables.offers)
     pages = statements.statement_pages(priced, tables.clients, lines_per_page=4)

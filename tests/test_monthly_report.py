@@ -1,16 +1,21 @@
 """The monthly report and the command line."""
 
+from collections import Counter
+from datetime import date
+from decimal import Decimal
+
 import pytest
 
 from linetally.cli import main
 from linetally.jobs import monthly_report
 from linetally.jobs.catalog_load import run_load_catalog_tables
 from linetally.jobs.monthly_report import SECTIONS, MonthlyReport
+from linetally.jobs.restatement import run_report_restatement
 from linetally.registry import runners, sql_definitions
 from linetally.sources import schemas
 from linetally.sources.catalog import expose_folder
 from tests.awkward_data import awkward_tables
-from tests.support import assert_matches_sql, query_duckdb, rows_of, write_tables
+from tests.support import assert_matches_sql, exact, exact_from_file, query_duckdb, rows_of, write_tables
 
 
 @pytest.fixture
@@ -62,6 +67,58 @@ def test_the_report_gives_the_same_on_typed_tables(spark, awkward, tmp_path):
     assert rows_of(MonthlyReport(spark, "typed_inputs", str(tmp_path)).run()) == control_lines(awkward)
 
 
+def test_other_rules_reach_every_analysis_and_outdate_stored_results(spark, command, tmp_path):
+    invoices = [(client, 1, 100.0, "2024-08-31") for client in (1, 2)]
+    tables = {
+        schemas.CLIENTS: [(1, "Ana", 20, "F", None, None), (2, "Ivo", 45, "M", None, None)],
+        schemas.OFFERS: [(1, "Todo incluido", 100.0)],
+        schemas.PREVIOUS_INVOICES: invoices[:1],
+        schemas.CURRENT_INVOICES: invoices,
+        schemas.USAGE: [(1, 10, 4, 1, 1, "2024-08-05"), (2, 30, 1, 1, 1, "2024-08-10")],
+    }
+    source = ["--database", "other_rules", "--table-prefix", "df_"]
+    assert command("run", "load_catalog_tables", "--data", write_tables(tmp_path / "data", tables), *source) == 0
+    rules = "--discount 0.5 --surcharge 3 --unlimited-phrase Todo --age-cuts 50 --weekend 1 --weights 0 1 0 0 --threshold-mb 35"
+    for options in ([], rules.split()):
+        assert command("report", *source, "--output", tmp_path, *options) == 0
+
+    def stored(name, *columns):
+        return rows_of(spark.read.parquet(f"{tmp_path}/{name}").select(*columns))
+
+    assert stored("unlimited_data_surcharge", "importe_dto") == [(150,), (300,)]
+    assert stored("age_band_usage_means", "grupo_edad", "media_datos_mb") == [(1, 20)]
+    assert stored("first_half_top_data_client", "id_cliente") == [(2,)]
+    assert stored("weekend_usage_by_sex", "sexo") == [("F",)]
+    assert stored("client_value_coefficient", "id_cliente", "coeficiente_cliente") == [(1, 1), (2, Decimal("0.25"))]
+    assert stored("band_top_three_20gb_date", "fecha_20_gb") == [(date(2024, 8, 10),)]
+
+
+def test_a_restatement_equals_the_report_on_restated_tables_and_leaves_the_original(spark, tmp_path):
+    tables = awkward_tables(seed=4)
+    folder = write_tables(tmp_path / "data", tables)
+    database = expose_folder(spark, folder, schemas.CORE_TABLES)
+    no_feeds = run_report_restatement(spark, write_tables(tmp_path / "none", {}), f"{tmp_path}/out", database)
+    assert {row[-2:] for row in rows_of(no_feeds)} == {(0, 0)}
+    original_files = set(tmp_path.glob("out/original/*/*"))
+
+    client, record = (", ".join(schemas.COLUMNS[name]) for name in (schemas.CLIENTS, schemas.USAGE))
+    sign_ups = f"SELECT {client} FROM deciding_movements ANTI JOIN clientes USING (id_cliente) WHERE operacion <> 'baja'"
+    usage = (
+        f"SELECT {record} FROM consumos_diarios ANTI JOIN deciding_corrections USING (id_cliente, fecha) "
+        f"UNION ALL SELECT {record} FROM deciding_corrections WHERE anulado IS NOT TRUE"
+    )
+    changed = {schemas.CLIENTS: tables[schemas.CLIENTS] + exact(folder, sign_ups), schemas.USAGE: exact(folder, usage)}
+    restated, expected = write_tables(tmp_path / "restated", tables | changed), []
+    for (number, name, _, old_total), (*_, new_total) in zip(control_lines(folder), control_lines(restated)):
+        old, new = (Counter(exact_from_file(version, name)) for version in (folder, restated))
+        expected.append((number, name, old_total, new_total, (old & new).total(), (old - new).total(), (new - old).total()))
+
+    assert rows_of(run_report_restatement(spark, folder, f"{tmp_path}/out")) == expected
+    assert set(tmp_path.glob("out/original/*/*")) == original_files
+    assert rows_of(spark.table(f"{database}.restated_{schemas.USAGE}").selectExpr(record.split(", "))) == changed[schemas.USAGE]
+    assert spark.read.parquet(f"{tmp_path}/out/changes/age_band_usage_means").count() == sum(expected[3][-2:]) > 0
+
+
 def test_missing_inputs_are_named_before_anything_is_written(spark, command, tmp_path, capsys):
     folder = write_tables(tmp_path / "data", {})
     database = expose_folder(spark, folder, [schemas.CLIENTS, schemas.PREVIOUS_INVOICES, schemas.CURRENT_INVOICES])
