@@ -1,9 +1,12 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
+"""Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020).
+
+Labels are always joined as stored tables. Both sides of a join are then bare shuffles, in which
+adaptive execution splits the partition of a hub or of a giant component.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linetally.operators.joins import lookup
 from linetally.sources.scratch import materialize, scratch_scope
 
 
@@ -32,7 +35,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 def contract(links: DataFrame, labels: DataFrame) -> DataFrame:
     """The distinct links that remain between the groups which ``labels`` ``(node, component)`` put the nodes in."""
     for end in ("a", "b"):
-        links = lookup(links, labels.toDF(end, f"label_{end}"), [end], "left")
+        links = links.join(labels.toDF(end, f"label_{end}"), end, "left")
     ends = [F.coalesce(f"label_{end}", end) for end in ("a", "b")]
     merged = links.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
     return merged.where(F.col("a") != F.col("b")).distinct()
@@ -40,7 +43,7 @@ def contract(links: DataFrame, labels: DataFrame) -> DataFrame:
 
 def relabel(labels: DataFrame, merges: DataFrame) -> DataFrame:
     """Follow ``labels`` ``(node, component)`` one step further, through ``merges`` of the same shape."""
-    merged = lookup(labels, merges.toDF("component", "merged"), ["component"], "left")
+    merged = labels.join(merges.toDF("component", "merged"), "component", "left")
     return merged.select("node", F.coalesce("merged", "component").alias("component"))
 
 
