@@ -99,7 +99,8 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     in_word = (spaced != 0x20) & ((spaced < 0x09) | (spaced > 0x0D))
     edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
     starts, ends = edges[::2], edges[1::2]
-    return hash_spans(spaced, starts, ends - starts), np.diff(np.searchsorted(starts, offsets + np.arange(len(offsets))))
+    first_words = np.searchsorted(starts, offsets + np.arange(len(offsets)))
+    return hash_spans(spaced, starts, ends - starts), np.diff(first_words)
 
 
 def as_lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:

@@ -53,9 +53,9 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     are listed once, in the order of their ids; those without any response belong to no capture.
     """
     identifier = F.explode(F.array_prepend("concurrent_to", F.col("record_id"))).alias("identifier")
-    is_response = F.col("record_type").isin("response", "revisit")
-    responses = records.where(is_response).select(F.col("record_id").alias("capture_id"), F.struct("*").alias("response"))
-    names = records.where(is_response).select(F.col("record_id").alias("capture_id"), identifier).distinct()
+    anchors = records.where(F.col("record_type").isin("response", "revisit"))
+    responses = anchors.select(F.col("record_id").alias("capture_id"), F.struct("*").alias("response"))
+    names = anchors.select(F.col("record_id").alias("capture_id"), identifier).distinct()
     companions = records.where(F.col("record_type").isin("request", "metadata"))
     attached = lookup(companions.select("record_id", F.struct("*").alias("record"), identifier), names, ["identifier"])
 

@@ -115,4 +115,5 @@ def _in_parts(turns: DataFrame, part_turns: int) -> DataFrame:
 
 def _message() -> Column:
     """A turn as a struct that sorts in the order of the conversation."""
-    return F.struct(F.isnull("turn").alias("unnumbered"), "turn", *[or_empty(name).alias(name) for name in ("role", "text")])
+    said = [or_empty(name).alias(name) for name in ("role", "text")]
+    return F.struct(F.isnull("turn").alias("unnumbered"), "turn", *said)

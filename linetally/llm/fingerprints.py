@@ -24,7 +24,9 @@ GROWTH = 4
 _ATTEMPTS = 20
 
 _CELLS = "array<struct<place: bigint, count: int, digests: bigint, checks: bigint>>"
-_DIFFERENCE = "struct<recovered: boolean, width: bigint, removed: array<bigint>, added: array<bigint>, likeness: double>"
+_DIFFERENCE = (
+    "struct<recovered: boolean, width: bigint, removed: array<bigint>, added: array<bigint>, likeness: double>"
+)
 
 
 def paragraph_digests(text: Column | str) -> Column:
@@ -106,7 +108,8 @@ def _peel(cells: Column, width: Column) -> Column:
     """Take out all lone digests, over and over, until none is left."""
 
     def state(cells: Column, removed: Column, added: Column) -> Column:
-        return F.struct(cells.alias("cells"), removed.alias("removed"), added.alias("added"), F.lit(False).alias("done"))
+        done = F.lit(False).alias("done")
+        return F.struct(cells.alias("cells"), removed.alias("removed"), added.alias("added"), done)
 
     def lone(cells: Column, count: int) -> Column:
         pure = F.filter(cells, lambda cell: (cell["count"] == count) & (cell["checks"] == F.xxhash64(cell["digests"])))

@@ -169,7 +169,8 @@ def _identify(texts: pa.Array, model: LanguageModel) -> pa.StructArray:
         hits = np.bincount(word, minlength=len(owner))
         hit, step = unroll(model.offsets[feature + 1] - model.offsets[feature])
         entry, word = model.offsets[feature][hit] + step, word[hit]
-        sums += np.bincount(owner[word] * n_languages + model.language[entry], model.gain[entry] / hits[word], len(sums))
+        cell = owner[word] * n_languages + model.language[entry]
+        sums += np.bincount(cell, model.gain[entry] / hits[word], len(sums))
         words, owner = words[hits == 0], owner[hits == 0]
 
     n_scored = n_words - np.bincount(owner, minlength=n_texts)

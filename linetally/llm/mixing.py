@@ -104,7 +104,8 @@ def source_targets(sources: DataFrame, share: float, max_repeats: int) -> DataFr
     while True:
         full = most <= F.col("weight") * words_per_weight
         unassigned = total("source_size") * share - total(F.when(full, most))
-        now_full, words, weight = sources.agg(F.count_if(full), unassigned, total(F.when(~full, F.col("weight")))).first()
+        sharing = total(F.when(~full, F.col("weight")))
+        now_full, words, weight = sources.agg(F.count_if(full), unassigned, sharing).first()
         if now_full == n_full or not weight:
             return sources.withColumn("target", F.least(most, F.col("weight") * words_per_weight))
         words_per_weight, n_full = max(words_per_weight, words / weight), now_full

@@ -94,7 +94,8 @@ def encode(
     texts = docs.select(F.struct(*carry).alias("carried"), or_empty("text").alias("text"))
     carried = texts.schema["carried"].dataType
     block_fields = (
-        "block string, requests array<struct<shard: int, chunks: binary>>, tiers binary, numbers binary, lengths array<bigint>"
+        "block string, requests array<struct<shard: int, chunks: binary>>, "
+        "tiers binary, numbers binary, lengths array<bigint>"
     )
     blocks = texts.mapInArrow(cut, StructType.fromDDL(block_fields).add("carried", ArrayType(carried)))
     requests = blocks.select("block", F.inline("requests")).repartitionById(n_shards, "shard")

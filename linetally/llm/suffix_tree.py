@@ -180,7 +180,8 @@ def _count_extensions(texts: DataFrame, levels: Sequence[Level]) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(count_slices(batches), _COUNTS_PER_FLUSH):
             codes, keys = pd.factorize(chunk["key"].to_numpy())
-            yield pa.record_batch({"key": keys, "count": np.bincount(codes, chunk["count"].to_numpy()).astype(np.int64)})
+            counts = np.bincount(codes, chunk["count"].to_numpy()).astype(np.int64)
+            yield pa.record_batch({"key": keys, "count": counts})
 
     return texts.mapInArrow(count, "key bigint, count bigint").groupBy("key").agg(F.sum("count").alias("count"))
 

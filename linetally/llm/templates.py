@@ -42,8 +42,15 @@ _OPERATORS = {
     ast.In: lambda item, items: item in items,
     ast.NotIn: lambda item, items: item not in items,
 }
-_QUOTED = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*\""""
-_TAG = re.compile(rf"""\{{#.*?#\}}|(?:\s*\{{([{{%])-|\{{([{{%]))((?:{_QUOTED}|[^'"])*?)(?:-[}}%]\}}\s*|[}}%]\}})""", re.DOTALL)
+_TAG = re.compile(
+    r"""
+    \{\# .*? \#\}
+    | (?: \s* \{ ([{%]) - | \{ ([{%]) )
+      ( (?: '(?:[^'\\]|\\.)*' | "(?:[^"\\]|\\.)*" | [^'"] )*? )
+      (?: - [}%] \} \s* | [}%] \} )
+    """,
+    re.DOTALL | re.VERBOSE,
+)
 
 
 class TemplateError(ValueError):

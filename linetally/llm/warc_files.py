@@ -92,7 +92,8 @@ def _gzip(data: bytes) -> bytes:
 def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def as_batch(rows: list[tuple], path: pa.Scalar) -> pa.RecordBatch:
         columns = map(pa.array, zip(*rows), [pa.string(), pa.string(), pa.binary(), pa.string()])
-        return pa.record_batch([*columns, pa.repeat(path, len(rows))], ["header", "http_header", "payload", "damage", "file"])
+        names = ["header", "http_header", "payload", "damage", "file"]
+        return pa.record_batch([*columns, pa.repeat(path, len(rows))], names)
 
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):

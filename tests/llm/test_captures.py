@@ -55,9 +55,10 @@ def test_files_hold_a_gzip_member_per_record_and_take_a_huge_page(spark, tmp_pat
 
 
 def test_captures_are_assembled_across_files_whichever_way_the_links_point(cluster_like, tmp_path):
-    plain = [record("warcinfo", "info"), record("metadata", "m1", "a"), record("response", "b", "qb"), record("request", "lost", "z")]
-    zipped = [record("request", "qa", "a"), record("response", "a", "qa"), record("request", "qb"), record("revisit", "c")]
+    plain = [record("warcinfo", "info"), record("metadata", "m1", "a"), record("response", "b", "qb")]
+    zipped = [record("request", "qa", "a"), record("response", "a", "qa"), record("request", "qb")]
     zipped += [record("metadata", "m2", "a", "qa"), record("metadata", "m1", "a"), record("metadata", "m3", "qb")]
+    zipped += [record("revisit", "c"), record("request", "lost", "z")]
     (tmp_path / "1.warc").write_bytes(b"".join(plain))
     (tmp_path / "2.warc.gz").write_bytes(gzip.compress(b"".join(zipped)))
     captures = assemble_captures(read_records(cluster_like, str(tmp_path)))
@@ -71,12 +72,13 @@ def test_captures_are_assembled_across_files_whichever_way_the_links_point(clust
 def test_damage_is_reported_after_the_records_before_it(spark, tmp_path):
     # These files are corrupted on purpose.
     good = record("response", "a", block=b"body")
-    files = {"short": good + good[:-9], "junk": good + b"junk\r\n\r\n", "zip": gzip.compress(good) + gzip.compress(good)[:20]}
+    zipped = gzip.compress(good)
+    files = {"junk": good + b"junk\r\n\r\n", "short": good + good[:-9], "zip": zipped + zipped[:20]}
     for name, content in files.items():
         (tmp_path / name).write_bytes(content)
     rows = read_records(spark, str(tmp_path)).collect()
     found = [(row.file.rsplit("/", 1)[1], row.payload, bool(row.damage)) for row in rows]
-    assert in_fixed_order(found) == [row for name in sorted(files) for row in [(name, None, True), (name, b"body", False)]]
+    assert in_fixed_order(found) == [row for name in files for row in [(name, None, True), (name, b"body", False)]]
 
 
 def test_an_empty_table(spark, tmp_path):

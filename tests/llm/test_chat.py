@@ -28,7 +28,8 @@ def test_turns_and_loss_masks_read_back(request, session, part_turns):
     spark, pick = request.getfixturevalue(session), random.Random(12)
     texts = ODD_TEXTS + ["".join(pick.choices(FRAGMENTS, k=6)) for _ in range(300)]
     roles = ["user", "assistant", "assistant", "Assistant", None, "</role>\n"]
-    turns = [(pick.choice([None, *[0] * 30, *range(60)]), pick.choice([None, *range(-2, 30)]), pick.choice(roles), text) for text in texts]
+    conversations, numbers = [None, *[0] * 30, *range(60)], [None, *range(-2, 30)]
+    turns = [(*map(pick.choice, (conversations, numbers, roles)), text) for text in texts]
     turns += turns[20:40]
     parts = format_conversations(with_clashes(from_rows(spark, turns, TURN).repartition(3)), part_turns=part_turns)
 

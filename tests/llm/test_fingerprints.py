@@ -26,7 +26,8 @@ def digested(spark, pairs):
 def test_peeling_recovers_exactly_the_differing_paragraphs(spark):
     pick = random.Random(5)
     pairs = [[lines(pick.choices(range(size), k=pick.randrange(size))) for _ in "ab"] for size in range(1, 120)]
-    pairs += [*zip(ODD_TEXTS, ODD_TEXTS), *zip(ODD_TEXTS, ODD_TEXTS[1:]), (lines(range(9000)), lines(range(3000, 12000)))]
+    pairs += [*zip(ODD_TEXTS, ODD_TEXTS), *zip(ODD_TEXTS, ODD_TEXTS[1:])]
+    pairs += [(lines(range(9000)), lines(range(3000, 12000)))]
     result = digested(spark, pairs).withColumn("found", difference("old", "new"))
     rows = result.collect()
     for old_text, new_text, old, new, found in rows:

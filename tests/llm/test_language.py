@@ -34,15 +34,19 @@ def plain_identifier(rows, max_ngram=5):
         return [(order, padded[at : at + order]) for at in range(len(padded) - order + 1)] if order else [(0, word)]
 
     orders, languages = [0, *range(max_ngram, 0, -1)], sorted({lang for *_, lang in rows if lang})
-    counts = Counter((lang, f) for _, text, lang in rows if lang for w in split(text) for n in orders for f in features(w, n))
+    spoken = [(lang, word) for _, text, lang in rows if lang for word in split(text)]
+    counts = Counter((lang, feature) for lang, word in spoken for n in orders for feature in features(word, n))
     totals = Counter((lang, feature[0]) for lang, feature in counts.elements())
     logs = {(lang, feature): math.log10(n / totals[lang, feature[0]]) for (lang, feature), n in counts.items()}
     floor, known = min(logs.values()) - 1, {feature for _, feature in logs}
 
+    def best_features(word):
+        return next(filter(None, ([f for f in features(word, n) if f in known] for n in orders)), None)
+
     def identify(text):
         if not regex.search(r"\p{L}", text or ""):
             return "und", 0.0
-        found = [next(filter(None, ([f for f in features(w, n) if f in known] for n in orders)), None) for w in split(text)]
+        found = [best_features(word) for word in split(text)]
         scored = list(filter(None, found))
         sums = [sum(mean(logs.get((lang, f), floor) for f in word) for word in scored) for lang in languages]
         weights = [10 ** ((total - max(sums)) / math.sqrt(len(scored) or 1)) for total in sums]

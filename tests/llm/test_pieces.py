@@ -50,7 +50,8 @@ def test_digests_of_the_given_documents(spark):
 
     folder = given_tables("sf0.001")
     texts = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()
-    digests = [(key, len(ids), sha(",".join(map(str, ids))), sha(text)) for key, ids, text in expected(read_model(), texts)]
+    encoded = expected(read_model(), texts)
+    digests = [(key, len(ids), sha(",".join(map(str, ids))), sha(text)) for key, ids, text in encoded]
     assert rows_of(run_piece_round_trip(spark, folder)) == digests
 
 

@@ -67,7 +67,10 @@ def chained_texts(pick, n_texts):
     for _ in range(n_texts):
         text = pick.choices("abx", k=3)
         while len(text) < 60:
-            text.append(text[-3] + text[-2][0] if text[-1] == "x" else pick.choice(["a", "B", "x", f"r{pick.randrange(999)}"]))
+            if text[-1] == "x":
+                text.append(text[-3] + text[-2][0])
+            else:
+                text.append(pick.choice(["a", "B", "x", f"r{pick.randrange(999)}"]))
         yield " ".join(text)
 
 
@@ -91,7 +94,8 @@ def test_scores_equal_those_of_a_plain_tree(request, session, settings):
 
 def test_counts_equal_their_sql_on_odd_rows(spark):
     docs = documents(spark, odd_documents() + odd_documents(500)).withColumn("held_out", in_fold(2, 7))
-    result = score_texts(fit_suffix_tree(docs.where("NOT held_out"), TreeSettings(depth=0)), docs, ["doc_id", "held_out"])
+    tree = fit_suffix_tree(docs.where("NOT held_out"), TreeSettings(depth=0))
+    result = score_texts(tree, docs, ["doc_id", "held_out"])
     assert_same_rows(result.drop("score").collect(), in_duckdb(ADD_ONE_SCORES_SQL, documents=docs))
 
 

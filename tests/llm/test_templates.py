@@ -24,7 +24,7 @@ def render(source, turns=TURNS):
         ("{{ trim(m['content']) }}|", "Be brief.|{{ bos }}?|😀 Yes|"),
         ("{{ loop.index }}/{{ loop.length - 1 }}{{ '' if loop.last else ',' }}", "1/2,2/2,3/2"),
         ("{% if loop.first %}A{% elif loop.index0 % 2 == 1 %}B{% else %}C{% endif %}", "ABC"),
-        ("{% if m.role not in ['user', 'x'] and not loop.first or verbose %}{{ upper(m.role) }}{% endif %}", "ASSISTANT"),
+        ("{% if m.role not in ['user'] and not loop.first or verbose %}{{ upper(m.role) }}{% endif %}", "ASSISTANT"),
         (" a \n {{- '}}' + \"%}\" -}} \n b{# {{ never }} #}", " a}}%}b" * 3),
     ],
 )

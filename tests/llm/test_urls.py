@@ -48,7 +48,8 @@ def test_the_exact_join_removes_false_positives_without_python(cluster_like):
     addresses = [f"http://a.test/{n}" for n in range(3000)]
     pages = urls(cluster_like, addresses + addresses[:1] * 1500)
     judged = judge_urls(pages, urls(cluster_like, addresses[::3]), max_blocks=1)
-    assert sorted(row.url for row in judged.collect() if row.verdict == BLOCK) == sorted(addresses[::3] + addresses[:1] * 1500)
+    blocked = sorted(row.url for row in judged.collect() if row.verdict == BLOCK)
+    assert blocked == sorted(addresses[::3] + addresses[:1] * 1500)
     plan = executed_plan(judged)
     assert "ShuffledHashJoin" in plan and not re.search("Python|Arrow|NestedLoop", plan)
 
