@@ -68,7 +68,8 @@ def _rules(arguments: argparse.Namespace) -> ReportRules | None:
 
     def given(kind: type) -> dict:
         values = {field.name: getattr(arguments, field.name, None) for field in fields(kind)}
-        return {name: tuple(value) if isinstance(value, list) else value for name, value in values.items() if value is not None}
+        chosen = {name: value for name, value in values.items() if value is not None}
+        return {name: tuple(value) if isinstance(value, list) else value for name, value in chosen.items()}
 
     prices, others = given(PricePolicy), given(ReportRules)
     if "weights" in others:
@@ -90,7 +91,7 @@ def _parser() -> argparse.ArgumentParser:
     rules.add_argument("--discount", type=Decimal, help="the factor for returning contracts (default: 0.93)")
     rules.add_argument("--surcharge", type=Decimal, help="the factor for unlimited offers (default: 1.15)")
     rules.add_argument("--unlimited-phrase", help="what marks an offer as unlimited (default: datos ilimitados)")
-    rules.add_argument("--age-cuts", type=int, nargs="+", help="the ages that open the bands after the first (default: 26 41 66)")
+    rules.add_argument("--age-cuts", type=int, nargs="+", help="the ages that open a new band (default: 26 41 66)")
     rules.add_argument("--weekend", type=int, nargs="+", help="its ISO weekdays (default: 5 6 7)")
     rules.add_argument("--weights", type=float, nargs=4, help="of data, messages, mobile and landline minutes")
     rules.add_argument("--threshold-mb", type=int, help="what a band's top three must reach (default: 20480)")

@@ -48,7 +48,9 @@ def compare_with_baseline(run: DataFrame, baseline: DataFrame, active_clients: D
     return flagged.select(*_HOLDING, "active", *totals.columns[len(_HOLDING) :], finding.alias("finding"))
 
 
-def billing_run_audit(messages: DataFrame, baseline: DataFrame, active_clients: DataFrame, output_dir: str) -> DataFrame:
+def billing_run_audit(
+    messages: DataFrame, baseline: DataFrame, active_clients: DataFrame, output_dir: str
+) -> DataFrame:
     """Compare the run's messages with the current invoices, and store and return the ``findings``.
 
     Each message ends up once in ``released`` if its holding agrees, in ``held`` with any other finding, or

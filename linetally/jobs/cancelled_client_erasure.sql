@@ -1,7 +1,8 @@
 WITH erased AS (SELECT coalesce(list(id_cliente), []) AS ids FROM deciding_movements WHERE operacion = 'baja'),
 tables(table_name, deletes, has_clients) AS (
     VALUES ('clientes', true, true), ('consumos_diarios', true, true), ('correcciones_consumo', true, true),
-           ('movimientos_clientes', true, true), ('facturas_mes_ant', false, true), ('facturas_mes_actual', false, true),
+           ('movimientos_clientes', true, true),
+           ('facturas_mes_ant', false, true), ('facturas_mes_actual', false, true),
            ('ficheros_consumo', false, false), ('mensajes_factura', false, false)
 ),
 all_rows(table_name, id_cliente, text) AS (

@@ -57,7 +57,8 @@ class CorrectedUsage:
     _KEYS = ["id_cliente", "fecha"]
 
     def __init__(self, spark: SparkSession, output_dir: str):
-        schema = f"id_cliente bigint, fecha date, {_MEASURE_FIELDS}, emitido timestamp_ntz, id_correccion bigint, anulado boolean"
+        precedence = "emitido timestamp_ntz, id_correccion bigint"
+        schema = f"id_cliente bigint, fecha date, {_MEASURE_FIELDS}, {precedence}, anulado boolean"
         self._winners = KeyedTable(spark, f"{output_dir}/winning_corrections", schema, self._KEYS)
         self._folder = output_dir
 

@@ -6,7 +6,8 @@ WITH RECURSIVE steps AS (
     SELECT *, count(*) OVER (PARTITION BY pais, provincia, sexo, grupo_edad)
     FROM (
         SELECT id_cliente, coarsening + 1, if(coarsening < 3, pais, NULL) AS pais,
-               if(coarsening < 1, provincia, NULL) AS provincia, if(coarsening < 2, sexo, NULL) AS sexo, NULL, grupo_edad
+               if(coarsening < 1, provincia, NULL) AS provincia, if(coarsening < 2, sexo, NULL) AS sexo,
+               NULL AS edad, grupo_edad
         FROM steps WHERE group_size < 10 AND coarsening < 4
     )
 )

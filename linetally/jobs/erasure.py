@@ -41,13 +41,16 @@ class ClientErasure:
 
     def __init__(self, spark: SparkSession, output_dir: str):
         self._spark, self._audit = spark, f"{output_dir}/audit"
-        self._tables = {name: SnapshotTable(spark, f"{output_dir}/tables/{name}", schemas.schema_of(name)) for name in TABLES}
+        self._tables = {
+            name: SnapshotTable(spark, f"{output_dir}/tables/{name}", schemas.schema_of(name)) for name in TABLES
+        }
         self._clients = SnapshotTable(spark, f"{output_dir}/pending_clients", "id_cliente bigint")
 
     def start_from(self, tables: Tables) -> None:
         """Store copies of the tables that are not stored yet."""
         missing = {name: table for name, table in self._tables.items() if table.next_version() == _AS_GIVEN}
-        concurrently(self._spark, [partial(table.publish, tables.read(name), _AS_GIVEN) for name, table in missing.items()])
+        copies = [partial(table.publish, tables.read(name), _AS_GIVEN) for name, table in missing.items()]
+        concurrently(self._spark, copies)
 
     def erase(self) -> DataFrame:
         """Erase the clients whose last movement is a cancellation; return the audit record, which names none."""

@@ -38,7 +38,7 @@ def with_corrections(usage: DataFrame, corrections: DataFrame) -> DataFrame:
 
 
 def changed_rows(original: DataFrame, restated: DataFrame) -> DataFrame:
-    """The rows that only one version has, with their ``change``: ``withdrawn`` or ``added``. Repeats match one for one."""
+    """The rows that only one version has, repeats matched one for one. ``change`` is ``withdrawn`` or ``added``."""
     signed = original.withColumn("surplus", F.lit(-1)).unionByName(restated.withColumn("surplus", F.lit(1)))
     surplus = F.sum("surplus")
     change = F.when(surplus < 0, "withdrawn").otherwise("added").alias("change")
@@ -65,8 +65,12 @@ def report_restatement(
     spark, tables = corrections.sparkSession, Tables.in_catalog(corrections.sparkSession, database, table_prefix)
     original = MonthlyReport(spark, database, f"{output_dir}/original", table_prefix, rules)
     with scratch_scope(spark):
-        inputs = {CLIENTS: with_late_sign_ups(tables.clients, movements), USAGE: with_corrections(tables.usage, corrections)}
-        concurrently(spark, [partial(save_table, rows, database, restated_prefix + name) for name, rows in inputs.items()])
+        inputs = {
+            CLIENTS: with_late_sign_ups(tables.clients, movements),
+            USAGE: with_corrections(tables.usage, corrections),
+        }
+        saves = [partial(save_table, rows, database, restated_prefix + name) for name, rows in inputs.items()]
+        concurrently(spark, saves)
         prefixes = dict.fromkeys(inputs, restated_prefix)
         restated = MonthlyReport(spark, database, f"{output_dir}/restated", table_prefix, rules, prefixes)
         concurrently(spark, [original.store, restated.store])
@@ -109,4 +113,6 @@ def run_report_restatement(
     """Restate the monthly report with late corrections and sign-ups, and count the rows that change."""
     feeds, folder = Tables.in_folder(spark, data_dir), output_folder(spark, output_dir, "restatement")
     database = database or expose_folder(spark, data_dir, CORE_TABLES)
-    return report_restatement(feeds.corrections, feeds.movements, database, folder, table_prefix, restated_prefix, rules)
+    return report_restatement(
+        feeds.corrections, feeds.movements, database, folder, table_prefix, restated_prefix, rules
+    )

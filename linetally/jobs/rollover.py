@@ -45,7 +45,8 @@ class InvoiceBook:
             raise ValueError("a month without invoices cannot be opened")
         history = f"{self._folder}/history"
         if paths.exists(self._spark, history):
-            archived = self._spark.read.schema("was_current boolean, close string, billing_month string").parquet(history)
+            reader = self._spark.read.schema("was_current boolean, close string, billing_month string")
+            archived = reader.parquet(history)
             if not archived.groupBy("close", "was_current").agg(main_month).where(F.col("month") == month).isEmpty():
                 raise ValueError(f"the invoices of {month} are archived already")
         self._replace("current", invoices)

@@ -63,7 +63,8 @@ def usage_validation(usage: DataFrame, clients: DataFrame, output_dir: str) -> D
     records = usage.withColumns({"fecha": day, "bad_fecha": F.when(day.isNull(), F.col("fecha").cast("string"))})
     # The ids that the register lacks are far fewer than those it has, and so can mostly be broadcast.
     strangers = materialize(usage.select("id_cliente").distinct().join(clients, "id_cliente", "left_anti"))
-    judged = flag_matches(records, strangers, ["id_cliente"], "stranger").select(*records.columns, fault.alias("outcome"))
+    flagged = flag_matches(records, strangers, ["id_cliente"], "stranger")
+    judged = flagged.select(*records.columns, fault.alias("outcome"))
 
     distinct = judged.where(F.isnull("outcome")).groupBy(*usage.columns).count()
     repeats = repeat_rows(distinct.withColumn("count", F.col("count") - 1), "count")

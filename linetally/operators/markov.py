@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linetally.functions.numbers import total
 from linetally.operators.joins import lookup
 from linetally.sources.scratch import materialize, scratch_scope
 
@@ -22,7 +23,7 @@ def project_chain(start: DataFrame, transitions: DataFrame, steps: int) -> DataF
     loops = (
         reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), mentions)
         .groupBy("state")
-        .agg(F.zeroifnull(F.sum("mass")).cast("double").alias("mass"), (F.count("share") == 0).cast("double").alias("share"))
+        .agg(total("mass").cast("double").alias("mass"), (F.count("share") == 0).cast("double").alias("share"))
         .withColumn("next_state", F.col("state"))
     )
     arriving = F.sum(F.col("mass") * F.col("share")).alias("mass")

@@ -128,11 +128,12 @@ def data_allowance_overage(totals: DataFrame, invoices: DataFrame, offers: DataF
     than they are credited with: their offer is not listed, has no description, or has a line without an amount.
     """
     description, amounts = F.col("descripcion"), F.regexp_extract_all("descripcion", F.lit(_LIMITED_LINE))
-    gigabytes = F.aggregate(amounts, F.lit(0.0), lambda so_far, text: so_far + F.translate(text, ",", ".").cast("double"))
+    gigabytes = F.aggregate(amounts, F.lit(0.0), lambda gb, text: gb + F.translate(text, ",", ".").cast("double"))
+    n_lines = F.regexp_count(description, F.lit(_MOBILE_LINE))
     allowances = offers.select(
         "id_oferta",
         F.when(description.rlike(_BOUNDLESS_LINE), math.inf).otherwise(gigabytes * MB_PER_GB).alias("included_mb"),
-        ((F.trim(description) != "") & (F.regexp_count(description, F.lit(_MOBILE_LINE)) == F.size(amounts))).alias("known"),
+        ((F.trim(description) != "") & (n_lines == F.size(amounts))).alias("known"),
     )
     return (
         lookup(with_client(invoices).select("id_cliente", "id_oferta"), allowances, ["id_oferta"], "left")

@@ -20,8 +20,10 @@ lengths AS (
 ),
 risks AS (
     SELECT cohort, grupo_edad, n_days,
-           (sum(n_cancelled + n_censored) OVER (PARTITION BY cohort, grupo_edad ORDER BY n_days DESC))::BIGINT AS n_at_risk,
+           sum(n_cancelled + n_censored) OVER (PARTITION BY cohort, grupo_edad ORDER BY n_days DESC)::BIGINT
+               AS n_at_risk,
            n_cancelled, n_censored
     FROM lengths
 )
-SELECT *, product(1 - n_cancelled / n_at_risk) OVER (PARTITION BY cohort, grupo_edad ORDER BY n_days) AS survival FROM risks
+SELECT *, product(1 - n_cancelled / n_at_risk) OVER (PARTITION BY cohort, grupo_edad ORDER BY n_days) AS survival
+FROM risks

@@ -89,7 +89,8 @@ def client_stays(clients: DataFrame, movements: DataFrame) -> DataFrame:
     """
     states, unmoved = _successive_entries(clients, movements)
     turns = states.where(F.isnull("entry") != F.isnull("before.entry")).with_columns(ended=following("momento"))
-    stays = turns.rows.dropna(subset="entry").select("id_cliente", "entry.edad", F.col("momento").alias("began"), "ended")
+    arrivals = turns.rows.dropna(subset="entry")
+    stays = arrivals.select("id_cliente", "entry.edad", F.col("momento").alias("began"), "ended")
     return stays.unionByName(unmoved.select("id_cliente", "edad"), allowMissingColumns=True)
 
 

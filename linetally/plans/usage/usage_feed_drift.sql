@@ -17,6 +17,7 @@ gaps AS (
 )
 SELECT pais, provincia, fecha, measure,
        count(value) FILTER (today) AS n_values, count(*) FILTER (today AND value IS NULL) AS n_null,
-       count(value) FILTER (NOT today) AS baseline_values, count(*) FILTER (NOT today AND value IS NULL) AS baseline_null,
+       count(value) FILTER (NOT today) AS baseline_values,
+       count(*) FILTER (NOT today AND value IS NULL) AS baseline_null,
        max(gap) AS distance, distance > 1.95 * sqrt(1 / nullif(n_values, 0) + 1 / nullif(baseline_values, 0)) AS drifted
 FROM gaps GROUP BY pais, provincia, fecha, measure

@@ -41,8 +41,8 @@ class EarlyCancellations(StreamJob):
         period = F.floor(F.unix_date(F.col("momento").cast("date")) / self._days)
         self.movements.append(batch.withColumn("period", period), batch_id)
         within_reach = {int(touched) + step for touched in self.movements.touched_by(batch_id) for step in (-1, 0, 1)}
-        arrived = self.movements.written_in(batch_id)
-        earlier = narrowed_to(self.movements.read(within_reach, before=batch_id).drop("version"), arrived, ["id_cliente"])
+        arrived, nearby = self.movements.written_in(batch_id), self.movements.read(within_reach, before=batch_id)
+        earlier = narrowed_to(nearby.drop("version"), arrived, ["id_cliente"])
         pairs = self._pair(arrived, earlier.unionByName(arrived)).unionByName(self._pair(earlier, arrived))
         self.pairs.append(pairs, batch_id)
 

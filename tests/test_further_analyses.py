@@ -74,14 +74,15 @@ def test_allowances_add_up_and_unknown_ones_are_flagged(run):
 def test_a_huge_record_is_a_spike_and_no_overflow(run):
     huge = 4 * 10**18
     usage = [(1, mb, 0, 0, 0, f"2024-08-{day:02}") for day, mb in enumerate([1, 2, 3, huge, huge, huge, 2000], start=1)]
-    assert [row[1:3] for row in run("usage_spike_days", {USAGE: usage})] == [(date(2024, 8, 4), huge), (date(2024, 8, 5), huge)]
+    spikes = [row[1:3] for row in run("usage_spike_days", {USAGE: usage})]
+    assert spikes == [(date(2024, 8, 4), huge), (date(2024, 8, 5), huge)]
 
 
 def test_a_return_begins_a_new_stay_and_open_stays_are_censored(run):
     moves = [(1, "modificacion", 1), (1, "baja", 3), (1, "baja", 4), (1, "alta", 6), (2, "baja", 11)]
     tables = {
         CLIENTS: [(client, None, 30, None, None, None) for client in range(1, 5)],
-        MOVEMENTS: [(n, client, kind, datetime(2024, 8, day), None, 20, *[None] * 3) for n, (client, kind, day) in enumerate(moves)],
+        MOVEMENTS: [(day, client, kind, datetime(2024, 8, day), None, 20, *[None] * 3) for client, kind, day in moves],
     }
     assert run("client_survival_curve", tables) == [
         ("existing", 2, 2, 4, 1, 0, 0.75),
@@ -91,7 +92,8 @@ def test_a_return_begins_a_new_stay_and_open_stays_are_censored(run):
 
 
 def test_a_meter_that_counts_tenfold_has_drifted(run):
-    usage = [(None, mb * scale, mb, 0, None, day) for day, scale in (("2024-08-01", 1), ("2024-08-08", 10)) for mb in range(1, 21)]
+    scales = {"2024-08-01": 1, "2024-08-08": 10}
+    usage = [(None, mb * scale, mb, 0, None, day) for day, scale in scales.items() for mb in range(1, 21)]
     assert [row[3:] for row in run("usage_feed_drift", {USAGE: usage}) if row[2] == date(2024, 8, 8)] == [
         ("consumo_datos_mb", 20, 0, 20, 0, 0.9, True),
         ("minutos_llamadas_fijo", 0, 20, 0, 20, None, None),

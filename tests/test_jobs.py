@@ -76,7 +76,8 @@ def test_validated_usage_is_all_accounted_for(spark, awkward, tables, tmp_path):
     assert dict(accepted.dtypes)["fecha"] == "date"
     assert accepted.dropna().distinct().count() == accepted.count()
     as_given = F.coalesce(F.col("fecha").cast("string"), "bad_fecha")
-    together = spark.read.parquet(f"{tmp_path}/checked_usage").withColumn("fecha", as_given).select(tables.usage.columns)
+    checked = spark.read.parquet(f"{tmp_path}/checked_usage")
+    together = checked.withColumn("fecha", as_given).select(tables.usage.columns)
     assert rows_of(together) == rows_of(tables.usage)
 
 
@@ -196,17 +197,20 @@ def test_the_next_close_archives_only_the_new_month(spark, tables, tmp_path):
 
 def two_months(folder, **clients_by_month):
     """A data folder whose previous and current invoices bill the given clients in months such as ``m07``."""
-    months = [[(client, 1, 10.0, f"2024-{month[1:]}-28") for client in clients] for month, clients in clients_by_month.items()]
+    months = [[(n, 1, 10.0, f"2024-{month[1:]}-28") for n in clients] for month, clients in clients_by_month.items()]
     return write_tables(folder, dict(zip([schemas.PREVIOUS_INVOICES, schemas.CURRENT_INVOICES], months)))
 
 
 def test_months_are_closed_one_after_another_and_none_twice(spark, tmp_path):
     def close(folder, close_id):
-        return [row[:3] for row in rows_of(rollover.run_invoice_month_rollover(spark, folder, f"{tmp_path}/book", close_id))]
+        summary = rollover.run_invoice_month_rollover(spark, folder, f"{tmp_path}/book", close_id)
+        return [row[:3] for row in rows_of(summary)]
 
-    august, september = two_months(tmp_path / "a", m07=[1], m08=[1, 2]), two_months(tmp_path / "s", m08=[1, 2], m09=[1, 2, 3])
+    august = two_months(tmp_path / "a", m07=[1], m08=[1, 2])
+    september = two_months(tmp_path / "s", m08=[1, 2], m09=[1, 2, 3])
     close(august, "aug")
-    expected = [("history", "2024-07", 1), ("history", "2024-08", 2), ("history", "2024-09", 3), ("previous", "2024-09", 3)]
+    history = [("history", "2024-07", 1), ("history", "2024-08", 2), ("history", "2024-09", 3)]
+    expected = [*history, ("previous", "2024-09", 3)]
     assert close(september, "sep") == expected
     with pytest.raises(ValueError, match="2024-08 are archived already"):
         close(august, "again")
@@ -217,7 +221,8 @@ def test_months_are_closed_one_after_another_and_none_twice(spark, tmp_path):
 
 def test_sketches_of_three_months_stay_comparable_and_an_empty_month_gives_zeros(spark, tmp_path):
     def estimates(month=None, **clients):
-        return rows_of(sketches.run_approx_returning_clients(spark, two_months(tmp_path / "data", **clients), out, month))
+        folder = two_months(tmp_path / "data", **clients)
+        return rows_of(sketches.run_approx_returning_clients(spark, folder, out, month))
 
     out = f"{tmp_path}/out"
     assert estimates(m07=[1, 2], m08=[1, 2]) == [(1, 2, 2, 2)]
@@ -235,7 +240,8 @@ def test_every_message_is_released_held_or_quarantined_once(spark, tmp_path):
             schemas.INVOICE_MESSAGES: messages,
         }
         billing_audit.run_billing_run_audit(spark, write_tables(tmp_path / "data", tables), f"{tmp_path}/out")
-        return [spark.read.parquet(f"{tmp_path}/out/{name}").collect() for name in ("released", "held", "message_quarantine")]
+        outputs = ("released", "held", "message_quarantine")
+        return [spark.read.parquet(f"{tmp_path}/out/{name}").collect() for name in outputs]
 
     def message(number, client):
         return number, None, json.dumps({"id_cliente": client, "id_oferta": 1, "importe": 10, "fecha": "2024-09-30"})
@@ -261,9 +267,10 @@ def test_a_stopped_erasure_finishes_and_leaves_no_trace_of_the_clients(spark, aw
     for _ in range(2):
         audit = erasure.run_cancelled_client_erasure(spark, awkward, str(tmp_path))
         assert_matches_sql(audit, "cancelled_client_erasure", awkward)
-    erased = [client for client, in exact(awkward, "SELECT id_cliente FROM deciding_movements WHERE operacion = 'baja'")]
+    erased = [row[0] for row in exact(awkward, "SELECT id_cliente FROM deciding_movements WHERE operacion = 'baja'")]
     reader = spark.read.schema("id_cliente bigint, linea string, cuerpo string").option("recursiveFileLookup", "true")
-    mentioned = F.concat_ws(" ", "linea", "cuerpo").rlike(rf"(?<!\d)0*({'|'.join(str(n) for n in erased if n >= 0)})(?!\d)")
+    numbers = "|".join(str(client) for client in erased if client >= 0)
+    mentioned = F.concat_ws(" ", "linea", "cuerpo").rlike(rf"(?<!\d)0*({numbers})(?!\d)")
     assert erased and reader.parquet(str(tmp_path)).where(F.col("id_cliente").isin(erased) | mentioned).isEmpty()
 
 

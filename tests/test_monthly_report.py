@@ -78,7 +78,8 @@ def test_other_rules_reach_every_analysis_and_outdate_stored_results(spark, comm
     }
     source = ["--database", "other_rules", "--table-prefix", "df_"]
     assert command("run", "load_catalog_tables", "--data", write_tables(tmp_path / "data", tables), *source) == 0
-    rules = "--discount 0.5 --surcharge 3 --unlimited-phrase Todo --age-cuts 50 --weekend 1 --weights 0 1 0 0 --threshold-mb 35"
+    rules = "--discount 0.5 --surcharge 3 --unlimited-phrase Todo --age-cuts 50 --weekend 1"
+    rules += " --weights 0 1 0 0 --threshold-mb 35"
     for options in ([], rules.split()):
         assert command("report", *source, "--output", tmp_path, *options) == 0
 
@@ -102,7 +103,9 @@ def test_a_restatement_equals_the_report_on_restated_tables_and_leaves_the_origi
     original_files = set(tmp_path.glob("out/original/*/*"))
 
     client, record = (", ".join(schemas.COLUMNS[name]) for name in (schemas.CLIENTS, schemas.USAGE))
-    sign_ups = f"SELECT {client} FROM deciding_movements ANTI JOIN clientes USING (id_cliente) WHERE operacion <> 'baja'"
+    sign_ups = (
+        f"SELECT {client} FROM deciding_movements ANTI JOIN clientes USING (id_cliente) WHERE operacion <> 'baja'"
+    )
     usage = (
         f"SELECT {record} FROM consumos_diarios ANTI JOIN deciding_corrections USING (id_cliente, fecha) "
         f"UNION ALL SELECT {record} FROM deciding_corrections WHERE anulado IS NOT TRUE"
@@ -111,11 +114,13 @@ def test_a_restatement_equals_the_report_on_restated_tables_and_leaves_the_origi
     restated, expected = write_tables(tmp_path / "restated", tables | changed), []
     for (number, name, _, old_total), (*_, new_total) in zip(control_lines(folder), control_lines(restated)):
         old, new = (Counter(exact_from_file(version, name)) for version in (folder, restated))
-        expected.append((number, name, old_total, new_total, (old & new).total(), (old - new).total(), (new - old).total()))
+        counts = [rows.total() for rows in (old & new, old - new, new - old)]
+        expected.append((number, name, old_total, new_total, *counts))
 
     assert rows_of(run_report_restatement(spark, folder, f"{tmp_path}/out")) == expected
     assert set(tmp_path.glob("out/original/*/*")) == original_files
-    assert rows_of(spark.table(f"{database}.restated_{schemas.USAGE}").selectExpr(record.split(", "))) == changed[schemas.USAGE]
+    stored_usage = spark.table(f"{database}.restated_{schemas.USAGE}").select(*schemas.COLUMNS[schemas.USAGE])
+    assert rows_of(stored_usage) == changed[schemas.USAGE]
     assert spark.read.parquet(f"{tmp_path}/out/changes/age_band_usage_means").count() == sum(expected[3][-2:]) > 0
 
 

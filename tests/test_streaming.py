@@ -109,7 +109,8 @@ def test_many_batches_give_the_batch_result_without_reading_untouched_history(sp
         }
         for n in range(1, FOLD_EVERY + 3)
     ]
-    whole = write_tables(tmp_path / "whole", {table: sum((batch[table] for batch in august), january[table]) for table in january})
+    everything = {table: sum((batch[table] for batch in august), january[table]) for table in january}
+    whole = write_tables(tmp_path / "whole", everything)
 
     def follow(name, history):
         landing, (job, streamed) = Landing(spark, tmp_path / name), STREAMS[name]
@@ -130,7 +131,11 @@ def test_many_batches_give_the_batch_result_without_reading_untouched_history(sp
         assert old_files and list(Path(landing.output, history).glob("*/*/new=false"))
         assert_matches_sql(job(spark, landing.output).result(), name, whole)
 
-    histories = {"stream_corrected_day_totals": "ledger", "stream_early_cancellations": "movements", "stream_zero_sms_spells": "spells"}
+    histories = {
+        "stream_corrected_day_totals": "ledger",
+        "stream_early_cancellations": "movements",
+        "stream_zero_sms_spells": "spells",
+    }
     with ThreadPoolExecutor() as pool:
         list(pool.map(follow, histories, histories.values()))
 
