@@ -2,7 +2,7 @@
 
 Rows are dealt to shards by a hash that includes their id, so copies of one vector do not pile up. A
 query first searches one shard. The k-th score found there travels with it to all other shards, where it
-prunes every box that cannot beat it. All arithmetic is on 64-bit integers.
+prunes every box that cannot beat it. Scores are exact 64-bit integers.
 """
 
 from __future__ import annotations
@@ -25,8 +25,10 @@ from linetally.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 
-# Below this squared length, no score or bound overflows.
-_MAX_SQUARED_NORM = 2.0**60
+# Below this squared length, no inner product overflows.
+_MAX_SQUARED_NORM = 9.2e18
+# Bounds are computed in floating point, and raised by this share of their terms to cover its rounding.
+_ROUNDING = 1e-11
 _WORST = (-math.inf, -math.inf)
 
 
@@ -161,9 +163,10 @@ class _KdTree:
 
         The second follows from 2 q.x = |q|^2 + |x|^2 - |q - x|^2.
         """
+        query = query.astype(float)
         corner = self.high @ np.maximum(query, 0) + self.low @ np.minimum(query, 0)
-        gaps = query - np.clip(query, self.low, self.high)
-        return np.minimum(corner, (query @ query + self.max_norm - np.einsum("ij,ij->i", gaps, gaps)) // 2)
+        gaps, norms = query - np.clip(query, self.low, self.high), query @ query + self.max_norm
+        return np.floor(np.minimum(corner, (norms - np.einsum("ij,ij->i", gaps, gaps)) / 2) + _ROUNDING * norms)
 
     def search(self, query: np.ndarray, own_id: int, k: int, bar: tuple) -> list[tuple[int, int]]:
         """The best ``k`` pairs ``(score, ~id)`` above ``bar``. The most promising node is always opened next."""
@@ -193,6 +196,6 @@ def _as_matrix(vectors: pa.ChunkedArray, width: int | None = None) -> np.ndarray
     lengths = pc.list_value_length(vectors).to_numpy()
     matrix = np.zeros((len(lengths), max(lengths.max(), width or 1)), np.int64)
     matrix[unroll(lengths)] = pc.list_flatten(vectors).to_numpy()
-    if matrix.shape[1] * np.abs(matrix, dtype=float).max() ** 2 >= _MAX_SQUARED_NORM:
+    if np.square(matrix, dtype=float).sum(axis=1).max() >= _MAX_SQUARED_NORM:
         raise OverflowError("the vectors are too long for exact 64-bit inner products; scale them down")
     return matrix[:, :width]

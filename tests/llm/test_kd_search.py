@@ -27,7 +27,7 @@ def search(spark, rows, every, k):
     return rows_of(top_inner_products(index, vectors.where(f"vec_id % {every} = 0"), k, block_rows=16))
 
 
-@pytest.mark.parametrize("dimensions, spread", [(2, 3), (3, 10**8), (20, 200)])
+@pytest.mark.parametrize("dimensions, spread", [(2, 3), (3, 17 * 10**8), (20, 200)])
 def test_results_equal_brute_force_with_ties_copies_and_odd_rows(cluster_like, dimensions, spread):
     pick = random.Random(dimensions)
     rows = [(key, [pick.randint(-spread, spread) for _ in range(dimensions)]) for key in range(-300, 400)]
