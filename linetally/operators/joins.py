@@ -15,18 +15,21 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", probe: DataFrame | None = None
+) -> DataFrame:
     """Join detail rows, whose keys may be hot, to a table with few rows per key.
 
     The table is broadcast if its size allows. Beyond that the join is shuffled with hot keys salted.
     Adaptive execution alone would not do: it splits a skewed join only when both inputs are bare
-    shuffles, which a table that was just aggregated by the join key is not.
+    shuffles, which a table that was just aggregated by the join key is not. ``probe`` is as in
+    :func:`salt_hot_keys`.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot keep unmatched rows of the table, as a {how} join would")
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
-    rows, table = salt_hot_keys(rows, table, keys)
+    rows, table = salt_hot_keys(rows, table, keys, probe)
     return rows.join(table, [*keys, SALT], how).drop(SALT)
 
 
@@ -52,10 +55,12 @@ def join_many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
     return left.join(right, [*keys, "_left_salt", SALT]).drop("_left_salt", SALT)
 
 
-def flag_matches(rows: DataFrame, other: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
+def flag_matches(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], flag: str, probe: DataFrame | None = None
+) -> DataFrame:
     """Add a boolean ``flag``: whether ``other`` has a row with the same keys.
 
     Several matches never multiply a row, and null keys match nothing.
     """
     present = other.select(*keys).distinct().withColumn(flag, F.lit(True))
-    return lookup(rows, present, keys, "left").select(*rows.columns, F.col(flag).isNotNull().alias(flag))
+    return lookup(rows, present, keys, "left", probe).select(*rows.columns, F.col(flag).isNotNull().alias(flag))

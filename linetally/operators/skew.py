@@ -34,15 +34,19 @@ def sort_evenly(rows: DataFrame, *order: Column | str) -> DataFrame:
     return rows.withColumn("_scatter", scatter(rows)).orderBy(*order, "_scatter").drop("_scatter")
 
 
-def salt_hot_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def salt_hot_keys(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], probe: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Add a :data:`SALT` column to both sides of a join or cogroup, to be used as a further key.
 
     Each hot key of ``rows`` is cut into pieces in proportion to its size, and the rows of ``other``
     with that key are repeated for every piece. All other keys keep salt 0 and cost nothing extra.
+    Hot keys are looked for in ``probe``, if there is a table with the same keys that is cheaper to read.
     """
     pieces = PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     key = F.xxhash64(*keys)
-    counts = rows.select(key.alias("_key")).sample(PROBE_FRACTION, seed=0).groupBy("_key").count()
+    sampled = (rows if probe is None else probe).select(key.alias("_key")).sample(PROBE_FRACTION, seed=0)
+    counts = sampled.groupBy("_key").count()
     ways = F.ceil(F.col("count") * pieces / counts.agg(F.sum("count")).scalar())
     # Fewer than `pieces` keys can each hold more than one piece, which bounds the broadcast.
     hot = F.broadcast(materialize(counts.select("_key", ways.alias("_ways")).where(F.col("_ways") > 1)))
