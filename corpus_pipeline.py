@@ -3,14 +3,17 @@
 Each stage takes the session, all the documents that the stage before it kept, and the input folder.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.llm.corpus import read_table
+from linetally.llm.corpus import or_empty, read_table
 from linetally.llm.language import fit_language_model, keep_identified
 from linetally.llm.mixing import mix_sources
 from linetally.llm.near_duplicates import drop_near_duplicates
 from linetally.llm.pieces import encode, read_model
+from linetally.session import build_session
 from linetally.sources.scratch import materialize
 
 
@@ -32,7 +35,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give ``doc_id, lang, source, ids, n_tokens`` per row, and whether the ids decode to exactly its text."""
     labels = ["doc_id", "lang", "source"]
-    digested = docs.select(*labels, "text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("digest"))
+    digested = docs.select(*labels, "text", F.xxhash64(or_empty("text")).alias("digest"))
     encoded = encode(digested, read_model(), [*labels, "digest"], round_trip=True)
     lossless = F.xxhash64("decoded") == F.col("digest")
     return encoded.select(*labels, "ids", F.size("ids").cast("bigint").alias("n_tokens"), lossless.alias("lossless"))
@@ -52,3 +55,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and encode a corpus.")
+    parser.add_argument("--data", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="a new folder for the token ids")
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine with so many cores")
+    arguments = parser.parse_args()
+    run(build_session(arguments.local), arguments.data).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
