@@ -1,8 +1,10 @@
 """Small corpora for the tests. All texts here are made up."""
 
+import itertools
 import random
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterable, Sequence
 
 import duckdb
@@ -10,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.sources.inline import from_rows
+from tests.support import in_fixed_order
 
 DOCUMENT = "doc_id bigint, text string, lang string, source string"
 # Names that the operators use for their own columns, and one that needs quoting.
@@ -53,6 +56,28 @@ def odd_documents(first_id: int = 9000) -> list[tuple]:
     return [*enumerate(ODD_TEXTS, first_id), twice, twice, (first_id - 1, "another text"), (None, "no id at all")]
 
 
+def shingles(text: str | None) -> Counter:
+    found = words((text or "").lower())
+    return Counter(tuple(found[at : at + 5]) for at in range(max(1, len(found) - 4)))
+
+
+def similarity(a: Counter, b: Counter) -> float:
+    overlap = sum(min(a[shingle], b[shingle]) for shingle in a.keys() & b.keys())
+    return overlap / (a.total() + b.total() - overlap)
+
+
+def classes_by_all_pairs(rows: Sequence[tuple]) -> list[tuple]:
+    """The id, class id and class size of each ``(doc_id, text)``, from comparing every two."""
+    sets, classes = [shingles(text) for _, text in rows], [{n} for n in range(len(rows))]
+    for a, b in itertools.combinations(range(len(rows)), 2):
+        if classes[a] is not classes[b] and similarity(sets[a], sets[b]) >= 0.8:
+            classes[a] |= classes[b]
+            for member in classes[a]:
+                classes[member] = classes[a]
+    names = [min((rows[n][0] for n in members if rows[n][0] is not None), default=None) for members in classes]
+    return in_fixed_order((row[0], name, len(members)) for row, name, members in zip(rows, names, classes))
+
+
 def in_duckdb(sql: str, **tables: DataFrame) -> list[tuple]:
     """The rows of SQL over the given tables, with ``crc32`` as in Spark."""
     with duckdb.connect() as connection:

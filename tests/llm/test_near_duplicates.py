@@ -1,8 +1,6 @@
 """Dart signatures against their expected agreement, and classes against comparing all pairs."""
 
-import itertools
 import random
-from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -11,29 +9,8 @@ import pytest
 from linetally.llm import near_duplicates
 from linetally.llm.darts import shingle_strips, signatures
 from linetally.llm.near_duplicates import drop_near_duplicates, duplicate_classes
-from tests.llm.support import documents, odd_documents, prose, words
-from tests.support import in_fixed_order, rows_of
-
-
-def shingles(text):
-    found = words((text or "").lower())
-    return Counter(tuple(found[at : at + 5]) for at in range(max(1, len(found) - 4)))
-
-
-def similarity(a, b):
-    overlap = sum(min(a[shingle], b[shingle]) for shingle in a.keys() & b.keys())
-    return overlap / (a.total() + b.total() - overlap)
-
-
-def brute_force(rows):
-    sets, classes = [shingles(text) for _, text in rows], [{n} for n in range(len(rows))]
-    for a, b in itertools.combinations(range(len(rows)), 2):
-        if classes[a] is not classes[b] and similarity(sets[a], sets[b]) >= 0.8:
-            classes[a] |= classes[b]
-            for member in classes[a]:
-                classes[member] = classes[a]
-    names = [min((rows[n][0] for n in members if rows[n][0] is not None), default=None) for members in classes]
-    return in_fixed_order((row[0], name, len(members)) for row, name, members in zip(rows, names, classes))
+from tests.llm.support import classes_by_all_pairs, documents, odd_documents, prose, shingles, similarity
+from tests.support import rows_of
 
 
 def edited(pick, text, n_edits):
@@ -71,7 +48,7 @@ def test_classes_equal_those_from_all_pairs(cluster_like):
     pick = random.Random(8)
     texts = tangled_texts(pick)
     rows = [*zip(pick.sample(range(-200, 800), len(texts)), texts), *odd_documents()]
-    assert rows_of(duplicate_classes(documents(cluster_like, rows))) == brute_force(rows)
+    assert rows_of(duplicate_classes(documents(cluster_like, rows))) == classes_by_all_pairs(rows)
 
 
 def test_one_row_of_each_class_stays_and_large_groups_take_few_comparisons(spark, monkeypatch):
