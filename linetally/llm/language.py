@@ -66,8 +66,7 @@ def fit_language_model(docs: DataFrame, max_ngram: int = 5, max_entries: int = 1
         frequencies = lookup(counts, totals, ["lang", "order"]).select(
             "feature", "lang", (F.col("count") / F.col("total")).alias("frequency")
         )
-        held = materialize(frequencies.orderBy(F.desc("frequency"), "feature", "lang").limit(max_entries))
-        entries = held.toArrow().sort_by("feature")
+        entries = materialize(_most_frequent(frequencies, max_entries)).toArrow().sort_by("feature")
     languages = pc.unique(entries["lang"]).sort()
     features, entries_each = np.unique(entries["feature"].to_numpy(), return_counts=True)
     log_frequency = np.log10(entries["frequency"].to_numpy())
@@ -182,6 +181,16 @@ def _identify(texts: pa.Array, model: LanguageModel) -> pa.StructArray:
     return pa.StructArray.from_arrays([names.take(winner), pa.array(score)], ["lang_pred", "score"])
 
 
+def _most_frequent(frequencies: DataFrame, n: int) -> DataFrame:
+    """The top ``n``. A histogram by powers of two comes first, so that the long tail never reaches the sort."""
+    tier = F.floor(F.log2("frequency"))
+    lowest, above = 0, 0
+    for lowest, count in sorted(frequencies.groupBy(tier).count().collect(), reverse=True):
+        if (above := above + count) >= n:
+            break
+    return frequencies.where(tier >= lowest).orderBy(F.desc("frequency"), "feature", "lang").limit(n)
+
+
 def _summed(counts: DataFrame) -> DataFrame:
     return counts.groupBy(counts.columns[:-1]).agg(F.sum("count").alias("count"))
 
