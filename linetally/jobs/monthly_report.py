@@ -19,7 +19,7 @@ from linetally.plans.usage import heavy_users, segments
 from linetally.sources import paths
 from linetally.sources.catalog import expose_folder, qualified, require_tables, table_location
 from linetally.sources.schemas import CORE_TABLES
-from linetally.sources.scratch import output_folder
+from linetally.sources.scratch import output_folder, scratch_scope
 from linetally.sources.sinks import concurrently, replace_table
 from linetally.sources.tables import Tables
 
@@ -120,7 +120,8 @@ class MonthlyReport:
 
     def store(self) -> None:
         """Compute and store the results that are missing or out of date."""
-        concurrently(self._spark, [self._store_invoice_sections, self._store_usage_sections])
+        with scratch_scope(self._spark):
+            concurrently(self._spark, [self._store_invoice_sections, self._store_usage_sections])
 
     def result(self, name: str) -> DataFrame:
         """The whole stored result of one analysis, in no particular order."""

@@ -42,13 +42,9 @@ def threshold_date(records: DataFrame, by: Sequence[str], day: str, value: str,
 def latest_change_day(records: DataFrame, changes: DataFrame, by: Sequence[str], day: str, name: str) -> DataFrame:
     """An as-of lookup: add, as ``name``, the day of the group's latest change on or before the record's day.
 
-    ``changes`` has one row per group and day. They cut a group's time into periods, and each record
-    falls in exactly one. Before the first change, or without any, the day is null.
+    ``changes`` has one row per group and day, so the calendar bounds a group's list of days, and each record
+    is joined to just that one list. Before the first change, or without any, the day is null.
     """
-    in_time = Window.partitionBy(*by).orderBy(day)
-    since, until = F.col(name), F.col("_until")
-    ends = changes.select(*by, F.col(day).alias(name), F.lead(day).over(in_time).alias("_until"))
-    beginnings = changes.groupBy(*by).agg(F.min(day).alias("_until"))
-    periods = materialize(ends.unionByName(beginnings, allowMissingColumns=True))
-    within = (since.isNull() | (since <= F.col(day))) & (until.isNull() | (F.col(day) < until))
-    return lookup(records, periods, by, "left").where(within).drop("_until")
+    change_days = materialize(changes.groupBy(*by).agg(F.collect_list(day).alias(name)))
+    latest = F.array_max(F.filter(name, lambda changed: changed <= F.col(day)))
+    return lookup(records, change_days, by, "left").withColumn(name, latest)

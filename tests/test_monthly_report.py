@@ -15,7 +15,7 @@ from linetally.registry import runners, sql_definitions
 from linetally.sources import schemas
 from linetally.sources.catalog import expose_folder
 from tests.awkward_data import awkward_tables
-from tests.support import assert_matches_sql, exact, exact_from_file, query_duckdb, rows_of, write_tables
+from tests.support import assert_matches_sql, exact_from_file, query_duckdb, rows_of, write_tables
 
 
 @pytest.fixture
@@ -102,15 +102,8 @@ def test_a_restatement_equals_the_report_on_restated_tables_and_leaves_the_origi
     assert {row[-2:] for row in rows_of(no_feeds)} == {(0, 0)}
     original_files = set(tmp_path.glob("out/original/*/*"))
 
-    client, record = (", ".join(schemas.COLUMNS[name]) for name in (schemas.CLIENTS, schemas.USAGE))
-    sign_ups = (
-        f"SELECT {client} FROM deciding_movements ANTI JOIN clientes USING (id_cliente) WHERE operacion <> 'baja'"
-    )
-    usage = (
-        f"SELECT {record} FROM consumos_diarios ANTI JOIN deciding_corrections USING (id_cliente, fecha) "
-        f"UNION ALL SELECT {record} FROM deciding_corrections WHERE anulado IS NOT TRUE"
-    )
-    changed = {schemas.CLIENTS: tables[schemas.CLIENTS] + exact(folder, sign_ups), schemas.USAGE: exact(folder, usage)}
+    definitions = {schemas.CLIENTS: "restated_clients", schemas.USAGE: "restated_usage"}
+    changed = {table: exact_from_file(folder, name) for table, name in definitions.items()}
     restated, expected = write_tables(tmp_path / "restated", tables | changed), []
     for (number, name, _, old_total), (*_, new_total) in zip(control_lines(folder), control_lines(restated)):
         old, new = (Counter(exact_from_file(version, name)) for version in (folder, restated))
