@@ -20,6 +20,17 @@ MIN_REVISIT_BYTES = 100
 # The profile that WARC 1.1 gives to revisits of an identical payload.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
+PAGE_RECORDS_SQL = f"""
+WITH payloads AS (
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest FROM pages
+), referring AS (
+    SELECT *, nullif(min(page_id) FILTER (payload_bytes >= {MIN_REVISIT_BYTES}) OVER same_payload, page_id) AS refers_to
+    FROM payloads WINDOW same_payload AS (PARTITION BY payload_digest)
+)
+SELECT page_id, payload_bytes, payload_digest, if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
+FROM referring
+"""
+
 
 def archive_pages(pages: DataFrame, folder: str, fetched: datetime | None = None) -> None:
     """Write a request, a response or revisit, and a metadata record for each ``(page_id, url, html)``.

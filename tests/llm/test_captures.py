@@ -7,11 +7,18 @@ import zlib
 
 import pytest
 
-from linetally.llm.captures import archive_pages, assemble_captures, page_index
+from linetally.llm.captures import (
+    PAGE_RECORDS_SQL,
+    archive_pages,
+    assemble_captures,
+    page_index,
+    run_archive_round_trip,
+)
+from linetally.llm.corpus import read_table
 from linetally.llm.warc_files import read_records
 from linetally.sources.inline import from_rows
-from tests.llm.support import ODD_TEXTS, with_clashes
-from tests.support import in_fixed_order, rows_of
+from tests.llm.support import ODD_TEXTS, in_duckdb, with_clashes
+from tests.support import given_tables, in_fixed_order, rows_of
 
 PAGE = "page_id bigint, url string, html string"
 
@@ -41,6 +48,14 @@ def test_pages_come_back_with_their_payloads_and_revisits(request, session, tmp_
     assert rows_of(page_index(read_records(spark, f"{tmp_path}/warc")).drop("url")) == in_fixed_order(expected)
 
 
+def test_the_given_pages_and_copies_of_them_equal_their_sql(spark, tmp_path):
+    given = read_table(spark, given_tables("sf0.01"), "pages")
+    pages = given.union(given.selectExpr("page_id + 1000", "url", "html"))
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    result = run_archive_round_trip(spark, str(tmp_path)).drop("url", "n_requests")
+    assert rows_of(result) == in_fixed_order(in_duckdb(PAGE_RECORDS_SQL, pages=pages))
+
+
 def test_files_hold_a_gzip_member_per_record_and_take_a_huge_page(spark, tmp_path):
     huge = "<p>" * 6_000_000
     archive_pages(from_rows(spark, [(1, "http://a.test/x?y", huge)], PAGE), f"{tmp_path}/warc")
