@@ -1,6 +1,5 @@
 """Databases and tables in Spark's catalog."""
 
-import json
 import uuid
 from collections.abc import Iterable, Sequence
 
@@ -43,8 +42,8 @@ def save_table(rows: DataFrame, database: str, table: str, partition_by: Sequenc
 
 def table_location(spark: SparkSession, name: str) -> str | None:
     """The folder that holds all of a table's files; None for a view, or if there is no such folder."""
-    (description,) = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON", {"name": name}).first()
-    return json.loads(description).get("location")
+    described = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name)", {"name": name}).collect()
+    return {row.col_name: row.data_type for row in described}.get("Location")
 
 
 def expose_folder(spark: SparkSession, folder: str, tables: Iterable[str]) -> str:
