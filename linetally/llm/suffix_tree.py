@@ -22,6 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from linetally.functions.numbers import total
 from linetally.llm.arrays import as_lists, offsets_of, text_slices, word_hashes
@@ -134,11 +135,11 @@ def score_texts(tree: SuffixTree, docs: DataFrame, carry: Sequence[str] = ("doc_
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         levels = shared_levels()
         for batch in text_slices(batches):
-            yield pa.record_batch({"carried": batch["carried"], **_score(batch["text"], levels, log_unseen)})
+            yield pa.record_batch({**_score(batch["text"], levels, log_unseen), "carried": batch["carried"]})
 
     texts = docs.select(F.struct(*carry).alias("carried"), or_empty("text").alias("text"))
     fields = "n_tokens bigint, base_score double, score double, rare array<bigint>"
-    schema = texts.select("carried", F.inline(F.lit(None).cast(f"array<struct<{fields}>>"))).schema
+    schema = StructType.fromDDL(fields).add(texts.schema["carried"])
     scored = materialize(texts.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()))
 
     # Rare tokens were scored as unseen. No context lists them, so their counts correct both scores alike.

@@ -8,6 +8,7 @@ from collections import Counter
 from collections.abc import Iterable, Sequence
 
 import duckdb
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,6 +51,17 @@ def with_clashes(rows: DataFrame) -> DataFrame:
     return rows.select("*", *extras, F.create_map(F.lit("k"), F.lit(1)).alias("tags"))
 
 
+def failing_once(rows: DataFrame) -> DataFrame:
+    """The same rows, from tasks whose first attempt dies after handing them on."""
+
+    def pass_on(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise InterruptedError("the executor is lost")
+
+    return rows.mapInArrow(pass_on, rows.schema)
+
+
 def odd_documents(first_id: int = 9000) -> list[tuple]:
     """Every odd text, then a repeated row, a repeated id and a null id."""
     twice = (first_id - 1, "the very same row comes twice over")

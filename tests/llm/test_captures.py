@@ -17,7 +17,7 @@ from linetally.llm.captures import (
 from linetally.llm.corpus import read_table
 from linetally.llm.warc_files import read_records
 from linetally.sources.inline import from_rows
-from tests.llm.support import ODD_TEXTS, in_duckdb, with_clashes
+from tests.llm.support import ODD_TEXTS, failing_once, in_duckdb, with_clashes
 from tests.support import given_tables, in_fixed_order, rows_of
 
 PAGE = "page_id bigint, url string, html string"
@@ -56,9 +56,9 @@ def test_the_given_pages_and_copies_of_them_equal_their_sql(spark, tmp_path):
     assert rows_of(result) == in_fixed_order(in_duckdb(PAGE_RECORDS_SQL, pages=pages))
 
 
-def test_files_hold_a_gzip_member_per_record_and_take_a_huge_page(spark, tmp_path):
+def test_a_retried_task_leaves_one_file_with_a_gzip_member_per_record_and_a_huge_page(spark, tmp_path):
     huge = "<p>" * 6_000_000
-    archive_pages(from_rows(spark, [(1, "http://a.test/x?y", huge)], PAGE), f"{tmp_path}/warc")
+    archive_pages(failing_once(from_rows(spark, [(1, "http://a.test/x?y", huge)], PAGE)), f"{tmp_path}/warc")
     (stored,) = [path.read_bytes() for path in (tmp_path / "warc").glob("*.warc.gz")]
     first_member = zlib.decompressobj(31).decompress(stored)
     assert first_member.startswith(b"WARC/1.1\r\nWARC-Type: request\r\n")
