@@ -48,7 +48,8 @@ def test_returning_clients(result_of, any_tables):
 def test_offer_sketches_compare_months_beyond_their_exact_size(spark, tmp_path):
     for month, first in (("2024-07", 0), ("2024-08", 200_000), ("2024-09", 900_000)):
         invoices = spark.range(first, first + 300_000).toDF("id_cliente").withColumn("id_oferta", F.lit(1))
-        stored = sketches.store_offer_sketches(invoices, F.lit(month), str(tmp_path))
+        sketches.store_offer_sketches(invoices, month, str(tmp_path))
+    stored = sketches.stored_offer_sketches(spark, str(tmp_path))
     _, *estimated = sketches.approx_returning_clients(stored, "2024-07", "2024-08").first()
     assert estimated == pytest.approx([300_000, 300_000, 100_000], abs=0.025 * 500_000)
 

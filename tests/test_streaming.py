@@ -65,10 +65,9 @@ def record(day, mb=0, sms=0):
     return 1, mb, sms, 0, 0, f"2024-08-{day:02}"
 
 
-@pytest.mark.parametrize("name", STREAMS)
-def test_batches_restarts_and_a_crash_do_not_change_the_result(landing, tmp_path, monkeypatch, name):
-    job, streamed = STREAMS[name]
-    tables, pick = awkward_tables(seed=3), random.Random(0)
+def after_a_crash(landing, name, tables):
+    """A stream's result when its rows come shuffled in three parts, and it crashes on the second."""
+    (job, streamed), pick = STREAMS[name], random.Random(0)
     for table in tables.keys() - streamed:
         landing.deliver(table, tables[table])
     arriving = {table: pick.sample(tables[table], len(tables[table])) for table in streamed}
@@ -82,14 +81,28 @@ def test_batches_restarts_and_a_crash_do_not_change_the_result(landing, tmp_path
         for table, rows in arriving.items():
             landing.deliver(table, rows[part::3])
         if part == 1:
-            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped before"):
+            with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped before"):
                 patch.setattr(job, "write_batch", write_then_crash)
                 landing.run(name)
         else:
             landing.run(name)
-    result = landing.run(name)
-    assert not result.isEmpty()
-    assert_matches_sql(result, name, write_tables(tmp_path / "whole", tables))
+    return landing.run(name)
+
+
+@pytest.fixture(scope="module")
+def crashed(spark, tmp_path_factory):
+    """The whole tables, and the outcome of :func:`after_a_crash` for every stream. They run side by side."""
+    tables, folder = awkward_tables(seed=3), tmp_path_factory.mktemp("crashes")
+    with ThreadPoolExecutor() as pool:
+        outcomes = {name: pool.submit(after_a_crash, Landing(spark, folder / name), name, tables) for name in STREAMS}
+    return write_tables(folder / "whole", tables), outcomes
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_batches_restarts_and_a_crash_do_not_change_the_result(crashed, name):
+    whole, outcomes = crashed
+    assert not outcomes[name].result().isEmpty()
+    assert_matches_sql(outcomes[name].result(), name, whole)
 
 
 def test_many_batches_give_the_batch_result_without_reading_untouched_history(spark, tmp_path):
