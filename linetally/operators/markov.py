@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linetally.functions.numbers import total
-from linetally.operators.joins import lookup
 from linetally.sources.scratch import materialize, scratch_scope
 
 
@@ -31,7 +30,8 @@ def project_chain(start: DataFrame, transitions: DataFrame, steps: int) -> DataF
         edges = materialize(staying.unionByName(loops, allowMissingColumns=True))
         history = [edges.select("state", "mass").dropna()]
         for _ in range(steps):
-            flows = lookup(edges.drop("mass"), history[-1], ["state"])
+            # Both sides are stored tables, so adaptive execution splits a state with very many transitions.
+            flows = edges.drop("mass").join(history[-1], "state")
             history.append(materialize(flows.groupBy(F.col("next_state").alias("state")).agg(arriving)))
         numbered = [masses.select(F.lit(step).alias("step"), "state", "mass") for step, masses in enumerate(history)]
         return keep(reduce(DataFrame.unionByName, numbered))
