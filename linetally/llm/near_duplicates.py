@@ -10,6 +10,7 @@ pairs or cut short:
    out one by one, and those already linked are not paired again.
 
 Every link is confirmed on the whole texts. Classes are the connected components of the links.
+Aggregates are stored before they are joined back, so that adaptive execution can split every hot key.
 """
 
 from dataclasses import dataclass
@@ -21,7 +22,6 @@ from linetally.llm.bloom import BloomFilter, sparse_lookup
 from linetally.llm.corpus import or_empty, packed, read_table, row_key
 from linetally.llm.darts import Shingling
 from linetally.operators.components import connected_components, contract, relabel
-from linetally.operators.joins import join_many_to_many, lookup
 from linetally.sources.scratch import materialize, scratch_scope
 
 # Keeps rounding from filtering out a pair that lies exactly on the threshold.
@@ -77,14 +77,16 @@ def _classify(docs: DataFrame, likeness: Likeness) -> DataFrame:
 
         rows = materialize(relabel(signed.select(F.col("key").alias("node"), F.col("node").alias("component")), labels))
         classes = rows.groupBy("component").agg(F.min("node").alias("first"), F.count("*").alias("class_size"))
-        return keep(lookup(rows, classes, ["component"]).select(F.col("node").alias("key"), "first", "class_size"))
+        classified = rows.join(materialize(classes), "component")
+        return keep(classified.select(F.col("node").alias("key"), "first", "class_size"))
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
     """``bucket, node, crowd, company`` for the buckets with a crowd of two or more."""
     entries = nodes.select("node", F.explode("buckets").alias("bucket"))
-    crowds = entries.groupBy("bucket").agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
-    members = sparse_lookup(entries, crowds, "bucket").where(F.col("crowd").isNotNull())
+    crowds = materialize(entries.groupBy("bucket").agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1))
+    possible, _ = BloomFilter.of(crowds, "bucket").split(entries)
+    members = possible.join(crowds, "bucket")
     return materialize(members.withColumn("company", F.sum("crowd").over(Window.partitionBy("node"))))
 
 
@@ -97,16 +99,16 @@ def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
 
 def _link(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """``(node, component)`` for every member of a shared bucket."""
-    hubs = members.groupBy("bucket").agg(F.max(F.struct("company", "node")).alias("hub"))
-    spokes = lookup(members, hubs, ["bucket"]).select("node", "hub.node", "hub.company").toDF("a", "b", "company")
+    hubs = materialize(members.groupBy("bucket").agg(F.max(F.struct("company", "node")).alias("hub")))
+    spokes = members.join(hubs, "bucket").select("node", "hub.node", "hub.company").toDF("a", "b", "company")
     hub_links = _confirmed(spokes.where(F.col("a") != F.col("b")), texts, likeness)
 
     best_hubs = hub_links.groupBy(F.col("a").alias("node")).agg(F.max(F.struct("company", "b"))["b"].alias("hub"))
     anchored = texts.select("node").join(best_hubs, "node", "left")
     labels = materialize(anchored.select("node", F.coalesce("hub", "node").alias("component")))
 
-    unsettled = texts.join(_unsettled(members, labels), "node")
-    other_links = _confirmed(_prefix_candidates(unsettled, likeness), texts, likeness)
+    unsettled = materialize(texts.join(_unsettled(members, labels), "node"))
+    other_links = _confirmed(_prefix_candidates(unsettled, likeness), unsettled.select("node", "text"), likeness)
     links = hub_links.select("a", "b").unionByName(other_links)
     return materialize(relabel(labels, connected_components(contract(links, labels))))
 
@@ -115,7 +117,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFr
     """The distinct pairs of nodes ``(a, b)`` whose texts are alike."""
     joined = pairs = materialize(pairs.distinct())
     for end in ("b", "a"):
-        joined = lookup(joined, texts.toDF(end, f"text_{end}"), [end])
+        joined = joined.join(texts.toDF(end, f"text_{end}"), end)
     alike = likeness.shingling.similarity("text_a", "text_b") >= likeness.threshold
     return materialize(joined.where(alike).select(*pairs.columns))
 
@@ -124,7 +126,7 @@ def _unsettled(members: DataFrame, labels: DataFrame) -> DataFrame:
     """The labels of all members of mixed buckets. A bucket of two has had its one comparison."""
     labelled = materialize(members.where(F.col("crowd") > 2).select("bucket", "node").join(labels, "node"))
     mixed = labelled.groupBy("bucket").agg((F.min("component") != F.max("component")).alias("mixed")).where("mixed")
-    return lookup(labelled, mixed, ["bucket"], "left_semi").select("node", "component").distinct()
+    return labelled.join(materialize(mixed), "bucket", "left_semi").select("node", "component").distinct()
 
 
 def _prefix_candidates(texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -142,20 +144,21 @@ def _prefix_candidates(texts: DataFrame, likeness: Likeness) -> DataFrame:
     sets = materialize(texts.select("node", *short_names, strips))
     postings = sets.select("id", "group", F.size("strips").alias("size"), F.explode("strips").alias("strip"))
     rest = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("count"), F.desc("strip")))
-    shared = lookup(postings, postings.groupBy("strip").count().where(F.col("count") > 1), ["strip"])
+    shared = postings.join(materialize(postings.groupBy("strip").count().where(F.col("count") > 1)), "strip")
     in_prefix = enough(F.col("rest"), F.col("size"), F.col("rest"))
     prefixes = materialize(shared.withColumn("rest", rest).where(in_prefix).join(sets.select("id", "node"), "id"))
 
-    outsiders = lookup(prefixes, _distinct_lists(prefixes), ["strip"]).where(F.col("group") != F.col("majority"))
+    listed = prefixes.join(materialize(_distinct_lists(prefixes)), "strip")
+    outsiders = listed.where(F.col("group") != F.col("majority"))
     probes = outsiders.where(enough(F.col("rest"), F.col("size"), F.col("min_size")))
     probes = materialize(probes.select("strip", F.struct("node", "group", "size", "rest").alias("probe")))
-    met = join_many_to_many(prefixes, probes, ["strip"]).where(F.col("group") != F.col("probe.group"))
+    met = prefixes.join(probes, "strip").where(F.col("group") != F.col("probe.group"))
     likely = met.where(enough(F.least("rest", "probe.rest"), F.col("size"), F.col("probe.size")))
     return likely.select(F.least("node", "probe.node").alias("a"), F.greatest("node", "probe.node").alias("b"))
 
 
 def _distinct_lists(prefixes: DataFrame) -> DataFrame:
-    """Per ``strip``, the ``majority`` group and ``min_size`` of its holders; of strips with equal holders, the first."""
+    """The ``majority`` group and ``min_size`` of each ``strip``'s holders; of strips with equal holders, the first."""
     per_group = prefixes.groupBy("count", "strip", "group").agg(
         F.count("*").alias("n"), F.min("size").alias("min_size"), F.bit_xor(F.xxhash64("id")).alias("holders")
     )
