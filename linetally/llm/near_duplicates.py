@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linetally.llm.bloom import BloomFilter, sparse_lookup
+from linetally.llm.bloom import BloomFilter
 from linetally.llm.corpus import or_empty, packed, read_table, row_key
 from linetally.llm.darts import Shingling
 from linetally.operators.components import connected_components, contract, relabel
@@ -54,10 +54,10 @@ def duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataF
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """Of each class of :func:`duplicate_classes`, the one row with the smallest ``doc_id``, unchanged."""
     grouped = _classify(docs, likeness).where(F.col("class_size") > 1)
-    fates = grouped.select("key", (F.col("key") == F.col("first")).alias("stays")).distinct()
-    judged = sparse_lookup(packed(docs, key=row_key()), fates, "key")
-    firsts = judged.where("stays").dropDuplicates(["key"])
-    return judged.where(F.isnull("stays")).unionByName(firsts).select("row.*")
+    fates = materialize(grouped.select("key", (F.col("key") != F.col("first")).alias("goes")).distinct())
+    possible, alone = BloomFilter.of(fates, "key").split(packed(docs, key=row_key()))
+    staying = possible.dropDuplicates(["key"]).join(fates.where("goes"), "key", "left_anti")
+    return alone.unionByName(staying).select("row.*")
 
 
 def run_near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +73,7 @@ def _classify(docs: DataFrame, likeness: Likeness) -> DataFrame:
     with scratch_scope(docs.sparkSession) as keep:
         signed = materialize(docs.select(row_key().alias("key"), node, buckets))
         members = _shared_buckets(materialize(signed.select("node", "buckets").distinct()))
-        labels = _link(members, _texts_of(members, docs.select(node, text)), likeness)
+        labels = _link(members, _with_texts(members.select("node"), docs.select(node, text)), likeness)
 
         rows = materialize(relabel(signed.select(F.col("key").alias("node"), F.col("node").alias("component")), labels))
         classes = rows.groupBy("component").agg(F.min("node").alias("first"), F.count("*").alias("class_size"))
@@ -90,11 +90,11 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
     return materialize(members.withColumn("company", F.sum("crowd").over(Window.partitionBy("node"))))
 
 
-def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """One text per member. The texts of all other nodes are never shuffled."""
-    wanted = materialize(members.select("node").distinct())
+def _with_texts(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """The distinct rows of ``nodes``, each with its text. The texts of other nodes are not shuffled."""
+    wanted = materialize(nodes.distinct())
     possible, _ = BloomFilter.of(wanted, "node").split(texts)
-    return materialize(possible.distinct().join(wanted, "node", "left_semi"))
+    return materialize(possible.dropDuplicates(["node"]).join(wanted, "node"))
 
 
 def _link(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -107,7 +107,7 @@ def _link(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame
     anchored = texts.select("node").join(best_hubs, "node", "left")
     labels = materialize(anchored.select("node", F.coalesce("hub", "node").alias("component")))
 
-    unsettled = materialize(texts.join(_unsettled(members, labels), "node"))
+    unsettled = _with_texts(_unsettled(members, labels), texts)
     other_links = _confirmed(_prefix_candidates(unsettled, likeness), unsettled.select("node", "text"), likeness)
     links = hub_links.select("a", "b").unionByName(other_links)
     return materialize(relabel(labels, connected_components(contract(links, labels))))
@@ -126,7 +126,7 @@ def _unsettled(members: DataFrame, labels: DataFrame) -> DataFrame:
     """The labels of all members of mixed buckets. A bucket of two has had its one comparison."""
     labelled = materialize(members.where(F.col("crowd") > 2).select("bucket", "node").join(labels, "node"))
     mixed = labelled.groupBy("bucket").agg((F.min("component") != F.max("component")).alias("mixed")).where("mixed")
-    return labelled.join(materialize(mixed), "bucket", "left_semi").select("node", "component").distinct()
+    return labelled.join(materialize(mixed), "bucket", "left_semi").select("node", "component")
 
 
 def _prefix_candidates(texts: DataFrame, likeness: Likeness) -> DataFrame:
