@@ -93,10 +93,11 @@ def format_conversations(turns: DataFrame, chat_format: ChatFormat = TAGGED, par
 
     renderer = F.arrow_udf(render_parts, "text string, loss_spans array<struct<start: int, end: int>>")
     length = F.coalesce("length", F.size("messages"))
+    n_parts = F.coalesce(F.ceil(F.col("length") / part_turns), F.lit(1))
     return (
         _in_parts(turns, part_turns)
         .withColumn("rendered", renderer("messages", F.col("part") * part_turns, length))
-        .select("conversation.conv_id", "part", F.ceil(length / part_turns).alias("n_parts"), "rendered.*")
+        .select("conversation.conv_id", "part", n_parts.alias("n_parts"), "rendered.*")
     )
 
 
