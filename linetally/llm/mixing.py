@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.functions.numbers import total, whole_quotient
+from linetally.llm.bloom import BloomFilter
 from linetally.llm.corpus import packed, read_table, row_key, word_count
 from linetally.operators.joins import lookup
 from linetally.operators.ordered import in_order, position
@@ -69,10 +70,11 @@ class Recipe:
 
 def mix_sources(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """The mixed corpus: every row of ``docs``, with all its columns, as often as :func:`mix_report` says."""
-    plan = _plan(docs, recipe).select("key", "copies")
-    rows = packed(docs, key=row_key()).dropDuplicates(["key"])
-    few = rows.join(plan.where(F.col("copies").between(1, _COPIES_PER_TASK)), "key")
-    many = rows.join(plan.where(F.col("copies") > _COPIES_PER_TASK), "key")
+    plan, rows = _plan(docs, recipe).select("key", "copies"), packed(docs, key=row_key())
+    few = rows.dropDuplicates(["key"]).join(plan.where(F.col("copies").between(1, _COPIES_PER_TASK)), "key")
+    # The rare rows that repeat very often are picked out by a filter, so that no other text is shuffled twice.
+    hot = plan.where(F.col("copies") > _COPIES_PER_TASK)
+    many = BloomFilter.of(hot, "key").split(rows)[0].dropDuplicates(["key"]).join(hot, "key")
     in_place = few.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
     spread = expand_ranges(many, F.lit(1), F.col("copies"), "copy", ["key"], _COPIES_PER_TASK)
     return in_place.select("row").union(spread.select("row")).select("row.*")
