@@ -36,6 +36,15 @@ def row_key() -> Column:
     return F.struct(F.isnull("doc_id").alias("anonymous"), "doc_id", content.alias("content"))
 
 
+def keyed_like(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The documents :func:`packed` with their ``key``, of exactly the type it has in a stored table of decisions.
+
+    A stored struct's fields are all nullable. Joining it to one whose fields are not takes a cast, after
+    which Spark no longer sees that the documents are already partitioned by the key.
+    """
+    return packed(docs, key=row_key().cast(decisions.schema["key"].dataType))
+
+
 def packed(rows: DataFrame, **columns: Column) -> DataFrame:
     """The given columns beside a struct ``row`` of all others, whose names then cannot clash with any."""
     return rows.select(F.struct("*").alias("row"), *[column.alias(name) for name, column in columns.items()])

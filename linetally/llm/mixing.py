@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from linetally.functions.numbers import total, whole_quotient
 from linetally.llm.bloom import BloomFilter
-from linetally.llm.corpus import packed, read_table, row_key, word_count
+from linetally.llm.corpus import keyed_like, read_table, row_key, word_count
 from linetally.operators.joins import lookup
 from linetally.operators.ordered import in_order, position
 from linetally.operators.skew import expand_ranges
@@ -70,7 +70,8 @@ class Recipe:
 
 def mix_sources(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """The mixed corpus: every row of ``docs``, with all its columns, as often as :func:`mix_report` says."""
-    plan, rows = _plan(docs, recipe).select("key", "copies"), packed(docs, key=row_key())
+    plan = _plan(docs, recipe).select("key", "copies")
+    rows = keyed_like(docs, plan)
     few = rows.dropDuplicates(["key"]).join(plan.where(F.col("copies").between(1, _COPIES_PER_TASK)), "key")
     # The rare rows that repeat very often are picked out by a filter, so that no other text is shuffled twice.
     hot = plan.where(F.col("copies") > _COPIES_PER_TASK)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linetally.llm.bloom import BloomFilter
-from linetally.llm.corpus import or_empty, packed, read_table, row_key
+from linetally.llm.corpus import keyed_like, or_empty, read_table, row_key
 from linetally.llm.darts import Shingling
 from linetally.operators.components import connected_components, contract, relabel
 from linetally.sources.scratch import materialize, scratch_scope
@@ -55,7 +55,7 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     """Of each class of :func:`duplicate_classes`, the one row with the smallest ``doc_id``, unchanged."""
     grouped = _classify(docs, likeness).where(F.col("class_size") > 1)
     fates = materialize(grouped.select("key", (F.col("key") != F.col("first")).alias("goes")).distinct())
-    possible, alone = BloomFilter.of(fates, "key").split(packed(docs, key=row_key()))
+    possible, alone = BloomFilter.of(fates, "key").split(keyed_like(docs, fates))
     staying = possible.dropDuplicates(["key"]).join(fates.where("goes"), "key", "left_anti")
     return alone.unionByName(staying).select("row.*")
 

@@ -8,7 +8,7 @@ from itertools import cycle
 import pytest
 
 from linetally.llm.mixing import Recipe, mix_report, mix_sources, named_weights
-from tests.llm.support import documents, odd_documents, words
+from tests.llm.support import documents, executed_plan, odd_documents, words
 from tests.support import in_fixed_order, rows_of
 
 
@@ -63,6 +63,7 @@ def test_the_mix_holds_each_row_as_often_as_reported(cluster_like):
     recipe = Recipe(named_weights({"hot": 9, None: 0}, others=1))
     mixed = mix_sources(docs, recipe)
     assert mixed.dtypes == docs.dtypes
+    assert "hashpartitioning(cast(" not in executed_plan(mixed)
     reported = mix_report(docs, recipe).where("copies > 0").groupBy("doc_id", "source").sum("copies")
     found = rows_of(mixed.groupBy("doc_id", "source").count())
     assert found == rows_of(reported)
