@@ -44,6 +44,8 @@ MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
 _WITHOUT_NORMALIZATION = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
 # No UTF-8 text holds this byte.
 _CHUNK_SEPARATOR = b"\xff"
+# Blocks are few and large, so hashing would pile some up. Steps of the golden ratio deal them out evenly.
+_STRIDE = 0.618034
 
 
 def read_model(path: str | None = None) -> bytes:
@@ -73,9 +75,12 @@ def encode(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         normalize = SentencePieceProcessor(model_proto=shared_model()).normalize
+        origin = TaskContext.get().partitionId()
         for number, block in enumerate(text_blocks(batches, block_bytes)):
             chunked = [_chunks([normalize(text) for text in texts.to_pylist()]) for texts in block["text"].chunks]
-            yield _pack_block(f"{TaskContext.get().partitionId()}-{number}", block["carried"], chunked, n_shards)
+            row = _pack_block(f"{origin}-{number}", block["carried"], chunked, n_shards)
+            task = (origin + int(number * _STRIDE * n_shards)) % n_shards
+            yield row.append_column("task", pa.array([task], pa.int32()))
 
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = _ChunkTable(shared_model())
@@ -97,12 +102,13 @@ def encode(
         "block string, requests array<struct<shard: int, chunks: binary>>, "
         "tiers binary, numbers binary, lengths array<bigint>"
     )
-    blocks = texts.mapInArrow(cut, StructType.fromDDL(block_fields).add("carried", ArrayType(carried)))
-    requests = blocks.select("block", F.inline("requests")).repartitionById(n_shards, "shard")
-    answers = requests.mapInArrow(segment, "block string, shard int, ids binary")
+    block_schema = StructType.fromDDL(block_fields).add("carried", ArrayType(carried)).add("task", "integer")
+    blocks = texts.mapInArrow(cut, block_schema)
+    requests = blocks.select("task", "block", F.inline("requests")).repartitionById(n_shards, "shard")
+    answers = requests.mapInArrow(segment, "task int, block string, shard int, ids binary")
+    blocks, answers = (rows.repartitionById(n_shards, "task").groupBy("task", "block") for rows in (blocks, answers))
     result = StructType.fromDDL("ids array<int>" + ", decoded string" * round_trip).add("carried", carried)
-    encoded = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(lay_out, result)
-    return encoded.select("carried.*", *result.names[:-1])
+    return blocks.cogroup(answers).applyInArrow(lay_out, result).select("carried.*", *result.names[:-1])
 
 
 def decode(spark: SparkSession, model: bytes, ids: Column | str) -> Column:

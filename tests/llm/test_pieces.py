@@ -9,7 +9,7 @@ from sentencepiece import SentencePieceProcessor
 
 from linetally.llm.pieces import decode, encode, read_model, run_piece_round_trip
 from linetally.sources.inline import from_rows
-from tests.llm.support import documents, odd_documents
+from tests.llm.support import documents, executed_plan, odd_documents
 from tests.support import given_tables, in_fixed_order, rows_of
 
 # Serialised model fields: whitespace removal without a dummy prefix, and a further piece "a▁b".
@@ -66,3 +66,8 @@ def test_a_model_whose_pieces_cross_words_is_refused(tmp_path):
     (tmp_path / "crossing.model").write_bytes(read_model() + CROSSING_PIECE)
     with pytest.raises(ValueError, match="cross"):
         read_model(str(tmp_path / "crossing.model"))
+
+
+def test_blocks_requests_and_answers_are_each_shuffled_once(spark):
+    plan = executed_plan(run_piece_round_trip(spark, given_tables("sf0.001")))
+    assert plan.partition("== Initial Plan ==")[0].count("Exchange") == 3
