@@ -37,6 +37,7 @@ ship_with_tasks(__name__)
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 BLOCK_BYTES = 16 * 2**20
+TABLE_BYTES = 256 * 2**20
 MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
 
 # A normalizer_spec message without character map, dummy prefix or whitespace removal. Appended to a
@@ -46,6 +47,8 @@ _WITHOUT_NORMALIZATION = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
 _CHUNK_SEPARATOR = b"\xff"
 # Blocks are few and large, so hashing would pile some up. Steps of the golden ratio deal them out evenly.
 _STRIDE = 0.618034
+# About what Python spends on a dictionary entry with two byte strings, beyond their contents.
+_ENTRY_BYTES = 120
 
 
 def read_model(path: str | None = None) -> bytes:
@@ -64,12 +67,16 @@ def encode(
     carry: Sequence[str] = ("doc_id",),
     round_trip: bool = False,
     block_bytes: int = BLOCK_BYTES,
+    table_bytes: int = TABLE_BYTES,
 ) -> DataFrame:
     """Per row: the ``carry`` columns and the ``ids`` of its whole ``text``, without begin or end ids.
 
     The ids are exactly the sentencepiece library's. ``round_trip`` adds the text ``decoded`` from them.
     A null or empty text has no ids. Every row is encoded on its own, whatever its id, and other columns
-    are ignored. A shard's chunks are held in memory, so the shuffle partitions should grow with the corpus.
+    are ignored.
+
+    There is one shard per shuffle partition, and it remembers about ``table_bytes`` of chunks at most. A
+    chunk that first turns up after that is segmented once for each block that has it, with the same result.
     """
     shared_model, n_shards = share_with_tasks(docs.sparkSession, model), shuffle_partitions(docs.sparkSession)
 
@@ -83,7 +90,7 @@ def encode(
             yield row.append_column("task", pa.array([task], pa.int32()))
 
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _ChunkTable(shared_model())
+        table = _ChunkTable(shared_model(), table_bytes)
         for batch in batches:
             answers = [table.answer(request.as_py()) for request in batch["chunks"]]
             yield batch.drop_columns("chunks").append_column("ids", pa.array(answers, pa.binary()))
@@ -91,8 +98,7 @@ def encode(
     def lay_out(block: pa.Table, answers: pa.Table) -> pa.Table:
         if not len(block):
             return pa.table({})
-        table = _ChunkTable(shared_model())
-        ids = _lay_out(block, answers, table)
+        ids = _lay_out(block, answers, _ChunkTable(shared_model(), room=0))
         decoded = {"decoded": _decode(ids, SentencePieceProcessor(model_proto=shared_model()))} if round_trip else {}
         return pa.table({"carried": block["carried"][0].values, "ids": ids, **decoded})
 
@@ -133,21 +139,26 @@ def run_piece_round_trip(spark: SparkSession, data_dir: str, model_path: str | N
 
 
 class _ChunkTable:
-    """The ids of all chunks seen so far, each run of ids closed by the one number that is no id."""
+    """The ids of the first chunks that fit in ``room`` bytes, each run closed by the one number that is no id."""
 
-    def __init__(self, model: bytes) -> None:
+    def __init__(self, model: bytes, room: int) -> None:
         self.processor = SentencePieceProcessor(model_proto=model + _WITHOUT_NORMALIZATION)
         self.closer = self.processor.vocab_size()
         self.id_type = "H" if self.closer < 2**16 else "I"
         self.known: dict[bytes, bytes] = {}
+        self.room = room
 
     def answer(self, request: bytes) -> bytes:
         """Turn a compressed list of distinct chunks into the compressed list of their ids."""
         chunks = zstandard.decompress(request).split(_CHUNK_SEPARATOR)
-        new = [chunk for chunk in chunks if chunk not in self.known]
-        for chunk, ids in zip(new, self.processor.encode(new, num_threads=1)):
-            self.known[chunk] = array(self.id_type, [*ids, self.closer]).tobytes()
-        return zstandard.compress(b"".join(map(self.known.__getitem__, chunks)))
+        runs = list(map(self.known.get, chunks))
+        new = [place for place, run in enumerate(runs) if run is None]
+        for place, ids in zip(new, self.processor.encode([chunks[place] for place in new], num_threads=1)):
+            runs[place] = array(self.id_type, [*ids, self.closer]).tobytes()
+            if self.room > 0:
+                self.known[chunks[place]] = runs[place]
+                self.room -= len(chunks[place]) + len(runs[place]) + _ENTRY_BYTES
+        return zstandard.compress(b"".join(runs))
 
     def unpack(self, answers: Sequence[bytes]) -> pa.ListArray:
         """The ids of every chunk in the answers."""

@@ -4,10 +4,11 @@ import hashlib
 import random
 
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from linetally.llm.pieces import decode, encode, read_model, run_piece_round_trip
+from linetally.llm.pieces import _ChunkTable, decode, encode, read_model, run_piece_round_trip
 from linetally.sources.inline import from_rows
 from tests.llm.support import documents, executed_plan, odd_documents
 from tests.support import given_tables, in_fixed_order, rows_of
@@ -35,6 +36,19 @@ def test_ids_and_decoded_texts_equal_the_librarys(cluster_like, change, block_by
     assert rows_of(encoded) == expected(model, rows())
 
 
+def test_a_full_chunk_table_stops_growing_and_answers_as_before():
+    tight, roomy = _ChunkTable(read_model(), room=2000), _ChunkTable(read_model(), room=2**20)
+    for first in (0, 250, 0):
+        request = zstandard.compress(b"\xff".join(f" word{n}".encode() for n in range(first, first + 500)))
+        assert tight.answer(request) == roomy.answer(request)
+    assert 0 < len(tight.known) < 20 and len(roomy.known) == 750
+
+
+def test_ids_do_not_depend_on_the_room_for_chunks(spark):
+    encoded = encode(documents(spark, rows()), read_model(), round_trip=True, block_bytes=1, table_bytes=1000)
+    assert rows_of(encoded) == expected(read_model(), rows())
+
+
 def test_rows_that_come_in_another_order_at_each_reading(spark):
     def shuffled(batches):
         return (batch.take(random.SystemRandom().sample(range(len(batch)), len(batch))) for batch in batches)
