@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from linetally.llm.bloom import sparse_lookup
 from linetally.llm.corpus import or_empty, read_table
-from linetally.llm.warc_files import CRLF, read_records, record, write_records
+from linetally.llm.warc_files import CRLF, FILE_RECORDS, read_records, record, write_records
 from linetally.operators.joins import lookup
 from linetally.sources.scratch import materialize, output_folder
 
@@ -32,12 +32,14 @@ FROM referring
 """
 
 
-def archive_pages(pages: DataFrame, folder: str, fetched: datetime | None = None) -> None:
+def archive_pages(
+    pages: DataFrame, folder: str, fetched: datetime | None = None, file_records: int = FILE_RECORDS
+) -> None:
     """Write a request, a response or revisit, and a metadata record for each ``(page_id, url, html)``.
 
     Of pages with equal payloads of at least :data:`MIN_REVISIT_BYTES`, the one with the smallest id is the
     response and the others revisit it; null ids come last. The id is kept in the metadata record, and
-    ``fetched``, by default now, is every record's date.
+    ``fetched``, by default now, is every record's date. No file holds more than ``file_records``.
 
     Null html is an empty payload, and a null URL is ``about:blank``. Spaces and control characters in a URL
     become ``%20``. A repeated row is written again under the same record ids. Other columns are ignored.
@@ -53,7 +55,7 @@ def archive_pages(pages: DataFrame, folder: str, fetched: datetime | None = None
         .where(F.col("n") > 1)
     )
     date = (fetched or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    write_records(_transactions(sparse_lookup(rows, originals.drop("n"), "digest"), date), folder)
+    write_records(_transactions(sparse_lookup(rows, originals.drop("n"), "digest"), date), folder, file_records)
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:

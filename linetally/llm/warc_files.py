@@ -14,6 +14,8 @@ from linetally.sources.paths import change_extensions
 ship_with_tasks(__name__)
 
 CRLF = "\r\n"
+# Spark reads no binary file over 2 GB, which leaves these records 70 kB each after compression.
+FILE_RECORDS = 30_000
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP_MAGIC = b"\x1f\x8b"
 _GZIP_FORMAT = 31
@@ -36,9 +38,10 @@ def record(fields: Mapping[str, Column], block: Column) -> Column:
     return F.concat(header.cast("binary"), block, F.lit(_BLANK_LINE))
 
 
-def write_records(records: DataFrame, folder: str) -> None:
-    """Write the binary column ``record`` to a new folder, one ``.warc.gz`` per task and a gzip member per record.
+def write_records(records: DataFrame, folder: str, file_records: int = FILE_RECORDS) -> None:
+    """Write the binary column ``record`` to a new folder of ``.warc.gz`` files, with a gzip member per record.
 
+    A task starts another file after ``file_records``, so what a reader must hold does not grow with the task.
     Spark's text writer does the writing, so a lost or repeated task leaves no stray file. It insists on a
     separator after each row, which here is the zero byte that every member ends with anyway.
     """
@@ -47,7 +50,7 @@ def write_records(records: DataFrame, folder: str) -> None:
         return pa.array([_gzip(item.as_py())[:-1] for item in column], pa.binary())
 
     members = records.select(F.arrow_udf(compress, "binary")("record").cast("string"))
-    members.write.text(folder, compression="none", lineSep="\0")
+    members.write.option("maxRecordsPerFile", file_records).text(folder, compression="none", lineSep="\0")
     change_extensions(records.sparkSession, folder, ".txt", ".warc.gz")
 
 

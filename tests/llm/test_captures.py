@@ -99,3 +99,14 @@ def test_damage_is_reported_after_the_records_before_it(spark, tmp_path):
 def test_an_empty_table(spark, tmp_path):
     archive_pages(from_rows(spark, [], PAGE), f"{tmp_path}/warc")
     assert page_index(read_records(spark, f"{tmp_path}/warc")).isEmpty()
+
+
+def test_a_long_task_writes_several_files_and_captures_span_them(spark, tmp_path):
+    # Made-up pages, all in one task.
+    columns = ["id AS page_id", "concat('http://example.org/', id) AS url", "repeat('x', id) AS html"]
+    archive_pages(spark.range(0, 10, 1, 1).selectExpr(*columns), str(tmp_path / "warc"), file_records=4)
+    records = read_records(spark, str(tmp_path / "warc"))
+    assert sorted(row["count"] for row in records.groupBy("file").count().collect()) == [2, *[4] * 7]
+    assert len(list((tmp_path / "warc").glob("*.warc.gz"))) == 8
+    index = page_index(records).select("page_id", "payload_bytes", "n_requests")
+    assert rows_of(index) == [(n, n, 1) for n in range(10)]
