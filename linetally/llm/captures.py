@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from linetally.llm.bloom import sparse_lookup
 from linetally.llm.corpus import or_empty, read_table
-from linetally.llm.warc_files import CRLF, FILE_RECORDS, read_records, record, write_records
-from linetally.operators.joins import lookup
+from linetally.llm.warc_files import CRLF, FILE_BYTES, read_records, record, write_records
+from linetally.operators.joins import join_many_to_many, lookup
 from linetally.sources.scratch import materialize, output_folder
 
 # Below this size a revisit record would save nothing.
 MIN_REVISIT_BYTES = 100
+# About the most requests and metadata that one row of a capture lists.
+PART_RECORDS = 1024
 # The profile that WARC 1.1 gives to revisits of an identical payload.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -32,14 +34,16 @@ FROM referring
 """
 
 
-def archive_pages(
-    pages: DataFrame, folder: str, fetched: datetime | None = None, file_records: int = FILE_RECORDS
-) -> None:
+class DamagedArchiveError(RuntimeError):
+    """A file is cut short or corrupt, so some of its captures are lost."""
+
+
+def archive_pages(pages: DataFrame, folder: str, fetched: datetime | None = None, file_bytes: int = FILE_BYTES) -> None:
     """Write a request, a response or revisit, and a metadata record for each ``(page_id, url, html)``.
 
     Of pages with equal payloads of at least :data:`MIN_REVISIT_BYTES`, the one with the smallest id is the
     response and the others revisit it; null ids come last. The id is kept in the metadata record, and
-    ``fetched``, by default now, is every record's date. No file holds more than ``file_records``.
+    ``fetched``, by default now, is every record's date. Files are cut at about ``file_bytes``.
 
     Null html is an empty payload, and a null URL is ``about:blank``. Spaces and control characters in a URL
     become ``%20``. A repeated row is written again under the same record ids. Other columns are ignored.
@@ -55,53 +59,55 @@ def archive_pages(
         .where(F.col("n") > 1)
     )
     date = (fetched or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    write_records(_transactions(sparse_lookup(rows, originals.drop("n"), "digest"), date), folder, file_records)
+    write_records(_transactions(sparse_lookup(rows, originals.drop("n"), "digest"), date), folder, file_bytes)
 
 
-def assemble_captures(records: DataFrame) -> DataFrame:
-    """One row per response or revisit: its ``capture_id``, the ``response``, and its ``requests`` and ``metadata``.
+def assemble_captures(records: DataFrame, part_records: int = PART_RECORDS) -> DataFrame:
+    """One row per response or revisit: ``capture_id``, ``part`` 0, the ``response``, ``requests`` and ``metadata``.
 
-    Records are nested whole. One belongs to a capture if it and the response share an identifier, be it
-    their own or one they are concurrent to, so links may point either way. Repeated requests and metadata
-    are listed once, in the order of their ids; those without any response belong to no capture.
+    Records are nested whole. One belongs to a capture if either is concurrent to the other, or if both are
+    concurrent to a third record; of several such captures it joins the one with the smallest id. Repeated
+    requests and metadata are listed once, in the order of their ids; those without any response belong to
+    no capture. The records are read several times, so it pays to store them first.
+
+    A capture with more than ``part_records`` requests and metadata keeps about that many. The others follow
+    in rows with a higher ``part`` and no response, which different tasks gather.
     """
-    identifier = F.explode(F.array_prepend("concurrent_to", F.col("record_id"))).alias("identifier")
     anchors = records.where(F.col("record_type").isin("response", "revisit"))
     responses = anchors.select(F.col("record_id").alias("capture_id"), F.struct("*").alias("response"))
-    names = anchors.select(F.col("record_id").alias("capture_id"), identifier).distinct()
-    companions = records.where(F.col("record_type").isin("request", "metadata"))
-    attached = lookup(companions.select("record_id", F.struct("*").alias("record"), identifier), names, ["identifier"])
+    companions = records.where(F.col("record_type").isin("request", "metadata")).select(F.struct("*").alias("record"))
+    attached = materialize(_attach(companions, responses))
+
+    n_parts = attached.groupBy("capture_id").agg(F.ceil(F.count("*") / part_records).alias("n_parts"))
+    measured = sparse_lookup(attached, n_parts.where(F.col("n_parts") > 1), "capture_id")
+    part = F.zeroifnull(F.pmod(F.xxhash64(_identity()), "n_parts")).cast("int").alias("part")
 
     def listed(record_type: str) -> Column:
         return F.sort_array(F.collect_list(F.when(F.col("record.record_type") == record_type, F.col("record"))))
 
-    lists = (
-        attached.dropDuplicates(["capture_id", "record_id"])
-        .groupBy("capture_id")
-        .agg(listed("request").alias("requests"), listed("metadata").alias("metadata"))
+    kinds = {"requests": "request", "metadata": "metadata"}
+    lists = measured.groupBy("capture_id", part).agg(*[listed(kind).alias(name) for name, kind in kinds.items()])
+    filled = [F.coalesce(name, F.array()).alias(name) for name in kinds]
+    return (
+        lookup(responses, lists.where(F.col("part") == 0), ["capture_id"], "left")
+        .select("capture_id", F.lit(0).alias("part"), "response", *filled)
+        .unionByName(lists.where(F.col("part") > 0), allowMissingColumns=True)
     )
-    filled = {name: F.coalesce(name, F.array()) for name in ("requests", "metadata")}
-    return lookup(responses, lists, ["capture_id"], "left").withColumns(filled)
 
 
-def page_index(records: DataFrame) -> DataFrame:
+def page_index(records: DataFrame, part_records: int = PART_RECORDS) -> DataFrame:
     """Per capture: ``page_id, payload_bytes, payload_digest, record_type, refers_to, url, n_requests``.
 
-    A revisit has the size, digest and page id of the response it refers to, or nulls if that is missing.
-    Page payloads are dropped as they are read, and never shuffled.
+    The page id is the smallest that the capture's metadata states. A revisit has the size, digest and page
+    id of the response it refers to, or nulls if that is missing. Page payloads are dropped as they are read,
+    and never shuffled. Damage is an error; to index what survived, leave out the rows that have ``damage``.
     """
     small_payload = F.when(F.col("record_type") == "metadata", F.col("payload"))
-    captures = assemble_captures(materialize(records.drop("http_header", "file").withColumn("payload", small_payload)))
-    notes = F.array_join(F.col("metadata.payload").cast("array<string>"), "")
-    pages = materialize(
-        captures.select(
-            "capture_id",
-            F.regexp_extract(notes, r"(?m)^page-id: (-?\d+)", 1).try_cast("bigint").alias("page_id"),
-            *[f"response.{name}" for name in ("payload_bytes", "payload_digest", "record_type", "refers_to")],
-            F.col("response.target_uri").alias("url"),
-            F.size("requests").alias("n_requests"),
-        )
-    )
+    only_if_needed = {"payload": small_payload, "damage": F.concat("file", F.lit(": "), "damage")}
+    stored = materialize(records.withColumns(only_if_needed).drop("http_header", "file"))
+    if damaged := stored.select("damage").dropna().first():
+        raise DamagedArchiveError(damaged.damage)
+    pages = _pages(assemble_captures(stored.drop("damage"), part_records))
     responses = pages.where(F.col("record_type") == "response")
     originals = responses.select("capture_id", F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest")
     own = ["page_id", "record_type", "url", "n_requests"]
@@ -118,6 +124,46 @@ def run_archive_round_trip(spark: SparkSession, data_dir: str, output_dir: str |
     return page_index(read_records(spark, folder))
 
 
+def _identity() -> Column:
+    """What the copies of a nested ``record`` share. The digest tells records without an id apart."""
+    return F.struct("record.record_id", "record.payload_digest")
+
+
+def _attach(companions: DataFrame, responses: DataFrame) -> DataFrame:
+    """The distinct ``(capture_id, record)``. Each stated link adds one at most, however many name the same record."""
+    stated = materialize(responses.select("capture_id", F.explode("response.concurrent_to").alias("named")).distinct())
+    own_first = F.struct(F.col("capture_id") != F.col("named"), "capture_id")
+    claims = stated.union(responses.select("capture_id", "capture_id"))
+    owners = claims.groupBy("named").agg(F.min(own_first)["capture_id"].alias("capture_id"))
+    naming = lookup(companions.withColumn("named", F.explode("record.concurrent_to")), owners, ["named"])
+    named = join_many_to_many(companions.withColumn("named", F.col("record.record_id")), stated, ["named"])
+    links = naming.unionByName(named).withColumn("identity", _identity())
+    return links.dropDuplicates(["capture_id", "identity"]).select("capture_id", "record")
+
+
+def _pages(captures: DataFrame) -> DataFrame:
+    """A flat row per response or revisit, with the ``page_id`` and ``n_requests`` of all its parts."""
+    notes = F.array_join(F.col("metadata.payload").cast("array<string>"), CRLF)
+    stated_ids = F.regexp_extract_all(notes, F.lit(r"(?m)^page-id: (-?\d+)")).try_cast("array<bigint>")
+    parts = materialize(
+        captures.select(
+            "capture_id",
+            "part",
+            F.array_min(stated_ids).alias("page_id"),
+            *[f"response.{name}" for name in ("payload_bytes", "payload_digest", "record_type", "refers_to")],
+            F.col("response.target_uri").alias("url"),
+            F.size("requests").alias("n_requests"),
+        )
+    )
+    further = parts.where(F.col("part") > 0).groupBy("capture_id")
+    totals = further.agg(F.min("page_id").alias("further_id"), F.sum("n_requests").alias("further_requests"))
+    whole = {
+        "page_id": F.least("page_id", "further_id"),
+        "n_requests": F.col("n_requests") + F.zeroifnull("further_requests"),
+    }
+    return sparse_lookup(parts.where(F.col("part") == 0), totals, "capture_id").withColumns(whole)
+
+
 def _transactions(rows: DataFrame, date: str) -> DataFrame:
     """The three records of every page, in a row."""
 

@@ -2,7 +2,8 @@
 
 import re
 import zlib
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,9 +14,12 @@ from linetally.sources.paths import change_extensions
 
 ship_with_tasks(__name__)
 
+T = TypeVar("T")
+
 CRLF = "\r\n"
-# Spark reads no binary file over 2 GB, which leaves these records 70 kB each after compression.
-FILE_RECORDS = 30_000
+FILE_BYTES = 64 * 2**20
+# Spark can cut files only by their number of rows, so records are written in bundles of like size.
+_BUNDLES_PER_FILE = 16
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP_MAGIC = b"\x1f\x8b"
 _GZIP_FORMAT = 31
@@ -38,19 +42,21 @@ def record(fields: Mapping[str, Column], block: Column) -> Column:
     return F.concat(header.cast("binary"), block, F.lit(_BLANK_LINE))
 
 
-def write_records(records: DataFrame, folder: str, file_records: int = FILE_RECORDS) -> None:
+def write_records(records: DataFrame, folder: str, file_bytes: int = FILE_BYTES) -> None:
     """Write the binary column ``record`` to a new folder of ``.warc.gz`` files, with a gzip member per record.
 
-    A task starts another file after ``file_records``, so what a reader must hold does not grow with the task.
+    No file exceeds ``file_bytes``, unless it has records that are each over a sixteenth of that when compressed.
     Spark's text writer does the writing, so a lost or repeated task leaves no stray file. It insists on a
     separator after each row, which here is the zero byte that every member ends with anyway.
     """
 
-    def compress(column: pa.Array) -> pa.Array:
-        return pa.array([_gzip(item.as_py())[:-1] for item in column], pa.binary())
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        members = (_gzip(item.as_py()) for batch in batches for item in batch["record"])
+        for bundle in _bundles(members, len, file_bytes // _BUNDLES_PER_FILE):
+            yield pa.record_batch({"bundle": [b"".join(bundle)[:-1]]})
 
-    members = records.select(F.arrow_udf(compress, "binary")("record").cast("string"))
-    members.write.option("maxRecordsPerFile", file_records).text(folder, compression="none", lineSep="\0")
+    bundles = records.select("record").mapInArrow(compress, "bundle binary").select(F.col("bundle").cast("string"))
+    bundles.write.option("maxRecordsPerFile", _BUNDLES_PER_FILE).text(folder, compression="none", lineSep="\0")
     change_extensions(records.sparkSession, folder, ".txt", ".warc.gz")
 
 
@@ -92,23 +98,28 @@ def _gzip(data: bytes) -> bytes:
     return b"".join(zlib.compress(data[start : start + _MEMBER_BYTES], _GZIP_LEVEL, _GZIP_FORMAT) for start in starts)
 
 
-def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def as_batch(rows: list[tuple], path: pa.Scalar) -> pa.RecordBatch:
-        columns = map(pa.array, zip(*rows), [pa.string(), pa.string(), pa.binary(), pa.string()])
-        names = ["header", "http_header", "payload", "damage", "file"]
-        return pa.record_batch([*columns, pa.repeat(path, len(rows))], names)
+def _bundles(items: Iterable[T], size_of: Callable[[T], int], limit: int) -> Iterator[list[T]]:
+    """Consecutive items in lists of at most ``limit`` bytes. A larger item stands alone."""
+    held, total = [], 0
+    for item in items:
+        size = size_of(item)
+        if held and total + size > limit:
+            yield held
+            held, total = [], 0
+        held.append(item)
+        total += size
+    if held:
+        yield held
 
+
+def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = ["header", "http_header", "payload", "damage", "file"]
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
-            rows, size = [], 0
-            for row in _parse(memoryview(content.as_buffer()).cast("B")):
-                if size >= _BATCH_BYTES:
-                    yield as_batch(rows, path)
-                    rows, size = [], 0
-                rows.append(row)
-                size += sum(map(len, filter(None, row)))
-            if rows:
-                yield as_batch(rows, path)
+            parsed = _parse(memoryview(content.as_buffer()).cast("B"))
+            for rows in _bundles(parsed, lambda row: sum(map(len, filter(None, row))), _BATCH_BYTES):
+                columns = map(pa.array, zip(*rows), [pa.string(), pa.string(), pa.binary(), pa.string()])
+                yield pa.record_batch([*columns, pa.repeat(path, len(rows))], names)
 
 
 def _parse(content: memoryview) -> Iterator[tuple[str | None, str | None, bytes | None, str | None]]:

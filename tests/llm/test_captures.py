@@ -9,6 +9,7 @@ import pytest
 
 from linetally.llm.captures import (
     PAGE_RECORDS_SQL,
+    DamagedArchiveError,
     archive_pages,
     assemble_captures,
     page_index,
@@ -84,6 +85,30 @@ def test_captures_are_assembled_across_files_whichever_way_the_links_point(clust
     ]
 
 
+def test_a_crowded_capture_comes_in_parts_and_loses_no_record(spark, tmp_path):
+    # A made-up fetch with far more requests and notes than any real one has.
+    records = [record("response", "hot"), record("response", "calm"), record("request", "q", "calm")]
+    records += [record("request", f"q{n}", "hot") for n in range(300)] * 2
+    records += [record("metadata", f"m{n}", "hot", block=b"page-id: %d" % n) for n in range(7, 107)]
+    (tmp_path / "1.warc").write_bytes(b"".join(records))
+    read = read_records(spark, str(tmp_path))
+    calm, *hot = assemble_captures(read, part_records=50).orderBy("capture_id", "part").collect()
+    assert (calm.part, len(calm.requests)) == (0, 1)
+    assert [(row.part, row.response is not None) for row in hot] == [(part, part == 0) for part in range(8)]
+    listed = [[item.record_id for item in row.requests + row.metadata] for row in hot]
+    assert max(map(len, listed)) < 100 and sum(map(len, listed)) == len(set().union(*listed)) == 400
+    assert rows_of(page_index(read, 50).select("page_id", "n_requests")) == in_fixed_order([(None, 1), (7, 300)])
+
+
+def test_records_that_all_name_the_same_one_are_not_paired_with_each_other(cluster_like, tmp_path):
+    # Made-up records of a writer that ties a whole crawl to its first request.
+    records = [record(kind, f"{kind}{n}", "first") for kind in ("response", "metadata") for n in range(40)]
+    (tmp_path / "1.warc").write_bytes(b"".join([record("request", "first"), *records]))
+    captures = assemble_captures(read_records(cluster_like, str(tmp_path)))
+    found = captures.selectExpr("capture_id", "requests.record_id", "size(metadata)")
+    assert rows_of(found) == in_fixed_order((f"<response{n}>", ["<first>"], 0 if n else 40) for n in range(40))
+
+
 def test_damage_is_reported_after_the_records_before_it(spark, tmp_path):
     # These files are corrupted on purpose.
     good = record("response", "a", block=b"body")
@@ -94,6 +119,8 @@ def test_damage_is_reported_after_the_records_before_it(spark, tmp_path):
     rows = read_records(spark, str(tmp_path)).collect()
     found = [(row.file.rsplit("/", 1)[1], row.payload, bool(row.damage)) for row in rows]
     assert in_fixed_order(found) == [row for name in files for row in [(name, None, True), (name, b"body", False)]]
+    with pytest.raises(DamagedArchiveError, match="short: the last record is cut short"):
+        page_index(read_records(spark, str(tmp_path / "short")))
 
 
 def test_an_empty_table(spark, tmp_path):
@@ -101,12 +128,12 @@ def test_an_empty_table(spark, tmp_path):
     assert page_index(read_records(spark, f"{tmp_path}/warc")).isEmpty()
 
 
-def test_a_long_task_writes_several_files_and_captures_span_them(spark, tmp_path):
-    # Made-up pages, all in one task.
-    columns = ["id AS page_id", "concat('http://example.org/', id) AS url", "repeat('x', id) AS html"]
-    archive_pages(spark.range(0, 10, 1, 1).selectExpr(*columns), str(tmp_path / "warc"), file_records=4)
-    records = read_records(spark, str(tmp_path / "warc"))
-    assert sorted(row["count"] for row in records.groupBy("file").count().collect()) == [2, *[4] * 7]
-    assert len(list((tmp_path / "warc").glob("*.warc.gz"))) == 8
-    index = page_index(records).select("page_id", "payload_bytes", "n_requests")
-    assert rows_of(index) == [(n, n, 1) for n in range(10)]
+def test_a_long_task_writes_files_of_bounded_size_and_captures_span_them(spark, tmp_path):
+    # Made-up pages of very different sizes, all in one task.
+    pick = random.Random(3)
+    pages = [(n, f"http://a.test/{n}", pick.randbytes(pick.choice([0, 20, 1500])).hex()) for n in range(200)]
+    archive_pages(from_rows(spark, pages, PAGE).coalesce(1), str(tmp_path / "warc"), file_bytes=40_000)
+    sizes = sorted(path.stat().st_size for path in (tmp_path / "warc").glob("*.warc.gz"))
+    assert len(sizes) > 5 and 20_000 < sizes[1] and sizes[-1] <= 40_000
+    index = page_index(read_records(spark, str(tmp_path / "warc"))).select("page_id", "payload_bytes", "n_requests")
+    assert rows_of(index) == in_fixed_order((n, len(html), 1) for n, _, html in pages)
