@@ -1,8 +1,8 @@
 """Exact top-k search by inner product, with one KD-tree per shard (Friedman, Bentley and Finkel, 1977).
 
-Rows are dealt to shards by a hash that includes their id, so copies of one vector do not pile up. A
-query first searches one shard. The k-th score found there travels with it to all other shards, where it
-prunes every box that cannot beat it. Scores are exact 64-bit integers.
+Equal rows are one point with a count. Points are dealt to shards by a hash that includes their id, so
+copies of one vector do not pile up. A query first searches one shard. The k-th score found there travels
+with it to all other shards, where it prunes every box that cannot beat it. Scores are exact 64-bit integers.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from linetally.llm.arrays import unroll
 from linetally.llm.corpus import read_table
 from linetally.operators.ranking import top_per_group
+from linetally.operators.skew import repeat_rows
 from linetally.operators.tasks import ship_with_tasks
 from linetally.sources.scratch import materialize
 
@@ -30,6 +31,8 @@ _MAX_SQUARED_NORM = 9.2e18
 # Bounds are computed in floating point, and raised by this share of their terms to cover its rounding.
 _ROUNDING = 1e-11
 _WORST = (-math.inf, -math.inf)
+# What a shard reports for each vector found: the query's number, id and copies, then the vector's id and score.
+_FOUND = ["query", "query_id", "copies", "vec_id", "score"]
 
 
 @dataclass(frozen=True)
@@ -52,13 +55,14 @@ def quantized(embedding: Column | str, scale: int) -> Column:
 def build_index(vectors: DataFrame, shard_rows: int = 32_768, leaf_rows: int = 256) -> VectorIndex:
     """Index every ``(vec_id, vector)`` of integers, in shards of about ``shard_rows`` at most.
 
-    Rows with a null id, a null vector or a null component take no part, and equal rows count once.
+    Rows with a null id, a null vector or a null component take no part, and repeated rows each count.
     Shorter vectors are padded with zeros. Components so large that a score could overflow are an error.
     """
     n_shards = max(vectors.sparkSession.sparkContext.defaultParallelism, math.ceil(vectors.count() / shard_rows))
 
     def build(shard: pa.Table) -> pa.Table:
-        tree = _KdTree.over(shard["vec_id"].to_numpy(), _as_matrix(shard["vector"]), leaf_rows)
+        ids, copies = shard["vec_id"].to_numpy(), shard["copies"].to_numpy()
+        tree = _KdTree.over(ids, copies, _as_matrix(shard["vector"]), leaf_rows)
         return pa.table({"shard": shard["shard"][:1], **{name: [array.ravel()] for name, array in vars(tree).items()}})
 
     schema = ", ".join(["shard bigint", *[f"{field.name} array<bigint>" for field in fields(_KdTree)]])
@@ -69,9 +73,10 @@ def build_index(vectors: DataFrame, shard_rows: int = 32_768, leaf_rows: int = 2
 def top_inner_products(index: VectorIndex, queries: DataFrame, k: int, block_rows: int = 4096) -> DataFrame:
     """``query_id, rank, vec_id, score``: each query's ``k`` highest inner products, or all if there are fewer.
 
-    Queries are ``(vec_id, vector)`` under the rules of :func:`build_index`. Ties go to the smaller
-    ``vec_id``, and rows with the query's own id are left out. One task holds one tree and one block of
-    about ``block_rows`` queries. Other columns are ignored; without queries or vectors there are no rows.
+    Queries are ``(vec_id, vector)`` under the rules of :func:`build_index`, so a repeated query is answered
+    each time. Ties go to the smaller ``vec_id``, and rows with the query's own id are left out. One task
+    holds one tree and one block of about ``block_rows`` queries. Other columns are ignored; without queries
+    or vectors there are no rows.
     """
     numbered = materialize(_usable(queries).withColumn("query", F.monotonically_increasing_id()))
     n_blocks = math.ceil((numbered.count() + 1) / block_rows)
@@ -87,7 +92,7 @@ def top_inner_products(index: VectorIndex, queries: DataFrame, k: int, block_row
     away = homed.join(bars, "query", "left").withColumn("shard", every_shard).where(F.col("shard") != F.col("home"))
     found = first.unionByName(_search_shards(index, away, k, n_blocks))
     ranked = top_per_group(found, ["query"], [F.desc("score"), "vec_id"], k, "rank")
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    return repeat_rows(ranked.select("query_id", "rank", "vec_id", "score", "copies"), "copies")
 
 
 def run_inner_product_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +104,7 @@ def run_inner_product_neighbours(spark: SparkSession, data_dir: str) -> DataFram
 def _usable(vectors: DataFrame) -> DataFrame:
     complete = F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull())
     typed = [F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>")]
-    return vectors.where(complete).select(*typed).distinct()
+    return vectors.where(complete).select(*typed).groupBy("vec_id", "vector").agg(F.count("*").alias("copies"))
 
 
 def _search_shards(index: VectorIndex, visits: DataFrame, k: int, n_blocks: int) -> DataFrame:
@@ -110,15 +115,16 @@ def _search_shards(index: VectorIndex, visits: DataFrame, k: int, n_blocks: int)
         if len(stored) and len(block):
             tree = _KdTree.from_row(stored)
             vectors = _as_matrix(block["vector"], tree.points.shape[1])
-            for visit, vector in zip(block.select(["query", "vec_id", "bar"]).to_pylist(), vectors):
-                best = tree.search(vector, visit["vec_id"], k, tuple(visit["bar"].values()) if visit["bar"] else _WORST)
-                found += [(visit["query"], visit["vec_id"], ~preference, score) for score, preference in best]
-        return pa.table(list(np.array(found, np.int64).reshape(-1, 4).T), ["query", "query_id", "vec_id", "score"])
+            for visit, vector in zip(block.select(["query", "vec_id", "copies", "bar"]).to_pylist(), vectors):
+                *asker, bar = visit.values()
+                best = tree.search(vector, visit["vec_id"], k, tuple(bar.values()) if bar else _WORST)
+                found += [(*asker, ~preference, score) for score, preference in best]
+        return pa.table(list(np.array(found, np.int64).reshape(-1, len(_FOUND)).T), _FOUND)
 
     every_block = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n_blocks - 1)))
     trees = index.trees.withColumn("block", every_block).groupBy("shard", "block")
     blocks = visits.withColumn("block", F.pmod(F.xxhash64("query"), F.lit(n_blocks))).groupBy("shard", "block")
-    return trees.cogroup(blocks).applyInArrow(search, "query bigint, query_id bigint, vec_id bigint, score bigint")
+    return trees.cogroup(blocks).applyInArrow(search, ", ".join(f"{name} bigint" for name in _FOUND))
 
 
 @dataclass(frozen=True)
@@ -130,6 +136,7 @@ class _KdTree:
     """
 
     ids: np.ndarray
+    copies: np.ndarray
     points: np.ndarray
     cuts: np.ndarray
     low: np.ndarray
@@ -138,7 +145,7 @@ class _KdTree:
     min_id: np.ndarray
 
     @classmethod
-    def over(cls, ids: np.ndarray, points: np.ndarray, leaf_rows: int) -> _KdTree:
+    def over(cls, ids: np.ndarray, copies: np.ndarray, points: np.ndarray, leaf_rows: int) -> _KdTree:
         """Split at the median of the widest dimension until no leaf has over ``leaf_rows`` points."""
         n_leaves = 1 << ((len(ids) - 1) // max(leaf_rows, 2)).bit_length()
         members = [np.arange(len(ids))]
@@ -150,7 +157,8 @@ class _KdTree:
         leaves = members[n_leaves - 1 :]
         order, norms = np.concatenate(leaves), (points * points).sum(axis=1)
         summaries = [(points[m].min(axis=0), points[m].max(axis=0), norms[m].max(), ids[m].min()) for m in members]
-        return cls(ids[order], points[order], np.cumsum([0, *map(len, leaves)]), *map(np.array, zip(*summaries)))
+        cuts = np.cumsum([0, *map(len, leaves)])
+        return cls(ids[order], copies[order], points[order], cuts, *map(np.array, zip(*summaries)))
 
     @classmethod
     def from_row(cls, stored: pa.Table) -> _KdTree:
@@ -184,7 +192,8 @@ class _KdTree:
             leaf = slice(cuts[node - first_leaf], cuts[node - first_leaf + 1])
             scores = self.points[leaf] @ query
             if scores.max() >= bar[0]:
-                rivals = (scores >= bar[0]) & (self.ids[leaf] != own_id)
+                rivals = np.flatnonzero((scores >= bar[0]) & (self.ids[leaf] != own_id))
+                rivals = np.repeat(rivals, np.minimum(self.copies[leaf][rivals], k))
                 pairs = zip(scores[rivals].tolist(), (~self.ids[leaf][rivals]).tolist())
                 best = sorted([*best, *(pair for pair in pairs if pair > bar)], reverse=True)[:k]
                 bar = best[-1] if len(best) == k else bar

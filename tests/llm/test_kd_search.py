@@ -13,7 +13,7 @@ from tests.support import given_tables, rows_of
 
 
 def brute_force(rows, every, k):
-    usable = {(key, tuple(vector)) for key, vector in rows if None not in (key, vector, *(vector or ()))}
+    usable = [(key, vector) for key, vector in rows if None not in (key, vector, *(vector or ()))]
     found = []
     for query_id, query in (row for row in usable if row[0] % every == 0):
         ranked = sorted((-sum(a * b for a, b in zip(query, vector)), key) for key, vector in usable if key != query_id)
@@ -31,7 +31,7 @@ def search(spark, rows, every, k):
 def test_results_equal_brute_force_with_ties_copies_and_odd_rows(cluster_like, dimensions, spread):
     pick = random.Random(dimensions)
     rows = [(key, [pick.randint(-spread, spread) for _ in range(dimensions)]) for key in range(-300, 400)]
-    rows += [(key, rows[0][1]) for key in range(400, 750)] + rows[:30]
+    rows += [(key, rows[0][1]) for key in range(400, 750)] + rows[:30] + rows[40:42] * 200
     rows += [(800, None), (810, [1, None]), (820, []), (830, [5]), (830, [-5]), (840, [1] * 30), (None, [9, 9])]
     rows += [(-(2**63), rows[0][1]), (2**63 - 1, [spread] * dimensions)]
     assert search(cluster_like, rows, every=10, k=5) == brute_force(rows, every=10, k=5)
