@@ -9,8 +9,8 @@ model is trained to write, and one top-level ``for`` over the messages. A ``-``
 strips the white space beside it. Expressions are written as in Python, but only literals, comparisons,
 ``and``/``or``/``not``, ``+``, ``-``, ``%`` on integers, ``x if c else y``, the given constants and functions,
 a message's ``role`` and ``content``, and ``loop.index0``, ``index``, ``first``, ``last`` and ``length`` are
-understood. All names are resolved while compiling, so a template can reach no Python object, and its
-output is linear in the conversation.
+understood. ``x | f`` is ``f(x)`` and binds tighter than ``+``. All names are resolved while compiling, so a
+template can reach no Python object, and its output is linear in the conversation.
 """
 
 from __future__ import annotations
@@ -42,6 +42,7 @@ _OPERATORS = {
     ast.In: lambda item, items: item in items,
     ast.NotIn: lambda item, items: item not in items,
 }
+_STRING_OR_BAR = re.compile(r"""('(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*")|\|""", re.DOTALL)
 _TAG = re.compile(
     r"""
     \{\# .*? \#\}
@@ -132,7 +133,11 @@ def compile_template(source: str, bindings: Mapping[str, Any]) -> Renderer:
     What precedes the loop goes with a conversation's first turn and what follows it with the last, so the
     outputs for the parts of a conversation add up to the output for all of it.
     """
-    head, body, tail = (_writer(fold(block)) for block in parse(source, bindings))
+    blocks = parse(source, bindings)
+    try:
+        head, body, tail = (_writer(fold(block)) for block in blocks)
+    except (TypeError, ArithmeticError) as error:
+        raise TemplateError(f"a constant expression cannot be computed: {error}") from error
 
     def render(turns: Sequence[Turn]) -> Output:
         output = Output()
@@ -242,6 +247,8 @@ def _expression(source: str, names: Mapping[str, Any]) -> Node:
                 return Call(lambda *values: values, [convert(item) for item in items])
             case ast.Call(ast.Name(name), [argument], []) if callable(names.get(name)):
                 return Call(names[name], [convert(argument)])
+            case ast.BinOp(argument, ast.MatMult(), ast.Name(name)) if callable(names.get(name)):
+                return Call(names[name], [convert(argument)])
             case ast.UnaryOp(op, operand) if type(op) in _OPERATORS:
                 return Call(_OPERATORS[type(op)], [convert(operand)])
             case ast.BinOp(left, op, right) | ast.Compare(left, [op], [right]) if type(op) in _OPERATORS:
@@ -253,8 +260,10 @@ def _expression(source: str, names: Mapping[str, Any]) -> Node:
                 return Choice(convert(test), convert(yes), convert(no))
         raise TemplateError(f"{ast.unparse(node)} is not part of the template language")
 
+    # Python's "|" binds too loosely for a filter; its "@" binds as a filter should.
+    rewritten = _STRING_OR_BAR.sub(lambda found: found[1] or "@", source)
     try:
-        return convert(ast.parse(f"({source})", mode="eval").body)
+        return convert(ast.parse(f"({rewritten})", mode="eval").body)
     except SyntaxError as error:
         raise TemplateError(f"{source.strip()!r} is not an expression") from error
 

@@ -22,6 +22,7 @@ def render(source, turns=TURNS):
     "body, text",
     [
         ("{{ trim(m['content']) }}|", "Be brief.|{{ bos }}?|😀 Yes|"),
+        ("{{ ' |' + m.content | trim | upper + 'x' }}", " |BE BRIEF.x |{{ BOS }}?x |😀 YESx"),
         ("{{ loop.index }}/{{ loop.length - 1 }}{{ '' if loop.last else ',' }}", "1/2,2/2,3/2"),
         ("{% if loop.first %}A{% elif loop.index0 % 2 == 1 %}B{% else %}C{% endif %}", "ABC"),
         ("{% if m.role not in ['user'] and not loop.first or verbose %}{{ upper(m.role) }}{% endif %}", "ASSISTANT"),
@@ -50,6 +51,7 @@ def test_constants_are_folded_and_dead_branches_dropped():
         *[loop("{{ %s }}" % code) for code in ("m.__class__", "m.role.upper()", "open('f')", "trim", "m", "9 ** 9")],
         *[loop("{{ %s }}" % code) for code in ("[x for x in 'a']", "lambda: 0", "'a' * 9", "f'{m}'", "1 +", "missing")],
         *[loop("{% if true %}"), loop("{% include 'x' %}"), loop(loop("")), loop("{{ bos"), "{{ m.role }}" + loop("")],
+        *[loop("{{ %s }}" % code) for code in ("m.role | open", "m.role | bos", "1 | 2", "bos + 1", "1 % 0")],
         *["no loop", "{% for m in bos %}{% endfor %}"],
     ],
 )
