@@ -24,17 +24,16 @@ BLANKED_IN = {
 }
 TABLES = (*DELETED_FROM, *BLANKED_IN)
 
-_AS_GIVEN, _ERASED = 0, 1
-
 
 class IncompleteErasureError(RuntimeError):
     """A table that was written without the erased clients still names one when read back."""
 
 
 class ClientErasure:
-    """One erasure, on copies of the :data:`TABLES` in ``output_dir/tables``.
+    """Successive erasures, on copies of the :data:`TABLES` in ``output_dir/tables``.
 
-    The clients are fixed in a list before any table changes, so a stopped erasure resumes for the same
+    Erasure n turns version n of every table into version n + 1, and is recorded in ``audit/erasure=n``.
+    Its clients are fixed in a list before any table changes, so a stopped erasure resumes for the same
     ones even when their movements are gone. Each table is written anew, checked and accounted for before
     its old version is emptied. The list is emptied last.
     """
@@ -47,47 +46,69 @@ class ClientErasure:
         self._clients = SnapshotTable(spark, f"{output_dir}/pending_clients", "id_cliente bigint")
 
     def start_from(self, tables: Tables) -> None:
-        """Store copies of the tables that are not stored yet."""
-        missing = {name: table for name, table in self._tables.items() if table.next_version() == _AS_GIVEN}
-        copies = [partial(table.publish, tables.read(name), _AS_GIVEN) for name, table in missing.items()]
-        concurrently(self._spark, copies)
-
-    def erase(self) -> DataFrame:
-        """Erase the clients whose last movement is a cancellation; return the audit record, which names none."""
-        if self._clients.next_version() == _AS_GIVEN:
-            self._clients.publish(deciding_movements(self.read(schemas.MOVEMENTS)).where("cancelled"), _AS_GIVEN)
+        """Store copies of the tables that are not stored yet. From then on the copies are the authority."""
+        missing = {name: table for name, table in self._tables.items() if table.next_version() == 0}
+        concurrently(self._spark, [partial(table.publish, tables.read(name), 0) for name, table in missing.items()])
+
+    def erase(self, movements: DataFrame) -> DataFrame:
+        """Erase the clients whose last movement, stored or given, is a cancellation.
+
+        A stopped erasure is finished first. Another follows only if the tables still name a cancelled
+        client. Returns the audit record of the latest one, which names nobody.
+        """
+        # The list has no finished version while it is being emptied; the tables then tell the number.
+        begun = max(self._clients.next_version(), self._tables[schemas.CLIENTS].next_version() - 1)
         with scratch_scope(self._spark):
-            concurrently(self._spark, [partial(self._erase_from, name) for name in TABLES])
-        self._clients.clear(_AS_GIVEN)
-        audit = self._spark.read.parquet(self._audit)
+            if begun:
+                self._carry_out(begun - 1)
+            known = self.read(schemas.MOVEMENTS).unionByName(movements, allowMissingColumns=True)
+            cancelled = materialize(deciding_movements(known).where("cancelled").select("id_cliente"))
+            searches = [partial(self._names_any, name, cancelled) for name in TABLES]
+            if not begun or any(concurrently(self._spark, searches)):
+                self._clients.publish(cancelled, begun)
+                self._carry_out(begun)
+                begun += 1
+        audit = self._spark.read.parquet(f"{self._audit}/erasure={begun - 1}")
         return audit.select("table_name", "n_before", "n_deleted", "n_blanked", "n_after", "n_clients_after")
 
     def read(self, name: str) -> DataFrame:
         """One of the stored tables as it stands."""
         return self._tables[name].read()
 
-    def _erase_from(self, name: str) -> None:
-        table, record = self._tables[name], f"{self._audit}/table_name={name}"
+    def _carry_out(self, number: int) -> None:
+        concurrently(self._spark, [partial(self._erase_from, name, number) for name in TABLES])
+        self._clients.clear(number)
+
+    def _erase_from(self, name: str, number: int) -> None:
+        table, record = self._tables[name], f"{self._audit}/erasure={number}/table_name={name}"
         if not paths.exists(self._spark, f"{record}/{COMPLETE}"):
-            flagged, affected = self._flag(name, table.written_in(_AS_GIVEN)), F.col("affected")
-            if name in DELETED_FROM:
-                table.publish(flagged.where(~affected), _ERASED)
-            else:
-                table.publish(flagged.withColumn(BLANKED_IN[name], F.when(~affected, F.col(BLANKED_IN[name]))), _ERASED)
-            if not self._flag(name, table.read()).where(affected).isEmpty():
+            clients = self._clients.written_in(number)
+            table.publish(_without(name, table.written_in(number), clients), number + 1)
+            if self._names_any(name, clients):
                 raise IncompleteErasureError(f"{name} still names an erased client")
-            replace_table(_account(name, table.written_in(_AS_GIVEN), table.read()), record)
-        table.clear(_AS_GIVEN)
+            replace_table(_account(name, table.written_in(number), table.read()), record)
+        table.clear(number)
+
+    def _names_any(self, name: str, clients: DataFrame) -> bool:
+        return not _flag(name, self.read(name), clients).where("affected").isEmpty()
+
+
+def _without(name: str, rows: DataFrame, clients: DataFrame) -> DataFrame:
+    """A table's rows with those that name one of the clients deleted or blanked."""
+    flagged, unaffected = _flag(name, rows, clients), ~F.col("affected")
+    if name in DELETED_FROM:
+        return flagged.where(unaffected)
+    return flagged.withColumn(BLANKED_IN[name], F.when(unaffected, F.col(BLANKED_IN[name])))
+
 
-    def _flag(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add ``affected``. A text is, if any whole run of digits in it reads as an erased id."""
-        clients = self._clients.read()
-        if "id_cliente" in rows.columns:
-            return flag_matches(rows, clients, ["id_cliente"], "affected")
-        row_id, runs = rows.columns[0], F.regexp_extract_all(BLANKED_IN[name], F.lit("[0-9]+"), 0)
-        numbers = rows.select(row_id, F.explode(F.array_distinct(runs.try_cast("array<bigint>"))).alias("id_cliente"))
-        mentions = materialize(lookup(numbers, clients, ["id_cliente"], "left_semi").select(row_id))
-        return flag_matches(rows, mentions, [row_id], "affected")
+def _flag(name: str, rows: DataFrame, clients: DataFrame) -> DataFrame:
+    """Add ``affected``. A text is, if any whole run of digits in it reads as one of the clients' ids."""
+    if "id_cliente" in rows.columns:
+        return flag_matches(rows, clients, ["id_cliente"], "affected")
+    row_id, runs = rows.columns[0], F.regexp_extract_all(BLANKED_IN[name], F.lit("[0-9]+"), 0)
+    numbers = rows.select(row_id, F.explode(F.array_distinct(runs.try_cast("array<bigint>"))).alias("id_cliente"))
+    mentions = materialize(lookup(numbers, clients, ["id_cliente"], "left_semi").select(row_id))
+    return flag_matches(rows, mentions, [row_id], "affected")
 
 
 def _account(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
@@ -106,6 +127,7 @@ def _account(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
 
 def run_cancelled_client_erasure(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Erase cancelled clients from stored copies of the tables and feeds, and account for every row."""
+    tables = Tables.in_folder(spark, data_dir)
     erasure = ClientErasure(spark, output_folder(spark, output_dir, "erasure"))
-    erasure.start_from(Tables.in_folder(spark, data_dir))
-    return erasure.erase()
+    erasure.start_from(tables)
+    return erasure.erase(tables.movements)

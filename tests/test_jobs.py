@@ -1,7 +1,7 @@
 """What the batch jobs store, and that stopping, repeating or splitting them changes nothing."""
 
 import json
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
@@ -274,6 +274,20 @@ def test_a_stopped_erasure_finishes_and_leaves_no_trace_of_the_clients(spark, aw
     assert erased and reader.parquet(str(tmp_path)).where(F.col("id_cliente").isin(erased) | mentioned).isEmpty()
 
 
+def test_a_later_cancellation_is_erased_from_the_same_folder(spark, tmp_path_factory, tmp_path):
+    # Three made-up clients, who cancel one after another.
+    clients = [(client, f"client {client}", *[None] * 4) for client in (1, 2, 3)]
+    cancellations = [(client, client, "baja", datetime(2024, 8, client), *[None] * 5) for client in (1, 2, 3)]
+    for so_far in (1, 2):
+        given = {schemas.CLIENTS: clients, schemas.MOVEMENTS: cancellations[:so_far]}
+        folder = write_tables(tmp_path_factory.mktemp("feed"), given)
+        audit = erasure.run_cancelled_client_erasure(spark, folder, str(tmp_path))
+        assert (schemas.CLIENTS, 4 - so_far, 1, 0, 3 - so_far, 3 - so_far) in rows_of(audit)
+    every_file = spark.read.schema("id_cliente bigint").option("recursiveFileLookup", "true").parquet(str(tmp_path))
+    assert rows_of(every_file.dropna()) == [(3,)]
+    assert spark.read.parquet(f"{tmp_path}/audit").count() == 2 * len(erasure.TABLES)
+
+
 def test_the_release_accounts_for_every_client_and_is_not_written_if_unsafe(spark, tables, tmp_path, monkeypatch):
     released = release.deidentified_usage_release(tables.clients, tables.usage, f"{tmp_path}/safe", min_group=3)
     tally = dict(spark.read.parquet(f"{tmp_path}/safe/tally").collect())
