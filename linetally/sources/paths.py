@@ -43,7 +43,9 @@ def change_extensions(spark: SparkSession, folder: str, old: str, new: str) -> N
     while listing.hasNext():
         found = listing.next().getPath()
         if found.getName().endswith(old):
-            filesystem.rename(found, _resolve(spark, found.toString().removesuffix(old) + new)[1])
+            renamed = found.toString().removesuffix(old) + new
+            if not filesystem.rename(found, _resolve(spark, renamed)[1]):
+                raise OSError(f"{found.toString()} could not be renamed to {renamed}")
 
 
 def folder_until_exit(spark: SparkSession, parent: str) -> str:
