@@ -39,15 +39,14 @@ class InvoiceBook:
 
     def open_month(self, invoices: DataFrame) -> None:
         """Store a new month's invoices as ``current``. A month is known by the date on most of its invoices."""
-        main_month = F.mode("billing_month", deterministic=True).alias("month")
-        (month,) = invoices.withColumn("billing_month", _billing_month()).agg(main_month).first()
+        month = _month_of(invoices)
         if month is None:
             raise ValueError("a month without invoices cannot be opened")
         history = f"{self._folder}/history"
         if paths.exists(self._spark, history):
             reader = self._spark.read.schema("was_current boolean, close string, billing_month string")
-            archived = reader.parquet(history)
-            if not archived.groupBy("close", "was_current").agg(main_month).where(F.col("month") == month).isEmpty():
+            archived = reader.parquet(history).groupBy("close", "was_current").agg(_most_common(F.col("billing_month")))
+            if not archived.where(F.col("month") == month).isEmpty():
                 raise ValueError(f"the invoices of {month} are archived already")
         self._replace("current", invoices)
 
@@ -55,15 +54,18 @@ class InvoiceBook:
         """Archive the invoices, make the current month the previous one, and empty the current one.
 
         Both tables are rebuilt from this close's finished archive, so a stopped close can be resumed
-        under the same ``close_id``, and a finished one is not repeated. From the second close on, the
-        previous month is in the history already, and a close begins by opening the month that has
-        ``arrived``, if one is given. No invoices may be added while a close is under way.
+        under the same ``close_id``. A finished one is not repeated, and its id is refused for another month.
+        From the second close on, the previous month is in the history already, and a close begins by opening
+        the month that has ``arrived``, if one is given. No invoices may be added while a close is under way.
         """
         if not re.fullmatch(r"[\w-]+", close_id):
             raise ValueError(f"a close is named with letters, digits, '-' and '_', not {close_id!r}")
         archive = f"{self._folder}/history/close={close_id}"
         closed = paths.folders_with(self._spark, f"{self._folder}/history", _CLOSED)
         if f"close={close_id}" in closed:
+            month = None if arrived is None else _month_of(arrived)
+            if month and month != _month_of(self._closed_by(archive)):
+                raise ValueError(f"{close_id!r} closed another month; the invoices of {month} need a new close id")
             return
         unfinished = set(paths.folders_with(self._spark, f"{self._folder}/history", COMPLETE)) - set(closed)
         if unfinished - {f"close={close_id}"}:
@@ -75,8 +77,7 @@ class InvoiceBook:
             if not closed:
                 invoices = invoices.unionByName(self.read("previous").withColumn("was_current", F.lit(False)))
             replace_table(invoices.withColumn("billing_month", _billing_month()), archive, ["billing_month"])
-        archived = self._spark.read.schema(f"{_INVOICE}, was_current boolean").parquet(archive)
-        closing = archived.where("was_current").select(*COLUMNS[CURRENT_INVOICES])
+        closing = self._closed_by(archive)
         self._replace("previous", closing)
         self._replace("current", closing.limit(0))
         paths.touch(self._spark, f"{archive}/{_CLOSED}")
@@ -99,6 +100,10 @@ class InvoiceBook:
             )
         )
 
+    def _closed_by(self, archive: str) -> DataFrame:
+        archived = self._spark.read.schema(f"{_INVOICE}, was_current boolean").parquet(archive)
+        return archived.where("was_current").select(*COLUMNS[CURRENT_INVOICES])
+
     def _replace(self, table: str, invoices: DataFrame) -> None:
         replace_table(invoices.to(StructType.fromDDL(_INVOICE)), f"{self._folder}/{table}")
 
@@ -107,6 +112,14 @@ def _billing_month() -> Column:
     return F.coalesce(month_label(strict_date(F.col("fecha"))), F.lit("unknown"))
 
 
+def _most_common(month: Column) -> Column:
+    return F.mode(month, deterministic=True).alias("month")
+
+
+def _month_of(invoices: DataFrame) -> str | None:
+    return invoices.agg(_most_common(_billing_month())).first()[0]
+
+
 def run_invoice_month_rollover(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, close_id: str = "first"
 ) -> DataFrame:

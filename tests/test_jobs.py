@@ -255,6 +255,16 @@ def test_every_message_is_released_held_or_quarantined_once(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/out/baseline_quarantine").collect() == [(None, 1, 10.0, None)]
 
 
+def test_a_finished_close_does_not_pass_over_another_month(spark, tmp_path_factory, tmp_path):
+    def close(day):
+        folder = write_tables(tmp_path_factory.mktemp("month"), {schemas.CURRENT_INVOICES: [(1, 1, 10.0, day)]})
+        return rollover.run_invoice_month_rollover(spark, folder, str(tmp_path))
+
+    close("2024-08-31")
+    with pytest.raises(ValueError, match="2024-09 need a new close id"):
+        close("2024-09-30")
+
+
 def test_a_stopped_erasure_finishes_and_leaves_no_trace_of_the_clients(spark, awkward, tmp_path, monkeypatch):
     publish = SnapshotTable.publish
 
