@@ -39,7 +39,7 @@ def invoice_validation(
     }
     listed = F.concat_ws(",", *[F.when(applies, fault) for fault, applies in faults.items()])
     flagged = flag_matches(invoices, offers, ["id_oferta"], "listed")
-    flagged = flag_matches(flagged, clients, ["id_cliente"], "registered")
+    flagged = flag_matches(flagged, clients, ["id_cliente"], "registered", probe=invoices)
     with cached(flagged.select(*invoices.columns, listed.alias("faults"))) as checked:
         passes = F.col("faults") == ""
         _, quarantine = _write_both(typed(checked.where(passes).drop("faults")), checked.where(~passes), output_dir)
