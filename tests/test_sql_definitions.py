@@ -11,7 +11,7 @@ from tests.support import assert_matches_sql, given_tables, write_tables
 
 @pytest.fixture(scope="module", params=["given", "awkward_without_broadcasts", "few_rows", "empty"])
 def comparisons(request, spark, cluster_like, awkward, empty, tmp_path_factory):
-    """The pending comparison of each query on one set of tables. Small queries run faster side by side."""
+    """The pending comparison of each selected query on one set of tables. Small queries run faster side by side."""
     session, folder = {
         "given": (spark, given_tables("sf0.01")),
         "awkward_without_broadcasts": (cluster_like, awkward),
@@ -22,8 +22,10 @@ def comparisons(request, spark, cluster_like, awkward, empty, tmp_path_factory):
     def compare(name):
         assert_matches_sql(runners()[name](session, folder), name, folder)
 
+    cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    selected = [case["name"] for case in cases if case["comparisons"] == request.param]
     with ThreadPoolExecutor(8) as pool:
-        yield {name: pool.submit(compare, name) for name in sql_definitions()}
+        yield {name: pool.submit(compare, name) for name in selected}
         pool.shutdown(cancel_futures=True)
 
 
