@@ -1,13 +1,12 @@
 """Scoring texts with a probabilistic suffix tree over words (Ron, Singer and Tishby, 1996).
 
-Tokens are the words, with A-Z in lower case, and one end token per text; each stands as a 64-bit hash.
-
-The root predicts every token of the corpus with add-one smoothing. It grows with the corpus and stays
-a distributed table. Below it, a context is examined if it is followed by some token with a joint
-probability of at least ``min_probability``, and retained if its next-token distribution diverges
-significantly from that of its suffix. A token is scored by the longest retained suffix of what
-precedes it. At most ``1 / min_probability`` sequences of one length can be that probable, which bounds
-the part of the tree that is broadcast.
+Tokens are the words, with A-Z in lower case, and one end token per text. Each token, and each sequence
+of tokens, stands as a 64-bit hash.
+
+The root predicts every token of the corpus with add-one smoothing. Below it, a context is examined if
+some token follows it ``min_count`` times, whatever the size of the corpus, and retained if its next-token
+distribution diverges significantly from that of its suffix. A token is scored by the longest retained
+suffix of what precedes it. The whole tree grows with the corpus and stays a distributed table.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -29,13 +29,19 @@ from linetally.llm.arrays import as_lists, offsets_of, text_slices, word_hashes
 from linetally.llm.corpus import in_fold, or_empty, read_table
 from linetally.operators.joins import lookup
 from linetally.operators.tasks import in_chunks, share_with_tasks, ship_with_tasks
-from linetally.sources.scratch import materialize
+from linetally.session import shuffle_partitions
+from linetally.sources.scratch import materialize, scratch_scope
 
 ship_with_tasks(__name__)
 
 END = 0
-# A task sums this many partial counts before it hands them to the shuffle.
-_COUNTS_PER_FLUSH = 1_000_000
+# A task counts this many occurrences before it hands the counts to the shuffle.
+_COUNTS_PER_FLUSH = 500_000
+# The most 64-bit words in a sieve. A crowded sieve lets more through to the shuffle; no result depends on it.
+_SIEVE_WORDS = 2**21
+# Where in a key the three bits that it sets in a sieve are read; the word is read above them.
+_BIT_SHIFTS, _WORD_SHIFT = (0, 6, 12), 18
+_XXH_PRIMES = (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)
 
 ADD_ONE_SCORES_SQL = r"""
 WITH docs AS MATERIALIZED (
@@ -60,42 +66,31 @@ GROUP BY n, doc_id, held_out, train_tokens
 class TreeSettings:
     """How a tree is grown.
 
-    ``depth`` is the longest context in tokens. A sequence must occur ``min_count`` times as well as
-    reach ``min_probability``. A context's distribution is smoothed towards its suffix's with the weight
-    of ``prior`` observations. It is retained if its count times their Kullback-Leibler divergence exceeds
-    ``penalty`` times ln N for each token that it lists; 0.5 is the Bayesian information criterion.
+    ``depth`` is the longest context in tokens. A context lists the tokens that follow it ``min_count``
+    times. Its distribution is smoothed towards its suffix's with the weight of ``prior`` observations.
+    It is retained if its count times their Kullback-Leibler divergence exceeds ``penalty`` times ln N
+    for each token that it lists; 0.5 is the Bayesian information criterion.
     """
 
     depth: int = 3
-    min_probability: float = 1e-6
     min_count: int = 4
     prior: float = 16.0
     penalty: float = 0.5
 
 
 @dataclass(frozen=True)
-class Level:
-    """The probable token sequences of one length, each known by its place in ``keys``.
+class SuffixTree:
+    """A fitted model.
 
-    A single token's key is its hash. A longer sequence's key joins the places of its context (all but
-    the last token) and of its suffix (all but the first) in the level above. ``log_p`` is the log10
-    probability of its last token after its context. ``log_rest`` scales, for each context, the
-    probabilities of all tokens it does not list; it is 0 for a context that was not retained.
+    ``weights`` has a row for every training token, retained context and sequence listed by one: its ``key``,
+    its ``count``, whether it is a ``single`` token, and its ``weight``. A text's log10 probability is that
+    under the root plus the weight of every sequence in it.
     """
 
-    keys: pd.Index
-    log_p: np.ndarray
-    log_rest: np.ndarray
-
-
-@dataclass(frozen=True)
-class SuffixTree:
-    """A fitted model. ``vocabulary`` has the ``key`` and ``count`` of every training token."""
-
-    vocabulary: DataFrame
+    weights: DataFrame
+    depth: int
     train_tokens: int
     log_unseen: float
-    levels: Sequence[Level]
 
 
 def fit_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) -> SuffixTree:
@@ -104,57 +99,66 @@ def fit_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) ->
     Null texts are empty, so they add one end token. Repeated rows count as often as they occur.
     Without any rows the model gives every text probability 1.
     """
-    texts = docs.select(or_empty("text").alias("text"))
-    vocabulary = materialize(_count_extensions(texts, []))
-    n_tokens, n_distinct = vocabulary.agg(total("count"), F.count("*")).first()
-    log_unseen = -math.log10(n_tokens + n_distinct + 1)
-    least = max(settings.min_count, math.ceil(settings.min_probability * n_tokens))
-
-    def probable(counted: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        found = counted.where(F.col("count") >= least).toArrow().sort_by("key")
-        return found["key"].to_numpy(), found["count"].to_numpy()
-
-    keys, counts = probable(vocabulary)
-    levels = [Level(pd.Index(keys), np.log10(counts + 1) + log_unseen, np.zeros(0))]
-    while len(levels) <= settings.depth and len(keys):
-        context_counts, (keys, counts) = counts, probable(_count_extensions(texts, levels))
-        threshold = settings.penalty * math.log(n_tokens)
-        levels.append(_grow(levels[-1], context_counts, keys, counts, settings.prior, threshold))
-    return SuffixTree(vocabulary, n_tokens, log_unseen, levels)
-
-
-def score_texts(tree: SuffixTree, docs: DataFrame, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
+    texts, frequent = docs.select(or_empty("text").alias("text")), F.col("count") >= settings.min_count
+    with scratch_scope(docs.sparkSession) as keep:
+        vocabulary = materialize(_count_extensions(texts, []).select("key", "count"))
+        n_tokens, n_distinct = vocabulary.agg(total("count"), F.count("*")).first()
+        log_unseen = -math.log10(n_tokens + n_distinct + 1)
+
+        level = vocabulary.where(frequent).withColumn("p", (F.col("count") + 1) / (n_tokens + n_distinct + 1))
+        parts, sieves = [vocabulary.withColumns({"weight": F.lit(0.0), "single": F.lit(True)})], []
+        while len(sieves) < settings.depth and not level.isEmpty():
+            sieves.append(_sieve_of(level))
+            counted = _count_extensions(texts, sieves).where(frequent)
+            level, added = _grow(level, counted, settings.prior, settings.penalty * math.log(n_tokens))
+            parts.append(added.withColumn("single", F.lit(False)))
+
+        merged = [F.max("count").alias("count"), F.max("single").alias("single"), F.sum("weight").alias("weight")]
+        weights = keep(reduce(lambda a, b: a.unionByName(b), parts).groupBy("key").agg(*merged))
+    return SuffixTree(weights, len(sieves), n_tokens, log_unseen)
+
+
+def score_texts(
+    tree: SuffixTree, docs: DataFrame, carry: Sequence[str] = ("doc_id",), head_size: int = 1_000_000
+) -> DataFrame:
     """Per row: the ``carry`` columns, then ``n_tokens, n_known, train_tokens, base_score, score``.
 
     ``score`` is the text's log10 probability under the tree and ``base_score`` that under its root alone.
-    Texts are scored where they lie; only the tokens too rare for the broadcast are joined to the vocabulary.
+    Up to ``head_size`` of the most frequent sequences are broadcast and scored where the texts lie. All
+    others are joined to the tree, so the result does not depend on it.
     A null or empty text is one end token. Every row is scored on its own, whatever its id.
     """
-    shared_levels, log_unseen = share_with_tasks(docs.sparkSession, tree.levels), tree.log_unseen
+    in_head = F.col("count") > _tail_count(tree.weights, head_size)
+    weights = tree.weights.withColumn("base", F.when(F.col("single"), F.log10(F.col("count") + 1)).otherwise(0.0))
+    head, tail = weights.where(in_head).select("key", "base", "weight").toArrow(), weights.where(~in_head)
+    columns = [column.to_numpy() for column in head.columns]
+    shared = share_with_tasks(docs.sparkSession, (*columns, _sieve_of(tail.where(~F.col("single")))))
+    depth, log_unseen = tree.depth, tree.log_unseen
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        levels = shared_levels()
+        keys, *others = shared()
+        loaded = _Head(pd.Index(keys), *others)
         for batch in text_slices(batches):
-            yield pa.record_batch({**_score(batch["text"], levels, log_unseen), "carried": batch["carried"]})
+            yield pa.record_batch({**_score(batch["text"], loaded, depth), "carried": batch["carried"]})
 
     texts = docs.select(F.struct(*carry).alias("carried"), or_empty("text").alias("text"))
-    fields = "n_tokens bigint, base_score double, score double, rare array<bigint>"
+    fields = "n_tokens bigint, n_known bigint, base double, weight double, key array<bigint>, times array<int>"
     schema = StructType.fromDDL(fields).add(texts.schema["carried"])
     scored = materialize(texts.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()))
 
-    # Rare tokens were scored as unseen. No context lists them, so their counts correct both scores alike.
-    known = lookup(scored.select("row", F.explode("rare").alias("key")), tree.vocabulary, ["key"])
-    gains = known.groupBy("row").agg(F.count("*").alias("found"), F.sum(F.log10(F.col("count") + 1)).alias("gain"))
-    return (
-        scored.withColumn("rare", F.size("rare"))
-        .join(gains, "row", "left")
-        .select(
-            "carried.*",
-            "n_tokens",
-            (F.col("n_tokens") - F.col("rare") + F.zeroifnull("found")).alias("n_known"),
-            F.lit(tree.train_tokens).cast("bigint").alias("train_tokens"),
-            *[(F.col(name) + F.zeroifnull("gain")).alias(name) for name in ("base_score", "score")],
-        )
+    known = lookup(scored.select("row", F.inline(F.arrays_zip("key", "times"))), tail.drop("count"), ["key"])
+    gains = known.groupBy("row").agg(
+        F.sum(F.when(F.col("single"), F.col("times"))).alias("rare_known"),
+        *[F.sum(F.col("times") * F.col(name)).alias(f"rare_{name}") for name in ("base", "weight")],
+    )
+    base_score = F.col("n_tokens") * log_unseen + F.col("base") + F.zeroifnull("rare_base")
+    return scored.join(gains, "row", "left").select(
+        "carried.*",
+        "n_tokens",
+        (F.col("n_known") + F.zeroifnull("rare_known")).alias("n_known"),
+        F.lit(tree.train_tokens).cast("bigint").alias("train_tokens"),
+        base_score.alias("base_score"),
+        (base_score + F.col("weight") + F.zeroifnull("rare_weight")).alias("score"),
     )
 
 
@@ -164,67 +168,148 @@ def run_suffix_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_texts(fit_suffix_tree(docs.where(~F.col("held_out"))), docs, ["doc_id", "held_out"])
 
 
-def _count_extensions(texts: DataFrame, levels: Sequence[Level]) -> DataFrame:
-    """``(key, count)`` of the sequences one token longer than the last level's, if both their parts are in it."""
-    shared_keys = share_with_tasks(texts.sparkSession, [level.keys for level in levels])
+@dataclass(frozen=True)
+class _Head:
+    """The most frequent sequences, and a sieve of the tree's other sequences of two or more tokens.
+
+    ``base`` is what a token adds under the root to the log10 probability of an unseen one.
+    """
+
+    keys: pd.Index
+    base: np.ndarray
+    weight: np.ndarray
+    tail_sieve: np.ndarray
+
+
+def _count_extensions(texts: DataFrame, sieves: Sequence[np.ndarray]) -> DataFrame:
+    """``context, suffix, count, key`` of the sequences one token longer than the last sieve's.
 
-    def count_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        indexes = shared_keys()
+    The context is all but the last token and the suffix all but the first. A sequence is no more frequent
+    than either, so it is only counted if both pass the sieve. Counts are shuffled as one row of arrays per shard.
+    """
+    shared_sieves, shards = share_with_tasks(texts.sparkSession, sieves), shuffle_partitions(texts.sparkSession)
+
+    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        loaded = shared_sieves()
         for batch in text_slices(batches):
             tokens, _ = _tokens(batch["text"])
-            ends, keys = np.arange(len(tokens)), tokens
-            for index in indexes:
-                ends, keys = _extend(tokens, *_find(index, ends, keys))
-            counted = pc.value_counts(keys)
-            yield pa.record_batch({"key": counted.field("values"), "count": counted.field("counts")})
+            ends, contexts, suffixes = _singles(tokens)
+            for sieve in loaded:
+                keys = _keys(contexts, suffixes)
+                passed = np.flatnonzero(_passes(sieve, keys))
+                ends, contexts, suffixes = _extend(tokens, ends[passed], keys[passed])
+            yield pa.record_batch({"context": contexts, "suffix": suffixes})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in in_chunks(count_slices(batches), _COUNTS_PER_FLUSH):
-            codes, keys = pd.factorize(chunk["key"].to_numpy())
-            counts = np.bincount(codes, chunk["count"].to_numpy()).astype(np.int64)
-            yield pa.record_batch({"key": keys, "count": counts})
+        for chunk in in_chunks(occurrences(batches), _COUNTS_PER_FLUSH):
+            contexts, suffixes = chunk["context"].to_numpy(), chunk["suffix"].to_numpy()
+            codes, keys = pd.factorize(_keys(contexts, suffixes))
+            example = np.empty(len(keys), np.int64)
+            example[codes] = np.arange(len(codes))
+            shard = (keys % shards).astype(np.int32)
+            order, (used, sizes) = np.argsort(shard), np.unique(shard, return_counts=True)
+            columns = (contexts[example[order]], suffixes[example[order]], np.bincount(codes)[order])
+            yield pa.record_batch([pa.array(used), *[as_lists(column, sizes) for column in columns]], ["shard", *names])
+
+    names = ["context", "suffix", "count"]
+    return (
+        texts.mapInArrow(count, "shard int, " + ", ".join(f"{name} array<bigint>" for name in names))
+        .repartitionById(shards, "shard")
+        .select("shard", F.inline(F.arrays_zip(*names)))
+        .groupBy("shard", "context", "suffix")
+        .agg(F.sum("count").alias("count"))
+        .select(*names, F.xxhash64("context", "suffix").alias("key"))
+    )
+
+
+def _grow(above: DataFrame, counted: DataFrame, prior: float, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """Test and smooth the contexts of one length. One that fails the test predicts as its suffix does.
+
+    Gives the next level, in which ``p`` is the probability of a sequence's last token after its context, and
+    the weights it adds. A retained context's weight scales the probability of whatever follows it, and a
+    listed sequence's weight takes that on to its own ``p``. Where a key can be hot, both sides of the join
+    are bare shuffles, which adaptive execution splits.
+    """
+    count, inherited, seen, scale = map(F.col, ("count", "inherited", "seen", "scale"))
+    suffixes = above.select(F.col("key").alias("suffix"), F.col("p").alias("inherited"))
+    listed = materialize(counted.join(suffixes, "suffix"))
+
+    sums = listed.groupBy("context").agg(
+        F.count("*").alias("n_listed"),
+        F.sum(count).alias("count"),
+        F.sum(inherited).alias("inherited"),
+        F.sum(count * F.ln(count / inherited)).alias("surprise"),
+    )
+    rest, inherited_rest = seen - count, F.greatest(1 - inherited, F.lit(1e-15))
+    of_rest = rest * F.ln(F.greatest(rest, F.lit(1)) / seen / inherited_rest)
+    retained = materialize(
+        sums.join(above.select(F.col("key").alias("context"), count.alias("seen")), "context")
+        .where(F.col("surprise") - count * F.ln(seen) + of_rest > threshold * F.col("n_listed"))
+        .select("context", "seen", ((rest / inherited_rest + prior) / (seen + prior)).alias("scale"))
+    )
+
+    p = F.coalesce((count + prior * inherited) / (seen + prior), inherited)
+    weight = F.log10(p / inherited / scale).alias("weight")
+    level = materialize(listed.join(retained, "context", "left").select("key", "count", p.alias("p"), weight))
+    of_contexts = retained.select(F.col("context").alias("key"), seen.alias("count"), F.log10(scale).alias("weight"))
+    return level, of_contexts.unionByName(level.drop("p").dropna(subset="weight"))
 
-    return texts.mapInArrow(count, "key bigint, count bigint").groupBy("key").agg(F.sum("count").alias("count"))
 
+def _tail_count(weights: DataFrame, head_size: int) -> int:
+    """A count that at most ``head_size`` rows exceed, from a histogram with eight tiers per power of two."""
+    tiers = weights.groupBy(F.floor(8 * F.log2("count"))).agg(F.max("count"), F.count("*")).collect()
+    above = 0
+    for _, highest, n_rows in sorted(tiers, reverse=True):
+        if (above := above + n_rows) > head_size:
+            return highest
+    return 0
 
-def _grow(
-    above: Level, context_counts: np.ndarray, keys: np.ndarray, counts: np.ndarray, prior: float, threshold: float
-) -> Level:
-    """Test and smooth the contexts of one length. One that fails the test predicts as its suffix does."""
-    context, suffix = keys >> 32, keys & 0xFFFFFFFF
 
-    def per_context(values: np.ndarray | None = None) -> np.ndarray:
-        return np.bincount(context, values, len(context_counts))
+def _sieve_of(rows: DataFrame) -> np.ndarray:
+    """A blocked Bloom filter that every ``key`` of the rows passes, and few other keys."""
+    sieve = np.zeros(min(rows.count() // 4 + 1, _SIEVE_WORDS), np.int64)
+    word = F.pmod(F.shiftright("key", _WORD_SHIFT), F.lit(len(sieve))).alias("word")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(key, {shift}) & 63))" for shift in _BIT_SHIFTS))
+    words = rows.groupBy(word).agg(F.bit_or(bits).alias("bits")).toArrow()
+    sieve[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return sieve
 
-    inherited = 10 ** above.log_p[suffix]
-    rest, inherited_rest = context_counts - per_context(counts), np.maximum(1 - per_context(inherited), 1e-15)
-    divergence = per_context(counts * np.log(counts / context_counts[context] / inherited))
-    divergence = divergence + rest * np.log(np.maximum(rest, 1) / context_counts / inherited_rest)
-    retained = divergence > threshold * per_context()
 
-    smoothed = (counts + prior * inherited) / (context_counts[context] + prior)
-    scale = (rest / inherited_rest + prior) / (context_counts + prior)
-    log_p = np.where(retained[context], np.log10(smoothed), above.log_p[suffix])
-    return Level(pd.Index(keys), log_p, np.where(retained, np.log10(scale), 0.0))
+def _passes(sieve: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    bits = reduce(np.bitwise_or, (1 << (keys >> shift & 63) for shift in _BIT_SHIFTS))
+    return sieve[(keys >> _WORD_SHIFT) % len(sieve)] & bits == bits
 
 
-def _score(texts: pa.Array, levels: Sequence[Level], log_unseen: float) -> dict[str, np.ndarray | pa.Array]:
+def _score(texts: pa.Array, head: _Head, depth: int) -> dict[str, np.ndarray | pa.Array]:
+    """Each text's sums over the sequences in the head, and how many ``times`` it has each ``key`` left to the tail."""
     tokens, lengths = _tokens(texts)
-    firsts = offsets_of(lengths)[:-1]
-    log_p, rare = np.full(len(tokens), log_unseen), np.ones(len(tokens), bool)
-    ends, places = _find(levels[0].keys, np.arange(len(tokens)), tokens)
-    log_p[ends], rare[ends] = levels[0].log_p[places], False
-    base_score = np.add.reduceat(log_p, firsts)
-    for level in levels[1:]:
-        is_context = tokens[ends] != END
-        log_p[ends[is_context] + 1] += level.log_rest[places[is_context]]
-        ends, places = _find(level.keys, *_extend(tokens, ends, places))
-        log_p[ends] = level.log_p[places]
+    known, base, weight = np.zeros(len(tokens), np.int64), np.zeros(len(tokens)), np.zeros(len(tokens))
+    ends, contexts, suffixes = _singles(tokens)
+    rare_ends, rare_keys = [], []
+    for context_length in range(depth + 1):
+        keys = _keys(contexts, suffixes)
+        places = head.keys.get_indexer(keys)
+        found, missed = np.flatnonzero(places >= 0), np.flatnonzero(places < 0)
+        weight[ends[found]] += head.weight[places[found]]
+        if context_length:
+            missed = missed[_passes(head.tail_sieve, keys[missed])]
+        else:
+            known[found], base[found] = 1, head.base[places[found]]
+        rare_ends.append(ends[missed])
+        rare_keys.append(keys[missed])
+        ends, contexts, suffixes = _extend(tokens, ends, keys)
+
+    offsets, owner = offsets_of(lengths), np.repeat(np.arange(len(lengths)), lengths)
+    codes, keys = pd.factorize(np.concatenate(rare_keys))
+    cells, times = np.unique(owner[np.concatenate(rare_ends)] << 32 | codes, return_counts=True)
+    n_rare = np.bincount(cells >> 32, minlength=len(lengths))
     return {
         "n_tokens": lengths,
-        "base_score": base_score,
-        "score": np.add.reduceat(log_p, firsts),
-        "rare": as_lists(tokens[rare], np.add.reduceat(rare, firsts, dtype=np.int64)),
+        "n_known": np.add.reduceat(known, offsets[:-1]),
+        "base": np.add.reduceat(base, offsets[:-1]),
+        "weight": np.add.reduceat(weight, offsets[:-1]),
+        "key": as_lists(keys[cells & 0xFFFFFFFF], n_rare),
+        "times": as_lists(times.astype(np.int32), n_rare),
     }
 
 
@@ -233,14 +318,32 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.view(np.int64), np.cumsum(lengths), END), lengths + 1
 
 
-def _find(index: pd.Index, ends: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Of the sequences that end at ``ends``, those in a level: where they end, and their places in it."""
-    places = index.get_indexer(keys)
-    found = np.flatnonzero(places >= 0)
-    return ends[found], places[found]
+def _singles(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ends, contexts and suffixes of the sequences of one token, whose own hash stands in for the suffix."""
+    return np.arange(len(tokens)), np.zeros_like(tokens), tokens
 
 
-def _extend(tokens: np.ndarray, ends: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The ends and keys of the sequences made of two that end one token apart, within one text."""
+def _extend(tokens: np.ndarray, ends: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ends, contexts and suffixes of the sequences made of two that end one token apart, within one text."""
     first = np.flatnonzero((np.diff(ends) == 1) & (tokens[ends[:-1]] != END))
-    return ends[first + 1], places[first] << 32 | places[first + 1]
+    return ends[first + 1], keys[first], keys[first + 1]
+
+
+def _keys(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    """Spark's ``xxhash64(context, suffix)``, so that tasks and tables know a sequence by the same key."""
+    p1, p2, p3, p4, p5 = map(np.uint64, _XXH_PRIMES)
+
+    def rotate(values: np.ndarray, by: int) -> np.ndarray:
+        return values << np.uint64(by) | values >> np.uint64(64 - by)
+
+    keys = np.full(len(contexts), 42, np.uint64)
+    for part in (contexts, suffixes):
+        keys += p5 + np.uint64(8)
+        keys ^= rotate(part.view(np.uint64) * p2, 31) * p1
+        keys = rotate(keys, 27) * p1 + p4
+        keys ^= keys >> np.uint64(33)
+        keys *= p2
+        keys ^= keys >> np.uint64(29)
+        keys *= p3
+        keys ^= keys >> np.uint64(32)
+    return keys.view(np.int64)

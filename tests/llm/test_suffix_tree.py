@@ -34,7 +34,7 @@ def plain_tree(texts, settings):
     singles = [count for sequence, count in counts.items() if len(sequence) == 1]
     listed = defaultdict(dict)
     for sequence, count in counts.items():
-        if len(sequence) > 1 and count >= max(settings.min_count, settings.min_probability * sum(singles)):
+        if len(sequence) > 1 and count >= settings.min_count:
             listed[sequence[:-1]][sequence[-1]] = count
 
     @cache
@@ -74,8 +74,16 @@ def chained_texts(pick, n_texts):
         yield " ".join(text)
 
 
-@pytest.mark.parametrize("session, settings", [("spark", TreeSettings()), ("cluster_like", TreeSettings(2, 1e-3))])
-def test_scores_equal_those_of_a_plain_tree(request, session, settings):
+@pytest.mark.parametrize(
+    "session, settings, head_size, sieve_words",
+    [
+        ("spark", TreeSettings(), 1_000_000, 2**21),
+        ("cluster_like", TreeSettings(2, min_count=50), 0, 2**21),
+        ("spark", TreeSettings(), 20, 1),
+    ],
+)
+def test_scores_equal_those_of_a_plain_tree(request, monkeypatch, session, settings, head_size, sieve_words):
+    monkeypatch.setattr("linetally.llm.suffix_tree._SIEVE_WORDS", sieve_words)
     spark, pick = request.getfixturevalue(session), random.Random(1)
     train = [*enumerate(chained_texts(pick, 150)), *odd_documents()]
     scored = [*train, *enumerate(chained_texts(pick, 20), 1000), (2000, "never seen before")]
@@ -88,10 +96,23 @@ def test_scores_equal_those_of_a_plain_tree(request, session, settings):
         contexts = (sequence[max(0, at - settings.depth) : at] for at in range(len(sequence)))
         return sum(math.log10(probability(context, token)) for context, token in zip(contexts, sequence))
 
-    result = score_texts(fit_suffix_tree(documents(spark, train), settings), documents(spark, scored))
+    tree = fit_suffix_tree(documents(spark, train), settings)
+    result = score_texts(tree, documents(spark, scored), head_size=head_size)
     assert_same_rows(result.select("doc_id", "score").collect(), [(key, score(tokens(text))) for key, text in scored])
 
 
+def test_a_phrase_seen_four_times_is_learned_among_millions_of_tokens(spark):
+    phrase = (1, "quartz owls hum softly")
+    tree = fit_suffix_tree(documents(spark, [phrase] * 4 + [(2, "a " * 100_000)] * 41))
+    row = score_texts(tree, documents(spark, [phrase])).first()
+    assert row.train_tokens > 4_000_000
+    # Each word's context predicts the next token; longer contexts add too little to be retained.
+    root = 5 / (row.train_tokens + 7)
+    end = 46 / (row.train_tokens + 7)
+    expected = math.log10(root) + sum(math.log10((4 + 16 * inherited) / 20) for inherited in (root, root, root, end))
+    assert row.score == pytest.approx(expected)
+
+
 def test_counts_equal_their_sql_on_odd_rows(spark):
     docs = documents(spark, odd_documents() + odd_documents(500)).withColumn("held_out", in_fold(2, 7))
     tree = fit_suffix_tree(docs.where("NOT held_out"), TreeSettings(depth=0))
