@@ -7,18 +7,20 @@ space on either side. Features are 64-bit hashes.
 
 from __future__ import annotations
 
+import math
 import unicodedata
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from linetally.llm.arrays import hash_spans, mix, offsets_of, text_blocks, text_slices, unroll
+from linetally.llm.arrays import as_lists, hash_spans, mix, offsets_of, text_blocks, text_slices, unroll
 from linetally.llm.corpus import in_fold, or_empty, packed, read_table
 from linetally.operators.joins import lookup
 from linetally.operators.tasks import share_with_tasks, ship_with_tasks
@@ -34,87 +36,119 @@ _COUNTING_BYTES = 8 * 2**20
 
 
 @dataclass(frozen=True)
-class LanguageModel:
-    """Sparse log frequencies: feature ``i`` has the entries ``offsets[i]`` up to ``offsets[i + 1]``.
+class Head:
+    """The most frequent features, each whole: feature ``i`` has the entries ``offsets[i]`` up to ``offsets[i + 1]``.
 
-    An entry names a ``language`` and its ``gain``: the log10 frequency there, above the floor that stands
-    in for every language without an entry.
+    An entry names a ``language`` and its ``gain``: the log10 frequency there, above the model's floor.
     """
 
-    languages: Sequence[str]
-    max_ngram: int
     features: pd.Index
     offsets: np.ndarray
     language: np.ndarray
     gain: np.ndarray
 
 
+@dataclass(frozen=True)
+class LanguageModel:
+    """A fitted model. ``table`` has every ``feature`` seen in training, with its ``frequencies`` by language.
+
+    ``floor`` is the log10 frequency that stands in for every language in which a feature was not seen.
+    """
+
+    languages: Sequence[str]
+    max_ngram: int
+    floor: float
+    table: DataFrame
+    head: Head
+
+
 def fit_language_model(docs: DataFrame, max_ngram: int = 5, max_entries: int = 1_000_000) -> LanguageModel:
     """Count the words and n-grams of every ``text`` that has a non-null ``lang``; repeated rows each count.
 
-    The model holds the ``max_entries`` highest relative frequencies, ties broken by feature hash, which
-    bounds its broadcast. Rarer words are left to the n-grams. The floor is a tenth of the lowest one held.
+    The model stores all relative frequencies, and its floor is a tenth of the lowest. Up to ``max_entries``
+    of them are also copied into a head for broadcasting, on whose size no result depends.
     """
-    with scratch_scope(docs.sparkSession):
+    with scratch_scope(docs.sparkSession) as keep:
         labelled = docs.select("lang", "text").dropna()
         spellings = _summed(labelled.mapInArrow(_count_spellings, "lang string, text string, count bigint"))
         features = spellings.mapInArrow(
             lambda batches: _count_features(batches, max_ngram), "lang string, order int, feature bigint, count bigint"
         )
         counts = materialize(_summed(features))
-        totals = materialize(counts.groupBy("lang", "order").agg(F.sum("count").alias("total")))
-        frequencies = lookup(counts, totals, ["lang", "order"]).select(
-            "feature", "lang", (F.col("count") / F.col("total")).alias("frequency")
+        totals = materialize(
+            counts.groupBy("lang", "order").agg(F.sum("count").alias("total"), F.min("count").alias("least"))
         )
-        entries = materialize(_most_frequent(frequencies, max_entries)).toArrow().sort_by("feature")
-    languages = pc.unique(entries["lang"]).sort()
-    features, entries_each = np.unique(entries["feature"].to_numpy(), return_counts=True)
-    log_frequency = np.log10(entries["frequency"].to_numpy())
-    return LanguageModel(
-        languages.to_pylist(),
-        max_ngram,
-        pd.Index(features),
-        offsets_of(entries_each),
-        pc.index_in(entries["lang"], languages).to_numpy(),
-        log_frequency - log_frequency.min(initial=0) + 1,
-    )
+        names, lowest = totals.agg(F.collect_set("lang"), F.min(F.col("least") / F.col("total"))).first()
+        frequency = (F.col("count") / F.col("total")).alias("frequency")
+        table = keep(
+            lookup(counts, totals, ["lang", "order"])
+            .groupBy("feature")
+            .agg(F.collect_list(F.struct("lang", frequency)).alias("frequencies"))
+        )
+        languages = sorted(names)
+        entries = materialize(_most_frequent(table, max_entries)).toArrow().sort_by("feature")
+    floor = math.log10(lowest or 1) - 1
+    return LanguageModel(languages, max_ngram, floor, table, _head_of(entries, languages, floor))
 
 
-def language_of(spark: SparkSession, model: LanguageModel, text: Column | str) -> Column:
-    """A struct of the text's ``lang_pred`` and its ``score`` from 0 to 1, from all its words.
+def predict_languages(model: LanguageModel, docs: DataFrame, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """Per row: the ``carry`` columns, then the text's ``lang_pred`` and its ``score`` from 0 to 1, from all its words.
 
     The score is the winner's share when each language is weighed by its summed word scores over the
     square root of their number, times the share of words that the model can score at all. Ties go to the
     first language by code point. A text that is null or has no letter is ``und`` with score 0, and so is
-    every text under a model that learned nothing.
+    every text under a model that learned nothing. Words in the head are scored where the texts lie;
+    the others are joined to the model's table.
     """
-    shared_model = share_with_tasks(spark, model)
-
-    def identify(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        loaded = shared_model()
-        for texts in columns:
-            pieces = text_slices([pa.record_batch({"text": texts})])
-            yield pa.concat_arrays([_identify(piece["text"], loaded) for piece in pieces])
-
-    return F.arrow_udf(identify, "lang_pred string, score double")(or_empty(text))
+    shared_head, width = share_with_tasks(docs.sparkSession, model.head), max(len(model.languages), 1)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        head = shared_head()
+        for batch in text_slices(batches):
+            yield pa.record_batch({**_score_by_head(batch["text"], head, width), "carried": batch["carried"]})
+
+    texts = docs.select(F.struct(*carry).alias("carried"), or_empty("text").alias("text"))
+    fields = "has_letter boolean, n_words bigint, sums array<double>, rare array<string>"
+    schema = StructType.fromDDL(fields).add(texts.schema["carried"])
+    scored = materialize(texts.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()))
+
+    rare = scored.select("row", F.explode("rare").alias("text"))
+    known = lookup(rare, _word_gains(rare.select("text").distinct(), model, shared_head), ["text"])
+    rare_sums = F.array(*[F.sum(F.col("gains")[n]) for n in range(width)])
+    gains = known.groupBy("row").agg(F.count("*").alias("found"), rare_sums.alias("rare_sums"))
+
+    n_scored = F.col("n_words") - F.col("rare") + F.zeroifnull("found")
+    sums = F.coalesce(F.zip_with("sums", "rare_sums", lambda a, b: a + b), "sums")
+    evidence, best = F.col("evidence"), F.array_max("evidence")
+    share = 1 / F.aggregate(evidence, F.lit(0.0), lambda so_far, own: so_far + F.pow(10.0, own - best))
+    winner = F.element_at(F.lit([*model.languages, UNDETERMINED]), F.array_position(evidence, best).cast("int"))
+    return (
+        scored.withColumn("rare", F.size("rare"))
+        .join(gains, "row", "left")
+        .withColumn("evidence", F.transform(sums, lambda own: own / F.sqrt(F.greatest(n_scored, F.lit(1)))))
+        .select(
+            "carried.*",
+            F.when(F.col("has_letter"), winner).otherwise(UNDETERMINED).alias("lang_pred"),
+            F.when(F.col("has_letter"), share * n_scored / F.col("n_words")).otherwise(0.0).alias("score"),
+        )
+    )
 
 
 def keep_identified(
     docs: DataFrame, model: LanguageModel, min_score: float = 0.5, languages: Sequence[str] | None = None
 ) -> DataFrame:
     """The rows, unchanged, whose text is in one of the ``languages``, by default any learned one."""
-    guess = F.col("guess")
-    guessed = packed(docs, guess=language_of(docs.sparkSession, model, "text"))
-    wanted = guess["lang_pred"].isin(list(model.languages if languages is None else languages))
-    return guessed.where(wanted & (guess["score"] >= min_score)).select("row.*")
+    digest = F.unhex(F.sha2(or_empty("text"), 256))
+    guessed = predict_languages(model, docs.select(digest.alias("digest"), "text"), ["digest"])
+    wanted = F.col("lang_pred").isin(list(model.languages if languages is None else languages))
+    rejected = materialize(guessed.where(~wanted | (F.col("score") < min_score)).select("digest").distinct())
+    return lookup(packed(docs, digest=digest), rejected, ["digest"], "left_anti").select("row.*")
 
 
 def run_language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language with a model learned from two thirds of them."""
-    docs = read_table(spark, data_dir, "documents")
-    guess = language_of(spark, fit_language_model(docs.where(~in_fold(1, 3))), "text")
-    guessed = docs.select("doc_id", in_fold(1, 3).alias("held_out"), guess.alias("guess"))
-    return guessed.select("doc_id", "held_out", "guess.*")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", in_fold(1, 3).alias("held_out"), "lang", "text")
+    return predict_languages(fit_language_model(docs.where(~F.col("held_out"))), docs, ["doc_id", "held_out"])
 
 
 @dataclass(frozen=True)
@@ -138,6 +172,12 @@ class _Words:
             hashes = mix(hash_spans(self.points, starts, np.full(len(word), order)))
         return hashes.view(np.int64), word
 
+    def spellings(self) -> pa.Array:
+        """Each word as a string."""
+        word, shift = unroll(self.lengths - 1)
+        joined = self.points[self.starts[word] + shift + 1].astype("<u4").tobytes().decode("utf-32-le")
+        return pa.array(joined.split("\0")[:-1], pa.string())
+
 
 def _split(texts: pa.Array) -> tuple[_Words, np.ndarray, np.ndarray]:
     """All words, the text that each is in, and whether each text has a letter."""
@@ -156,39 +196,87 @@ def _split(texts: pa.Array) -> tuple[_Words, np.ndarray, np.ndarray]:
     return words, owner, np.logical_or.reduceat(is_letter, firsts[:-1])
 
 
-def _identify(texts: pa.Array, model: LanguageModel) -> pa.StructArray:
+def _score_by_head(texts: pa.Array, head: Head, width: int) -> dict[str, np.ndarray | pa.Array]:
+    """Each text's ``sums`` by language over the words in the head, and its other, ``rare`` words."""
     words, owner, has_letter = _split(texts)
-    n_texts, n_languages = len(texts), max(len(model.languages), 1)
-    n_words = np.bincount(owner, minlength=n_texts)
-    sums = np.zeros(n_texts * n_languages)
-    for order in (_WHOLE_WORD, *range(model.max_ngram, 0, -1)):
-        hashes, word = words.features(order)
-        feature = model.features.get_indexer(hashes)
-        feature, word = feature[feature >= 0], word[feature >= 0]
-        hits = np.bincount(word, minlength=len(owner))
-        hit, step = unroll(model.offsets[feature + 1] - model.offsets[feature])
-        entry, word = model.offsets[feature][hit] + step, word[hit]
-        cell = owner[word] * n_languages + model.language[entry]
-        sums += np.bincount(cell, model.gain[entry] / hits[word], len(sums))
-        words, owner = words[hits == 0], owner[hits == 0]
-
-    n_scored = n_words - np.bincount(owner, minlength=n_texts)
-    evidence = sums.reshape(n_texts, n_languages) / np.sqrt(np.maximum(n_scored, 1))[:, None]
-    share = 1 / (10 ** (evidence - evidence.max(axis=1, keepdims=True))).sum(axis=1)
-    winner = np.where(has_letter, evidence.argmax(axis=1), len(model.languages))
-    score = has_letter * share * n_scored / np.maximum(n_words, 1)
-    names = pa.array([*model.languages, UNDETERMINED])
-    return pa.StructArray.from_arrays([names.take(winner), pa.array(score)], ["lang_pred", "score"])
-
-
-def _most_frequent(frequencies: DataFrame, n: int) -> DataFrame:
-    """The top ``n``. A histogram by powers of two comes first, so that the long tail never reaches the sort."""
-    tier = F.floor(F.log2("frequency"))
+    feature = head.features.get_indexer(words.features(_WHOLE_WORD)[0])
+    found, missed = np.flatnonzero(feature >= 0), np.flatnonzero(feature < 0)
+    firsts = head.offsets[feature[found]]
+    hit, step = unroll(head.offsets[feature[found] + 1] - firsts)
+    entry = firsts[hit] + step
+    sums = np.bincount(owner[found][hit] * width + head.language[entry], head.gain[entry], len(texts) * width)
+    return {
+        "has_letter": has_letter,
+        "n_words": np.bincount(owner, minlength=len(texts)),
+        "sums": as_lists(sums.astype(np.float64), np.full(len(texts), width)),
+        "rare": as_lists(words[missed].spellings(), np.bincount(owner[missed], minlength=len(texts))),
+    }
+
+
+def _word_gains(words: DataFrame, model: LanguageModel, shared_head: Callable[[], Head]) -> DataFrame:
+    """``text, gains`` by language for each of these distinct words that the table knows, whole or by n-grams."""
+    max_ngram, languages = model.max_ngram, model.languages or [UNDETERMINED]
+    frequencies = F.map_from_entries("frequencies")
+    gains = [F.zeroifnull(F.log10(F.try_element_at(frequencies, F.lit(lang))) - model.floor) for lang in languages]
+
+    hashed = words.mapInArrow(_hash_words, "text string, feature bigint")
+    whole = materialize(hashed.join(model.table, "feature", "left").withColumnRenamed("feature", "word"))
+    unseen = whole.where(F.isnull("frequencies"))
+    ngrams = unseen.select("text").mapInArrow(
+        lambda batches: _backoff_ngrams(batches, shared_head(), max_ngram), "word bigint, order int, feature bigint"
+    )
+    # Both sides of this join are bare shuffles, so adaptive execution splits a hot n-gram.
+    by_ngrams = (
+        ngrams.join(model.table, "feature")
+        .groupBy("word", "order")
+        .agg(F.array(*map(F.avg, gains)).alias("gains"))
+        .groupBy("word")
+        .agg(F.max_by("gains", "order").alias("gains"))
+    )
+    seen = whole.where(F.isnotnull("frequencies")).select("text", F.array(*gains).alias("gains"))
+    return materialize(seen.unionByName(unseen.join(by_ngrams, "word").select("text", "gains")))
+
+
+def _hash_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in text_slices(batches):
+        yield pa.record_batch({"text": batch["text"], "feature": _split(batch["text"])[0].features(_WHOLE_WORD)[0]})
+
+
+def _backoff_ngrams(batches: Iterator[pa.RecordBatch], head: Head, max_ngram: int) -> Iterator[pa.RecordBatch]:
+    """Each word's n-grams, from the longest down to the first order of which the head already knows one."""
+    for batch in text_slices(batches):
+        words, _, _ = _split(batch["text"])
+        keys, _ = words.features(_WHOLE_WORD)
+        for order in range(max_ngram, 0, -1):
+            hashes, word = words.features(order)
+            yield pa.record_batch({"word": keys[word], "order": np.full(len(word), order, np.int32), "feature": hashes})
+            unknown = np.bincount(word[head.features.get_indexer(hashes) >= 0], minlength=len(keys)) == 0
+            words, keys = words[unknown], keys[unknown]
+
+
+def _most_frequent(table: DataFrame, n: int) -> DataFrame:
+    """The first ``n`` entries, when features are ranked by their highest frequency; ``size`` counts a feature's own.
+
+    A histogram by powers of two comes first, so that the long tail never reaches the sort.
+    """
+    peak, size = F.array_max("frequencies.frequency"), F.size("frequencies")
+    tier = F.floor(F.log2(peak))
     lowest, above = 0, 0
-    for lowest, count in sorted(frequencies.groupBy(tier).count().collect(), reverse=True):
+    for lowest, count in sorted(table.groupBy(tier.alias("tier")).agg(F.sum(size)).collect(), reverse=True):
         if (above := above + count) >= n:
             break
-    return frequencies.where(tier >= lowest).orderBy(F.desc("frequency"), "feature", "lang").limit(n)
+    ranked = table.where(tier >= lowest)
+    entries = ranked.select(peak.alias("peak"), "feature", size.alias("size"), F.inline("frequencies"))
+    return entries.orderBy(F.desc("peak"), "feature", "lang").limit(n).drop("peak")
+
+
+def _head_of(entries: pa.Table, languages: Sequence[str], floor: float) -> Head:
+    """From entries sorted by feature. A feature that lacks some of its entries is left to the table."""
+    _, held = np.unique(entries["feature"].to_numpy(), return_counts=True)
+    entries = entries.filter(pa.array(np.repeat(held, held) == entries["size"].to_numpy()))
+    features, held = np.unique(entries["feature"].to_numpy(), return_counts=True)
+    language = pc.index_in(entries["lang"], pa.array(languages, pa.string())).to_numpy()
+    return Head(pd.Index(features), offsets_of(held), language, np.log10(entries["frequency"].to_numpy()) - floor)
 
 
 def _summed(counts: DataFrame) -> DataFrame:

@@ -5,9 +5,10 @@ import random
 from collections import Counter
 from statistics import mean
 
+import pytest
 import regex
 
-from linetally.llm.language import fit_language_model, keep_identified, language_of, run_language_predictions
+from linetally.llm.language import fit_language_model, keep_identified, predict_languages, run_language_predictions
 from tests.llm.support import documents, odd_documents, prose
 from tests.support import assert_same_rows, given_tables
 
@@ -21,8 +22,7 @@ def labelled(pick, n_each):
 
 
 def guesses(spark, model, rows):
-    guessed = documents(spark, rows).select("doc_id", language_of(spark, model, "text").alias("guess"))
-    return guessed.select("doc_id", "guess.*").collect()
+    return predict_languages(model, documents(spark, rows)).collect()
 
 
 def plain_identifier(rows, max_ngram=5):
@@ -55,20 +55,21 @@ def plain_identifier(rows, max_ngram=5):
     return identify
 
 
-def test_guesses_equal_those_of_a_plain_version(spark):
+@pytest.mark.parametrize("max_entries", [1_000_000, 150, 0])
+def test_guesses_equal_those_of_a_plain_version(spark, max_entries):
     pick = random.Random(2)
     train = [*labelled(pick, 4), (90, None, "aa"), (91, "", "bb"), (92, "zzz qqq", None), (93, "?!", "cc")]
     texts = [prose(pick, pick.randint(1, 3), sum(SYLLABLES.values(), ["q", "É"])) for _ in range(60)]
     rows = [*enumerate([*texts, "KALO, kalo2mita", "́", "语言"]), *odd_documents()]
     identify = plain_identifier(train)
-    found = guesses(spark, fit_language_model(documents(spark, train)), rows)
+    found = guesses(spark, fit_language_model(documents(spark, train), max_entries=max_entries), rows)
     assert_same_rows(found, [(doc_id, *identify(text)) for doc_id, text in rows])
 
 
 def test_a_small_model_still_knows_unseen_words_by_their_ngrams(cluster_like):
     pick = random.Random(3)
     model = fit_language_model(documents(cluster_like, labelled(pick, 5)), max_entries=150)
-    assert len(model.gain) == 150
+    assert len(model.head.gain) == 150
     rows = [(n, "".join(pick.choices(SYLLABLES[lang], k=9)), lang) for n, lang in enumerate([*SYLLABLES] * 5)]
     assert sorted(row[:2] for row in guesses(cluster_like, model, rows)) == [(n, lang) for n, _, lang in rows]
 
