@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from linetally.operators.skew import gather_evenly
 from linetally.sources.inline import from_rows
 from linetally.sources.paths import matching
 from linetally.sources.sinks import overwrite_partitions
@@ -40,6 +41,7 @@ class PartitionedLog:
     fold_every: int = FOLD_EVERY
 
     def append(self, rows: DataFrame, version: int) -> None:
+        """Add the rows as a version. They are read twice, first to size the write."""
         self._write(rows, version, is_new=True)
         due = [value for value in self.touched_by(version) if len(self._live(value, version)) >= self.fold_every]
         if due:
@@ -78,6 +80,6 @@ class PartitionedLog:
         return rows.withColumn("version", F.col("version") - (F.col("new") == "false").cast("int")).drop("new")
 
     def _write(self, rows: DataFrame, version: int, is_new: bool) -> None:
-        balanced = rows.to(StructType.fromDDL(self.schema)).hint("rebalance", self.column)
+        balanced = gather_evenly(rows.to(StructType.fromDDL(self.schema)), self.column)
         labelled = balanced.withColumns({"version": F.lit(version), "new": F.lit(is_new)})
         overwrite_partitions(labelled, self.path, [self.column, "version", "new"])

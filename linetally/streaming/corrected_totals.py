@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from linetally.functions.dates import dated
 from linetally.functions.numbers import total
 from linetally.operators.joins import lookup
+from linetally.operators.skew import reduce_by
 from linetally.plans.rollups import with_client
 from linetally.sources.partitioned import PartitionedLog
 from linetally.sources.schemas import CORRECTIONS, DATA, USAGE
@@ -28,9 +29,9 @@ class CorrectedDayTotals(StreamJob):
     """Keeps each day's clients and data in ``day_totals``.
 
     A client-day counts with the sum of its records, unless its latest correction restates or withdraws
-    it. ``ledger`` holds, by date, what each batch brought per client-day. For the client-days that a batch
-    touches, what they contributed before is taken back and what they contribute now is added. Other
-    dates are not read.
+    it. ``ledger`` holds, by date, what each batch brought, and is folded to one row per client-day from time
+    to time. For the client-days that a batch touches, what they contributed before is taken back and what
+    they contribute now is added. Other dates are not read.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str):
@@ -45,13 +46,11 @@ class CorrectedDayTotals(StreamJob):
         return with_client(dated(recorded).unionByName(dated(corrected), allowMissingColumns=True))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        entries = batch.groupBy(*_CLIENT_DAY, *_CORRECTION).agg(F.sum("recorded_mb").alias("recorded_mb"))
-        self.ledger.append(entries, batch_id)
+        self.ledger.append(batch, batch_id)
         history = self._history_of_touched_days(batch_id)
         is_old, mb, correction = F.col("is_old"), F.col("recorded_mb"), F.struct(*_CORRECTION)
-        recorded = history.groupBy(*_CLIENT_DAY).agg(
-            F.sum(F.when(is_old, mb)).alias("old_mb"), F.sum(mb).alias("new_mb")
-        )
+        amounts = history.withColumns({"old_mb": F.when(is_old, mb), "new_mb": mb})
+        recorded = reduce_by(amounts, _CLIENT_DAY, {"old_mb": F.sum, "new_mb": F.sum})
         corrected = (
             history.where(F.isnotnull("id_correccion"))
             .groupBy(*_CLIENT_DAY)
@@ -59,7 +58,8 @@ class CorrectedDayTotals(StreamJob):
         )
         old, new = _contribution(F.col("old_mb"), F.col("old_fix")), _contribution(F.col("new_mb"), F.col("new_fix"))
         changes = [(total(new[name]) - total(old[name])).alias(name) for name in new]
-        self.totals.add(recorded.join(corrected, _CLIENT_DAY, "left").groupBy("fecha").agg(*changes), batch_id)
+        client_days = recorded.join(corrected.hint("shuffle_hash"), _CLIENT_DAY, "left")
+        self.totals.add(client_days.groupBy("fecha").agg(*changes), batch_id)
 
     def result(self) -> DataFrame:
         return self.totals.read().where(F.col("n_clients") > 0)
@@ -74,9 +74,8 @@ class CorrectedDayTotals(StreamJob):
 
 
 def _one_row_per_client_day(entries: DataFrame) -> DataFrame:
-    summed = entries.groupBy(*_CLIENT_DAY).agg(
-        F.sum("recorded_mb").alias("recorded_mb"), F.max(F.struct(*_CORRECTION)).alias("deciding")
-    )
+    candidates = entries.withColumn("deciding", F.struct(*_CORRECTION))
+    summed = reduce_by(candidates, _CLIENT_DAY, {"recorded_mb": F.sum, "deciding": F.max})
     return summed.select(*_CLIENT_DAY, "recorded_mb", "deciding.*")
 
 

@@ -9,7 +9,7 @@ from linetally.operators.joins import join_many_to_many, narrowed_to
 from linetally.plans.clients.movements import is_cancellation, is_sign_up, is_usable_movement
 from linetally.sources.partitioned import PartitionedLog
 from linetally.sources.schemas import MOVEMENTS
-from linetally.sources.scratch import output_folder
+from linetally.sources.scratch import materialize, output_folder
 from linetally.sources.tables import stream_table
 from linetally.sources.versioned import AppendTable
 from linetally.streaming.job import StreamJob, first_arrivals
@@ -39,7 +39,7 @@ class EarlyCancellations(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         period = F.floor(F.unix_date(F.col("momento").cast("date")) / self._days)
-        self.movements.append(batch.withColumn("period", period), batch_id)
+        self.movements.append(materialize(batch).withColumn("period", period), batch_id)
         within_reach = {int(touched) + step for touched in self.movements.touched_by(batch_id) for step in (-1, 0, 1)}
         arrived, nearby = self.movements.written_in(batch_id), self.movements.read(within_reach, before=batch_id)
         earlier = narrowed_to(nearby.drop("version"), arrived, ["id_cliente"])
