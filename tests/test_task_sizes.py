@@ -1,5 +1,6 @@
 """Large tables go to more tasks, not to larger ones, and give the same results."""
 
+from collections import Counter
 from dataclasses import replace
 from datetime import date
 
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linetally import Tables
+from linetally.plans.rollups import client_days, daily_data
 from linetally.registry import runners
 from linetally.sources import schemas
 from linetally.streaming.corrected_totals import CorrectedDayTotals
@@ -47,3 +49,21 @@ def test_large_batches_are_corrected_and_folded_like_small_ones(small_tasks, awk
     for batch_id in range(2):
         job.write_batch(entries.where(F.pmod(F.hash("recorded_mb", "id_correccion"), 2) == batch_id), batch_id)
     assert_matches_sql(job.result(), "stream_corrected_day_totals", awkward)
+
+
+def largest_task(rows):
+    return max(Counter(row.task for row in rows.withColumn("task", F.spark_partition_id()).collect()).values())
+
+
+@pytest.mark.parametrize("rollup", [daily_data, client_days])
+def test_client_days_are_summed_in_many_small_tasks(small_tasks, busy_day, rollup):
+    days = rollup(Tables.in_folder(small_tasks, busy_day).usage)
+    assert largest_task(days) < 2 * ROWS_PER_TASK
+    day = date(2024, 8, 1)
+    expected = [(0, day, 1000, sum(range(1000))), *[(client, day, 1, 1) for client in range(1, 3001)]]
+    assert [row[:4] for row in rows_of(days)] == expected
+
+
+@pytest.mark.parametrize("name", ["client_peak_data_day", "client_running_data_total"])
+def test_daily_figures_of_a_large_table_equal_their_sql(small_tasks, awkward, name):
+    assert_matches_sql(runners()[name](small_tasks, awkward), name, awkward)
