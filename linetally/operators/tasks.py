@@ -6,8 +6,10 @@ from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 T = TypeVar("T")
 
@@ -36,6 +38,25 @@ def in_chunks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table
         yield pa.Table.from_batches(held)
 
 
+def sum_in_chunks(rows: DataFrame, keys: Sequence[str], value: str, chunk_rows: int = 50_000) -> DataFrame:
+    """Partial sums of an integer ``value`` per key, each over one chunk of a task's rows. Streams are accepted.
+
+    This shrinks hot keys before a shuffle, as Spark's partial aggregation does, but in fixed memory.
+    """
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in in_chunks(batches, chunk_rows):
+            largest = max(abs(extreme or 0) for extreme in pc.min_max(chunk[value]).as_py().values())
+            # Arrow's sums wrap around silently, so values that could overflow are left for Spark to add.
+            if largest * len(chunk) < 2**63:
+                sums = chunk.group_by(list(keys), use_threads=False).aggregate([(value, "sum")])
+                chunk = sums.select([*keys, f"{value}_sum"]).rename_columns([*keys, value]).cast(chunk.schema)
+            yield from chunk.to_batches()
+
+    narrow = rows.select(*keys, F.col(value).cast("bigint"))
+    return narrow.mapInArrow(merge, narrow.schema)
+
+
 def as_matrix(table: pa.Table | pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:
     """Non-null numeric columns as one matrix row per table row."""
     return np.column_stack([table[name].to_numpy() for name in columns])

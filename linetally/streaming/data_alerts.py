@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from linetally.functions.dates import dated, month_label
 from linetally.functions.units import TWENTY_GB
+from linetally.operators.tasks import sum_in_chunks
 from linetally.plans.rollups import with_client
 from linetally.sources.schemas import DATA, USAGE
 from linetally.sources.scratch import output_folder
@@ -23,7 +24,8 @@ class DataAlerts(StreamJob):
     """Keeps one row per client, month and reached threshold in ``alerts``.
 
     The state of a client and month is its total up to each of the 31 days. That is a plain streaming
-    aggregation of fixed size, and it lets a late record move an alert to an earlier date.
+    aggregation of fixed size, and it lets a late record move an alert to an earlier date. The records are
+    shuffled before those totals are formed, so a task holds them only for its own share of the clients.
     """
 
     output_mode = "update"
@@ -37,8 +39,9 @@ class DataAlerts(StreamJob):
         day, mb = F.col("day"), F.col(DATA)
         to_date = [F.sum(F.when(day <= last, mb).otherwise(0)) for last in range(1, 32)]
         return (
-            with_client(dated(usage.where(mb > 0)))
+            sum_in_chunks(with_client(dated(usage.where(mb > 0))), ["id_cliente", "fecha"], DATA)
             .select("id_cliente", F.trunc("fecha", "month").alias("month"), F.dayofmonth("fecha").alias("day"), mb)
+            .repartition("id_cliente", "month")
             .groupBy("id_cliente", "month")
             .agg(F.array(*to_date).alias("mb_to_date"))
         )

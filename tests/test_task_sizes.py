@@ -1,5 +1,6 @@
 """Large tables go to more tasks, not to larger ones, and give the same results."""
 
+import re
 from collections import Counter
 from dataclasses import replace
 from datetime import date
@@ -9,10 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from linetally import Tables
+from linetally.operators.tasks import sum_in_chunks
 from linetally.plans.rollups import client_days, daily_data
 from linetally.registry import runners
 from linetally.sources import schemas
+from linetally.sources.inline import from_rows
 from linetally.streaming.corrected_totals import CorrectedDayTotals
+from linetally.streaming.data_alerts import DataAlerts
 from tests.support import assert_matches_sql, rows_of, write_tables
 
 ROWS_PER_TASK = 200
@@ -67,3 +71,17 @@ def test_client_days_are_summed_in_many_small_tasks(small_tasks, busy_day, rollu
 @pytest.mark.parametrize("name", ["client_peak_data_day", "client_running_data_total"])
 def test_daily_figures_of_a_large_table_equal_their_sql(small_tasks, awkward, name):
     assert_matches_sql(runners()[name](small_tasks, awkward), name, awkward)
+
+
+def test_a_scan_task_holds_no_monthly_totals_for_the_alerts(spark, busy_day, tmp_path):
+    totals = DataAlerts(spark, str(tmp_path)).transform(Tables.in_folder(spark, busy_day).usage)
+    steps = re.findall("Aggregate|Exchange", totals._jdf.queryExecution().executedPlan().toString())
+    assert steps == ["Aggregate", "Aggregate", "Exchange"]
+
+
+def test_sums_in_chunks_shrink_a_hot_key_and_never_wrap_around(spark):
+    def sums(rows):
+        return rows_of(sum_in_chunks(from_rows(spark, rows, "k int, n bigint").coalesce(1), ["k"], "n", 10_000))
+
+    assert sums([(1, 2)] * 20_000 + [(None, 3), (2, None)]) == [(None, 3), (1, 20_000), (1, 20_000), (2, None)]
+    assert sums([(1, 2**62)] * 2) == [(1, 2**62)] * 2
