@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linetally import Tables
+from linetally.operators.joins import lookup
 from linetally.operators.tasks import sum_in_chunks
 from linetally.plans.rollups import client_days, daily_data
 from linetally.registry import runners
@@ -85,3 +86,15 @@ def test_sums_in_chunks_shrink_a_hot_key_and_never_wrap_around(spark):
 
     assert sums([(1, 2)] * 20_000 + [(None, 3), (2, None)]) == [(None, 3), (1, 20_000), (1, 20_000), (2, None)]
     assert sums([(1, 2**62)] * 2) == [(1, 2**62)] * 2
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_large_lookup_joins_in_many_small_tasks(small_tasks, busy_day, how):
+    usage, even = Tables.in_folder(small_tasks, busy_day).usage, small_tasks.range(0, 3000, 2).toDF("id_cliente")
+    joined = lookup(usage, even, ["id_cliente"], how)
+    assert largest_task(joined) < 2 * ROWS_PER_TASK
+    assert rows_of(joined) == rows_of(usage.join(even, "id_cliente", how))
+
+
+def test_peak_call_days_of_a_large_table_equal_their_sql(small_tasks, awkward):
+    assert_matches_sql(runners()["province_peak_call_day"](small_tasks, awkward), "province_peak_call_day", awkward)
