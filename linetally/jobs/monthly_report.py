@@ -143,7 +143,7 @@ class MonthlyReport:
         self._store(pricing.unlimited_data_surcharge, self.result(discount.__name__), tables.offers, **unsorted)
 
     def _store_usage_sections(self) -> None:
-        """All seven share one scan and shuffle of the usage; only the last looks at the records again."""
+        """All seven share one shuffle of the usage; only the last looks at the records again."""
         if all(paths.exists(self._spark, self._stamp_of(section.name)) for section in _USAGE_SECTIONS):
             return
         tables, rules = self._tables, self._rules

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linetally.functions.dates import dated
 from linetally.functions.money import money_total
 from linetally.jobs.monthly_report import SECTIONS, STANDARD_RULES, MonthlyReport, ReportRules, Section
-from linetally.operators.joins import lookup
+from linetally.operators.bloom import without_matches
 from linetally.operators.skew import repeat_rows
 from linetally.plans.clients.movements import deciding_movements
 from linetally.plans.rollups import with_client
@@ -34,7 +34,7 @@ def with_corrections(usage: DataFrame, corrections: DataFrame) -> DataFrame:
     by_day = with_client(dated(corrections)).groupBy(*_CLIENT_DAY)
     winners = materialize(by_day.agg(latest).select("id_cliente", day, "latest.*"))
     restated = winners.where(~F.col("anulado").eqNullSafe(True)).drop("anulado")
-    return lookup(usage, winners.select(*_CLIENT_DAY), _CLIENT_DAY, "left_anti").unionByName(restated)
+    return without_matches(usage, winners, _CLIENT_DAY).unionByName(restated)
 
 
 def changed_rows(original: DataFrame, restated: DataFrame) -> DataFrame:

@@ -1,52 +1,13 @@
-"""A blocked Bloom filter (Putze, Sanders and Singler, 2007) made of DataFrame operations.
+"""Left joins of wide rows, in which a blocked Bloom filter spares most rows the shuffle."""
 
-A key belongs to one block of eight 64-bit words, a cache line, and sets one bit in each word. The
-filter is a table of blocks: it is built by ``bit_or`` and probed by a broadcast join on the block.
-"""
-
-from __future__ import annotations
-
-import math
-import operator
-from dataclasses import dataclass
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linetally.operators.bloom import MAX_BLOCKS, BloomFilter
 from linetally.operators.joins import fits_broadcast
 from linetally.operators.skew import SALT, salt_hot_keys
 from linetally.sources.scratch import materialize
 
-WORDS_PER_BLOCK = 8
-# About one absent key in a thousand passes at this density.
-BITS_PER_KEY = 16
-# 64 MiB, which bounds the broadcast. Beyond 33 million keys, more absent keys pass.
-MAX_BLOCKS = 2**20
-
-
-@dataclass(frozen=True)
-class BloomFilter:
-    """A summary of the values of column ``key`` that never denies one of them."""
-
-    blocks: DataFrame
-    n_blocks: int
-    key: str
-
-    @classmethod
-    def of(cls, rows: DataFrame, key: str, max_blocks: int = MAX_BLOCKS) -> BloomFilter:
-        """Build the filter. The rows are read twice, first to size it."""
-        n_blocks = min(max_blocks, math.ceil((rows.count() + 1) * BITS_PER_KEY / (64 * WORDS_PER_BLOCK)))
-        words = [F.bit_or(_bit(word)).alias(f"_word{word}") for word in range(WORDS_PER_BLOCK)]
-        return cls(materialize(_placed(rows, key, n_blocks).groupBy("_block").agg(*words)), n_blocks, key)
-
-    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows whose key may be present, and those whose key certainly is not. Neither is shuffled."""
-        probed = _placed(rows, self.key, self.n_blocks).join(F.broadcast(self.blocks), "_block", "left")
-        bits_set = [F.col(f"_word{word}").bitwiseAND(_bit(word)) != 0 for word in range(WORDS_PER_BLOCK)]
-        passes = F.coalesce(reduce(operator.and_, bits_set), F.lit(False))
-        return probed.where(passes).select(*rows.columns), probed.where(~passes).select(*rows.columns)
-
 
 def filtered_join(rows: DataFrame, table: DataFrame, key: str, max_blocks: int = MAX_BLOCKS) -> DataFrame:
     """A left join that shuffles only the rows which pass a Bloom filter of the table's keys.
@@ -66,13 +27,3 @@ def sparse_lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, "left")
     return filtered_join(rows, table, key)
-
-
-def _placed(rows: DataFrame, key: str, n_blocks: int) -> DataFrame:
-    hashed = F.xxhash64(key)
-    return rows.withColumns({"_block": F.pmod(hashed, F.lit(n_blocks)), "_bits": F.xxhash64(hashed)})
-
-
-def _bit(word: int) -> Column:
-    offset = F.shiftrightunsigned("_bits", 6 * word).bitwiseAND(63).cast("int")
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), offset)

@@ -10,15 +10,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from linetally import Tables
+from linetally.jobs.restatement import with_corrections
 from linetally.operators.joins import lookup
 from linetally.operators.tasks import sum_in_chunks
-from linetally.plans.rollups import client_days, daily_data
+from linetally.plans.rollups import all_records, client_days, daily_data, first_half_records, in_one_pass
 from linetally.registry import runners
 from linetally.sources import schemas
 from linetally.sources.inline import from_rows
 from linetally.streaming.corrected_totals import CorrectedDayTotals
 from linetally.streaming.data_alerts import DataAlerts
-from tests.support import assert_matches_sql, rows_of, write_tables
+from tests.support import assert_matches_sql, exact_from_file, rows_of, write_tables
 
 ROWS_PER_TASK = 200
 
@@ -98,3 +99,26 @@ def test_a_large_lookup_joins_in_many_small_tasks(small_tasks, busy_day, how):
 
 def test_peak_call_days_of_a_large_table_equal_their_sql(small_tasks, awkward):
     assert_matches_sql(runners()["province_peak_call_day"](small_tasks, awkward), "province_peak_call_day", awkward)
+
+
+def test_records_without_a_correction_are_restated_without_a_shuffle(small_tasks, busy_day):
+    withdrawn = [(client, client, 0, 0, 0, 0, "2024-08-01", True, None) for client in range(1, 11)]
+    corrections = from_rows(small_tasks, withdrawn, schemas.schema_of(schemas.CORRECTIONS))
+    usage = Tables.in_folder(small_tasks, busy_day).usage
+    restated = with_corrections(usage, corrections)
+    assert restated.count() == 3990
+    # The records lie in one file, so those that are not shuffled are still together in the task that read it.
+    assert usage.rdd.getNumPartitions() == 1 and largest_task(restated) > 3900
+
+
+def test_corrections_too_many_to_broadcast_equal_their_sql(small_tasks, awkward):
+    tables = Tables.in_folder(small_tasks, awkward)
+    restated = with_corrections(tables.usage, tables.corrections).select(*tables.usage.columns)
+    assert rows_of(restated) == exact_from_file(awkward, "restated_usage")
+
+
+def test_the_rollups_of_a_large_table_are_formed_in_many_small_tasks(small_tasks, busy_day):
+    usage, rollups = Tables.in_folder(small_tasks, busy_day).usage, [all_records(), first_half_records()]
+    results = in_one_pass(usage, *rollups)
+    assert list(map(rows_of, results)) == [rows_of(rollup.of(usage)) for rollup in rollups]
+    assert max(pq.read_metadata(path).num_rows for path in results[0].inputFiles()) < 2 * ROWS_PER_TASK
