@@ -7,6 +7,9 @@ The root predicts every token of the corpus with add-one smoothing. Below it, a
 some token follows it ``min_count`` times, whatever the size of the corpus, and retained if its next-token
 distribution diverges significantly from that of its suffix. A token is scored by the longest retained
 suffix of what precedes it. The whole tree grows with the corpus and stays a distributed table.
+
+Counting and scoring each shuffle the texts once, as the packed windows of :mod:`linetally.llm.windows`.
+That takes about ten bytes per token, however large the corpus and the tree are.
 """
 
 from __future__ import annotations
@@ -22,26 +25,44 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from linetally.functions.numbers import total
-from linetally.llm.arrays import as_lists, offsets_of, text_slices, word_hashes
+from linetally.llm.arrays import as_lists, offsets_of, slices_by_size, text_blocks, text_slices, word_hashes
 from linetally.llm.corpus import in_fold, or_empty, read_table
-from linetally.operators.joins import lookup
+from linetally.llm.windows import (
+    END,
+    PAD,
+    cut_windows,
+    deal,
+    home_of,
+    keys_of,
+    pack,
+    packed_sizes,
+    sequences_of,
+    unpack,
+)
 from linetally.operators.tasks import in_chunks, share_with_tasks, ship_with_tasks
 from linetally.session import shuffle_partitions
-from linetally.sources.scratch import materialize, scratch_scope
+from linetally.sources.scratch import materialize, scratch_scope, short_lived_shuffles
 
 ship_with_tasks(__name__)
 
-END = 0
-# A task counts this many occurrences before it hands the counts to the shuffle.
+# A task counts this many tokens before it hands the counts to the shuffle.
 _COUNTS_PER_FLUSH = 500_000
+# Equal windows within so many bytes of rows travel once.
+_BLOCK_BYTES = 2**22
+# A shard takes the windows of about so many tokens, and scores so many of them at a time.
+_TOKENS_PER_SHARD, _UNPACKED_RECORDS = 1_000_000, 2**15
+# The bytes of text per token that are assumed when choosing the number of shards.
+_TOKEN_BYTES = 6
+# The most words that travel as short codes. All others travel as their hashes; no result depends on it.
+_CODED_WORDS = 1_000_000
 # The most 64-bit words in a sieve. A crowded sieve lets more through to the shuffle; no result depends on it.
 _SIEVE_WORDS = 2**21
 # Where in a key the three bits that it sets in a sieve are read; the word is read above them.
 _BIT_SHIFTS, _WORD_SHIFT = (0, 6, 12), 18
-_XXH_PRIMES = (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)
 
 ADD_ONE_SCORES_SQL = r"""
 WITH docs AS MATERIALIZED (
@@ -78,44 +99,67 @@ class TreeSettings:
     penalty: float = 0.5
 
 
+@dataclass(frozen=True)
+class Codebook:
+    """The tokens that have their rank as a code, and a sieve of all that are frequent enough to be in a sequence."""
+
+    ranked: pd.Index
+    frequent: np.ndarray
+
+    @classmethod
+    def of(cls, frequent: DataFrame) -> Codebook:
+        """From the ``key`` and ``count`` of the frequent tokens."""
+        coded = (F.col("count") > _tail_count(frequent, _CODED_WORDS)) & ~F.col("key").isin(END, PAD)
+        words = frequent.where(coded).toArrow().sort_by([("count", "descending"), ("key", "ascending")])
+        return cls(pd.Index(np.concatenate([[END, PAD], words["key"].to_numpy()])), _sieve_of(frequent))
+
+    def codes(self, tokens: np.ndarray) -> np.ndarray:
+        """Each token's rank if it has one, and else its hash."""
+        ranks = self.ranked.get_indexer(tokens)
+        return np.where(ranks >= 0, ranks, tokens)
+
+
 @dataclass(frozen=True)
 class SuffixTree:
     """A fitted model.
 
-    ``weights`` has a row for every training token, retained context and sequence listed by one: its ``key``,
-    its ``count``, whether it is a ``single`` token, and its ``weight``. A text's log10 probability is that
-    under the root plus the weight of every sequence in it.
+    ``weights`` has a row for every training token, retained context and sequence listed by one: its ``key``
+    and ``home``, its ``count``, whether it is a ``single`` token, and its ``weight``. A text's log10 probability
+    is that under the root plus the weight of every sequence in it.
     """
 
     weights: DataFrame
     depth: int
     train_tokens: int
     log_unseen: float
+    codebook: Codebook
 
 
 def fit_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) -> SuffixTree:
-    """Grow a tree from exact counts over every whole ``text``, one pass per level.
+    """Grow a tree from exact counts over every whole ``text``: one pass for the tokens, one for all sequences.
 
     Null texts are empty, so they add one end token. Repeated rows count as often as they occur.
     Without any rows the model gives every text probability 1.
     """
     texts, frequent = docs.select(or_empty("text").alias("text")), F.col("count") >= settings.min_count
-    with scratch_scope(docs.sparkSession) as keep:
-        vocabulary = materialize(_count_extensions(texts, []).select("key", "count"))
-        n_tokens, n_distinct = vocabulary.agg(total("count"), F.count("*")).first()
+    with scratch_scope(docs.sparkSession) as keep, short_lived_shuffles(docs.sparkSession):
+        tokens = materialize(_count_tokens(texts))
+        n_tokens, n_distinct = tokens.agg(total("count"), F.count("*")).first()
         log_unseen = -math.log10(n_tokens + n_distinct + 1)
+        codebook = Codebook.of(tokens.where(frequent))
+        vocabulary = materialize(_as_sequences(tokens, codebook))
+        sequences = materialize(_count_sequences(texts, codebook, settings, n_tokens)) if settings.depth else None
 
         level = vocabulary.where(frequent).withColumn("p", (F.col("count") + 1) / (n_tokens + n_distinct + 1))
-        parts, sieves = [vocabulary.withColumns({"weight": F.lit(0.0), "single": F.lit(True)})], []
-        while len(sieves) < settings.depth and not level.isEmpty():
-            sieves.append(_sieve_of(level))
-            counted = _count_extensions(texts, sieves).where(frequent)
+        parts = [vocabulary.withColumns({"weight": F.lit(0.0), "single": F.lit(True)})]
+        while len(parts) <= settings.depth and not level.isEmpty():
+            counted = sequences.where(F.col("length") == len(parts) + 1).drop("length")
             level, added = _grow(level, counted, settings.prior, settings.penalty * math.log(n_tokens))
             parts.append(added.withColumn("single", F.lit(False)))
 
-        merged = [F.max("count").alias("count"), F.max("single").alias("single"), F.sum("weight").alias("weight")]
+        merged = [*[F.max(name).alias(name) for name in ("home", "count", "single")], F.sum("weight").alias("weight")]
         weights = keep(reduce(lambda a, b: a.unionByName(b), parts).groupBy("key").agg(*merged))
-    return SuffixTree(weights, len(sieves), n_tokens, log_unseen)
+    return SuffixTree(weights, len(parts) - 1, n_tokens, log_unseen, codebook)
 
 
 def score_texts(
@@ -124,41 +168,49 @@ def score_texts(
     """Per row: the ``carry`` columns, then ``n_tokens, n_known, train_tokens, base_score, score``.
 
     ``score`` is the text's log10 probability under the tree and ``base_score`` that under its root alone.
-    Up to ``head_size`` of the most frequent sequences are broadcast and scored where the texts lie. All
-    others are joined to the tree, so the result does not depend on it.
+    Up to ``head_size`` of the most frequent sequences are broadcast, and the tokens and windows among them are
+    scored where the texts lie. All others meet their shard of the tree, so the result does not depend on it.
     A null or empty text is one end token. Every row is scored on its own, whatever its id.
     """
-    in_head = F.col("count") > _tail_count(tree.weights, head_size)
+    spark, depth = docs.sparkSession, tree.depth
     weights = tree.weights.withColumn("base", F.when(F.col("single"), F.log10(F.col("count") + 1)).otherwise(0.0))
-    head, tail = weights.where(in_head).select("key", "base", "weight").toArrow(), weights.where(~in_head)
-    columns = [column.to_numpy() for column in head.columns]
-    shared = share_with_tasks(docs.sparkSession, (*columns, _sieve_of(tail.where(~F.col("single")))))
-    depth, log_unseen = tree.depth, tree.log_unseen
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, *others = shared()
-        loaded = _Head(pd.Index(keys), *others)
-        for batch in text_slices(batches):
-            yield pa.record_batch({**_score(batch["text"], loaded, depth), "carried": batch["carried"]})
+    head = weights.where(F.col("count") > _tail_count(weights, head_size)).select("key", "base", "weight")
+    shared = share_with_tasks(spark, (tree.codebook, _Weights.of(head.toArrow())))
 
     texts = docs.select(F.struct(*carry).alias("carried"), or_empty("text").alias("text"))
-    fields = "n_tokens bigint, n_known bigint, base double, weight double, key array<bigint>, times array<int>"
+    n_bytes = texts.select(F.octet_length("text").alias("size")).agg(total("size")).first()[0]
+    shards = _shards_for(spark, max(tree.train_tokens, n_bytes // _TOKEN_BYTES))
+    fields = "n_tokens bigint, n_known bigint, base double, weight double"
     schema = StructType.fromDDL(fields).add(texts.schema["carried"])
-    scored = materialize(texts.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()))
+    arrow_schema = to_arrow_schema(schema)
 
-    known = lookup(scored.select("row", F.inline(F.arrays_zip("key", "times"))), tail.drop("count"), ["key"])
-    gains = known.groupBy("row").agg(
-        F.sum(F.when(F.col("single"), F.col("times"))).alias("rare_known"),
-        *[F.sum(F.col("times") * F.col(name)).alias(f"rare_{name}") for name in ("base", "weight")],
-    )
-    base_score = F.col("n_tokens") * log_unseen + F.col("base") + F.zeroifnull("rare_base")
-    return scored.join(gains, "row", "left").select(
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codebook, loaded = shared()
+        for block in text_blocks(batches, _BLOCK_BYTES):
+            yield _ask(block, codebook, loaded, depth, shards)
+
+    def answer(asked: pa.Table, held: pa.Table) -> pa.Table:
+        return _answer(asked, held, depth)
+
+    def add_up(answers: pa.Table) -> pa.Table:
+        return _add_up(answers).cast(arrow_schema)
+
+    # Sorted, so that a retried task puts every text in the same place of the same block.
+    numbered = texts.sortWithinPartitions("text").withColumn("row", F.monotonically_increasing_id())
+    asked = numbered.mapInArrow(ask, "shard int, block bigint, windows binary, users binary, own binary")
+    held = weights.select((F.col("home") % shards).alias("shard"), "key", "base", "weight")
+    asked, held = (side.repartitionById(shards, "shard").groupBy("shard") for side in (asked, held))
+    answers = asked.cogroup(held).applyInArrow(answer, "block bigint, sums binary, own binary")
+    scored = answers.repartition(shards, "block").groupBy("block").applyInArrow(add_up, schema)
+
+    base_score = F.col("n_tokens") * tree.log_unseen + F.col("base")
+    return scored.select(
         "carried.*",
         "n_tokens",
-        (F.col("n_known") + F.zeroifnull("rare_known")).alias("n_known"),
+        "n_known",
         F.lit(tree.train_tokens).cast("bigint").alias("train_tokens"),
         base_score.alias("base_score"),
-        (base_score + F.col("weight") + F.zeroifnull("rare_weight")).alias("score"),
+        (base_score + F.col("weight")).alias("score"),
     )
 
 
@@ -169,56 +221,106 @@ def run_suffix_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class _Head:
-    """The most frequent sequences, and a sieve of the tree's other sequences of two or more tokens.
-
-    ``base`` is what a token adds under the root to the log10 probability of an unseen one.
-    """
+class _Weights:
+    """A part of the tree. ``base`` is what a token adds under the root to the log10 probability of an unseen one."""
 
     keys: pd.Index
     base: np.ndarray
     weight: np.ndarray
-    tail_sieve: np.ndarray
 
+    @classmethod
+    def of(cls, rows: pa.Table) -> _Weights:
+        return cls(pd.Index(rows["key"].to_numpy()), rows["base"].to_numpy(), rows["weight"].to_numpy())
 
-def _count_extensions(texts: DataFrame, sieves: Sequence[np.ndarray]) -> DataFrame:
-    """``context, suffix, count, key`` of the sequences one token longer than the last sieve's.
+    def gains(self, windows: np.ndarray) -> np.ndarray:
+        """Three rows: what each window adds to a text's known tokens, base and weight."""
+        base, weight = np.zeros((2, windows.shape[1]))
+        for among, keys in sequences_of(windows):
+            places = self.keys.get_indexer(keys)
+            found, places = among[places >= 0], places[places >= 0]
+            base[found] += self.base[places]
+            weight[found] += self.weight[places]
+        return np.stack([base > 0, base, weight])
 
-    The context is all but the last token and the suffix all but the first. A sequence is no more frequent
-    than either, so it is only counted if both pass the sieve. Counts are shuffled as one row of arrays per shard.
-    """
-    shared_sieves, shards = share_with_tasks(texts.sparkSession, sieves), shuffle_partitions(texts.sparkSession)
-
-    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        loaded = shared_sieves()
-        for batch in text_slices(batches):
-            tokens, _ = _tokens(batch["text"])
-            ends, contexts, suffixes = _singles(tokens)
-            for sieve in loaded:
-                keys = _keys(contexts, suffixes)
-                passed = np.flatnonzero(_passes(sieve, keys))
-                ends, contexts, suffixes = _extend(tokens, ends[passed], keys[passed])
-            yield pa.record_batch({"context": contexts, "suffix": suffixes})
+
+def _shards_for(spark: SparkSession, n_tokens: int) -> int:
+    return max(shuffle_partitions(spark), math.ceil(n_tokens / _TOKENS_PER_SHARD))
+
+
+def _count_tokens(texts: DataFrame) -> DataFrame:
+    """The hash, ``key``, and the ``count`` of every token. Counts are shuffled as one row of arrays per shard."""
+    shards = shuffle_partitions(texts.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in in_chunks(occurrences(batches), _COUNTS_PER_FLUSH):
-            contexts, suffixes = chunk["context"].to_numpy(), chunk["suffix"].to_numpy()
-            codes, keys = pd.factorize(_keys(contexts, suffixes))
-            example = np.empty(len(keys), np.int64)
-            example[codes] = np.arange(len(codes))
+        occurrences = (pa.record_batch({"key": _tokens(batch["text"])[0]}) for batch in text_slices(batches))
+        for chunk in in_chunks(occurrences, _COUNTS_PER_FLUSH):
+            numbers, keys = pd.factorize(chunk["key"].to_numpy())
             shard = (keys % shards).astype(np.int32)
             order, (used, sizes) = np.argsort(shard), np.unique(shard, return_counts=True)
-            columns = (contexts[example[order]], suffixes[example[order]], np.bincount(codes)[order])
-            yield pa.record_batch([pa.array(used), *[as_lists(column, sizes) for column in columns]], ["shard", *names])
+            keys, counts = (as_lists(column[order], sizes) for column in (keys, np.bincount(numbers)))
+            yield pa.record_batch({"shard": used, "key": keys, "count": counts})
 
-    names = ["context", "suffix", "count"]
     return (
-        texts.mapInArrow(count, "shard int, " + ", ".join(f"{name} array<bigint>" for name in names))
+        texts.mapInArrow(count, "shard int, key array<bigint>, count array<bigint>")
         .repartitionById(shards, "shard")
-        .select("shard", F.inline(F.arrays_zip(*names)))
-        .groupBy("shard", "context", "suffix")
+        .select("shard", F.inline(F.arrays_zip("key", "count")))
+        .groupBy("shard", "key")
         .agg(F.sum("count").alias("count"))
-        .select(*names, F.xxhash64("context", "suffix").alias("key"))
+        .drop("shard")
+    )
+
+
+def _as_sequences(tokens: DataFrame, codebook: Codebook) -> DataFrame:
+    """``key, home, count`` of the counted tokens as sequences of one."""
+    shared = share_with_tasks(tokens.sparkSession, codebook)
+
+    def recode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        loaded = shared()
+        for batch in batches:
+            keys = keys_of(loaded.codes(batch["key"].to_numpy())[np.newaxis])
+            yield pa.record_batch({"key": keys, "home": home_of(keys), "count": batch["count"]})
+
+    return tokens.mapInArrow(recode, "key bigint, home int, count bigint")
+
+
+def _count_sequences(texts: DataFrame, codebook: Codebook, settings: TreeSettings, n_tokens: int) -> DataFrame:
+    """``length, key, home, context, suffix, count`` of the sequences of several tokens seen ``min_count`` times.
+
+    The context is all but the last token and the suffix all but the first.
+    """
+    shared, shards = share_with_tasks(texts.sparkSession, codebook), _shards_for(texts.sparkSession, n_tokens)
+    depth, min_count = settings.depth, settings.min_count
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        loaded = shared()
+        for block in text_blocks(batches, _BLOCK_BYTES):
+            numbers, words = pd.factorize(_block_tokens(block)[0])
+            windows, _ = cut_windows(loaded.codes(words)[numbers], _passes(loaded.frequent, words)[numbers], depth + 1)
+            _, windows, times, shard = deal(windows, shards)
+            used, sizes = np.unique(shard, return_counts=True)
+            yield pa.record_batch({"shard": used, "windows": pack([*windows, times], sizes)})
+
+    def count(shard: pa.Table) -> pa.Table:
+        unpacked = unpack(shard["windows"], depth + 2)
+        windows, times = unpacked[:-1], unpacked[-1]
+        homes, found = np.full(len(times), -1, np.int32), []
+        for length, (among, keys) in enumerate(sequences_of(windows), 1):
+            homes[among] = np.where(homes[among] < 0, home_of(keys), homes[among])
+            numbers, keys = pd.factorize(keys)
+            counts, example = np.bincount(numbers, times[among]).astype(np.int64), np.empty(len(keys), np.int64)
+            example[numbers] = among
+            kept = np.flatnonzero(counts >= min_count)
+            codes = windows[:length, example[kept]]
+            columns = {"length": np.full(len(kept), length, np.int32), "key": keys[kept], "home": homes[example[kept]]}
+            columns |= {"context": keys_of(codes[:-1]), "suffix": keys_of(codes[1:]), "count": counts[kept]}
+            found.append(pa.table(columns))
+        return pa.concat_tables(found)
+
+    return (
+        texts.mapInArrow(send, "shard int, windows binary")
+        .repartitionById(shards, "shard")
+        .groupBy("shard")
+        .applyInArrow(count, "length int, key bigint, home int, context bigint, suffix bigint, count bigint")
     )
 
 
@@ -243,15 +345,16 @@ def _grow(above: DataFrame, counted: DataFrame, prior: float, threshold: float)
     rest, inherited_rest = seen - count, F.greatest(1 - inherited, F.lit(1e-15))
     of_rest = rest * F.ln(F.greatest(rest, F.lit(1)) / seen / inherited_rest)
     retained = materialize(
-        sums.join(above.select(F.col("key").alias("context"), count.alias("seen")), "context")
+        sums.join(above.select(F.col("key").alias("context"), "home", count.alias("seen")), "context")
         .where(F.col("surprise") - count * F.ln(seen) + of_rest > threshold * F.col("n_listed"))
-        .select("context", "seen", ((rest / inherited_rest + prior) / (seen + prior)).alias("scale"))
+        .select("context", "home", "seen", ((rest / inherited_rest + prior) / (seen + prior)).alias("scale"))
     )
 
     p = F.coalesce((count + prior * inherited) / (seen + prior), inherited)
     weight = F.log10(p / inherited / scale).alias("weight")
-    level = materialize(listed.join(retained, "context", "left").select("key", "count", p.alias("p"), weight))
-    of_contexts = retained.select(F.col("context").alias("key"), seen.alias("count"), F.log10(scale).alias("weight"))
+    smoothed = listed.join(retained.drop("home"), "context", "left")
+    level = materialize(smoothed.select("key", "home", "count", p.alias("p"), weight))
+    of_contexts = retained.select("context", "home", seen, F.log10(scale)).toDF("key", "home", "count", "weight")
     return level, of_contexts.unionByName(level.drop("p").dropna(subset="weight"))
 
 
@@ -280,70 +383,96 @@ def _passes(sieve: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return sieve[(keys >> _WORD_SHIFT) % len(sieve)] & bits == bits
 
 
-def _score(texts: pa.Array, head: _Head, depth: int) -> dict[str, np.ndarray | pa.Array]:
-    """Each text's sums over the sequences in the head, and how many ``times`` it has each ``key`` left to the tail."""
-    tokens, lengths = _tokens(texts)
-    known, base, weight = np.zeros(len(tokens), np.int64), np.zeros(len(tokens)), np.zeros(len(tokens))
-    ends, contexts, suffixes = _singles(tokens)
-    rare_ends, rare_keys = [], []
-    for context_length in range(depth + 1):
-        keys = _keys(contexts, suffixes)
-        places = head.keys.get_indexer(keys)
-        found, missed = np.flatnonzero(places >= 0), np.flatnonzero(places < 0)
-        weight[ends[found]] += head.weight[places[found]]
-        if context_length:
-            missed = missed[_passes(head.tail_sieve, keys[missed])]
-        else:
-            known[found], base[found] = 1, head.base[places[found]]
-        rare_ends.append(ends[missed])
-        rare_keys.append(keys[missed])
-        ends, contexts, suffixes = _extend(tokens, ends, keys)
-
-    offsets, owner = offsets_of(lengths), np.repeat(np.arange(len(lengths)), lengths)
-    codes, keys = pd.factorize(np.concatenate(rare_keys))
-    cells, times = np.unique(owner[np.concatenate(rare_ends)] << 32 | codes, return_counts=True)
-    n_rare = np.bincount(cells >> 32, minlength=len(lengths))
-    return {
-        "n_tokens": lengths,
-        "n_known": np.add.reduceat(known, offsets[:-1]),
-        "base": np.add.reduceat(base, offsets[:-1]),
-        "weight": np.add.reduceat(weight, offsets[:-1]),
-        "key": as_lists(keys[cells & 0xFFFFFFFF], n_rare),
-        "times": as_lists(times.astype(np.int32), n_rare),
-    }
+def _score_singles(block: pa.Table, codebook: Codebook, head: _Weights, depth: int) -> tuple[np.ndarray, ...]:
+    """Each text's length and its sums over the tokens in the head; then the windows left, and the text of each."""
+    tokens, lengths = _block_tokens(block)
+    tokens, words = pd.factorize(tokens)
+    codes, owner = codebook.codes(words), np.repeat(np.arange(len(block), dtype=np.int32), lengths)
+    gains = head.gains(codes[np.newaxis])
+    sums = np.stack([np.add.reduceat(row[tokens], offsets_of(lengths)[:-1]) for row in gains])
+    rare = np.flatnonzero((gains[0] == 0)[tokens])
+    singles = np.full((depth + 1, len(rare)), PAD)
+    singles[0] = codes[tokens[rare]]
+    windows, starts = cut_windows(codes[tokens], _passes(codebook.frequent, words)[tokens], depth + 1)
+    return lengths, sums, np.hstack([singles, windows]), np.append(owner[rare], owner[starts])
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    words, lengths = word_hashes(pc.ascii_lower(texts))
-    return np.insert(words.view(np.int64), np.cumsum(lengths), END), lengths + 1
+def _ask(block: pa.Table, codebook: Codebook, head: _Weights, depth: int, shards: int) -> pa.RecordBatch:
+    """A row per shard with the distinct ``windows`` that the head lacks, and the texts that are their ``users``.
+
+    One more row takes along the block's ``own`` table: its carried columns and its sums over the head.
+    """
+    lengths, sums, windows, users = _score_singles(block, codebook, head, depth)
+    order, windows, times, shard = deal(windows, shards)
+    users = users[order]
+    # A window that repeats may be hot. If the head has it, it has its shorter sequences too, which are no rarer.
+    in_head = times > 1
+    in_head[times > 1] = head.keys.get_indexer(keys_of(windows.compress(in_head, axis=1))) >= 0
+    settled = np.repeat(in_head, times)
+    gains = np.repeat(head.gains(windows.compress(in_head, axis=1)), times[in_head], axis=1)
+    sums += _sums_by(users[settled], gains, len(block))
+    *windows, times, shard = (field[~in_head] for field in (*windows, times, shard))
+    used, sizes = np.unique(shard, return_counts=True)
+
+    own = pa.table([lengths, *sums, block["carried"]], ["n_tokens", "n_known", "base", "weight", "carried"])
+    with pa.ipc.new_stream(sink := pa.BufferOutputStream(), own.schema) as writer:
+        writer.write_table(own)
+    first_row = block["row"][:1].to_numpy()
+    return pa.record_batch(
+        {
+            "shard": np.append(used, home_of(keys_of(first_row[np.newaxis])) % shards),
+            "block": np.repeat(first_row, len(used) + 1),
+            "windows": pack([*windows, times], np.append(sizes, 0)),
+            "users": pack([users[~settled]], np.append(np.add.reduceat(times, offsets_of(sizes)[:-1]), 0)),
+            "own": pa.array([*[None] * len(used), sink.getvalue().to_pybytes()], pa.binary()),
+        }
+    )
+
+
+def _answer(asked: pa.Table, held: pa.Table, depth: int) -> pa.Table:
+    """For each row of :func:`_ask`, the ``sums`` that this shard of the tree adds to the texts of its block."""
+    weights, answers = _Weights.of(held), []
+    for piece in _pieces(asked, "users"):
+        windows, (users,) = unpack(piece["windows"], depth + 2), unpack(piece["users"], 1)
+        gains = np.repeat(weights.gains(windows[:-1]), windows[-1], axis=1)
+        hits = np.flatnonzero(gains.any(axis=0))
+        asker = np.repeat(np.arange(len(piece)), packed_sizes(piece["users"]))
+        numbers, cells = pd.factorize(asker[hits] << 32 | users[hits])
+        known, base, weight = _sums_by(numbers, gains.take(hits, axis=1), len(cells))
+        columns = [cells & 0xFFFFFFFF, known.astype(np.int64), base.view(np.int64), weight.view(np.int64)]
+        answers.append(pack(columns, np.bincount(cells >> 32, minlength=len(piece))))
+    return pa.table({"block": asked["block"], "sums": pa.chunked_array(answers, pa.binary()), "own": asked["own"]})
 
 
-def _singles(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ends, contexts and suffixes of the sequences of one token, whose own hash stands in for the suffix."""
-    return np.arange(len(tokens)), np.zeros_like(tokens), tokens
+def _add_up(answers: pa.Table) -> pa.Table:
+    """A block's own table with the sums of all shards added."""
+    own = pa.ipc.open_stream(answers["own"].drop_null()[0].as_py()).read_all()
+    sums = np.stack([own[name].to_numpy() for name in ("n_known", "base", "weight")])
+    for piece in _pieces(answers, "sums"):
+        users, known, base, weight = unpack(piece["sums"], 4)
+        sums += _sums_by(users, [known, base.view(np.float64), weight.view(np.float64)], len(own))
+    return pa.table([own["n_tokens"], *sums, own["carried"]], own.column_names)
 
 
-def _extend(tokens: np.ndarray, ends: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ends, contexts and suffixes of the sequences made of two that end one token apart, within one text."""
-    first = np.flatnonzero((np.diff(ends) == 1) & (tokens[ends[:-1]] != END))
-    return ends[first + 1], keys[first], keys[first + 1]
+def _sums_by(groups: np.ndarray, rows: Sequence[np.ndarray], n_groups: int) -> np.ndarray:
+    """Each row's sum per group. Unlike ``bincount`` this adds pairwise, which keeps long texts precise."""
+    order, sums = np.sort(groups.astype(np.int64) << 32 | np.arange(len(groups))), np.zeros((len(rows), n_groups))
+    order &= 0xFFFFFFFF
+    firsts = np.flatnonzero(np.diff(groups[order], prepend=-1))
+    sums[:, groups[order[firsts]]] = [np.add.reduceat(row[order], firsts) for row in rows]
+    return sums
 
 
-def _keys(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
-    """Spark's ``xxhash64(context, suffix)``, so that tasks and tables know a sequence by the same key."""
-    p1, p2, p3, p4, p5 = map(np.uint64, _XXH_PRIMES)
+def _pieces(rows: pa.Table, packed: str) -> Iterator[pa.RecordBatch]:
+    for batch in rows.to_batches():
+        yield from slices_by_size(batch, packed_sizes(batch[packed]), _UNPACKED_RECORDS)
 
-    def rotate(values: np.ndarray, by: int) -> np.ndarray:
-        return values << np.uint64(by) | values >> np.uint64(64 - by)
 
-    keys = np.full(len(contexts), 42, np.uint64)
-    for part in (contexts, suffixes):
-        keys += p5 + np.uint64(8)
-        keys ^= rotate(part.view(np.uint64) * p2, 31) * p1
-        keys = rotate(keys, 27) * p1 + p4
-        keys ^= keys >> np.uint64(33)
-        keys *= p2
-        keys ^= keys >> np.uint64(29)
-        keys *= p3
-        keys ^= keys >> np.uint64(32)
-    return keys.view(np.int64)
+def _block_tokens(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    tokens, lengths = zip(*map(_tokens, block["text"].chunks))
+    return np.concatenate(tokens), np.concatenate(lengths)
+
+
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    words, lengths = word_hashes(pc.ascii_lower(texts))
+    return np.insert(words.view(np.int64), np.cumsum(lengths), END), lengths + 1

@@ -2,8 +2,11 @@
 
 import math
 import random
+import time
 from collections import Counter, defaultdict
+from contextlib import suppress
 from functools import cache
+from pathlib import Path
 
 import pytest
 
@@ -15,7 +18,8 @@ from linetally.llm.suffix_tree import (
     run_suffix_tree_scores,
     score_texts,
 )
-from tests.llm.support import documents, in_duckdb, odd_documents, words
+from linetally.sources.scratch import materialize
+from tests.llm.support import documents, failing_once, in_duckdb, odd_documents, prose, words
 from tests.support import assert_same_rows, given_tables
 
 
@@ -129,6 +133,53 @@ def test_the_tree_beats_its_root_on_held_out_documents(spark):
     assert sum(gain > 0 for gain in gains) > 0.8 * len(gains)
 
 
+def shuffle_meter(spark):
+    """A function that gives the bytes in the shuffle files that were made since this call and still exist."""
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+
+    def sizes():
+        for path in (path for folder in folders for path in Path(folder.getPath()).glob("*/shuffle_*.data")):
+            with suppress(FileNotFoundError):
+                yield path, path.stat().st_size
+
+    before = dict(sizes())
+    return lambda: sum(size for path, size in sizes() if path not in before)
+
+
+def test_scoring_past_the_head_takes_under_ten_bytes_per_token_and_fitting_frees_its_shuffles(cluster_like):
+    pick = random.Random(2)
+    phrases = [prose(pick, 6) for _ in range(1000)]
+    docs = materialize(documents(cluster_like, [(key, " ".join(pick.choices(phrases, k=30))) for key in range(1000)]))
+    left_by_fitting = shuffle_meter(cluster_like)
+    tree = fit_suffix_tree(docs.coalesce(2))
+    # Spark frees the files asynchronously.
+    deadline = time.monotonic() + 10
+    while (left := left_by_fitting()) >= 2000 and time.monotonic() < deadline:
+        time.sleep(0.1)
+
+    taken_by_scoring = shuffle_meter(cluster_like)
+    scored = score_texts(tree, docs.coalesce(2), head_size=0)
+    assert sum(row.n_tokens for row in scored.collect()) == 181_000
+    assert 0 < taken_by_scoring() < 10 * 181_000
+    assert left < 2000
+
+
+def test_scores_do_not_depend_on_blocks_shards_codes_or_retries(spark, monkeypatch):
+    for name, value in {"BLOCK_BYTES": 1, "TOKENS_PER_SHARD": 5000, "UNPACKED_RECORDS": 50, "CODED_WORDS": 5}.items():
+        monkeypatch.setattr(f"linetally.llm.suffix_tree._{name}", value)
+    rows, settings = [*enumerate(chained_texts(random.Random(3), 100)), *odd_documents()], TreeSettings(2)
+    probability, _ = plain_tree([text for _, text in rows], settings)
+
+    def score(sequence):
+        return sum(math.log10(probability(sequence[max(0, at - 2) : at], token)) for at, token in enumerate(sequence))
+
+    docs = documents(spark, rows).selectExpr("doc_id", "text", "tags", "timestamp'2024-08-01 12:00:00' AS seen")
+    carried = docs.select("tags", "seen").first()
+    result = score_texts(fit_suffix_tree(docs, settings), failing_once(docs), ["doc_id", "tags", "seen"], 10).collect()
+    assert all((row.tags, row.seen) == carried for row in result)
+    assert_same_rows([(row.doc_id, row.score) for row in result], [(key, score(tokens(text))) for key, text in rows])
+
+
 def test_empty_tables(spark):
     tree = fit_suffix_tree(documents(spark, []))
     assert score_texts(tree, documents(spark, [])).isEmpty()

@@ -11,7 +11,7 @@ from linetally.sources import paths, schemas
 from linetally.sources.catalog import ensure_database, save_table
 from linetally.sources.inline import from_rows
 from linetally.sources.partitioned import PartitionedLog
-from linetally.sources.scratch import materialize, scratch_scope, shared_folder
+from linetally.sources.scratch import SHUFFLE_CLEANUP, materialize, scratch_scope, shared_folder, short_lived_shuffles
 from linetally.sources.versioned import AppendTable, KeyedTable, SnapshotTable
 from tests.support import rows_of
 
@@ -96,3 +96,10 @@ def test_append_and_snapshot_tables(spark, tmp_path):
         latest.publish(from_rows(spark, [("a", version)], PAIRS), version)
     assert rows_of(log.read()) == [("a", 0), ("a", 1)]
     assert rows_of(latest.read()) == [("a", 1)]
+
+
+def test_the_shuffle_setting_is_restored_after_a_failure(spark):
+    with pytest.raises(InterruptedError), short_lived_shuffles(spark):
+        assert spark.conf.get(SHUFFLE_CLEANUP) == "true"
+        raise InterruptedError
+    assert spark.conf.get(SHUFFLE_CLEANUP) == "false"
