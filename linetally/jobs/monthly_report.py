@@ -1,5 +1,7 @@
 """The monthly report: ten analyses over the catalog tables, in one submission."""
 
+from __future__ import annotations
+
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -63,11 +65,12 @@ class Section:
 
 _INVOICE_ORDER = ("id_cliente", "importe", "id_oferta", "fecha")
 
-_INVOICE_SECTIONS = (
-    Section(contracts.multi_contract_clients, "num_contratos", ["id_cliente"]),
+# These read neither the clients nor the usage.
+PRICE_SECTIONS = (
     Section(pricing.returning_contract_discount, "importe_dto", _INVOICE_ORDER, ["importe"], preview_rows=40),
     Section(pricing.unlimited_data_surcharge, "importe_dto", _INVOICE_ORDER, ["importe"], preview_rows=40),
 )
+_INVOICE_SECTIONS = (Section(contracts.multi_contract_clients, "num_contratos", ["id_cliente"]), *PRICE_SECTIONS)
 _USAGE_SECTIONS = (
     Section(segments.age_band_usage_means, "media_datos_mb", ["grupo_edad"]),
     Section(segments.weekend_usage_by_sex, "total_datos_moviles_finde", ["sexo"]),
@@ -85,6 +88,17 @@ _USAGE_SECTIONS = (
 SECTIONS = _INVOICE_SECTIONS + _USAGE_SECTIONS
 
 
+def usage_rollups(rules: ReportRules) -> list[rollups.UsageRollup]:
+    """The figures per client that the analyses of the usage start from."""
+    return [
+        rollups.all_records(),
+        rollups.weekend_records(rules.weekend),
+        rollups.first_half_records(),
+        rollups.zero_sms_records(),
+        rollups.dated_data_records(),
+    ]
+
+
 class MonthlyReport:
     """Stores each analysis in full under ``output_dir/<name>``.
 
@@ -118,10 +132,19 @@ class MonthlyReport:
             preview.show(section.preview_rows, truncate=40)
         return reduce(DataFrame.unionByName, [control for _, control in outcomes])
 
-    def store(self) -> None:
-        """Compute and store the results that are missing or out of date."""
+    def store(self, per_client: rollups.RollupResults | None = None, priced: MonthlyReport | None = None) -> None:
+        """Compute and store the results that are missing or out of date.
+
+        What is at hand need not be computed again: ``per_client`` has the :func:`usage_rollups` of this
+        report's usage, and ``priced`` is a stored report on the same invoices, offers and price policy.
+        """
+        steps = [partial(self._store_invoice_sections, priced), partial(self._store_usage_sections, per_client)]
         with scratch_scope(self._spark):
-            concurrently(self._spark, [self._store_invoice_sections, self._store_usage_sections])
+            concurrently(self._spark, steps)
+
+    def has_usage_sections(self) -> bool:
+        """Whether all analyses of the usage are stored and up to date."""
+        return all(paths.exists(self._spark, self._stamp_of(section.name)) for section in _USAGE_SECTIONS)
 
     def result(self, name: str) -> DataFrame:
         """The whole stored result of one analysis, in no particular order."""
@@ -135,27 +158,25 @@ class MonthlyReport:
         figures = [F.count("*").alias("n_rows"), money_total(section.control).alias("control_total")]
         return self._spark.createDataFrame(first_rows), result.agg(*section.labels, *figures)
 
-    def _store_invoice_sections(self) -> None:
+    def _store_invoice_sections(self, priced: MonthlyReport | None) -> None:
         tables, discount = self._tables, pricing.returning_contract_discount
         unsorted = {"policy": self._rules.policy, "ordered": False}
         self._store(contracts.multi_contract_clients, tables.previous, tables.clients)
+        if priced:
+            for section in PRICE_SECTIONS:
+                self._store_as(section.name, partial(priced.result, section.name))
+            return
         self._store(discount, tables.current, tables.previous, **unsorted)
         self._store(pricing.unlimited_data_surcharge, self.result(discount.__name__), tables.offers, **unsorted)
 
-    def _store_usage_sections(self) -> None:
+    def _store_usage_sections(self, per_client: rollups.RollupResults | None) -> None:
         """All seven share one shuffle of the usage; only the last looks at the records again."""
-        if all(paths.exists(self._spark, self._stamp_of(section.name)) for section in _USAGE_SECTIONS):
+        if self.has_usage_sections():
             return
         tables, rules = self._tables, self._rules
         usage, clients, previous, current = tables.usage, tables.clients, tables.previous, tables.current
-        totals, weekend, first_half, zero_sms, data_totals = rollups.in_one_pass(
-            usage,
-            rollups.all_records(),
-            rollups.weekend_records(rules.weekend),
-            rollups.first_half_records(),
-            rollups.zero_sms_records(),
-            rollups.dated_data_records(),
-        )
+        per_client = per_client or rollups.in_one_pass(usage, *usage_rollups(rules))
+        totals, weekend, first_half, zero_sms, data_totals = per_client
         banded = partial(self._store, age_cuts=rules.age_cuts)
         threshold_date = partial(banded, heavy_users.band_top_three_20gb_date, threshold_mb=rules.threshold_mb)
         calls = [
@@ -170,9 +191,12 @@ class MonthlyReport:
         concurrently(self._spark, calls)
 
     def _store(self, analysis: Callable[..., DataFrame], *inputs: DataFrame, **options: object) -> None:
-        stamp = self._stamp_of(analysis.__name__)
+        self._store_as(analysis.__name__, partial(analysis, *inputs, **options))
+
+    def _store_as(self, name: str, compute: Callable[[], DataFrame]) -> None:
+        stamp = self._stamp_of(name)
         if not paths.exists(self._spark, stamp):
-            replace_table(analysis(*inputs, **options), f"{self._output_dir}/{analysis.__name__}")
+            replace_table(compute(), f"{self._output_dir}/{name}")
             paths.touch(self._spark, stamp)
 
     def _stamp_of(self, name: str) -> str:

@@ -7,11 +7,19 @@ from pyspark.sql import functions as F
 
 from linetally.functions.dates import dated
 from linetally.functions.money import money_total
-from linetally.jobs.monthly_report import SECTIONS, STANDARD_RULES, MonthlyReport, ReportRules, Section
-from linetally.operators.bloom import without_matches
+from linetally.jobs.monthly_report import (
+    PRICE_SECTIONS,
+    SECTIONS,
+    STANDARD_RULES,
+    MonthlyReport,
+    ReportRules,
+    Section,
+    usage_rollups,
+)
+from linetally.operators.bloom import possible_matches, without_matches
 from linetally.operators.skew import repeat_rows
 from linetally.plans.clients.movements import deciding_movements
-from linetally.plans.rollups import with_client
+from linetally.plans.rollups import in_one_pass, with_client
 from linetally.sources.catalog import expose_folder, save_table
 from linetally.sources.schemas import CLIENTS, CORE_TABLES, MEASURES, USAGE
 from linetally.sources.scratch import materialize, output_folder, scratch_scope
@@ -58,31 +66,50 @@ def report_restatement(
 
     The restated clients and usage become tables of ``database`` under ``restated_prefix``; the other inputs
     are shared. ``output_dir`` gets the reports ``original`` and ``restated``, and each analysis's ``changes``.
-    An original that is up to date is not computed again.
+    An original that is up to date is not computed again, and what both versions share is computed once.
     """
     if restated_prefix.lower() == table_prefix.lower():
         raise ValueError("the restated tables need a prefix of their own")
     spark, tables = corrections.sparkSession, Tables.in_catalog(corrections.sparkSession, database, table_prefix)
     original = MonthlyReport(spark, database, f"{output_dir}/original", table_prefix, rules)
     with scratch_scope(spark):
+        affected, untouched = _split_by_corrections(tables.usage, corrections)
+        corrected = materialize(with_corrections(affected, corrections))
         inputs = {
             CLIENTS: with_late_sign_ups(tables.clients, movements),
-            USAGE: with_corrections(tables.usage, corrections),
+            USAGE: corrected.unionByName(untouched),
         }
         saves = [partial(save_table, rows, database, restated_prefix + name) for name, rows in inputs.items()]
         concurrently(spark, saves)
         prefixes = dict.fromkeys(inputs, restated_prefix)
         restated = MonthlyReport(spark, database, f"{output_dir}/restated", table_prefix, rules, prefixes)
-        concurrently(spark, [original.store, restated.store])
+        if original.has_usage_sections():
+            original.store()
+            restated.store(priced=original)
+        else:
+            shared = in_one_pass(untouched, *usage_rollups(rules))
+            original.store(shared.including(affected))
+            restated.store(shared.including(corrected), priced=original)
 
     def compare(section: Section) -> DataFrame:
         before, after = original.result(section.name), restated.result(section.name)
-        changes = replace_table(changed_rows(before, after), f"{output_dir}/changes/{section.name}")
-        return _summary(section, before, after, changes)
+        changes = changed_rows(before, after)
+        if section in PRICE_SECTIONS:
+            # One version is a copy of the other, so no row can differ.
+            changes = changes.where(F.lit(False))
+        return _summary(section, before, after, replace_table(changes, f"{output_dir}/changes/{section.name}"))
 
     return reduce(DataFrame.unionByName, concurrently(spark, [partial(compare, section) for section in SECTIONS]))
 
 
+def _split_by_corrections(usage: DataFrame, corrections: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The records that a correction may replace, written down, and those that are the same in both versions."""
+    day = F.col("fecha").cast(usage.schema["fecha"].dataType)
+    corrected_days = with_client(dated(corrections)).select("id_cliente", day)
+    affected, untouched = possible_matches(usage, corrected_days, _CLIENT_DAY)
+    return materialize(affected), untouched
+
+
 def _summary(section: Section, original: DataFrame, restated: DataFrame, changes: DataFrame) -> DataFrame:
     kind, control = F.col("kind"), F.col(section.control)
     n_withdrawn = F.count_if(kind == "withdrawn")

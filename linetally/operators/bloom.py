@@ -56,12 +56,18 @@ def without_matches(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> D
     table = table.select(*keys)
     if fits_broadcast(table):
         return lookup(rows, table, keys, "left_anti")
+    possible, absent = possible_matches(rows, table, keys)
+    return lookup(possible, table, keys, "left_anti").unionByName(absent)
+
+
+def possible_matches(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have a match in the table, and those that certainly have none. Neither is shuffled."""
     # Equal values hash alike only under one type, so both sides take the type that holds either.
-    common = rows.select(*keys).union(table).schema
+    common = rows.select(*keys).union(table.select(*keys)).schema
     hashed = F.xxhash64(*[F.col(key).cast(common[key].dataType) for key in keys])
     present = BloomFilter.of(table.select(hashed.alias("_hash")), "_hash")
-    possible, absent = (part.drop("_hash") for part in present.split(rows.withColumn("_hash", hashed)))
-    return lookup(possible, table, keys, "left_anti").unionByName(absent)
+    possible, absent = present.split(rows.withColumn("_hash", hashed))
+    return possible.drop("_hash"), absent.drop("_hash")
 
 
 def _placed(rows: DataFrame, key: str, n_blocks: int) -> DataFrame:
