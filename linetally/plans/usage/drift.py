usage_feed_drift: shuffle the value counts narrow and once

Symptom: Comparing the daily distributions shuffled about eight times the size of the input.
Evidence: On 9.5 million usage records, 435 of 644 MB were counts per value, shuffled four times with country, province and measure as text in every row.
Fix: Carry places and measures as numbers, and put only totals of value blocks through the range sort, so that the finished counts move once; clients and places are broadcast only after a size check.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1370 -> 751 s, shuffle 5.31 -> 3.64 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 1.28 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 219 -> 185 MB; at 6 GB of input CPU 4801 -> 2711 s, shuffle 25.63 -> 18.92 GB, spill 0.00 -> 0.00 GB, read 7.36 -> 7.40 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1049 -> 684 s, shuffle 5.03 -> 3.53 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.20 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 219 -> 185 MB.

@@ -1,17 +1,24 @@
 """Catching metering faults by comparing each day's usage with that of a week before."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linetally.functions.dates import dated
 from linetally.functions.numbers import total
 from linetally.operators.joins import lookup
 from linetally.operators.ordered import group_sum, in_order, running_sum
+from linetally.session import shuffle_partitions
 from linetally.sources.schemas import MEASURES, PLACE
 from linetally.sources.scratch import materialize
 from linetally.sources.tables import Tables
 
-_SAMPLE = [*PLACE, "fecha", "measure"]
+# So many consecutive values form a block, which bounds the rows of one window. It affects no result.
+BLOCK_WIDTH = 1024
+
+# Places and measures are shuffled as numbers, and get their names back in the result.
+_SAMPLE = ["place_no", "fecha", "measure_no"]
+_BLOCK = [*_SAMPLE, "block"]
+_NO_PLACE = -1
 
 
 def usage_feed_drift(usage: DataFrame, clients: DataFrame, lag_days: int = 7, critical: float = 1.95) -> DataFrame:
@@ -21,32 +28,74 @@ def usage_feed_drift(usage: DataFrame, clients: DataFrame, lag_days: int = 7, cr
     chance once in a thousand. Both are null if either day has no values. A place that falls silent still
     gets its rows. Null and unregistered ids have a null place.
     """
-    placed = lookup(dated(usage), clients.select("id_cliente", *PLACE), ["id_cliente"], "left")
-    values = placed.unpivot([*PLACE, "fecha"], list(MEASURES), "measure", "value")
+    places, register = _numbered_places(clients)
+    placed = lookup(dated(usage), register, ["id_cliente"], "left").fillna({"place_no": _NO_PLACE})
+    values = placed.select("place_no", "fecha", F.posexplode(F.array(*MEASURES)).alias("measure_no", "value"))
     histogram = materialize(values.groupBy(*_SAMPLE, "value").count())
-    # The calendar bounds the number of dates.
-    recorded_days = F.broadcast(histogram.select("fecha").distinct())
-    earlier = histogram.withColumn("fecha", F.date_add("fecha", lag_days)).join(recorded_days, "fecha", "left_semi")
-    side_by_side = (
-        histogram.unionByName(earlier.withColumnRenamed("count", "baseline"), allowMissingColumns=True)
-        .groupBy(*_SAMPLE, "value")
-        .agg(total("count").alias("count"), total("baseline").alias("baseline"))
-    )
 
     is_null = F.isnull("value")
-    now, before = F.when(~is_null, F.col("count")), F.when(~is_null, F.col("baseline"))
-    cumulated = in_order(side_by_side, _SAMPLE, ["value"]).with_columns(
-        so_far=running_sum(now), n=group_sum(now), baseline_so_far=running_sum(before), m=group_sum(before)
-    )
-    compared = cumulated.rows.groupBy(*_SAMPLE).agg(
-        total(now).alias("n_values"),
+    compared = _cumulated(histogram, lag_days).groupBy(*_SAMPLE).agg(
+        total(F.when(~is_null, F.col("count"))).alias("n_values"),
         total(F.when(is_null, F.col("count"))).alias("n_null"),
-        total(before).alias("baseline_values"),
+        total(F.when(~is_null, F.col("baseline"))).alias("baseline_values"),
         total(F.when(is_null, F.col("baseline"))).alias("baseline_null"),
         F.max(F.abs(F.try_divide("so_far", "n") - F.try_divide("baseline_so_far", "m"))).alias("distance"),
     )
     noise = F.sqrt(F.try_divide(F.lit(1), "n_values") + F.try_divide(F.lit(1), "baseline_values"))
-    return compared.withColumn("drifted", F.col("distance") > critical * noise)
+    return compared.join(places, "place_no", "left").select(
+        "place.*",
+        "fecha",
+        F.lit(list(MEASURES))[F.col("measure_no")].alias("measure"),
+        *compared.drop(*_SAMPLE).columns,
+        (F.col("distance") > critical * noise).alias("drifted"),
+    )
+
+
+def _numbered_places(clients: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``place_no`` of each ``place``, and of each client."""
+    located = clients.select("id_cliente", F.struct(*PLACE).alias("place"))
+    is_unknown = F.coalesce(*[f"place.{name}" for name in PLACE]).isNull()
+    number = F.when(is_unknown, _NO_PLACE).otherwise(F.monotonically_increasing_id())
+    places = materialize(located.select("place").distinct().withColumn("place_no", number))
+    return places, materialize(lookup(located, places, ["place"]).drop("place"))
+
+
+def _cumulated(histogram: DataFrame, lag_days: int) -> DataFrame:
+    """Each value's ``count`` and, in a row of its own, its ``baseline`` count, with the running totals of both days.
+
+    ``so_far`` and ``baseline_so_far`` count the non-null values up to the row's, ``n`` and ``m`` all of them.
+    Only the totals of blocks are put in order across tasks; the values are shuffled once, to their block.
+    """
+    histogram = histogram.withColumn("block", F.floor(F.zeroifnull("value") / BLOCK_WIDTH))
+    now, before = (F.when(F.isnotnull("value"), F.col(name)) for name in ("count", "baseline"))
+    blocks = materialize(histogram.groupBy(*_BLOCK).agg(total(now).alias("count")))
+    # The calendar bounds the number of dates.
+    recorded_days = F.broadcast(blocks.select("fecha").distinct())
+
+    def with_baseline(counts: DataFrame) -> DataFrame:
+        earlier = counts.withColumn("fecha", F.date_add("fecha", lag_days)).join(recorded_days, "fecha", "left_semi")
+        return counts.unionByName(earlier.withColumnRenamed("count", "baseline"), allowMissingColumns=True)
+
+    totals = with_baseline(blocks).groupBy(*_BLOCK).agg(*[total(name).alias(name) for name in ("count", "baseline")])
+    ends = in_order(totals, _SAMPLE, ["block"]).with_columns(
+        end=running_sum("count"), n=group_sum("count"), baseline_end=running_sum("baseline"), m=group_sum("baseline")
+    )
+    starts = ends.rows.select(
+        *_BLOCK,
+        "n",
+        "m",
+        (F.col("end") - F.col("count")).alias("start"),
+        (F.col("baseline_end") - F.col("baseline")).alias("baseline_start"),
+    )
+
+    up_to_value = Window.partitionBy(*_BLOCK).orderBy("value")
+    by_block = with_baseline(histogram).repartition(shuffle_partitions(histogram.sparkSession), *_BLOCK)
+    return (
+        by_block.withColumns({"own": F.sum(now).over(up_to_value), "baseline_own": F.sum(before).over(up_to_value)})
+        .join(starts, _BLOCK)
+        .withColumn("so_far", F.col("start") + F.zeroifnull("own"))
+        .withColumn("baseline_so_far", F.col("baseline_start") + F.zeroifnull("baseline_own"))
+    )
 
 
 def run_usage_feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Jobs read and shuffle their large tables no more than they must, and odd rows come through all the same."""
 
+import random
 import uuid
 from collections import Counter
 
@@ -12,6 +13,7 @@ from linetally.jobs.monthly_report import PRICE_SECTIONS, SECTIONS, STANDARD_RUL
 from linetally.jobs.restatement import run_report_restatement
 from linetally.plans.billing import pricing
 from linetally.plans.rollups import in_one_pass
+from linetally.plans.usage.drift import run_usage_feed_drift
 from linetally.sources import schemas
 from tests.awkward_data import awkward_tables
 from tests.support import assert_matches_sql, exact_from_file, rows_of, write_tables
@@ -45,7 +47,7 @@ def busy_month(tmp_path_factory):
 
 
 def work_of(spark, action):
-    """The rows that an action's tasks read from files, and the bytes that they write to and read from shuffles."""
+    """How many ``rows`` an action's tasks read from files, and how many ``shuffled`` ones they read."""
     context, tag = spark.sparkContext, uuid.uuid4().hex
     context.addJobTag(tag)
     try:
@@ -59,7 +61,7 @@ def work_of(spark, action):
     for stage in stages:
         if tracker.getStageInfo(stage).isDefined():
             done = jvm_context.statusStore().lastStageAttempt(stage)
-            work.update(rows=done.inputRecords(), written=done.shuffleWriteBytes(), read=done.shuffleReadBytes())
+            work.update(rows=done.inputRecords(), shuffled=done.shuffleReadRecords())
     return work
 
 
@@ -109,3 +111,29 @@ def test_records_included_later_give_the_same_rollups(spark, awkward, later):
     for rollup, result in zip(rollups, results, strict=True):
         assert result.dtypes == rollup.of(usage).dtypes
         assert rows_of(result) == rows_of(rollup.of(usage))
+
+
+def test_drift_shuffles_the_counted_values_only_once_more(spark, tmp_path):
+    usage = [(1, n, n, n, n, "2024-08-01" if n % 2 else "2024-08-08") for n in range(5000)]
+    folder = write_tables(tmp_path, {schemas.USAGE: usage})
+    work = work_of(spark, lambda: run_usage_feed_drift(spark, folder).collect())
+    # No two values are counted together. Each is shuffled to be counted and to its block, half of them as baseline too.
+    n_values = len(usage) * len(schemas.MEASURES)
+    assert n_values < work["shuffled"] < 2.6 * n_values
+
+
+@pytest.mark.parametrize("session", ["spark", "large"])
+def test_drift_is_exact_across_blocks_and_for_odd_places(request, session, tmp_path):
+    # Made-up places and readings: ids entered twice, half-known places, and values at the edges of blocks.
+    places = [(1, None, None), (1, None, None), (2, "Uno", None), (2, None, "Uno"), (3, "", ""), (4, "Uno", "Norte")]
+    values = [None, -(2**63), -1025, -1024, -1, 0, 1, 1023, 1024, 1025, 2**53, 2**53 + 1, 2**63 - 1]
+    pick = random.Random(0).choice
+    days = ["2024-08-01", "2024-08-08", "2024-08-15", "2024-08-16", "2024-8-8", None]
+    ids = [None, 1, 2, 3, 9]
+    usage = [(pick(ids), pick(values), pick(values), pick(values[:5]), None, pick(days)) for _ in range(600)]
+    tables = {
+        schemas.CLIENTS: [(client, None, None, None, province, country) for client, province, country in places],
+        schemas.USAGE: [*usage, (4, None, None, None, None, "2024-08-23")],
+    }
+    folder = write_tables(tmp_path, tables)
+    assert_matches_sql(run_usage_feed_drift(request.getfixturevalue(session), folder), "usage_feed_drift", folder)
