usage_corrections_merge: read the stored days once

Symptom: With more corrections than fit a broadcast, reading the corrected table went through all stored days twice.
Evidence: On 9.5 million usage records, an anti join and a semi join each scanned, shuffled and sorted the 8.0 million client-days.
Fix: Shuffle days and corrections together once and keep the row that stands for each key; a date filter still prunes days, and few corrections are still broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 885 -> 820 s, shuffle 3.60 -> 3.65 GB, spill 0.00 -> 0.00 GB, read 4.76 -> 3.62 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 5258 -> 3809 s, shuffle 35.36 -> 32.95 GB, spill 0.00 -> 0.00 GB, read 28.76 -> 19.34 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 541 -> 503 MB; with hot keys, at 1 GB of input CPU 776 -> 752 s, shuffle 2.99 -> 3.03 GB, spill 0.00 -> 0.00 GB, read 4.37 -> 3.30 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -3,12 +3,13 @@
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linetally.functions.dates import dated, strict_date
 from linetally.jobs.merging import append_new, newer_changes
+from linetally.operators.joins import fits_broadcast
 from linetally.plans.rollups import client_days, with_client
 from linetally.sources import paths
 from linetally.sources.schemas import MEASURES
@@ -71,13 +72,32 @@ class CorrectedUsage:
     def read(self) -> DataFrame:
         """The days that stand, with their ``origin``: ``original``, ``replaced`` or ``inserted``."""
         days, winners = stored_client_days(self._winners.spark, self._folder), self._winners.read()
-        # Two one-sided joins, unlike a full one, let a filter on the date prune the stored days.
+        # Both ways, unlike a full join, let a filter on the date prune the stored days.
+        overlay = self._overlay_few if fits_broadcast(winners.select(self._KEYS)) else self._overlay_many
+        return overlay(days, winners)
+
+    def _overlay_few(self, days: DataFrame, winners: DataFrame) -> DataFrame:
+        """The corrected keys are broadcast, so the days stay where they are."""
         untouched = days.join(winners, self._KEYS, "left_anti").withColumn("origin", F.lit("original"))
         touched = days.join(winners, self._KEYS, "left_semi").select(*self._KEYS, F.lit("replaced").alias("origin"))
         restated = winners.where(~F.col("anulado").eqNullSafe(True)).join(touched, self._KEYS, "left")
         columns = [*self._KEYS, *MEASURES, "origin"]
         return untouched.select(columns).union(restated.fillna({"origin": "inserted"}).select(columns))
 
+    def _overlay_many(self, days: DataFrame, winners: DataFrame) -> DataFrame:
+        """The days are read and shuffled once, together with their corrections. Each side has a key once at most."""
+        columns = [*self._KEYS, *MEASURES]
+        corrections = winners.select(*columns, F.col("anulado").eqNullSafe(True).alias("withdrawn"))
+        is_stored, is_alone = F.isnull("withdrawn"), F.col("n_rows") == 1
+        origin = F.when(is_stored, "original").when(is_alone, "inserted").otherwise("replaced")
+        return (
+            days.select(columns)
+            .unionByName(corrections, allowMissingColumns=True)
+            .withColumn("n_rows", F.count("*").over(Window.partitionBy(*self._KEYS)))
+            .where(F.when(is_stored, is_alone).otherwise(~F.col("withdrawn")))
+            .select(*columns, origin.alias("origin"))
+        )
+
 
 def _store_days(usage: DataFrame, output_dir: str) -> None:
     spark, folder, records = usage.sparkSession, f"{output_dir}/client_days", with_client(dated(usage))

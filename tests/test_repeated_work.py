@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from linetally import Tables
 from linetally.jobs.catalog_load import run_load_catalog_tables
+from linetally.jobs.client_days import CorrectedUsage, run_usage_corrections_merge
 from linetally.jobs.monthly_report import PRICE_SECTIONS, SECTIONS, STANDARD_RULES, usage_rollups
 from linetally.jobs.restatement import run_report_restatement
 from linetally.plans.billing import pricing
@@ -137,3 +138,17 @@ def test_drift_is_exact_across_blocks_and_for_odd_places(request, session, tmp_p
     }
     folder = write_tables(tmp_path, tables)
     assert_matches_sql(run_usage_feed_drift(request.getfixturevalue(session), folder), "usage_feed_drift", folder)
+
+
+def test_corrected_days_are_read_once_and_only_for_the_dates_asked(large, tmp_path):
+    usage = [(client, 1, 0, 0, 0, f"2024-08-0{day}") for client in range(500) for day in (1, 2, 3, 4)]
+    corrections = [(1, 7, 99, 0, 0, 0, "2024-08-03", False, None)]
+    folder = write_tables(tmp_path / "data", {schemas.USAGE: usage, schemas.CORRECTIONS: corrections})
+    run_usage_corrections_merge(large, folder, f"{tmp_path}/out")
+    days = CorrectedUsage(large, f"{tmp_path}/out").read()
+    assert work_of(large, days.collect)["rows"] == 2001
+    assert work_of(large, days.where("fecha = '2024-08-03'").collect)["rows"] == 501
+
+
+def test_corrections_too_many_to_broadcast_merge_like_few(large, any_tables):
+    assert_matches_sql(run_usage_corrections_merge(large, any_tables), "usage_corrections_merge", any_tables)
