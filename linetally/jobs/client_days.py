usage_corrections_merge: inspect the usage in one scan

Symptom: Loading the client-days read all usage three times before it began to sum anything.
Evidence: On 9.5 million records the day checksums, the quarantine and the search for hot clients each had a full scan of their own.
Fix: Gather checksums, faulty records and the sample of clients in one grouped scan, and feed the three steps from its small result; stamps of stored days stay valid.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 885 -> 820 s, shuffle 3.60 -> 3.65 GB, spill 0.00 -> 0.00 GB, read 4.76 -> 3.62 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 5258 -> 3809 s, shuffle 35.36 -> 32.95 GB, spill 0.00 -> 0.00 GB, read 28.76 -> 19.34 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 541 -> 503 MB; with hot keys, at 1 GB of input CPU 776 -> 752 s, shuffle 2.99 -> 3.03 GB, spill 0.00 -> 0.00 GB, read 4.37 -> 3.30 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -3,17 +3,18 @@
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linetally.functions.dates import dated, strict_date
 from linetally.jobs.merging import append_new, newer_changes
 from linetally.operators.joins import fits_broadcast
+from linetally.operators.skew import KeyProfile, in_sample, repeat_rows
 from linetally.plans.rollups import client_days, with_client
 from linetally.sources import paths
 from linetally.sources.schemas import MEASURES
-from linetally.sources.scratch import output_folder
+from linetally.sources.scratch import materialize, output_folder, scratch_scope
 from linetally.sources.sinks import concurrently, overwrite_partitions, replace_table
 from linetally.sources.tables import Tables
 from linetally.sources.versioned import KeyedTable
@@ -27,8 +28,12 @@ def load_client_days(usage: DataFrame, output_dir: str) -> DataFrame:
     Each stored day is stamped with a checksum of its records, and a day whose records are the same keeps
     its files. Records without a client or a valid date are added to ``quarantine`` unless they are there already.
     """
-    concurrently(usage.sparkSession, [partial(step, usage, output_dir) for step in (_store_days, _quarantine_records)])
-    return stored_client_days(usage.sparkSession, output_dir)
+    spark = usage.sparkSession
+    with scratch_scope(spark):
+        checksums, sample, faulty = _inspect(usage)
+        store = partial(_store_days, usage, checksums, sample, output_dir)
+        concurrently(spark, [store, partial(_quarantine_records, faulty, output_dir)])
+    return stored_client_days(spark, output_dir)
 
 
 def reload_client_day(usage: DataFrame, output_dir: str, day: date) -> DataFrame:
@@ -99,22 +104,48 @@ class CorrectedUsage:
         )
 
 
-def _store_days(usage: DataFrame, output_dir: str) -> None:
-    spark, folder, records = usage.sparkSession, f"{output_dir}/client_days", with_client(dated(usage))
-    checksum = F.sum(F.xxhash64("id_cliente", *MEASURES, *map(F.isnull, MEASURES)).cast("decimal(19,0)"))
-    by_day = records.groupBy(F.col("fecha").cast("string")).agg(checksum).collect()
-    stamps = {day: f"{folder}/fecha={day}/_RECORDS_{value}" for day, value in by_day}
+def _inspect(usage: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """From one reading: each day's ``checksum``, the ``copies`` of sampled client-days, and the faulty records."""
+    faulty, sampled = F.col("faulty"), F.col("sampled")
+    checksum = F.xxhash64("id_cliente", *MEASURES, *map(F.isnull, MEASURES)).cast("decimal(19,0)")
+    marked = usage.withColumns({"faulty": _fault().isNotNull(), "checksum": checksum, "sampled": in_sample()})
+    # A sampled record is counted a second time, so that the checksums never depend on the draw.
+    roles = F.when(sampled & ~faulty, F.lit([False, True])).otherwise(F.lit([False]))
+    # Faulty records stay whole. The others keep only their date and, in the sample, their client.
+    kept = {name: F.when(faulty, F.col(name)) for name in usage.columns if name != "fecha"}
+    kept["id_cliente"] = F.when(faulty | sampled, F.col("id_cliente"))
+    groups = materialize(
+        marked.withColumn("sampled", F.explode(roles))
+        .withColumns(kept)
+        .groupBy(*usage.columns, "faulty", "sampled")
+        .agg(F.count("*").alias("copies"), F.sum("checksum").alias("checksum"))
+    )
+    return (
+        groups.where(~faulty & ~sampled).select(F.col("fecha").cast("string"), "checksum"),
+        groups.where(sampled).select("id_cliente", "fecha", "copies"),
+        repeat_rows(groups.where(faulty).select(*usage.columns, "copies"), "copies"),
+    )
+
+
+def _store_days(usage: DataFrame, checksums: DataFrame, sample: DataFrame, output_dir: str) -> None:
+    spark, folder = usage.sparkSession, f"{output_dir}/client_days"
+    stamps = {day: f"{folder}/fecha={day}/_RECORDS_{value}" for day, value in checksums.collect()}
     changed = [day for day, stamp in stamps.items() if not paths.exists(spark, stamp)]
+    is_changed = F.col("fecha").isin(changed)
+    profile = KeyProfile.of(sample.where(is_changed), ["id_cliente"], sample_count="copies")
     # Rebalancing gives each day files of a good size, and splits a day that is too large for one task.
-    days = client_days(usage.where(F.col("fecha").isin(changed))).hint("rebalance", "fecha")
+    days = client_days(usage.where(is_changed), profile).hint("rebalance", "fecha")
     overwrite_partitions(days, folder, ["fecha"])
     for day in changed:
         paths.touch(spark, stamps[day])
 
 
+def _fault() -> Column:
+    return F.when(F.col("id_cliente").isNull(), "no_client").when(strict_date(F.col("fecha")).isNull(), "bad_date")
+
+
 def _faulty(records: DataFrame) -> DataFrame:
-    fault = F.when(F.col("id_cliente").isNull(), "no_client").when(strict_date(F.col("fecha")).isNull(), "bad_date")
-    return records.withColumn("fault", fault).dropna(subset="fault")
+    return records.withColumn("fault", _fault()).dropna(subset="fault")
 
 
 def _quarantine_records(usage: DataFrame, output_dir: str) -> None:

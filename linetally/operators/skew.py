@@ -42,6 +42,11 @@ def sort_evenly(rows: DataFrame, *order: Column | str) -> DataFrame:
     return rows.withColumn("_scatter", scatter(rows)).orderBy(*order, "_scatter").drop("_scatter")
 
 
+def in_sample() -> Column:
+    """Whether a row belongs to the sample for a :class:`KeyProfile`, for a job that reads the table anyway."""
+    return F.rand(seed=0) < PROBE_FRACTION
+
+
 @dataclass(frozen=True)
 class KeyProfile:
     """What a sample tells about a table and its ``keys``.
@@ -57,11 +62,18 @@ class KeyProfile:
     hot: DataFrame
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> KeyProfile:
-        """Read the keys of the rows once."""
+    def of(cls, rows: DataFrame, keys: Sequence[str], sample_count: str | None = None) -> KeyProfile:
+        """Read the keys of the rows once.
+
+        With ``sample_count`` they are already a table's rows :func:`in_sample`, grouped and counted in that column.
+        """
         spark, partitions = rows.sparkSession, shuffle_partitions(rows.sparkSession)
-        sampled = rows.select(F.xxhash64(*keys).alias("_key")).sample(PROBE_FRACTION, seed=0)
-        total_first = sampled.rollup("_key").count().orderBy(F.desc("count"), "_key")
+        hashed = F.xxhash64(*keys).alias("_key")
+        if sample_count:
+            by_key = rows.select(hashed, sample_count).rollup("_key").agg(F.sum(sample_count).alias("count"))
+        else:
+            by_key = rows.select(hashed).sample(PROBE_FRACTION, seed=0).rollup("_key").count()
+        total_first = by_key.orderBy(F.desc("count"), "_key")
         counts = dict(total_first.take(1 + max(HOT_CANDIDATES, PIECES_PER_PARTITION * partitions)))
         n_sampled = counts.pop(None, 0)
         needed = math.ceil(n_sampled / PROBE_FRACTION / ROWS_PER_TASK)

@@ -141,9 +141,12 @@ def measure_totals() -> list[Column]:
     return [total(measure).alias(name) for measure, name in TOTALS.items()]
 
 
-def client_days(usage: DataFrame) -> DataFrame:
-    """One row per client and valid date: ``n_records`` and each measure's sum, null without values."""
-    return _by_client_day(usage, dict.fromkeys(MEASURES, F.sum))
+def client_days(usage: DataFrame, profile: KeyProfile | None = None) -> DataFrame:
+    """One row per client and valid date: ``n_records`` and each measure's sum, null without values.
+
+    Without a ``profile`` of the records' clients, they are read once more to make one.
+    """
+    return _by_client_day(usage, dict.fromkeys(MEASURES, F.sum), profile)
 
 
 def daily_data(usage: DataFrame) -> DataFrame:
@@ -241,10 +244,12 @@ def _wide_rows(usage: DataFrame, rollups: Sequence[UsageRollup], profile: KeyPro
     return reduce(DataFrame.unionByName, per_client)
 
 
-def _by_client_day(usage: DataFrame, sums: Mapping[str, Callable[[str], Column]]) -> DataFrame:
+def _by_client_day(
+    usage: DataFrame, sums: Mapping[str, Callable[[str], Column]], profile: KeyProfile | None = None
+) -> DataFrame:
     """Large tables are dealt out by client, so that windows and figures per client stay in the same small tasks."""
     records = with_client(dated(usage)).withColumn("n_records", F.lit(1))
-    profile = KeyProfile.of(with_client(usage), ["id_cliente"])
+    profile = profile or KeyProfile.of(with_client(usage), ["id_cliente"])
     return reduce_by(records, ["id_cliente", "fecha"], {"n_records": total, **sums}, profile)
 
 

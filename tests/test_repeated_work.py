@@ -3,21 +3,23 @@
 import random
 import uuid
 from collections import Counter
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from linetally import Tables
 from linetally.jobs.catalog_load import run_load_catalog_tables
-from linetally.jobs.client_days import CorrectedUsage, run_usage_corrections_merge
+from linetally.jobs.client_days import CorrectedUsage, load_client_days, run_usage_corrections_merge
 from linetally.jobs.monthly_report import PRICE_SECTIONS, SECTIONS, STANDARD_RULES, usage_rollups
 from linetally.jobs.restatement import run_report_restatement
+from linetally.operators.skew import KeyProfile
 from linetally.plans.billing import pricing
 from linetally.plans.rollups import in_one_pass
 from linetally.plans.usage.drift import run_usage_feed_drift
 from linetally.sources import schemas
 from tests.awkward_data import awkward_tables
-from tests.support import assert_matches_sql, exact_from_file, rows_of, write_tables
+from tests.support import assert_matches_sql, exact_from_file, in_fixed_order, rows_of, write_tables
 
 N_RECORDS = 30_000
 
@@ -152,3 +154,32 @@ def test_corrected_days_are_read_once_and_only_for_the_dates_asked(large, tmp_pa
 
 def test_corrections_too_many_to_broadcast_merge_like_few(large, any_tables):
     assert_matches_sql(run_usage_corrections_merge(large, any_tables), "usage_corrections_merge", any_tables)
+
+
+def test_a_load_reads_the_usage_once_before_summing_it_and_still_finds_the_hot_client(large, busy_month, tmp_path):
+    usage = Tables.in_folder(large, busy_month).usage
+    first, again = (work_of(large, lambda: load_client_days(usage, str(tmp_path))) for _ in range(2))
+    assert N_RECORDS < first["rows"] < 3.3 * N_RECORDS
+    assert N_RECORDS < again["rows"] < 1.3 * N_RECORDS
+    # The wholesale account's records are summed where they lie, which outweighs all other shuffles.
+    assert first["shuffled"] < N_RECORDS
+
+
+def test_a_counted_sample_tells_the_size_and_hot_keys_of_its_table(large):
+    sample = large.range(1000).withColumn("copies", F.when(F.col("id") == 7, 400).otherwise(2))
+    profile = KeyProfile.of(sample, ["id"], sample_count="copies")
+    assert (profile.n_tasks, profile.is_large) == (10, True)
+    assert rows_of(profile.split(sample)[0]) == [(7, 400)]
+
+
+def test_every_faulty_record_is_quarantined_as_often_as_it_came(large, tmp_path):
+    # Made-up records with deliberately broken ids and dates.
+    no_client = [(None, 1, None, 0, -2, "2024-08-01")] * 3 + [(None, 1, 1, 1, 1, "2024-08-02"), (None,) * 6]
+    bad_date = [(1, 5, 5, 5, 5, "2024-8-1")] * 2 + [(1, None, None, None, None, None), (2, 0, 0, 0, 0, "")]
+    sound = [(1, None, None, None, None, "2024-08-01")] * 200
+    usage = Tables.in_folder(large, write_tables(tmp_path, {schemas.USAGE: no_client + bad_date + sound})).usage
+    for _ in range(2):
+        days = load_client_days(usage, f"{tmp_path}/out")
+    assert rows_of(days) == [(1, date(2024, 8, 1), 200, None, None, None, None)]
+    expected = [(*record, "no_client") for record in no_client] + [(*record, "bad_date") for record in bad_date]
+    assert rows_of(large.read.parquet(f"{tmp_path}/out/quarantine").drop("fingerprint")) == in_fixed_order(expected)
