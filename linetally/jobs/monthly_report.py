@@ -179,13 +179,15 @@ class MonthlyReport:
         totals, weekend, first_half, zero_sms, data_totals = per_client
         banded = partial(self._store, age_cuts=rules.age_cuts)
         threshold_date = partial(banded, heavy_users.band_top_three_20gb_date, threshold_mb=rules.threshold_mb)
+        # A sort would run each analysis's last stage twice, and the previews sort what they show anyway.
+        unsorted = partial(self._store, ordered=False)
         calls = [
-            partial(banded, segments.age_band_usage_means, totals, clients),
+            partial(banded, segments.age_band_usage_means, totals, clients, ordered=False),
             partial(self._store, segments.weekend_usage_by_sex, weekend, clients),
-            partial(banded, heavy_users.first_half_top_data_client, first_half, clients),
-            partial(self._store, lifecycle.new_client_minutes, totals, clients, previous, current),
-            partial(self._store, lifecycle.continuing_client_zero_sms, zero_sms, clients, previous, current),
-            partial(self._store, value.client_value_coefficient, totals, clients, current, weights=rules.weights),
+            partial(banded, heavy_users.first_half_top_data_client, first_half, clients, ordered=False),
+            partial(unsorted, lifecycle.new_client_minutes, totals, clients, previous, current),
+            partial(unsorted, lifecycle.continuing_client_zero_sms, zero_sms, clients, previous, current),
+            partial(unsorted, value.client_value_coefficient, totals, clients, current, weights=rules.weights),
             partial(threshold_date, data_totals, usage, clients),
         ]
         concurrently(self._spark, calls)

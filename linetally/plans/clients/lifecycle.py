@@ -51,14 +51,19 @@ def churn_by_segment(clients: DataFrame, previous: DataFrame, current: DataFrame
 
 
 def new_client_minutes(
-    totals: DataFrame, clients: DataFrame, previous: DataFrame, current: DataFrame, keep_no_usage: bool = False
+    totals: DataFrame,
+    clients: DataFrame,
+    previous: DataFrame,
+    current: DataFrame,
+    keep_no_usage: bool = False,
+    ordered: bool = True,
 ) -> DataFrame:
     """New registered clients with their bill and call minutes, lightest callers first.
 
     ``totals`` is ``all_records``. The minutes are null if either kind of call has no values. Clients
     without usage records are left out unless ``keep_no_usage`` is set.
     """
-    return (
+    new_clients = (
         client_bills(current)
         .join(previous.select("id_cliente").distinct(), "id_cliente", "left_anti")
         .join(totals, "id_cliente", "left" if keep_no_usage else "inner")
@@ -70,23 +75,23 @@ def new_client_minutes(
             "edad",
             (F.col("mobile_minutes") + F.col("landline_minutes")).alias("total_minutos"),
         )
-        .orderBy("total_minutos", "id_cliente")
     )
+    return new_clients.orderBy("total_minutos", "id_cliente") if ordered else new_clients
 
 
 def continuing_client_zero_sms(
-    zero_sms: DataFrame, clients: DataFrame, previous: DataFrame, current: DataFrame
+    zero_sms: DataFrame, clients: DataFrame, previous: DataFrame, current: DataFrame, ordered: bool = True
 ) -> DataFrame:
     """Per continuing client, the usage records without a message; ``zero_sms`` is ``zero_sms_records``.
 
     This counts records rather than dates, and leaves out clients who have none.
     """
-    return (
+    counted = (
         _continuing_clients(clients, previous, current)
         .join(zero_sms, "id_cliente")
         .select("id_cliente", "nombre", "edad", F.col("n_records").alias("dias_sin_sms"))
-        .orderBy("id_cliente")
     )
+    return counted.orderBy("id_cliente") if ordered else counted
 
 
 def continuing_client_days_without_sms(

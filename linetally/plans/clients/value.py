@@ -43,23 +43,28 @@ def client_value_breakdown(
     invoices: DataFrame,
     decimals: int = 3,
     weights: Mapping[str, float] = WEIGHTS,
+    ordered: bool = True,
 ) -> DataFrame:
     """Registered single-contract clients by falling score, with the four ratios behind it."""
     # The maxima, the sort's sampling and the sort all read this small shuffle, not the large one before it.
     members = totals.join(single_contract_clients(invoices), "id_cliente").hint("rebalance")
-    return (
+    scored = (
         value_scores(members, decimals, weights)
         .join(clients, "id_cliente")
         .select("id_cliente", "nombre", "edad", *RATIOS.values(), "coeficiente_cliente")
-        .orderBy(F.desc("coeficiente_cliente"), "id_cliente")
     )
+    return scored.orderBy(F.desc("coeficiente_cliente"), "id_cliente") if ordered else scored
 
 
 def client_value_coefficient(
-    totals: DataFrame, clients: DataFrame, invoices: DataFrame, weights: Mapping[str, float] = WEIGHTS
+    totals: DataFrame,
+    clients: DataFrame,
+    invoices: DataFrame,
+    weights: Mapping[str, float] = WEIGHTS,
+    ordered: bool = True,
 ) -> DataFrame:
     """Registered single-contract clients by falling score, to two decimals."""
-    return client_value_breakdown(totals, clients, invoices, 2, weights).drop(*RATIOS.values())
+    return client_value_breakdown(totals, clients, invoices, 2, weights, ordered).drop(*RATIOS.values())
 
 
 def undominated_clients(totals: DataFrame, invoices: DataFrame) -> DataFrame:

@@ -20,22 +20,19 @@ from linetally.sources.tables import Tables
 
 
 def first_half_top_data_client(
-    first_half: DataFrame, clients: DataFrame, age_cuts: Sequence[int] = AGE_CUTS
+    first_half: DataFrame, clients: DataFrame, age_cuts: Sequence[int] = AGE_CUTS, ordered: bool = True
 ) -> DataFrame:
     """Per age band, the client with the most data, or all who tie; ``first_half`` is ``first_half_records``."""
     banded = first_half.join(with_age_band(clients, age_cuts), "id_cliente")
-    return (
-        top_with_ties(banded, ["grupo_edad"], "total_mb")
-        .select(
-            "id_cliente",
-            "nombre",
-            "edad",
-            "grupo_edad",
-            F.col("total_mb").alias("datos_moviles_total_15"),
-            F.col("max_sms").alias("max_sms_enviados_15"),
-        )
-        .orderBy("grupo_edad", "id_cliente")
+    leaders = top_with_ties(banded, ["grupo_edad"], "total_mb").select(
+        "id_cliente",
+        "nombre",
+        "edad",
+        "grupo_edad",
+        F.col("total_mb").alias("datos_moviles_total_15"),
+        F.col("max_sms").alias("max_sms_enviados_15"),
     )
+    return leaders.orderBy("grupo_edad", "id_cliente") if ordered else leaders
 
 
 def top_data_clients_per_band(data_totals: DataFrame, clients: DataFrame, n: int = 3) -> DataFrame:

@@ -21,14 +21,17 @@ _PER_CLIENT = {
 }
 
 
-def age_band_usage_means(totals: DataFrame, clients: DataFrame, age_cuts: Sequence[int] = AGE_CUTS) -> DataFrame:
+def age_band_usage_means(
+    totals: DataFrame, clients: DataFrame, age_cuts: Sequence[int] = AGE_CUTS, ordered: bool = True
+) -> DataFrame:
     """Each measure's mean per usage record in every age band; ``totals`` is ``all_records``."""
     means = [
         rounded_quotient(F.sum(TOTALS[measure]), F.sum(COUNTS[measure])).alias(name)
         for measure, name in _PER_RECORD.items()
     ]
     banded = totals.join(with_age_band(clients, age_cuts), "id_cliente")
-    return banded.groupBy("grupo_edad").agg(*means).orderBy("grupo_edad")
+    by_band = banded.groupBy("grupo_edad").agg(*means)
+    return by_band.orderBy("grupo_edad") if ordered else by_band
 
 
 def billed_client_age_bands(

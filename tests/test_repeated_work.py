@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linetally import Tables
+from linetally.jobs import monthly_report
 from linetally.jobs.catalog_load import run_load_catalog_tables
 from linetally.jobs.client_days import CorrectedUsage, load_client_days, run_usage_corrections_merge
 from linetally.jobs.monthly_report import PRICE_SECTIONS, SECTIONS, STANDARD_RULES, usage_rollups
@@ -86,6 +87,18 @@ def test_a_restatement_prices_the_invoices_once(large, tmp_path):
         assert large.read.parquet(f"{tmp_path}/out/restated/{section.name}").count() == 2000
 
 
+def test_a_report_stores_its_results_without_sorting_them(spark, awkward, tmp_path, monkeypatch):
+    write, plans = monthly_report.replace_table, []
+
+    def write_and_note(rows, path):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        write(rows, path)
+
+    monkeypatch.setattr(monthly_report, "replace_table", write_and_note)
+    monthly_report.run_monthly_report_run(spark, awkward, str(tmp_path))
+    assert ["rangepartitioning" in plan for plan in plans] == [False] * len(SECTIONS)
+
+
 @pytest.mark.parametrize("database", [None, "typed_for_restating"])
 def test_a_first_restatement_stores_both_versions_of_awkward_rows(large, tmp_path, monkeypatch, database):
     monkeypatch.setattr("linetally.operators.skew.ROWS_PER_TASK", 200)
